@@ -1,0 +1,118 @@
+"""Scores and running summaries of reviews as they arrive. No review is ever too late, so there are no watermarks."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chalkline.functions.keys import SCHOOL, fingerprint, school_id
+from chalkline.plans.feeds.records import REVIEW_FEED, accepted, parse_records
+from chalkline.plans.sentiment.scoring import NEGATIVE, sentiment_counts, with_scores
+from chalkline.sources.keyed import KeyedTable
+from chalkline.sources.tables import read_stream, read_table
+from chalkline.sources.warehouse import Warehouse
+from chalkline.streaming.runner import Stream, run_streams
+
+SCORED_REVIEWS = "staging.scored_reviews"
+SCHOOL_SUMMARY = "analytics.school_review_summary"
+CITY_SENTIMENT = "analytics.city_sentiment"
+
+# The copies of one review are first thinned out by this many tasks.
+COPY_SALTS = 16
+
+
+def scoring_stream(warehouse: Warehouse, raw_reviews: DataFrame, lexicon: DataFrame) -> Stream:
+    """The stream that scores each school's text the first time it is seen. Its state holds fingerprints, not texts."""
+    first_seen = (
+        raw_reviews.selectExpr(*SCHOOL, "review_text AS review")
+        .withColumns({"key": fingerprint(*SCHOOL, "review"), "salt": F.spark_partition_id() % COPY_SALTS})
+        .dropDuplicates(["key", "salt"])
+        .dropDuplicates(["key"])
+        .drop("key", "salt")
+    )
+
+    def store(reviews: DataFrame, load_id: str) -> None:
+        warehouse.load(load_id, append={SCORED_REVIEWS: with_scores(reviews, lexicon)})
+
+    return Stream(warehouse, "review_scoring", first_seen, store)
+
+
+def school_summary(warehouse: Warehouse) -> KeyedTable:
+    """The table with each school's review count, mean polarity and sentiment counts."""
+    return KeyedTable(warehouse, SCHOOL_SUMMARY, ["school_id"])
+
+
+def summary_stream(warehouse: Warehouse, reviews: DataFrame) -> Stream:
+    """The stream that keeps ``school_summary``. Totals live in Spark's state; only changed schools are written."""
+    totals = (
+        reviews.dropna(subset=SCHOOL)
+        .groupBy(school_id())
+        .agg(
+            F.count("*").alias("review_count"),
+            F.count("polarity").alias("scored_count"),
+            F.avg("polarity").alias("polarity"),
+            *sentiment_counts(),
+        )
+    )
+    return Stream(warehouse, "review_summary", totals, school_summary(warehouse).upsert, output_mode="update")
+
+
+def city_sentiment(warehouse: Warehouse) -> KeyedTable:
+    """The table with each city's review totals; reviews of unknown schools count under a null city."""
+    return KeyedTable(warehouse, CITY_SENTIMENT, ["city"])
+
+
+def city_stream(warehouse: Warehouse, files: DataFrame, schools: DataFrame) -> Stream:
+    """The stream that keeps ``city_sentiment``. Reviews are summed per school before their city is looked up."""
+    cities = schools.groupBy(school_id()).agg(F.min("city").alias("city"))
+
+    def store(new_files: DataFrame, load_id: str) -> None:
+        by_school = (
+            accepted(parse_records(new_files, REVIEW_FEED))
+            .groupBy(school_id())
+            .agg(
+                F.count("*").alias("reviews"),
+                F.count_if(F.col("sentiment") == NEGATIVE).alias("negative"),
+                F.sum("polarity").alias("polarity_sum"),
+                F.count("polarity").alias("scored"),
+                F.max("modified_at").alias("last_file_at"),
+            )
+        )
+        city_sentiment(warehouse).merge(by_school.join(cities, "school_id", "left"), _add_up_by_city, load_id)
+
+    return Stream(warehouse, "city_sentiment", REVIEW_FEED.files_in(files), store)
+
+
+def review_scoring_stream(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
+    """Score raw reviews as they arrive, skipping those crawled before."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    reviews, lexicon = read_stream(spark, data_dir, "raw_school_review"), read_table(spark, data_dir, "sentiment_lexicon")
+    run_streams(scoring_stream(warehouse, reviews, lexicon), every=every)
+    return warehouse.read(SCORED_REVIEWS)
+
+
+def review_summary_stream(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep each school's review summary current as scored reviews arrive."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    run_streams(summary_stream(warehouse, read_stream(spark, data_dir, "reviews_sentiment")), every=every)
+    return school_summary(warehouse).read()
+
+
+def city_sentiment_stream(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep each city's review sentiment current as review files land."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    files, schools = read_stream(spark, data_dir, "stage_files"), read_table(spark, data_dir, "geoencoded_schools")
+    run_streams(city_stream(warehouse, files, schools), every=every)
+    return city_sentiment(warehouse).read().drop("polarity_sum", "scored")
+
+
+def _add_up_by_city(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("city").agg(
+        *[F.sum(column).alias(column) for column in ("reviews", "negative", "polarity_sum", "scored")],
+        F.expr("try_divide(sum(polarity_sum), sum(scored)) AS mean_polarity"),
+        F.max("last_file_at").alias("last_file_at"),
+    )

@@ -1,0 +1,49 @@
+"""The current state of each school, kept from the school feed."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chalkline.functions.keys import SCHOOL, school_id
+from chalkline.operators.lineage import cached
+from chalkline.operators.ranking import top_per_group
+from chalkline.plans.feeds.records import SCHOOL_FEED, accepted, parse_records, rejected
+from chalkline.plans.models.marts import REPRESENTATIVE_ORDER
+from chalkline.sources.keyed import KeyedTable
+from chalkline.sources.tables import read_stream
+from chalkline.sources.warehouse import Warehouse
+from chalkline.streaming.runner import Stream, run_streams
+
+DELIVERED_SCHOOLS = "staging.school_delivered"
+REJECTED_DELIVERIES = "quarantine.school_delivered"
+
+_STATE = [*SCHOOL, "city", "gso_rating", "composite_score", "score_category", "latitude", "longitude"]
+
+
+def delivered_schools(warehouse: Warehouse) -> KeyedTable:
+    """The table with one row per school, from the newest file that holds it."""
+    return KeyedTable(warehouse, DELIVERED_SCHOOLS, ["school_id"])
+
+
+def upsert_stream(warehouse: Warehouse, files: DataFrame) -> Stream:
+    """The stream that keeps ``delivered_schools``. Files compete by modification time, not by arrival."""
+
+    def store(new_files: DataFrame, load_id: str) -> None:
+        with cached(parse_records(new_files, SCHOOL_FEED)) as records:
+            rows = accepted(records).dropna(subset=SCHOOL).select(school_id(), *_STATE, "path", "modified_at")
+            delivered_schools(warehouse).merge(rows, _newest, load_id, also={REJECTED_DELIVERIES: rejected(records)})
+
+    return Stream(warehouse, "school_upsert", SCHOOL_FEED.files_in(files), store)
+
+
+def school_feed_upsert_stream(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep one current row per school as school files land."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    run_streams(upsert_stream(warehouse, read_stream(spark, data_dir, "stage_files")), every=every)
+    return delivered_schools(warehouse).read()
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    order = [F.desc_nulls_last(column) for column in ("modified_at", "path", *REPRESENTATIVE_ORDER)]
+    return top_per_group(rows, ["school_id"], order)
