@@ -1,79 +1,80 @@
-"""The CSV dialect of the landing folders, as expressions over text held in a column.
+"""The CSV dialect of the landing folders, as SQL expressions over text held in a column.
 
 Fields are separated by commas and records by line feeds. A field in double quotes may hold
-commas, line feeds and doubled quotes; a backslash is an ordinary character. The patterns use
-possessive quantifiers, so they run in linear time and constant stack on fields of any length.
+commas, line feeds and doubled quotes; a backslash is an ordinary character. Spark's CSV reader
+can say neither how many fields a bad record has nor which value did not fit, so records are split
+by pattern. The patterns are possessive: they run in linear time and constant stack on any field.
+
+Every function takes and returns SQL text, which keeps the plan of a wide table quick to build.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from chalkline.functions.text import sql_literal
 from chalkline.schemas import BOOLEAN, DOUBLE, LABELS
 
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_BODY}")?+[^,\n]*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_FIELD_AND_COMMA = rf'"?((?<="){_QUOTED_BODY}(?=",)|(?<!")[^,]*+)"?,'
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _LABEL = r"""(?:'(?:[^']++|'')*+'|"[^"]*+")"""
 _LABEL_LIST = rf"\A\[ *+(?:{_LABEL}(?: *+, *+{_LABEL})*+)? *+\]\z"
 
 
-def header_record(content: Column | str) -> Column:
+def header_record(content: str) -> str:
     """The text of a file's first record."""
-    return F.regexp_extract(content, rf"\A{_RECORD}", 0)
+    return f"regexp_extract({content}, {sql_literal(_RECORD)}, 0)"
 
 
-def data_records(content: Column | str) -> Column:
-    """The texts of a file's records after the header."""
-    body = F.substr(content, F.length(header_record(content)) + 1)
-    return F.regexp_extract_all(body, F.lit(rf"(?=[^\n]){_RECORD}"), 0)
+def data_records(content: str) -> str:
+    """The array of a file's records after the header."""
+    records = _all_matches(content, rf"(?:\A|(?=[^\n])){_RECORD}")
+    return f"slice({records}, 2, {2**30})"
 
 
-def fields(record: Column | str) -> Column:
-    """The fields of a record without their enclosing quotes; ``field_text`` finishes one of them."""
-    pattern = rf'"?((?<="){_QUOTED_BODY}(?=",)|(?<!")[^,]*+)"?,'
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(pattern), 1)
+def fields(record: str) -> str:
+    """The array of a record's fields, without their enclosing quotes. Read each one through ``field_text``."""
+    return _all_matches(f"{record} || ','", _FIELD_AND_COMMA, group=1)
 
 
-def field_text(field: Column) -> Column:
-    """The text of an element of ``fields``, with doubled quotes made single."""
-    return F.replace(field, F.lit('""'), F.lit('"'))
+def field_text(field: str) -> str:
+    """An element of ``fields`` with its doubled quotes made single; null if it is empty."""
+    return f"""replace(nullif({field}, ''), '""', '"')"""
 
 
-def parse(text: Column, data_type: DataType) -> Column:
+def parse(text: str, data_type: DataType) -> str:
     """A field's text as the declared type; null if it does not fit."""
     parser = {DOUBLE: parse_double, BOOLEAN: parse_boolean, LABELS: parse_labels}.get(data_type)
     return parser(text) if parser else text
 
 
-def parse_double(text: Column) -> Column:
+def parse_double(text: str) -> str:
     """A finite decimal number. Unlike a cast, this refuses ``NaN``, ``1d``, hex digits and padding."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+    number = f"try_cast({text} AS double)"
+    return f"if(abs({number}) < double('infinity') AND {text} RLIKE {sql_literal(_DECIMAL)}, {number}, NULL)"
 
 
-def parse_boolean(text: Column) -> Column:
+def parse_boolean(text: str) -> str:
     """``true`` or ``false`` in any case. Unlike a cast, this refuses ``yes``, ``0`` and the like."""
-    return F.when(text.rlike(r"(?i)\A(?:true|false)\z"), text.try_cast("boolean"))
+    return f"if({text} RLIKE {sql_literal(r'(?i)\A(?:true|false)\z')}, try_cast({text} AS boolean), NULL)"
 
 
-def parse_labels(text: Column) -> Column:
+def parse_labels(text: str) -> str:
     """A list such as ``['Private', "Children's center"]``; the inverse of ``format_labels``."""
-
-    def unquote(label: Column) -> Column:
-        inner = F.substr(label, F.lit(2), F.length(label) - 2)
-        return F.when(label.startswith('"'), inner).otherwise(F.replace(inner, F.lit("''"), F.lit("'")))
-
-    return F.when(text.rlike(_LABEL_LIST), F.transform(F.regexp_extract_all(text, F.lit(_LABEL), 0), unquote))
+    inner = "substr(label, 2, length(label) - 2)"
+    unquoted = f"""if(startswith(label, '"'), {inner}, replace({inner}, {sql_literal("''")}, {sql_literal("'")}))"""
+    labels = f"transform({_all_matches(text, _LABEL)}, label -> {unquoted})"
+    return f"if({text} RLIKE {sql_literal(_LABEL_LIST)}, {labels}, NULL)"
 
 
-def format_labels(labels: Column | str) -> Column:
+def format_labels(labels: str) -> str:
     """A list as text. Only a label that holds both kinds of quote needs its apostrophes doubled."""
+    single, double = sql_literal("'"), sql_literal('"')
+    in_single = f"{single} || replace(label, {single}, {single} || {single}) || {single}"
+    quoted = f"if(contains(label, {single}) AND NOT contains(label, {double}), {double} || label || {double}, {in_single})"
+    return f"'[' || array_join(transform({labels}, label -> {quoted}), ', ') || ']'"
 
-    def quote(label: Column) -> Column:
-        in_double = F.concat(F.lit('"'), label, F.lit('"'))
-        in_single = F.concat(F.lit("'"), F.replace(label, F.lit("'"), F.lit("''")), F.lit("'"))
-        return F.when(label.contains("'") & ~label.contains('"'), in_double).otherwise(in_single)
 
-    return F.concat(F.lit("["), F.array_join(F.transform(labels, quote), ", "), F.lit("]"))
+def _all_matches(text: str, pattern: str, group: int = 0) -> str:
+    return f"regexp_extract_all({text}, {sql_literal(pattern)}, {group})"

@@ -1,69 +1,133 @@
 """Finding elements in landed HTML.
 
-Nested elements are beyond regular expressions, so this is one of the few places where rows
-pass through Python. The helper only locates elements, in one pass over each page and in Arrow
-batches; what becomes of them is decided by Spark expressions in the crawl jobs.
+Spark has no function that pairs nested tags, so pages pass through this helper in Arrow batches.
+It only locates elements, with array operations over all tags of a batch at once. What becomes of
+them is decided by Spark expressions in the crawl jobs. Pages are taken to be a browser's dump:
+elements are closed and properly nested, and attributes are in double quotes.
 """
 
+import html
+import html.entities
 import re
 import sys
-from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
-from html import unescape
-from html.entities import html5
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
 # Send this module along with the tasks, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Splits a page into text, tag, text, tag, ...; comments, scripts and the like leave None for a tag.
-_INSIDE_TAG = r"""(?:[^>"]++|"[^"]*+")*+"""
-_OPAQUE = "|".join(rf"{tag}(?=[\s>]){_INSIDE_TAG}>.*?(?:</{tag}\s*>|\Z)" for tag in ("script", "style", "textarea"))
-_TAGS = re.compile(rf"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>|{_OPAQUE}|(/?[a-z]{_INSIDE_TAG})>)", re.I | re.S | re.A)
-_ATTRIBUTE = re.compile(r'([^\s="]+)\s*=\s*"([^"]*)"', re.A)
-_REFERENCE = re.compile(r"&(#?\w+;)", re.A)
-_TAG_NAME = re.compile(r"[^\s/]+", re.A)
-_SPACE = re.compile(r"\s+", re.A)
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = "area|base|br|col|embed|hr|img|input|link|meta|param|source|track|wbr"
+
+# Markup that holds no elements, or else a tag with an angle bracket inside an attribute value.
+_MISLEADING = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (?P<raw>script|style|textarea)[\s>].*?(?:</(?P=raw)\s*>|\Z)
+           | (?P<tag>[a-z][^">]*+(?:"[^"<>]*+"[^">]*+)*+(?:"[^"]*+"[^">]*+)++)> )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
 
 
 @dataclass(frozen=True)
 class Find:
     """All elements that match ``css``, and what to take from each.
 
-    ``css`` may use tags, classes, and the descendant and ``>`` combinators. ``take`` is ``"text"``
-    (decoded, white space collapsed), ``"html"``, ``"@name"`` for an attribute, a further ``Find``
-    to search inside the element, or a dict of these for a struct.
+    ``css`` is a path of ``tag``, ``.class`` or ``tag.class`` steps, with `` > `` before a direct child.
+    ``take`` is ``"text"`` (decoded, white space collapsed), ``"html"``, ``"@name"`` for an attribute,
+    a further ``Find`` to search inside the element, or a dict of these for a struct.
     """
 
     css: str
     take: "str | Find | dict" = "text"
 
 
-def find_all(html: Column | str, find: Find) -> Column:
+def find_all(page: Column | str, find: Find) -> Column:
     """An array with one entry per matching element, in document order; empty for a null page."""
-    spark_type = _type_of(find)
-    arrow_type = to_arrow_type(spark_type)
 
-    @F.arrow_udf(spark_type)
-    def find_elements(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        enter = _matcher(_selectors(find))
-        for pages in batches:
-            yield pa.array([_read_page(page.as_py() or "", find, enter) for page in pages], arrow_type)
+    @F.arrow_udf(_type_of(find))
+    def find_elements(pages: pa.Array) -> pa.Array:
+        tags = _Tags(pages)
+        return tags.take(find, tags.pages)
 
     # Without this mark the optimizer copies the call into filters, and pages are read twice.
-    return find_elements.asNondeterministic()(html)
-
-
-def _type_of(take) -> T.DataType:
+    return find_elements.asNondeterministic()(page)
+
+
+class _Tags:
+    """The tags of some pages in document order, each with the text after it. An element is its start tag's index."""
+
+    def __init__(self, pages: pa.Array):
+        plain = pa.array([_MISLEADING.sub(_defuse, page or "") for page in pages.to_pylist()], pa.string())
+        split = pc.split_pattern(plain, "<")
+        bounds = split.offsets.to_numpy()
+        self.pages, self._tags = bounds[:-1], split.flatten().dictionary_encode()
+
+        paired = ~self._where(rf"(?i)^/?({_VOID_TAGS})[\s/>]|^[^>]*/>|^[^>]*$")
+        opens, closes = paired & self._where("^[a-zA-Z]"), paired & self._where("^/")
+        depth = np.cumsum(opens.astype(np.int64) - closes) - opens
+        # Sorted by depth and then by index, the first end tag after a start tag is its own.
+        self._level = len(depth)
+        self._keys = depth * self._level + np.arange(len(depth))
+        end_keys = np.append(np.sort(self._keys[closes]), np.iinfo(np.int64).max // 2)
+        lengths = np.zeros(len(depth), np.int64)
+        lengths[opens] = end_keys[np.searchsorted(end_keys, self._keys[opens])] - self._keys[opens]
+        lengths[self.pages] = len(depth)
+        self._ends = np.minimum(np.arange(len(depth)) + lengths, np.repeat(bounds[1:], np.diff(bounds)))
+
+    def take(self, take: str | Find | dict, elements: np.ndarray) -> pa.Array:
+        """One value per element, as described in ``Find``."""
+        if isinstance(take, dict):
+            return pa.StructArray.from_arrays([self.take(inner, elements) for inner in take.values()], list(take))
+        if isinstance(take, Find):
+            found = self._matching(take.css)
+            offsets, inside = _ranges(found.searchsorted(elements, "right"), found.searchsorted(self._ends[elements]))
+            return pa.ListArray.from_arrays(offsets, self.take(take.take, found[inside]))
+        if take.startswith("@"):
+            attribute = pc.extract_regex(self._at(elements), rf'^[^>]*?\s(?i:{take[1:]})="(?P<value>[^"]*)"')
+            return _decoded(pc.struct_field(attribute, "value"), _unescape_attribute)
+
+        offsets, inside = _ranges(elements, self._ends[elements])
+        markup = pc.binary_join(pa.ListArray.from_arrays(offsets, self._at(inside)), "<")
+        if take == "html":
+            return pc.replace_substring_regex(markup, "^[^>]*>", "")
+        text = _decoded(pc.replace_substring_regex(markup, "(?:^|<)[^<>]*>", ""), html.unescape)
+        return pc.ascii_trim_whitespace(pc.replace_substring_regex(text, r"[[:space:]]{2,}|[\t-\r]", " "))
+
+    def _matching(self, css: str) -> np.ndarray:
+        found = self.pages
+        for child, name, wanted in re.findall(r"(> )?(?=[\w.])([\w-]*)\.?([\w-]*)", css):
+            rest = rf'\s(?:[^>]*\s)?(?i:class)="(?:[^"]*\s)?{wanted}[\s"]' if wanted else r"[\s/>]"
+            candidates = np.flatnonzero(self._where(rf"^(?i:{name or r'[a-z][^\s>]*'}){rest}"))
+            found = self._below(found, candidates, directly=bool(child)) if len(found) else found
+        return found
+
+    def _below(self, ancestors: np.ndarray, candidates: np.ndarray, directly: bool) -> np.ndarray:
+        """The candidates inside one of the ancestors. For a parent, only the last one a level up comes into question."""
+        if directly:
+            ancestors = ancestors[np.argsort(self._keys[ancestors])]
+            parent = ancestors[self._keys[ancestors].searchsorted(self._keys[candidates] - self._level) - 1]
+            one_level_up = self._keys[candidates] - self._keys[parent] == candidates - parent + self._level
+            return candidates[one_level_up & (parent < candidates) & (candidates < self._ends[parent])]
+        reach = np.append(0, np.maximum.accumulate(self._ends[ancestors]))
+        return candidates[candidates < reach[ancestors.searchsorted(candidates)]]
+
+    def _where(self, pattern: str) -> np.ndarray:
+        """Which tags match. Pages repeat the same few tags, so each distinct one is tested once."""
+        matches = pc.match_substring_regex(self._tags.dictionary, pattern).to_numpy(zero_copy_only=False)
+        return matches.take(self._tags.indices.to_numpy())
+
+    def _at(self, indexes: np.ndarray) -> pa.Array:
+        return self._tags.take(indexes).dictionary_decode()
+
+
+def _type_of(take: str | Find | dict) -> T.DataType:
     if isinstance(take, Find):
         return T.ArrayType(_type_of(take.take))
     if isinstance(take, dict):
@@ -71,79 +135,23 @@ def _type_of(take) -> T.DataType:
     return T.StringType()
 
 
-def _selectors(take) -> set[str]:
-    if isinstance(take, Find):
-        return {take.css} | _selectors(take.take)
-    return set().union(*map(_selectors, take.values())) if isinstance(take, dict) else set()
+def _defuse(match: re.Match) -> str:
+    return f"<{match['tag'].replace('<', '&lt;').replace('>', '&gt;')}>" if match["tag"] else ""
 
 
-def _matcher(selectors: set[str]):
-    """A function from (selector steps that the ancestors opened, start tag) to (steps open inside, full matches).
+def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and the values of one list ``start, ..., stop - 1`` per pair."""
+    sizes = np.maximum(stops - starts, 0)
+    offsets = np.append(0, np.cumsum(sizes))
+    return offsets.astype(np.int32), np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
 
-    Pages repeat the same few tags in the same places, so nearly every call is a cache hit.
-    """
-    steps = {css: re.findall(r"(>?)\s*(?=[\w.])([\w-]*)((?:\.[\w-]+)*)", css) for css in selectors}
-    first_steps = frozenset((css, 0) for css in selectors)
-
-    @lru_cache(maxsize=4096)
-    def advance(opened: frozenset, name: str, class_attribute: str):
-        classes = set(_SPACE.split(class_attribute))
-        inside = {(css, at) for css, at in opened if steps[css][at][0] != ">"}
-        matches = []
-        for css, at in opened | first_steps:
-            _, wanted_name, wanted_classes = steps[css][at]
-            if wanted_name in ("", name) and classes.issuperset(wanted_classes.split(".")[1:]):
-                if at + 1 == len(steps[css]):
-                    matches.append(css)
-                else:
-                    inside.add((css, at + 1))
-        return (None if name in _VOID_TAGS else frozenset(inside)), matches
-
-    @lru_cache(maxsize=4096)
-    def enter(opened: frozenset, tag: str):
-        return advance(opened, _TAG_NAME.match(tag)[0].lower(), _attribute(tag, "class") or "")
-
-    return enter
-
-
-def _attribute(tag: str, name: str) -> str | None:
-    """An attribute's value. Only complete references are decoded, so ``?a=1&copy=2`` stays a query string."""
-    for key, value in _ATTRIBUTE.findall(tag):
-        if key.lower() == name:
-            return _REFERENCE.sub(lambda ref: unescape(ref[0]) if ref[1][0] == "#" else html5.get(ref[1], ref[0]), value)
-    return None
-
-
-def _read_page(page: str, find: Find, enter) -> list:
-    parts = _TAGS.split(page)
-    spans: dict[str, list[list[int]]] = {}
-    opened, ancestors = frozenset(), []
-    for at in range(1, len(parts), 2):
-        tag = parts[at]
-        if tag and tag[0] != "/":
-            inside, matches = enter(opened, tag)
-            span = [at, at if inside is None else len(parts)]
-            for css in matches:
-                spans.setdefault(css, []).append(span)
-            if inside is not None:
-                ancestors.append((opened, span))
-                opened = inside
-        elif tag and ancestors and tag[1:] not in _VOID_TAGS:
-            opened, span = ancestors.pop()
-            span[1] = at
-    return _take(find, parts, spans, 0, len(parts))
-
-
-def _take(take, parts: list, spans: dict, start: int, end: int):
-    """What ``take`` asks for, from the element whose tags are ``parts[start]`` and ``parts[end]``."""
-    if isinstance(take, Find):
-        found = spans.get(take.css, [])
-        inside = found[bisect_left(found, [start + 1]) : bisect_left(found, [end])]
-        return [_take(take.take, parts, spans, *span) for span in inside]
-    if isinstance(take, dict):
-        return {name: _take(inner, parts, spans, start, end) for name, inner in take.items()}
-    if take == "text":
-        return _SPACE.sub(" ", "".join(map(unescape, parts[start + 1 : end : 2]))).strip(" ")
-    if take == "html":
-        return "".join(f"<{part}>" if at % 2 else part for at, part in enumerate(parts[start + 1 : end]) if part)
-    return _attribute(parts[start], take.removeprefix("@"))
+
+def _decoded(texts: pa.Array, unescape: Callable[[str], str]) -> pa.Array:
+    escaped = pc.match_substring(texts, "&").fill_null(False)
+    return pc.replace_with_mask(texts, escaped, pa.array(map(unescape, texts.filter(escaped).to_pylist()), pa.string()))
+
+
+def _unescape_attribute(value: str) -> str:
+    """Only complete entities are decoded, so ``?a=1&copy=2`` stays a query string."""
+    named = html.entities.html5
+    return re.sub(r"&(#?\w+;)", lambda it: html.unescape(it[0]) if "#" in it[1] else named.get(it[1], it[0]), value)

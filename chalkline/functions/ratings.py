@@ -23,6 +23,7 @@ SECTOR_LABELS = {
     "is_public_charter": "Public Charter",
 }
 
+LOWEST_RATING, HIGHEST_RATING = 1, 10
 SUBSCORES = ("test_scores", "academic_progress", "equity_scores")
 
 
@@ -46,8 +47,8 @@ def score_category(rating: Column) -> Column:
     )
 
 
-def mean_of_present(*columns: str) -> Column:
-    """The mean of a row's non-null values in the columns; null if all are null."""
+def mean_of_present_sql(*columns: str) -> str:
+    """SQL for the mean of a row's non-null values in the columns; null if all are null."""
     total = " + ".join(f"coalesce({column}, 0D)" for column in columns)
     present = " + ".join(f"int({column} IS NOT NULL)" for column in columns)
-    return F.expr(f"try_divide({total}, {present})")
+    return f"try_divide({total}, {present})"

@@ -21,6 +21,11 @@ def empty_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def sql_literal(text: str) -> str:
+    """The text as a quoted constant for use in Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def words(text: Column | str) -> Column:
     """The runs of Unicode letters in the lower-cased text, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)

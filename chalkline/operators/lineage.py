@@ -1,13 +1,14 @@
-"""Computing a DataFrame once, for results that are read twice and for loops."""
+"""Computing something once: results that are read twice, the state of a loop, and costly columns."""
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from chalkline.sources.folders import temporary_folder
+from chalkline.sources.folders import Folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -16,29 +17,44 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy survives the loss of any executor. Unlike a checkpoint it also tells the optimizer
     its true size, so Spark's own size check decides whether it is broadcast.
     """
-    path = f"{temporary_folder(rows.sparkSession, 'rows')}/data"
+    path = f"{Folder.temporary(rows.sparkSession, 'rows').uri}/data"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, and compute the named aggregates over all rows in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
+    return stored, observation.get
+
+
 def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """``materialize``, and in the same pass count the rows, or those that meet the condition."""
-    observation = Observation()
-    count = F.count("*") if condition is None else F.count_if(condition)
-    stored = materialize(rows.observe(observation, count.alias("rows")))
-    return stored, observation.get["rows"]
+    stored, measured = materialize_measuring(rows, count=F.count("*") if condition is None else F.count_if(condition))
+    return stored, measured["count"]
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors while several writes read them. Lost parts are computed again."""
+    """Compute the rows and keep them on the executors while several actions read them. Lost parts are recomputed."""
     rows.persist()
     try:
+        rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()
 
 
+def computed_once(**columns: Column) -> Column:
+    """Several named columns for a ``select``, shielded from the filters that follow it.
+
+    Spark pushes a filter below a projection by copying the column's whole expression into it, which
+    repeats costly parsing many times over. It cannot push one below a generator.
+    """
+    return F.inline(F.array(F.struct([column.alias(name) for name, column in columns.items()])))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, with the columns matched by name."""
     return reduce(lambda left, right: left.unionByName(right), parts)

@@ -61,9 +61,10 @@ def subratings(pages: DataFrame) -> DataFrame:
 
 def load_school_cards(warehouse: Warehouse, pages: DataFrame, load_id: str | None = None) -> DataFrame:
     """Append the cards to the raw school table as one batch and return its rows; nameless cards go to quarantine."""
-    with cached(Batch().stamp(school_cards(pages))) as cards:
-        named, nameless = cards.where("school_name IS NOT NULL"), cards.where("school_name IS NULL")
-        load_id = warehouse.load(load_id, append={RAW_SCHOOLS: named, NAMELESS_CARDS: nameless})
+    if not warehouse.finished(load_id):
+        with cached(Batch().stamp(school_cards(pages))) as cards:
+            named, nameless = cards.where("school_name IS NOT NULL"), cards.where("school_name IS NULL")
+            load_id = warehouse.load(load_id, append={RAW_SCHOOLS: named, NAMELESS_CARDS: nameless})
     return warehouse.read_load(RAW_SCHOOLS, load_id)
 
 

@@ -10,6 +10,7 @@ from chalkline.operators.lineage import materialize
 from chalkline.operators.ranking import top_per_group
 from chalkline.plans.crawl.reviews import has_web_link
 from chalkline.plans.crawl.seeds import is_first_page, start_urls
+from chalkline.sources.landing import city_list
 from chalkline.sources.tables import read_spread, read_table
 
 # How the listing site marks the way to the next page of a listing, and of a school's reviews.
@@ -100,7 +101,7 @@ def page_chains(pages: DataFrame) -> DataFrame:
 
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which planned listings have landed, failed or never been tried."""
-    return coverage(read_table(spark, data_dir, "crawl_cities"), read_table(spark, data_dir, "listing_pages"))
+    return coverage(city_list(spark, data_dir), read_table(spark, data_dir, "listing_pages"))
 
 
 def review_fetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.text import strip
-from chalkline.sources.tables import read_table
+from chalkline.sources.landing import city_list
 
 # The address of a listing's first page, and the grade codes that the site knows.
 SITE = "https://listings.example/"
@@ -31,4 +31,4 @@ def is_first_page() -> Column:
 
 def crawl_start_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the addresses at which the crawler starts."""
-    return start_urls(read_table(spark, data_dir, "crawl_cities"))
+    return start_urls(city_list(spark, data_dir))

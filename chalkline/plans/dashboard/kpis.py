@@ -44,22 +44,24 @@ def headline_figures(schools: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def kpis(schools: DataFrame, settings: DataFrame) -> DataFrame:
-    """One row of figures per saved setting, also for one that selects nothing."""
-    figures = headline_figures(selected_schools(schools, settings), ["filter_id"])
+def as_kpis(figures: DataFrame, keys: list[str]) -> DataFrame:
+    """``headline_figures`` as the dashboard shows them: a whole average, halves to even, and two percentages."""
     percentages = [
         f"coalesce(try_divide(100D * {count}, with_scores), 0D) AS {count}_pct"
         for count in ("needing_attention", "above_average")
     ]
-    return (
-        settings.join(figures, "filter_id", "left")
-        .fillna(0, _COUNTS)
-        .selectExpr("filter_id", "rint(mean_composite_score) AS average_composite_score", *_COUNTS, *percentages)
-    )
+    average = "rint(mean_composite_score) AS average_composite_score"
+    return figures.fillna(0, _COUNTS).selectExpr(*keys, average, *_COUNTS, *percentages)
+
+
+def kpis_by_setting(schools: DataFrame, settings: DataFrame) -> DataFrame:
+    """One row of figures per saved setting, also for one that selects nothing."""
+    figures = headline_figures(selected_schools(schools, settings), ["filter_id"])
+    return as_kpis(settings.join(figures, "filter_id", "left"), ["filter_id"])
 
 
-def kpi_tiles(figures: DataFrame) -> DataFrame:
-    """The rows of ``kpis`` as the text of the four tiles."""
+def kpi_tiles(kpis: DataFrame, keys: list[str]) -> DataFrame:
+    """Each row of ``as_kpis`` as the text of the four tiles."""
     no_share = F.lit(None).cast("string")
     tiles = [
         ("Average Composite Score", F.expr("string(try_cast(average_composite_score AS decimal(38, 2)))"), no_share),
@@ -68,7 +70,7 @@ def kpi_tiles(figures: DataFrame) -> DataFrame:
         ("Above Average Schools", F.expr("string(above_average)"), _share("above_average")),
     ]
     rows = [F.struct(F.lit(no), F.lit(title), figure, share) for no, (title, figure, share) in enumerate(tiles, 1)]
-    return figures.select("filter_id", F.inline(F.array(rows)).alias("tile_no", "title", "figure", "share"))
+    return kpis.select(*keys, F.inline(F.array(rows)).alias("tile_no", "title", "figure", "share"))
 
 
 def category_counts(selected: DataFrame) -> DataFrame:
@@ -102,12 +104,13 @@ def kpi_cube(schools: DataFrame) -> DataFrame:
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the headline figures of every saved setting."""
-    return kpis(read_table(spark, data_dir, "dashboard_schools"), read_table(spark, data_dir, "dashboard_filters"))
+    schools = read_table(spark, data_dir, "dashboard_schools")
+    return kpis_by_setting(schools, read_table(spark, data_dir, "dashboard_filters"))
 
 
 def dashboard_kpi_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format the four tiles of every saved setting."""
-    return kpi_tiles(dashboard_kpis(spark, data_dir))
+    return kpi_tiles(dashboard_kpis(spark, data_dir), ["filter_id"])
 
 
 def dashboard_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:

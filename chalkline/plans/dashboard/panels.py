@@ -1,19 +1,16 @@
-"""The dashboard's school file and the two panels that show its rows: the detail table and the map."""
+"""The two panels that show the selected schools one by one: the detail table and the map."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions import delimited
 from chalkline.functions.ratings import ABOVE_AVERAGE, AVERAGE, BELOW_AVERAGE, NO_DATA
-from chalkline.functions.text import empty_to_null
-from chalkline.plans.dashboard.selection import on_map, read_selected
-from chalkline.schemas import BOOLEAN, DASHBOARD_HEADERS, SCHEMAS
-from chalkline.sources.tables import read_spread
+from chalkline.plans.dashboard.selection import read_selected
 
 # The colour of each score category on the map, and the marker size of a school without a score.
 COLORS = {BELOW_AVERAGE: "crimson", AVERAGE: "orange", ABOVE_AVERAGE: "lightskyblue", NO_DATA: "grey"}
 UNSCORED_SIZE = 0.7
 
+# The columns of the detail table, and of a marker with the fields shown on hover.
 DETAIL_COLUMNS = [
     "school_name",
     "city",
@@ -26,33 +23,19 @@ DETAIL_COLUMNS = [
     "lat",
     "lon",
 ]
-
-
-def schools_from_files(files: DataFrame) -> DataFrame:
-    """The records of the dashboard feed as typed rows. Each file's own header says where a column is."""
-    header = delimited.fields(delimited.header_record("content"))
-    places = F.transform(F.lit(list(DASHBOARD_HEADERS.values())), lambda name: F.array_position("header", name) - 1)
-    records = (
-        files.where("feed = 'dashboard'")
-        .withColumn("header", header)
-        .withColumn("places", places.cast("array<int>"))
-        .select("places", F.explode(delimited.data_records("content")).alias("record"))
-        .withColumn("fields", delimited.fields("record"))
-    )
-    texts = records.select(
-        [
-            empty_to_null(delimited.field_text(F.expr(f"get(fields, places[{at}])"))).alias(column)
-            for at, column in enumerate(DASHBOARD_HEADERS)
-        ]
-    )
-    return texts.withColumns(
-        {
-            column.name: _flag(texts[column.name])
-            if column.dataType == BOOLEAN
-            else delimited.parse(texts[column.name], column.dataType)
-            for column in SCHEMAS["dashboard_schools"]
-        }
-    )
+MARKER_COLUMNS = [
+    "lat",
+    "lon",
+    "school_name",
+    "address",
+    "score_category",
+    "color",
+    "composite_score",
+    "visual_size",
+    "academic_progress",
+    "test_scores",
+    "school_types",
+]
 
 
 def with_marker(schools: DataFrame) -> DataFrame:
@@ -62,11 +45,6 @@ def with_marker(schools: DataFrame) -> DataFrame:
     return schools.withColumns({"color": F.try_element_at(colors, "score_category"), "visual_size": size})
 
 
-def dashboard_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the dashboard's landed CSV files and keep the schools with a position."""
-    return on_map(schools_from_files(read_spread(spark, data_dir, "stage_files")))
-
-
 def dashboard_filtered_schools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the detail table of every saved setting."""
     return read_selected(spark, data_dir).select("filter_id", *DETAIL_COLUMNS)
@@ -74,22 +52,4 @@ def dashboard_filtered_schools(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the map markers of every saved setting, with the fields shown on hover."""
-    return with_marker(read_selected(spark, data_dir)).select(
-        "filter_id",
-        "lat",
-        "lon",
-        "school_name",
-        "address",
-        "score_category",
-        "color",
-        "composite_score",
-        "visual_size",
-        "academic_progress",
-        "test_scores",
-        "school_types",
-    )
-
-
-def _flag(text: Column) -> Column:
-    """Only 'False' and zero unset a flag; anything else sets it, an empty field too."""
-    return F.coalesce(delimited.parse_boolean(text), delimited.parse_double(text) != 0, F.lit(True))
+    return with_marker(read_selected(spark, data_dir)).select("filter_id", *MARKER_COLUMNS)

@@ -4,41 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions import delimited
-from chalkline.functions.keys import fingerprint
 from chalkline.operators.joins import skew_safe_join
 from chalkline.operators.lineage import materialize, union_all
 from chalkline.plans.feeds.records import FEEDS, parse_records, rejected
-from chalkline.sources.tables import read_spread, read_table
+from chalkline.sources.landing import landed_files
 from chalkline.sources.warehouse import Warehouse
 
 UNLOADABLE_RECORDS = "quarantine.unloadable_records"
 
 
 def list_files(files: DataFrame) -> DataFrame:
-    """Every file's size and MD5, and the earliest file of its feed with the same content if that is another one."""
+    """Every file's size and MD5, and the earliest file of its feed with the same content if that is another one.
+
+    Contents are read once and compared by their SHA-256, so they are never shuffled.
+    """
+    file = ["path", "feed", "modified_at"]
     listing = materialize(
-        files.select(
-            "path",
-            "feed",
-            "modified_at",
-            F.octet_length("content").cast("long").alias("size_bytes"),
-            F.md5("content").alias("checksum"),
-            fingerprint("content").alias("content"),
+        files.selectExpr(
+            *file, "bigint(octet_length(content)) AS size_bytes", "md5(content) AS checksum", "sha2(content, 256) AS digest"
         )
     )
     earliest = F.min(F.struct("modified_at", "path"))["path"].alias("earliest")
-    originals = listing.where("size_bytes > 0").groupBy("feed", "content").agg(earliest)
-    return skew_safe_join(listing, originals, ["feed", "content"], "left").selectExpr(
-        "path", "feed", "modified_at", "size_bytes", "checksum", "nullif(earliest, path) AS copy_of"
+    originals = listing.where("size_bytes > 0").groupBy("feed", "digest").agg(earliest)
+    return skew_safe_join(listing, originals, ["feed", "digest"], "left").selectExpr(
+        *file, "size_bytes", "checksum", "nullif(earliest, path) AS copy_of"
     )
 
 
 def check_headers(files: DataFrame) -> DataFrame:
     """Compare the header of each school and review file with the declared columns, ignoring case and outer spaces."""
-    declared = F.coalesce(*[F.when(F.col("feed") == feed.name, F.lit(feed.schema.names)) for feed in FEEDS])
-    names = F.transform(
-        delimited.fields(delimited.header_record("content")), lambda name: F.lower(F.trim(delimited.field_text(name)))
-    )
+    declared = " ".join(f"WHEN '{feed.name}' THEN array{tuple(feed.schema.names)}" for feed in FEEDS)
+    fields = delimited.fields(delimited.header_record("content"))
+    names = f"transform({fields}, name -> lower(trim(coalesce({delimited.field_text('name')}, ''))))"
     status = """CASE WHEN size(header) = 0 THEN 'empty'
                      WHEN header = declared THEN 'ok'
                      WHEN size(header) != size(declared) THEN 'wrong_width'
@@ -46,7 +43,8 @@ def check_headers(files: DataFrame) -> DataFrame:
                      ELSE 'renamed' END AS status"""
     return (
         files.where(F.col("feed").isin([feed.name for feed in FEEDS]))
-        .withColumns({"declared": declared, "header": F.when(F.col("content") != "", names).otherwise(F.array())})
+        .withColumn("declared", F.expr(f"CASE feed {declared} END"))
+        .withColumn("header", F.expr(f"if(content = '', array(), {names})"))
         .withColumn("missing_columns", F.array_except("declared", "header"))
         .withColumn("extra_columns", F.filter("header", lambda name: ~F.array_contains("declared", name)))
         .selectExpr("path", "feed", status, "missing_columns", "extra_columns")
@@ -55,16 +53,16 @@ def check_headers(files: DataFrame) -> DataFrame:
 
 def stage_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landed files and point out repeated uploads."""
-    return list_files(read_table(spark, data_dir, "stage_files"))
+    return list_files(landed_files(spark, data_dir, to_parse=False))
 
 
 def feed_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find files whose header has drifted, which a load by position would not notice."""
-    return check_headers(read_table(spark, data_dir, "stage_files"))
+    return check_headers(landed_files(spark, data_dir, to_parse=False))
 
 
 def feed_rejected_records(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store every landed record that a load would reject, with the reason and its original text."""
-    files = read_spread(spark, data_dir, "stage_files")
+    files = landed_files(spark, data_dir)
     records = union_all(rejected(parse_records(files, feed)) for feed in FEEDS)
     return (warehouse or Warehouse.scratch(spark)).replace(UNLOADABLE_RECORDS, records).drop("record")

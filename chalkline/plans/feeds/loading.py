@@ -1,46 +1,54 @@
 """Loading landed files into staging, each file once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from chalkline.operators.concurrency import run_together
 from chalkline.operators.joins import broadcast_if_few
-from chalkline.operators.lineage import cached, materialize_counting, union_all
+from chalkline.operators.lineage import cached, materialize_measuring, union_all
 from chalkline.plans.feeds.records import FEEDS, Feed, accepted, file_outcomes, parse_records, rejected
 from chalkline.schemas import STRING
-from chalkline.sources.tables import read_spread, read_table
+from chalkline.sources.landing import landed_files
+from chalkline.sources.tables import read_table
 from chalkline.sources.warehouse import Warehouse
 
 
 def unseen_files(warehouse: Warehouse, history: str, files: DataFrame) -> DataFrame | None:
     """The files whose path is not in the history table; None if the table exists and lists them all.
 
-    Only paths are compared with the history. Contents are not shuffled unless the new paths are very many.
+    Only paths are compared with the history, and contents are not shuffled unless the new files are
+    very many. The filter on the oldest new file's time lets the scan skip everything before it.
     """
     if not warehouse.has(history):
         return files
-    paths, count = materialize_counting(files.select("path").join(warehouse.read(history), "path", "anti"))
-    return files.join(broadcast_if_few(paths, count), "path", "semi") if count else None
-
-
-def create_staging_table(warehouse: Warehouse, feed: Feed) -> None:
-    """Create the staging layer and the feed's table, unless they exist."""
-    warehouse.create_table(feed.table, StructType([*feed.schema, StructField("path", STRING)]))
+    unseen, measured = materialize_measuring(
+        files.select("path", "modified_at").join(warehouse.read(history), "path", "anti"),
+        files=F.count("*"),
+        oldest=F.min(F.unix_micros("modified_at")),
+    )
+    if not measured["files"]:
+        return None
+    recent = files.where(F.col("modified_at") >= F.timestamp_micros(F.lit(measured["oldest"])))
+    return recent.join(broadcast_if_few(unseen.select("path"), measured["files"]), "path", "semi")
 
 
 def seed_staging(warehouse: Warehouse, data_dir: str) -> None:
     """Start both staging tables from the rows loaded before this warehouse existed. Only the first call writes."""
+    stored = {feed.table: read_table(warehouse.spark, data_dir, feed.source) for feed in FEEDS}
     no_path = F.lit(None).cast("string")
-    stored = {feed.table: read_table(warehouse.spark, data_dir, feed.source).withColumn("path", no_path) for feed in FEEDS}
-    warehouse.load("staging-seed", append=stored)
+    warehouse.load("staging-seed", append={table: rows.withColumn("path", no_path) for table, rows in stored.items()})
 
 
 def load_feed(warehouse: Warehouse, feed: Feed, files: DataFrame) -> None:
-    """Load those of the feed's files that are not in its history.
+    """Create the feed's staging table if it is absent, and load those of its files that are not in its history.
 
     Accepted records, rejected records and history are published together. That makes the load safe
     to repeat, and lets bulk loads and streams take turns on the same table.
     """
+    warehouse.create_table(feed.table, StructType([*feed.schema, StructField("path", STRING)]))
     new_files = unseen_files(warehouse, feed.history, feed.files_in(files))
     if new_files is None:
         return
@@ -55,10 +63,8 @@ def load_feed(warehouse: Warehouse, feed: Feed, files: DataFrame) -> None:
 
 
 def load_feeds(warehouse: Warehouse, files: DataFrame) -> None:
-    """Set up the staging layer if need be, and load the new files of both feeds."""
-    for feed in FEEDS:
-        create_staging_table(warehouse, feed)
-        load_feed(warehouse, feed, files)
+    """Load the new files of both feeds."""
+    run_together(warehouse.spark, [partial(load_feed, warehouse, feed, files) for feed in FEEDS])
 
 
 def load_history(warehouse: Warehouse) -> DataFrame:
@@ -69,5 +75,5 @@ def load_history(warehouse: Warehouse) -> DataFrame:
 def staging_bulk_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load all new school and review files into staging, and return the outcome of every file loaded so far."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    load_feeds(warehouse, read_spread(spark, data_dir, "stage_files"))
+    load_feeds(warehouse, landed_files(spark, data_dir))
     return load_history(warehouse).select("path", "feed", "status", "rows_parsed", "rows_loaded", "rows_rejected")

@@ -2,12 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chalkline.functions import delimited
-from chalkline.functions.text import empty_to_null
+from chalkline.operators.lineage import computed_once
 from chalkline.schemas import SCHEMAS, STRING
 
 
@@ -39,7 +39,7 @@ class Feed:
         return f"staging.{self.name}_load_history"
 
     def files_in(self, files: DataFrame) -> DataFrame:
-        """This feed's rows of ``stage_files``."""
+        """This feed's rows of the landed files."""
         return files.where(F.col("feed") == self.name)
 
 
@@ -51,36 +51,31 @@ _FILE = ["path", "feed", "modified_at", "size_bytes"]
 
 
 def parse_records(files: DataFrame, feed: Feed) -> DataFrame:
-    """One row per record of the feed's files, with either ``values`` or ``rejection`` set.
+    """One row per record of the feed's files, with either the struct ``values`` or the struct ``rejection`` set.
 
     Fields are taken by position, whatever the header says, and an empty field is null. A file
     without records keeps one row with neither set, so that it is accounted for.
     """
-    columns = feed.schema.fields
-    texts = {column.name: delimited.field_text(F.get("fields", at)) for at, column in enumerate(columns)}
-    values = [delimited.parse(F.col(column.name), column.dataType).alias(column.name) for column in columns]
-    misfits = " ".join(
-        f"WHEN {column.name} IS NOT NULL AND values.{column.name} IS NULL"
-        f" THEN array('bad_value', '{column.name}', {column.name})"
-        for column in columns
-        if column.dataType != STRING
-    )
-    rejection = f"""struct(fault[0] AS reason, size(fields) AS field_count, fault[1] AS bad_column,
-                           fault[2] AS bad_value, {columns[0].name} AS first_field, record)"""
-    return (
+    records = (
         feed.files_in(files)
         .withColumn("size_bytes", F.octet_length("content").cast("long"))
-        .select(*_FILE, F.explode_outer(delimited.data_records("content")).alias("record"))
-        .withColumn("fields", delimited.fields("record"))
-        .withColumns({name: empty_to_null(text) for name, text in texts.items()})
-        .withColumn("values", F.struct(values))
-        .selectExpr("*", f"CASE WHEN array_size(fields) != {len(columns)} THEN array('field_count', NULL, NULL) {misfits} END AS fault")
-        .selectExpr(
-            *_FILE,
-            "if(record IS NOT NULL AND fault IS NULL, values, NULL) AS values",
-            f"if(fault IS NOT NULL, {rejection}, NULL) AS rejection",
-        )
+        .selectExpr(*_FILE, f"explode_outer({delimited.data_records('content')}) AS record")
+        .withColumn("fields", F.expr(delimited.fields("record")))
+    )
+    texts = [f"{delimited.field_text(f'get(fields, {at})')} AS {name}" for at, name in enumerate(feed.schema.names)]
+    typed = ", ".join(f"{delimited.parse(column.name, column.dataType)} AS {column.name}" for column in feed.schema)
+    checked = (
+        records.selectExpr(*_FILE, "record", "array_size(fields) AS field_count", *texts)
+        .withColumn("typed", F.expr(f"struct({typed})"))
+        .withColumn("fault", _first_fault(feed.schema))
+    )
+    first_field = f"{feed.schema.names[0]} AS first_field"
+    rejection = f"struct(fault.reason, field_count, fault.bad_column, fault.bad_value, {first_field}, record)"
+    outcome = computed_once(
+        values=F.expr("if(record IS NOT NULL AND fault IS NULL, typed, NULL)"),
+        rejection=F.expr(f"if(fault IS NOT NULL, {rejection}, NULL)"),
     )
+    return checked.select(*_FILE, outcome)
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -104,3 +99,15 @@ def file_outcomes(records: DataFrame) -> DataFrame:
         .agg(F.count("values").alias("rows_loaded"), F.count("rejection").alias("rows_rejected"))
         .selectExpr(*_FILE, status, "rows_loaded + rows_rejected AS rows_parsed", "rows_loaded", "rows_rejected")
     )
+
+
+def _first_fault(schema: StructType) -> Column:
+    """A wrong number of fields, or else the leftmost field that has a text but no typed value; null if all is well."""
+    cases = [f"WHEN field_count != {len(schema)} THEN {_fault('field_count', 'NULL', 'NULL')}"]
+    for name in (column.name for column in schema if column.dataType != STRING):
+        cases.append(f"WHEN {name} IS NOT NULL AND typed.{name} IS NULL THEN {_fault('bad_value', repr(name), name)}")
+    return F.expr(f"CASE {' '.join(cases)} END")
+
+
+def _fault(reason: str, column: str, value: str) -> str:
+    return f"struct('{reason}' AS reason, string({column}) AS bad_column, string({value}) AS bad_value)"

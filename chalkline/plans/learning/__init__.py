@@ -1 +1 @@
-"""Models fitted to the reviews and school scores."""
+"""Models fitted to the schools and their reviews."""

@@ -1,7 +1,6 @@
 """Building the models layer by layer: dimensions, then the fact, then the mart on top of both."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chalkline.operators.lineage import union_all
 from chalkline.plans.models.dimensions import DIMENSIONS
@@ -10,47 +9,47 @@ from chalkline.plans.models.marts import SCHOOL_MART, mart_sql
 from chalkline.plans.models.sources import attach_source
 from chalkline.sources.warehouse import Warehouse
 
+# Each model with the form in which it is kept, in the order in which they are built.
+MODELS = {dimension.view: "view" for dimension in DIMENSIONS} | {REVIEWS_FACT: "table", SCHOOL_MART: "view"}
 
-def build_models(warehouse: Warehouse, schools: str, reviews: str, load_id: str | None = None) -> DataFrame:
-    """Build or replace all five models over two warehouse tables, and return the mart.
+
+def build_models(warehouse: Warehouse, schools: str, reviews: str, load_id: str | None = None) -> None:
+    """Build or replace all five models over two warehouse tables.
 
     The fact is not written again if a build with the same ``load_id`` has finished before.
     """
     for dimension in DIMENSIONS:
         dimension.publish(warehouse, schools)
-    if not (load_id and warehouse.finished(load_id)):
+    if not warehouse.finished(load_id):
         warehouse.load(load_id, replace={REVIEWS_FACT: review_facts(warehouse.read(reviews))})
-    upstream = [warehouse.name(model) for model in (*(dimension.view for dimension in DIMENSIONS), REVIEWS_FACT)]
-    warehouse.publish_view(SCHOOL_MART, f"SELECT * EXCEPT (school_id) FROM ({mart_sql(*upstream)})")
-    return warehouse.read(SCHOOL_MART)
+    upstream = [warehouse.catalog.name(model) for model in MODELS if model != SCHOOL_MART]
+    warehouse.catalog.publish_view(SCHOOL_MART, f"SELECT * EXCEPT (school_id) FROM ({mart_sql(*upstream)})")
 
 
 def build_report(warehouse: Warehouse) -> DataFrame:
-    """One row per built model, with its layer, its kind and the number of rows read back from it."""
-    kinds = {dimension.view: "view" for dimension in DIMENSIONS} | {REVIEWS_FACT: "table", SCHOOL_MART: "view"}
-    return union_all(
-        warehouse.read(model).select(
-            F.lit(model.partition(".")[2]).alias("model"),
-            F.lit(model.partition(".")[0]).alias("layer"),
-            F.lit(kind).alias("materialization"),
-            F.count("*").alias("row_count"),
-        )
-        for model, kind in kinds.items()
-    )
+    """One row per built model, with its layer, its form and the number of rows read back from it."""
+    reports = []
+    for model, form in MODELS.items():
+        layer, name = model.split(".")
+        labels = [f"'{name}' AS model", f"'{layer}' AS layer", f"'{form}' AS materialization"]
+        reports.append(warehouse.read(model).selectExpr(*labels, "count(*) AS row_count"))
+    return union_all(reports)
 
 
 def school_performance_reviews_mart(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build the school mart and the models below it from the two staging sources, and return the mart."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    schools = attach_source(warehouse, data_dir, "geoencoded_schools")
-    reviews = attach_source(warehouse, data_dir, "reviews_sentiment")
-    return build_models(warehouse, schools, reviews)
+    return _build_from_sources(warehouse or Warehouse.scratch(spark), data_dir).read(SCHOOL_MART)
 
 
 def warehouse_model_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build all five models from the two staging sources, and report their sizes."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    school_performance_reviews_mart(spark, data_dir, warehouse)
-    return build_report(warehouse)
+    return build_report(_build_from_sources(warehouse or Warehouse.scratch(spark), data_dir))
+
+
+def _build_from_sources(warehouse: Warehouse, data_dir: str) -> Warehouse:
+    schools = attach_source(warehouse, data_dir, "geoencoded_schools")
+    reviews = attach_source(warehouse, data_dir, "reviews_sentiment")
+    build_models(warehouse, schools, reviews)
+    return warehouse

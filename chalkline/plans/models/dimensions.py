@@ -37,10 +37,9 @@ class Dimension:
         """The dimension's rows for a DataFrame of schools."""
         return schools.sparkSession.sql(self.sql("{schools}"), schools=schools)
 
-    def publish(self, warehouse: Warehouse, source: str) -> DataFrame:
-        """Create or replace the view over a warehouse table, and return its rows."""
-        warehouse.publish_view(self.view, self.sql(warehouse.name(source)))
-        return warehouse.read(self.view)
+    def publish(self, warehouse: Warehouse, source: str) -> None:
+        """Create or replace the view over a warehouse table."""
+        warehouse.catalog.publish_view(self.view, self.sql(warehouse.catalog.name(source)))
 
 
 _RATINGS = ("gso_rating", "academic_progress", "test_scores", "equity_scores")
@@ -92,4 +91,5 @@ def school_performance_normalized_key(
 
 
 def _publish(dimension: Dimension, data_dir: str, warehouse: Warehouse) -> DataFrame:
-    return dimension.publish(warehouse, attach_source(warehouse, data_dir, "geoencoded_schools"))
+    dimension.publish(warehouse, attach_source(warehouse, data_dir, "geoencoded_schools"))
+    return warehouse.read(dimension.view)

@@ -10,7 +10,8 @@ from chalkline.operators.numbering import number_stored_rows
 from chalkline.operators.ranking import top_per_group
 from chalkline.plans.feeds.loading import unseen_files
 from chalkline.plans.feeds.records import REVIEW_FEED, accepted, file_outcomes, parse_records
-from chalkline.sources.tables import read_spread, read_table
+from chalkline.sources.landing import landed_files
+from chalkline.sources.tables import read_table
 from chalkline.sources.warehouse import Warehouse
 
 REVIEWS_FACT = "fact.reviews_fact"
@@ -85,5 +86,5 @@ def reviews_fact_deduplicated(spark: SparkSession, data_dir: str, warehouse: War
 
 def reviews_fact_incremental(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append to the review fact the reviews that newly landed files bring for the first time."""
-    reviews, files = read_table(spark, data_dir, "reviews_sentiment"), read_spread(spark, data_dir, "stage_files")
+    reviews, files = read_table(spark, data_dir, "reviews_sentiment"), landed_files(spark, data_dir)
     return grow_fact(warehouse or Warehouse.scratch(spark), reviews, files)

@@ -42,11 +42,13 @@ def mart_sql(location: str, details: str, performance: str, fact: str) -> str:
         JOIN {details} AS details ON details.school_id = place.school_id
         LEFT JOIN summary ON summary.school_id = place.school_id
         JOIN {performance} AS performance ON performance.school_id <=> place.school_id
+        WHERE performance.school_id IS NOT NULL
     """
 
 
-def school_mart(schools: DataFrame, fact: DataFrame) -> DataFrame:
-    """The mart with its ``school_id``, for a DataFrame of source schools and one of review facts."""
+def school_mart(schools: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The mart with its ``school_id``, straight from rows of the two sources. The lists follow the rows' order."""
+    fact = reviews.select("*", school_id(), F.monotonically_increasing_id().alias("review_id"))
     dimensions = [f"({dimension.sql('{schools}')})" for dimension in DIMENSIONS]
     return schools.sparkSession.sql(mart_sql(*dimensions, "{fact}"), schools=schools, fact=fact)
 

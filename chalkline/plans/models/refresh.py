@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.keys import school_id
+from chalkline.functions.keys import SCHOOL, school_id
 from chalkline.operators.joins import broadcast_if_few
 from chalkline.operators.lineage import materialize_counting, union_all
 from chalkline.plans.feeds.loading import load_feeds, seed_staging
 from chalkline.plans.feeds.records import FEEDS, REVIEW_FEED, SCHOOL_FEED
-from chalkline.plans.models.facts import review_facts
 from chalkline.plans.models.marts import school_mart
 from chalkline.sources.keyed import KeyedTable
-from chalkline.sources.tables import read_spread
+from chalkline.sources.landing import landed_files
 from chalkline.sources.warehouse import Warehouse
 
 STORED_MART = "analytics.stored_school_mart"
@@ -20,41 +19,33 @@ STORED_MART = "analytics.stored_school_mart"
 MART_PROGRESS = "analytics.stored_school_mart_progress"
 
 
-def store_mart(warehouse: Warehouse) -> KeyedTable:
+def stored_mart(warehouse: Warehouse) -> KeyedTable:
     """The stored mart; it is built in full from the staging tables if it does not exist yet."""
     mart = KeyedTable(warehouse, STORED_MART, ["school_id"])
     if not mart.exists():
         progress = _staging_progress(warehouse)
-        rows = school_mart(warehouse.read(SCHOOL_FEED.table), review_facts(warehouse.read(REVIEW_FEED.table)))
+        rows = school_mart(warehouse.read(SCHOOL_FEED.table), warehouse.read(REVIEW_FEED.table))
         mart.upsert(rows, also={MART_PROGRESS: progress})
     return mart
 
 
 def refresh_mart(warehouse: Warehouse) -> DataFrame:
     """Replace the stored rows of the schools that staging has news about, and report what changed for them."""
-    mart = store_mart(warehouse)
+    mart = stored_mart(warehouse)
     progress = _staging_progress(warehouse)
-    reflected = warehouse.read(MART_PROGRESS).select([F.max(feed.name).alias(feed.name) for feed in FEEDS]).first()
-    news = union_all(
-        warehouse.read_loads(feed.table, after=reflected[feed.name]).select(
-            school_id(), F.lit(feed is REVIEW_FEED).alias("is_review")
-        )
-        for feed in FEEDS
-    )
-    touched, count = materialize_counting(news.groupBy("school_id").agg(F.count_if("is_review").alias("new_reviews")))
-    touched_ids = broadcast_if_few(touched.select("school_id"), count)
-
-    def of_touched(rows: DataFrame) -> DataFrame:
-        return rows.join(touched_ids, "school_id", "semi")
+    touched, count = materialize_counting(_touched_schools(warehouse))
+    touched_ids = broadcast_if_few(touched.select(F.col("school_id").alias("touched_id")), count)
 
-    before = _figures(of_touched(mart.read()), "before")
+    before = after = mart.read().join(touched_ids, F.col("school_id") == F.col("touched_id"), "semi")
     if count:
-        schools = of_touched(warehouse.read(SCHOOL_FEED.table).select("*", school_id())).drop("school_id")
-        fact = of_touched(review_facts(warehouse.read(REVIEW_FEED.table)))
-        mart.upsert(school_mart(schools, fact), also={MART_PROGRESS: progress})
+        schools, reviews = (
+            warehouse.read(feed.table).join(touched_ids, school_id() == F.col("touched_id"), "semi") for feed in FEEDS
+        )
+        mart.upsert(school_mart(schools, reviews), also={MART_PROGRESS: progress})
+        after = mart.last_change()
     return (
-        _figures(of_touched(mart.read()), "after")
-        .join(before, "school_id", "left")
+        _figures(after, "after")
+        .join(_figures(before, "before"), "school_id", "left")
         .join(touched, "school_id")
         .fillna({"rows_before": 0})
         .select("school_id", "rows_before", "rows_after", "new_reviews", "polarity_before", "polarity_after")
@@ -65,8 +56,8 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str, warehouse: Ware
     """Load the new files and bring the stored mart up to date for the schools in them."""
     warehouse = warehouse or Warehouse.scratch(spark)
     seed_staging(warehouse, data_dir)
-    store_mart(warehouse)
-    load_feeds(warehouse, read_spread(spark, data_dir, "stage_files"))
+    stored_mart(warehouse)
+    load_feeds(warehouse, landed_files(spark, data_dir))
     return refresh_mart(warehouse)
 
 
@@ -75,6 +66,18 @@ def _staging_progress(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.range(1, numPartitions=1).select(newest)
 
 
+def _touched_schools(warehouse: Warehouse) -> DataFrame:
+    """``(school_id, new_reviews)`` for the schools in the staging loads that the stored mart does not reflect yet."""
+    reflected = warehouse.read(MART_PROGRESS).orderBy([F.desc(feed.name) for feed in FEEDS]).first()
+    news = union_all(
+        warehouse.read_loads(feed.table, after=reflected[feed.name])
+        .dropna(subset=SCHOOL)
+        .select(school_id(), F.lit(feed is REVIEW_FEED).alias("is_review"))
+        for feed in FEEDS
+    )
+    return news.groupBy("school_id").agg(F.count_if("is_review").alias("new_reviews"))
+
+
 def _figures(mart_rows: DataFrame, when: str) -> DataFrame:
     return mart_rows.groupBy("school_id").agg(
         F.count("*").alias(f"rows_{when}"), F.max("polarity").alias(f"polarity_{when}")

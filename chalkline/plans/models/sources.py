@@ -9,5 +9,5 @@ def attach_source(warehouse: Warehouse, data_dir: str, name: str) -> str:
     """Check an input table's columns and register it in place, as ``source.<name>``, which is returned."""
     read_checked(warehouse.spark, data_dir, name)
     table = f"source.{name}"
-    warehouse.attach(table, SCHEMAS[name], table_path(data_dir, name))
+    warehouse.catalog.point_at(table, SCHEMAS[name], table_path(data_dir, name))
     return table

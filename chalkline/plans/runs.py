@@ -1,19 +1,28 @@
-"""The two ways from landed data to the mart, each as one restartable job."""
+"""The ways from landed data to the mart, each as one restartable job.
+
+Where a job takes a ``run_id``, its stages are loads named after it. Calling again with the same id
+resumes after the last finished stage; give each new delivery of data a new id.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chalkline.plans.crawl.listings import load_school_cards
 from chalkline.plans.crawl.reviews import load_school_reviews
 from chalkline.plans.feeds.loading import load_feeds, seed_staging
 from chalkline.plans.feeds.records import REVIEW_FEED, SCHOOL_FEED
 from chalkline.plans.models.build import build_models
+from chalkline.plans.models.marts import SCHOOL_MART
 from chalkline.plans.schools.exports import school_source
 from chalkline.plans.sentiment.scoring import review_source
+from chalkline.sources.csv_files import write_csv
+from chalkline.sources.landing import landed_files, read_landing_folder
 from chalkline.sources.tables import read_spread, read_table
 from chalkline.sources.warehouse import Warehouse
 
 CRAWLED_SCHOOLS = "staging.crawled_schools"
 CRAWLED_REVIEWS = "staging.crawled_reviews"
+FINISHED_EXPORTS = "staging.finished_exports"
 
 
 def crawl_to_mart_run(
@@ -21,8 +30,7 @@ def crawl_to_mart_run(
 ) -> DataFrame:
     """Go from the landed listing and review pages to the school mart.
 
-    Each stage is a load named after ``run_id``. Calling again with the same id resumes after the
-    last finished stage; give each new crawl a new id. A run reads only the raw rows that it added.
+    The mart is built from the raw rows that this run adds, not from those of earlier crawls.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     listing_pages, review_pages = (read_spread(spark, data_dir, pages) for pages in ("listing_pages", "review_pages"))
@@ -34,12 +42,34 @@ def crawl_to_mart_run(
             CRAWLED_REVIEWS: review_source(raw_reviews, read_table(spark, data_dir, "sentiment_lexicon")),
         }
         warehouse.load(f"{run_id}-sources", replace=sources)
-    return build_models(warehouse, CRAWLED_SCHOOLS, CRAWLED_REVIEWS, f"{run_id}-models")
+    build_models(warehouse, CRAWLED_SCHOOLS, CRAWLED_REVIEWS, f"{run_id}-models")
+    return warehouse.read(SCHOOL_MART)
+
+
+def raw_to_mart_run(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_id: str = "raw"
+) -> DataFrame:
+    """Export the raw schools and reviews as CSV feeds, load those files into staging, and build the mart."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    export_id = f"{run_id}-exports"
+    if not warehouse.finished(export_id):
+        folder = warehouse.new_folder("exports")
+        schools, reviews = read_table(spark, data_dir, "raw_school_info"), read_spread(spark, data_dir, "raw_school_review")
+        gazetteer, lexicon = read_table(spark, data_dir, "gazetteer"), read_table(spark, data_dir, "sentiment_lexicon")
+        write_csv(school_source(schools, gazetteer), f"{folder}/{SCHOOL_FEED.name}")
+        write_csv(review_source(reviews, lexicon), f"{folder}/{REVIEW_FEED.name}")
+        entry = spark.range(1, numPartitions=1).select(F.lit(folder).alias("folder"))
+        warehouse.load(export_id, append={FINISHED_EXPORTS: entry})
+
+    load_feeds(warehouse, read_landing_folder(spark, warehouse.read_load(FINISHED_EXPORTS, export_id).first().folder))
+    build_models(warehouse, SCHOOL_FEED.table, REVIEW_FEED.table)
+    return warehouse.read(SCHOOL_MART)
 
 
 def files_to_mart_run(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Add the landed CSV files to the staging tables and rebuild the models up to the mart."""
     warehouse = warehouse or Warehouse.scratch(spark)
     seed_staging(warehouse, data_dir)
-    load_feeds(warehouse, read_spread(spark, data_dir, "stage_files"))
-    return build_models(warehouse, SCHOOL_FEED.table, REVIEW_FEED.table)
+    load_feeds(warehouse, landed_files(spark, data_dir))
+    build_models(warehouse, SCHOOL_FEED.table, REVIEW_FEED.table)
+    return warehouse.read(SCHOOL_MART)

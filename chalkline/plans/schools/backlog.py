@@ -1,6 +1,7 @@
 """Working off the raw batches that a table has not taken in yet."""
 
 from collections.abc import Iterator
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +16,19 @@ def pending_batches(warehouse: Warehouse, ledger: str, raw: DataFrame) -> Iterat
     """Yield ``(raw rows, ledger entries)`` for a few batches at a time, until the ledger lists every batch.
 
     The caller appends the entries to the ledger in the same load as the rows' outcome. Batches are
-    picked by id and not by time, so one that lands late is still taken.
+    picked by id and not by time, so one that lands late is still taken. If there has never been a
+    batch, one empty load is yielded, which creates the tables.
     """
-    while True:
-        pending = raw.select("batch_id").distinct()
-        if warehouse.has(ledger):
-            pending = pending.join(warehouse.read(ledger), "batch_id", "anti")
-        ids = [row.batch_id for row in pending.orderBy("batch_id").take(BATCHES_PER_LOAD + 1)]
-        taken = F.lit(ids[:BATCHES_PER_LOAD]).cast("array<string>")
-        if ids or not warehouse.has(ledger):
-            entries = raw.sparkSession.range(1, numPartitions=1).select(F.explode(taken).alias("batch_id"))
-            rows = raw.where(F.col("batch_id").isin(ids[:BATCHES_PER_LOAD]))
-            yield rows, entries.withColumn("loaded_at", F.current_timestamp())
-        if len(ids) <= BATCHES_PER_LOAD:
-            return
+    pending = raw.groupBy("batch_id").agg(F.min("extracted_at").alias("started_at"))
+    if warehouse.has(ledger):
+        pending = pending.join(warehouse.read(ledger), "batch_id", "anti")
+    oldest_first = (batch.batch_id for batch in pending.orderBy("started_at", "batch_id").toLocalIterator())
+    for batch_ids in batched(oldest_first, BATCHES_PER_LOAD):
+        yield _load_of(raw, list(batch_ids))
+    if not warehouse.has(ledger):
+        yield _load_of(raw, [])
+
+
+def _load_of(raw: DataFrame, batch_ids: list[str]) -> tuple[DataFrame, DataFrame]:
+    entries = raw.sparkSession.tvf.explode(F.lit(batch_ids).cast("array<string>")).toDF("batch_id")
+    return raw.where(F.col("batch_id").isin(batch_ids)), entries.withColumn("loaded_at", F.current_timestamp())

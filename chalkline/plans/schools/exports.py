@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.ratings import SECTOR_LABELS, SUBSCORES, mean_of_present, rating_number
+from chalkline.functions.ratings import SECTOR_LABELS, SUBSCORES, mean_of_present_sql, rating_number
 from chalkline.functions.text import empty_to_null
 from chalkline.plans.schools.staging import staged_schools
 from chalkline.schemas import DASHBOARD_HEADERS, SCHEMAS
@@ -33,7 +33,7 @@ def school_source(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
         .withColumnRenamed("gs_rating", "gso_rating")
         .withColumns({column: rating_number(column) for column in ("gso_rating", "star_rating", *SUBSCORES)})
         .withColumns({column: empty_to_null(column) for column in _TEXT_COLUMNS} | scaled)
-        .withColumn("composite_score", mean_of_present(*scaled))
+        .withColumn("composite_score", F.expr(mean_of_present_sql(*scaled)))
         .withColumn("coordinates", F.expr("string(latitude) || ',' || string(longitude)"))
         .select(SCHEMAS["geoencoded_schools"].names)
     )

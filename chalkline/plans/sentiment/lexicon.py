@@ -1,22 +1,17 @@
 """Looking up word weights inside a row, so that reviews are scored where they lie."""
 
-import json
-from collections.abc import Callable
-from zlib import crc32
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.keys import fingerprint
+from chalkline.functions.lookup import Lookup, constant_lookup
 from chalkline.functions.text import words
 from chalkline.operators.joins import skew_safe_join
 
-WeightOf = Callable[[Column], Column]
-
 MAX_INLINE_WORDS = 20_000
 
 
-def with_lexicon(rows: DataFrame, text: str, lexicon: DataFrame) -> tuple[DataFrame, WeightOf]:
+def with_lexicon(rows: DataFrame, text: str, lexicon: DataFrame) -> tuple[DataFrame, Lookup]:
     """Return the rows and a function that gives the weight of a word of their ``text``, null if it is unknown.
 
     A lexicon of ordinary size becomes a constant in the plan, and the rows are not shuffled at all.
@@ -24,7 +19,7 @@ def with_lexicon(rows: DataFrame, text: str, lexicon: DataFrame) -> tuple[DataFr
     """
     entries = lexicon.select("word", "weight").take(MAX_INLINE_WORDS + 1)
     if len(entries) <= MAX_INLINE_WORDS:
-        return rows, _constant_lookup(dict(entries))
+        return rows, constant_lookup(dict(entries))
     return _join_own_entries(rows, text, lexicon), lambda word: F.try_element_at("_lexicon", word)
 
 
@@ -33,15 +28,6 @@ def total(weights: Column | str) -> Column:
     return F.aggregate(weights, F.lit(0).cast("long"), lambda so_far, weight: so_far + F.coalesce(weight, F.lit(0)))
 
 
-def _constant_lookup(weights: dict[str, int]) -> WeightOf:
-    """Spark searches a map from front to back, so the words are hashed into many tiny maps."""
-    buckets = [{} for _ in range(len(weights) + 1)]
-    for word, weight in weights.items():
-        buckets[crc32(word.encode()) % len(buckets)][word] = weight
-    constant = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>")
-    return lambda word: F.try_element_at(F.get(constant, (F.crc32(word) % len(buckets)).cast("int")), word)
-
-
 def _join_own_entries(rows: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
     rows = rows.withColumn("_text", fingerprint(text))
     used = rows.select("_text", F.explode(words(text)).alias("word")).distinct()

@@ -25,7 +25,7 @@ MAX_RECORDS_PER_FILE = 50_000
 
 def write_csv(rows: DataFrame, folder: str, header: list[str] | None = None) -> None:
     """Write the rows to a new folder, under their column names or the given header. Lists become text."""
-    lists = {name: format_labels(name) for name in _list_columns(rows.schema)}
+    lists = {name: F.expr(format_labels(name)) for name in _list_columns(rows.schema)}
     writer = rows.withColumns(lists).toDF(*(header or rows.columns)).write
     writer.options(**DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(folder)
 
@@ -36,7 +36,7 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     stored = StructType([StructField(f.name, STRING if f.name in lists else f.dataType) for f in schema])
     # Spark also reads a quoted empty field as null, unless null is spelled in some other way.
     reader = spark.read.schema(stored).options(**DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid4().hex)
-    return reader.csv(folder).withColumns({name: parse_labels(F.col(name)) for name in lists})
+    return reader.csv(folder).withColumns({name: F.expr(parse_labels(name)) for name in lists})
 
 
 def export_csv(rows: DataFrame, folder: str, header: list[str] | None = None) -> DataFrame:

@@ -14,26 +14,31 @@ class Folder:
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._files.makeQualified(path).toString()
 
-    def _path(self, relative: str):
-        return self._path_class(f"{self.uri}/{relative}")
+    @classmethod
+    def temporary(cls, spark: SparkSession, purpose: str) -> "Folder":
+        """Make a new folder inside the shared folder, and have it removed when the application ends."""
+        folder = cls(spark, scratch_folder(spark, purpose))
+        folder._files.mkdirs(folder._path(""))
+        folder._files.deleteOnExit(folder._path(""))
+        return folder
+
+    def has(self, relative: str) -> bool:
+        """Whether a file or folder of this name lies here."""
+        return self._files.exists(self._path(relative))
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match the pattern, relative to this folder and sorted."""
         found = self._files.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString().removeprefix(f"{self.uri}/") for status in found)
 
-    def size(self, relative: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._files.getContentSummary(self._path(relative)).getLength()
+    def extent(self, relative: str) -> tuple[int, int]:
+        """The number of files at or below a path, and the bytes in them."""
+        summary = self._files.getContentSummary(self._path(relative))
+        return summary.getFileCount(), summary.getLength()
 
     def touch(self, relative: str) -> None:
         """Create an empty file; fails if it exists."""
         self._files.create(self._path(relative), False).close()
 
-
-def temporary_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder inside the shared folder, and have it removed when the application ends."""
-    folder = Folder(spark, scratch_folder(spark, purpose))
-    folder._files.mkdirs(folder._path(""))
-    folder._files.deleteOnExit(folder._path(""))
-    return folder.uri
+    def _path(self, relative: str):
+        return self._path_class(f"{self.uri}/{relative}")

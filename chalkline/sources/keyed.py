@@ -1,4 +1,4 @@
-"""Upserts on plain Parquet, at a cost that follows the size of the change."""
+"""Upserts as a base table, a table of changes and a view over both, at a cost that follows the size of the change."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -9,7 +9,7 @@ from chalkline.operators.joins import skew_safe_join
 from chalkline.sources.warehouse import LOAD_COLUMN, Warehouse
 
 _CURRENT_ROWS = """
-WITH changes AS (SELECT * FROM {changes} WHERE {load} > '{base_stamp}' AND {load} <= '{last_stamp}'),
+WITH changes AS (SELECT * FROM {changes} WHERE {load} BETWEEN '{first_stamp}' AND '{last_stamp}'),
      newest AS (SELECT {keys}, max({load}) AS {load} FROM changes GROUP BY {keys})
 SELECT * FROM {base} AS stored LEFT ANTI JOIN newest ON {same_key}
 UNION ALL
@@ -31,20 +31,12 @@ class KeyedTable:
     keys: Sequence[str]
     fold_after: int = 16
 
-    @property
-    def _base(self) -> str:
-        return f"{self.table}_base"
-
-    @property
-    def _changes(self) -> str:
-        return f"{self.table}_changes"
-
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
         return self.warehouse.has(self._base)
 
     def read(self) -> DataFrame:
-        """The current rows."""
+        """The current rows; later upserts do not change what this DataFrame holds."""
         return self.warehouse.spark.sql(self._query())
 
     def upsert(self, rows: DataFrame, load_id: str | None = None, also: Mapping[str, DataFrame] | None = None) -> None:
@@ -55,7 +47,7 @@ class KeyedTable:
             self.warehouse.load(load_id, replace={self._base: rows}, append=also)
         if len(self._unfolded()) >= self.fold_after:
             self.warehouse.load(replace={self._base: self.read()})
-        self.warehouse.publish_view(self.table, self._query())
+        self.warehouse.catalog.publish_view(self.table, self._query())
 
     def merge(
         self,
@@ -71,19 +63,32 @@ class KeyedTable:
             merged = combine(merged.unionByName(stored))
         self.upsert(merged, load_id, also)
 
+    def last_change(self) -> DataFrame:
+        """The rows that the latest upsert after the first one stored."""
+        earlier = self.warehouse.stamps(self._changes)[:-1]
+        return self.warehouse.read_loads(self._changes, after=max(earlier, default="")).drop(LOAD_COLUMN)
+
+    @property
+    def _base(self) -> str:
+        return f"{self.table}_base"
+
+    @property
+    def _changes(self) -> str:
+        return f"{self.table}_changes"
+
     def _unfolded(self) -> list[str]:
         base_stamp = self.warehouse.stamps(self._base)[-1]
         return [stamp for stamp in self.warehouse.stamps(self._changes) if stamp > base_stamp]
 
     def _query(self) -> str:
-        base, unfolded = self.warehouse.name(self._base), self._unfolded()
+        base, unfolded = self.warehouse.catalog.name(self._base), self._unfolded()
         if not unfolded:
             return f"SELECT * FROM {base}"
         return _CURRENT_ROWS.format(
             base=base,
-            changes=self.warehouse.name(self._changes),
+            changes=self.warehouse.catalog.name(self._changes),
             load=LOAD_COLUMN,
-            base_stamp=self.warehouse.stamps(self._base)[-1],
+            first_stamp=unfolded[0],
             last_stamp=unfolded[-1],
             keys=", ".join(self.keys),
             same_key=" AND ".join(f"stored.{key} <=> newest.{key}" for key in self.keys),

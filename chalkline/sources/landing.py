@@ -1,37 +1,50 @@
-"""Real files as input: the landing folders of the CSV feeds, and the crawler's city list."""
+"""Inputs that may be plain files in place of a table: the landed CSV files and the crawler's city list.
+
+Under the data folder, ``landing/<feed>/*.csv`` stands in for the table ``stage_files``, and
+``crawl_cities.txt`` for the table ``crawl_cities``. The jobs see the same columns either way.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.sources.tables import MAX_BYTES_PER_TRIGGER
+from chalkline.sources.folders import Folder
+from chalkline.sources.tables import file_stream, read_stream, read_table, spread
+
+LANDING_FOLDER = "landing"
+CITY_LIST = "crawl_cities.txt"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
-# By default a stream overlooks files a week older than the newest one, but feeds deliver later than that.
-_ANY_AGE = "36500d"
 
+def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The files ``<root>/<feed>/*.csv``, one row each. Spark passes over files of zero bytes."""
+    return _csv_files(spark.read, root)
 
-def read_landing(spark: SparkSession, root: str) -> DataFrame:
-    """The files ``<root>/<feed>/*.csv`` in the shape of the ``stage_files`` table.
 
-    Spark passes over files of zero bytes. Listing without ``content`` does not open the files.
-    """
-    return _as_stage_files(spark.read.format("binaryFile").load(f"{root}/*", pathGlobFilter="*.csv"))
+def landed_files(spark: SparkSession, data_dir: str, *, to_parse: bool = True) -> DataFrame:
+    """The landed files, one row each. Unless they are only looked at, they are dealt out over the cores."""
+    if Folder(spark, data_dir).has(LANDING_FOLDER):
+        return read_landing_folder(spark, f"{data_dir}/{LANDING_FOLDER}")
+    files = read_table(spark, data_dir, "stage_files")
+    return spread(files, data_dir, "stage_files") if to_parse else files
 
 
-def stream_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Like ``read_landing``, but as a stream of the files as they land."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(pathGlobFilter="*.csv", maxFileAge=_ANY_AGE, maxBytesPerTrigger=MAX_BYTES_PER_TRIGGER)
-    return _as_stage_files(reader.load(f"{root}/*"))
+def arriving_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``landed_files``, but as a stream of the files as they land."""
+    if Folder(spark, data_dir).has(LANDING_FOLDER):
+        return _csv_files(file_stream(spark), f"{data_dir}/{LANDING_FOLDER}")
+    return spread(read_stream(spark, data_dir, "stage_files"), data_dir, "stage_files")
 
 
-def read_city_list(spark: SparkSession, path: str) -> DataFrame:
-    """A text file with one city per line, in the shape of the ``crawl_cities`` table."""
-    return spark.read.text(path).toDF("line")
+def city_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the city list, in the column ``line``."""
+    if Folder(spark, data_dir).has(CITY_LIST):
+        return spark.read.text(f"{data_dir}/{CITY_LIST}").toDF("line")
+    return read_table(spark, data_dir, "crawl_cities")
 
 
-def _as_stage_files(files: DataFrame) -> DataFrame:
+def _csv_files(reader, root: str) -> DataFrame:
+    files = reader.load(f"{root}/*", "binaryFile", _BINARY_FILE_SCHEMA, pathGlobFilter="*.csv")
     relative_path = F.substring_index("path", "/", -2)
     return files.select(
         relative_path.alias("path"),

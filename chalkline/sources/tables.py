@@ -6,8 +6,8 @@ from chalkline.schemas import SCHEMAS, require_columns
 from chalkline.sources.folders import Folder
 
 ROW_GROUP_BYTES = 128 * 2**20
-MIN_TASK_BYTES = 64 * 2**10
-MAX_BYTES_PER_TRIGGER = 64 * 2**30
+MIN_TASK_BYTES = 128 * 2**10
+MAX_BYTES_PER_TRIGGER = 256 * 2**30
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,18 +32,21 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream: each Parquet file that appears in it is an arrival."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
     # The file source only accepts a single file when it is named by a pattern.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def file_stream(spark: SparkSession):
+    """A stream reader that works off a backlog in bounded steps, and takes a file however old it is."""
+    return spark.readStream.options(maxBytesPerTrigger=MAX_BYTES_PER_TRIGGER, maxFileAge="36500d")
 
 
 def spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal out the rows of an input table that has too few row groups to keep every core busy.
+    """Deal out the rows of an input table whose few files or row groups would leave most cores idle.
 
-    A table with a row group per core is returned as it is, so large inputs are never shuffled.
+    Any other table is returned as it is, so large inputs are never shuffled.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = Folder(spark, data_dir).size(f"{name}.parquet")
-    tasks = min(cores, size // MIN_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * ROW_GROUP_BYTES else rows
+    files, size = Folder(rows.sparkSession, data_dir).extent(f"{name}.parquet")
+    scan_tasks = max(files, size // ROW_GROUP_BYTES, 1)
+    useful_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    return rows.repartition(useful_tasks) if useful_tasks >= 2 * scan_tasks else rows

@@ -1,45 +1,53 @@
-"""The warehouse: Parquet tables and views in Spark's catalog, one database per layer.
+"""The warehouse: plain Parquet tables and views in Spark's catalog, one database per layer.
 
 Jobs write first and publish afterwards. A *load* writes each of its DataFrames to a new folder,
-creates one marker file, and only then points the catalog at the folders::
+creates one marker file, and only then adds the folders to the catalog with ``ALTER TABLE``::
 
     <root>/<layer>/<table>/load=<stamp>/      rows appended to a table, one partition per load
     <root>/<layer>/<table>/version=<stamp>/   the whole of a replaced table
     <root>/_loads/<stamp>.<load id>           marks the load as finished
 
 A job that stops halfway therefore changes no table, and nothing is ever overwritten or deleted.
-Jobs may run side by side, but the same job must not run twice at once on one warehouse.
+Different jobs may run side by side, as long as each table has one writer at a time.
 """
 
+import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import partial
 from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from chalkline.operators.concurrency import run_together
 from chalkline.session import scratch_folder
+from chalkline.sources.catalog import Catalog
 from chalkline.sources.folders import Folder
 
 LOAD_COLUMN = "load"
+_VERSION = "version"
+
+_log = logging.getLogger(__name__)
 
 
 class Warehouse:
     """Tables named ``layer.table`` under one root folder.
 
     ``prefix`` goes before each layer's database name and keeps several warehouses apart in one
-    catalog. Opening a warehouse registers its finished loads, so no lasting metastore is needed.
+    catalog. Opening a warehouse registers the tables of its finished loads, so that a job can
+    resume without a lasting metastore.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
-        self.prefix = prefix
         self._folder = Folder(spark, root)
         self.root = self._folder.uri
+        self.catalog = Catalog(spark, self.root, prefix)
         self._lock = RLock()
-        self._layers: set[str] = set()
-        self._stamps: dict[str, list[str]] = {}
+        self._appends: dict[str, list[str]] = {}
+        self._versions: dict[str, str] = {}
         markers = [path.removeprefix("_loads/").split(".", 1) for path in self._folder.glob("_loads/*")]
         self._finished = {load_id: stamp for stamp, load_id in markers}
         if self._finished:
@@ -50,35 +58,37 @@ class Warehouse:
         """A new, empty warehouse in the session's shared folder, for a job that is run on its own."""
         return cls(spark, scratch_folder(spark, "warehouse"), prefix=f"scratch_{uuid4().hex[:12]}_")
 
-    def name(self, table: str) -> str:
-        """The name by which SQL refers to the table or view."""
-        return self.prefix + table
-
     def has(self, table: str) -> bool:
         """Whether any load has written to the table."""
-        return bool(self._stamps.get(table))
+        return bool(self.stamps(table))
 
     def stamps(self, table: str) -> list[str]:
         """The stamps of the loads that make up the table, oldest first."""
-        return sorted(self._stamps.get(table, []))
+        return [self._versions[table]] if table in self._versions else sorted(self._appends.get(table, []))
 
-    def finished(self, load_id: str) -> bool:
+    def finished(self, load_id: str | None) -> bool:
         """Whether a load with this id has been published."""
         return load_id in self._finished
 
     def read(self, table: str) -> DataFrame:
         """A table or view. A table is read as it is now, whatever is loaded before the rows are used."""
-        rows = self.spark.table(self.name(table))
-        return self.read_loads(table).drop(LOAD_COLUMN) if LOAD_COLUMN in rows.columns else rows
+        return self.read_loads(table).drop(LOAD_COLUMN) if table in self._appends else self.catalog.read(table)
 
     def read_loads(self, table: str, after: str = "") -> DataFrame:
         """The rows appended after the given stamp, each with the stamp of its load."""
         newest = max(self.stamps(table), default="")
-        return self.spark.table(self.name(table)).where(f"{LOAD_COLUMN} > '{after}' AND {LOAD_COLUMN} <= '{newest}'")
+        return self.catalog.read(table).where(f"{LOAD_COLUMN} > '{after}' AND {LOAD_COLUMN} <= '{newest}'")
 
     def read_load(self, table: str, load_id: str) -> DataFrame:
         """The rows that one finished load appended to the table."""
-        return self.read_loads(table).where(f"{LOAD_COLUMN} = '{self._finished[load_id]}'").drop(LOAD_COLUMN)
+        return self.catalog.read(table).where(f"{LOAD_COLUMN} = '{self._finished[load_id]}'").drop(LOAD_COLUMN)
+
+    def create_table(self, table: str, schema: StructType) -> None:
+        """Create an empty table to append to, unless it exists."""
+        with self._lock:
+            if table not in self._appends:
+                self.catalog.create_partitioned(table, schema, LOAD_COLUMN, self._location(table))
+                self._appends[table] = []
 
     def load(
         self,
@@ -93,18 +103,20 @@ class Warehouse:
             raise ValueError(f"A load id holds only letters, digits, '_', '.' and '-', not {load_id!r}.")
         if self.finished(load_id):
             return load_id
-        append, replace, stamp = append or {}, replace or {}, self._next_stamp()
-        for table, rows in append.items():
-            rows.write.parquet(self._location(table, f"{LOAD_COLUMN}={stamp}"))
-        for table, rows in replace.items():
-            rows.write.parquet(self._location(table, f"version={stamp}"))
+
+        with self._lock:
+            stamp = _stamp_after(self._finished.values())
+        parts = [(table, LOAD_COLUMN, rows) for table, rows in (append or {}).items()]
+        parts += [(table, _VERSION, rows) for table, rows in (replace or {}).items()]
+        writes = [partial(rows.write.parquet, self._location(table, f"{kind}={stamp}")) for table, kind, rows in parts]
+        run_together(self.spark, writes)
+
         with self._lock:
             self._folder.touch(f"_loads/{stamp}.{load_id}")
             self._finished[load_id] = stamp
-            for table, rows in append.items():
-                self._add_partitions(table, rows.schema, [stamp])
-            for table, rows in replace.items():
-                self._switch_version(table, rows.schema, stamp)
+            for table, kind, rows in parts:
+                self._publish(table, kind, rows.schema, [stamp])
+        _log.info("Load %s published %s", load_id, ", ".join(table for table, _, _ in parts))
         return load_id
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
@@ -112,93 +124,46 @@ class Warehouse:
         self.load(replace={table: rows})
         return self.read(table)
 
-    def create_table(self, table: str, schema: StructType) -> None:
-        """Create an empty table to append to, unless it exists."""
-        with self._lock:
-            if table not in self._stamps:
-                self._create_layer(table)
-                self.spark.sql(
-                    f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_column_list(schema)}, {LOAD_COLUMN} STRING)"
-                    f" USING parquet PARTITIONED BY ({LOAD_COLUMN}) LOCATION {_quoted(self._location(table))}"
-                )
-                self._stamps[table] = []
-
-    def attach(self, table: str, schema: StructType, location: str) -> None:
-        """Point a table at existing Parquet data, without copying it."""
-        self._create_layer(table)
-        name, columns, location = self.name(table), _column_list(schema), Folder(self.spark, location).uri
-        if self.spark.catalog.tableExists(name):
-            if _column_list(self.spark.table(name).schema) == columns:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
-                self.spark.catalog.refreshTable(name)
-                return
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists with other columns and does not belong to this warehouse.")
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {_quoted(location)}")
-
-    def publish_view(self, view: str, query: str) -> None:
-        """Create or replace a view."""
-        self._create_layer(view)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
-
     def new_folder(self, area: str) -> str:
         """An unused path under ``<root>/<area>`` for files that are no table; later paths sort higher."""
-        return f"{self.root}/{area}/{_stamp_after(path.rpartition('/')[2] for path in self.files(f'{area}/*'))}"
+        taken = (path.rpartition("/")[2] for path in self._folder.glob(f"{area}/*"))
+        return f"{self.root}/{area}/{_stamp_after(taken)}"
 
-    def files(self, pattern: str) -> list[str]:
-        """The full paths under the root that match the pattern, sorted."""
-        return [f"{self.root}/{path}" for path in self._folder.glob(pattern)]
-
-    def _next_stamp(self) -> str:
-        with self._lock:
-            return _stamp_after(self._finished.values())
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced versions and of stopped loads, which may be removed while no job is running."""
+        return [
+            self._location(table, f"{kind}={stamp}")
+            for (table, kind), stamps in self._written_folders().items()
+            for stamp in sorted(set(stamps) - set(self.stamps(table)))
+        ]
 
     def _location(self, table: str, *below: str) -> str:
         return "/".join([self.root, *table.split("."), *below])
 
-    def _create_layer(self, table: str) -> None:
-        layer = table.partition(".")[0]
-        with self._lock:
-            if layer not in self._layers:
-                location = _quoted(self._location(layer))
-                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name(layer)} LOCATION {location}")
-                self._layers.add(layer)
-
-    def _add_partitions(self, table: str, schema: StructType, stamps: list[str]) -> None:
-        self.create_table(table, schema)
-        partitions = " ".join(f"PARTITION ({LOAD_COLUMN} = '{stamp}')" for stamp in stamps)
-        self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {partitions}")
-        self._stamps[table] += stamps
-
-    def _switch_version(self, table: str, schema: StructType, stamp: str) -> None:
-        self.attach(table, schema, self._location(table, f"version={stamp}"))
-        self._stamps[table] = [stamp]
-
-    def _register_finished_loads(self) -> None:
-        finished = set(self._finished.values())
-        found: dict[tuple[str, str], list[str]] = {}
+    def _publish(self, table: str, kind: str, schema: StructType, stamps: list[str]) -> None:
+        if kind == LOAD_COLUMN:
+            self.create_table(table, schema)
+            self.catalog.add_partitions(table, LOAD_COLUMN, stamps)
+            self._appends[table] += stamps
+        else:
+            self.catalog.point_at(table, schema, self._location(table, f"{kind}={stamps[-1]}"))
+            self._versions[table] = stamps[-1]
+
+    def _written_folders(self) -> dict[tuple[str, str], list[str]]:
+        stamps: dict[tuple[str, str], list[str]] = {}
         for path in self._folder.glob("*/*/*=*"):
             layer, table, kind, stamp = re.split("[/=]", path)
-            if stamp in finished:
-                found.setdefault((f"{layer}.{table}", kind), []).append(stamp)
-        for (table, kind), stamps in found.items():
-            schema = self.spark.read.parquet(self._location(table, f"{kind}={stamps[-1]}")).schema
-            if kind == LOAD_COLUMN:
-                self._add_partitions(table, schema, stamps)
-            else:
-                self._switch_version(table, schema, stamps[-1])
+            stamps.setdefault((f"{layer}.{table}", kind), []).append(stamp)
+        return stamps
+
+    def _register_finished_loads(self) -> None:
+        for (table, kind), written in self._written_folders().items():
+            if stamps := sorted(set(written) & set(self._finished.values())):
+                schema = self.spark.read.parquet(self._location(table, f"{kind}={stamps[-1]}")).schema
+                self._publish(table, kind, schema, stamps)
 
 
-def _stamp_after(stamps) -> str:
+def _stamp_after(stamps: Iterable[str]) -> str:
     """A name that sorts after all the given ones, and that no other attempt will pick."""
     number = int(max(stamps, default="0").partition("-")[0]) + 1
     return f"{number:010d}-{uuid4().hex[:12]}"
-
-
-def _column_list(schema: StructType) -> str:
-    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

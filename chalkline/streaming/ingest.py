@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chalkline.plans.feeds.loading import load_feed, load_history
 from chalkline.plans.feeds.records import FEEDS, REVIEW_FEED, SCHOOL_FEED, Feed
-from chalkline.sources.tables import read_stream
+from chalkline.sources.landing import arriving_files
 from chalkline.sources.warehouse import Warehouse
 from chalkline.streaming.runner import Stream, run_streams
 
@@ -41,11 +41,11 @@ def feeds_ingest_stream(
 ) -> DataFrame:
     """Load both feeds as independent streams, each from where it last stopped, and account for all files by day."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    files = read_stream(spark, data_dir, "stage_files")
+    files = arriving_files(spark, data_dir)
     run_streams(*[feed_stream(warehouse, feed, files) for feed in FEEDS], every=every)
     return daily_intake(warehouse)
 
 
 def _ingest(warehouse: Warehouse, feed: Feed, data_dir: str, every: str | None) -> DataFrame:
-    run_streams(feed_stream(warehouse, feed, read_stream(warehouse.spark, data_dir, "stage_files")), every=every)
+    run_streams(feed_stream(warehouse, feed, arriving_files(warehouse.spark, data_dir)), every=every)
     return warehouse.read(feed.table)

@@ -7,6 +7,7 @@ from chalkline.functions.keys import SCHOOL, fingerprint, school_id
 from chalkline.plans.feeds.records import REVIEW_FEED, accepted, parse_records
 from chalkline.plans.sentiment.scoring import NEGATIVE, sentiment_counts, with_scores
 from chalkline.sources.keyed import KeyedTable
+from chalkline.sources.landing import arriving_files
 from chalkline.sources.tables import read_stream, read_table
 from chalkline.sources.warehouse import Warehouse
 from chalkline.streaming.runner import Stream, run_streams
@@ -86,8 +87,8 @@ def review_scoring_stream(
 ) -> DataFrame:
     """Score raw reviews as they arrive, skipping those crawled before."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    reviews, lexicon = read_stream(spark, data_dir, "raw_school_review"), read_table(spark, data_dir, "sentiment_lexicon")
-    run_streams(scoring_stream(warehouse, reviews, lexicon), every=every)
+    lexicon = read_table(spark, data_dir, "sentiment_lexicon")
+    run_streams(scoring_stream(warehouse, read_stream(spark, data_dir, "raw_school_review"), lexicon), every=every)
     return warehouse.read(SCORED_REVIEWS)
 
 
@@ -105,7 +106,7 @@ def city_sentiment_stream(
 ) -> DataFrame:
     """Keep each city's review sentiment current as review files land."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    files, schools = read_stream(spark, data_dir, "stage_files"), read_table(spark, data_dir, "geoencoded_schools")
+    files, schools = arriving_files(spark, data_dir), read_table(spark, data_dir, "geoencoded_schools")
     run_streams(city_stream(warehouse, files, schools), every=every)
     return city_sentiment(warehouse).read().drop("polarity_sum", "scored")
 

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from chalkline.sources.folders import Folder
 from chalkline.sources.warehouse import Warehouse
 
 
@@ -15,8 +16,7 @@ class Stream:
     """A streaming DataFrame and the function that stores each of its micro-batches.
 
     ``store`` receives the rows and a load id that is the same whenever Spark replays the micro-batch,
-    so passing it to ``Warehouse.load`` stores the rows exactly once. Progress and state are kept
-    under ``<warehouse>/_checkpoints/<name>``, beside the tables that they describe.
+    so passing it to ``Warehouse.load`` stores the rows exactly once.
     """
 
     warehouse: Warehouse
@@ -25,15 +25,21 @@ class Stream:
     store: Callable[[DataFrame, str], None]
     output_mode: str = "append"
 
+    @property
+    def checkpoint(self) -> str:
+        """Where progress and state are kept: in the warehouse, beside the tables that they describe."""
+        return f"{self.warehouse.root}/_checkpoints/{self.name}"
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an interval such as ``"1 minute"``."""
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._store_once)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=f"{self.warehouse.root}/_checkpoints/{self.name}")
+        return writer.start(checkpointLocation=self.checkpoint)
 
-    def store_nothing(self) -> None:
-        """Store an empty micro-batch, which creates the stream's tables before anything has arrived."""
-        self.store(self.warehouse.spark.createDataFrame([], self.rows.schema), f"{self.name}-empty")
+    def ensure_tables(self) -> None:
+        """If nothing has ever arrived, store an empty micro-batch, which creates the stream's tables."""
+        if not Folder(self.warehouse.spark, self.checkpoint).glob("commits/*"):
+            self.store(self.warehouse.spark.createDataFrame([], self.rows.schema), f"{self.name}-empty")
 
     def _store_once(self, rows: DataFrame, batch_no: int) -> None:
         load_id = f"{self.name}-{batch_no}"
@@ -46,19 +52,19 @@ class Stream:
 
 def run_streams(*streams: Stream, every: str | None = None) -> None:
     """Run the streams side by side until each has ended. One that fails does not stop the others."""
-    queries = [stream.start(every) for stream in streams]
-    failures = []
+    queries, failures = [], []
     try:
-        for stream, query in zip(streams, queries):
+        for stream in streams:
+            queries.append(stream.start(every))
+        for query in queries:
             try:
                 query.awaitTermination()
             except StreamingQueryException as failure:
                 failures.append(failure)
-            else:
-                if not stream.warehouse.files(f"_checkpoints/{stream.name}/commits/*"):
-                    stream.store_nothing()
     finally:
         for query in queries:
             query.stop()
     if failures:
         raise failures[0]
+    for stream in streams:
+        stream.ensure_tables()

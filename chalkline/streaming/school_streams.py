@@ -9,7 +9,7 @@ from chalkline.operators.ranking import top_per_group
 from chalkline.plans.feeds.records import SCHOOL_FEED, accepted, parse_records, rejected
 from chalkline.plans.models.marts import REPRESENTATIVE_ORDER
 from chalkline.sources.keyed import KeyedTable
-from chalkline.sources.tables import read_stream
+from chalkline.sources.landing import arriving_files
 from chalkline.sources.warehouse import Warehouse
 from chalkline.streaming.runner import Stream, run_streams
 
@@ -40,7 +40,7 @@ def school_feed_upsert_stream(
 ) -> DataFrame:
     """Keep one current row per school as school files land."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    run_streams(upsert_stream(warehouse, read_stream(spark, data_dir, "stage_files")), every=every)
+    run_streams(upsert_stream(warehouse, arriving_files(spark, data_dir)), every=every)
     return delivered_schools(warehouse).read()
 
 
