@@ -72,7 +72,8 @@ def format_labels(labels: str) -> str:
     """A list as text. Only a label that holds both kinds of quote needs its apostrophes doubled."""
     single, double = sql_literal("'"), sql_literal('"')
     in_single = f"{single} || replace(label, {single}, {single} || {single}) || {single}"
-    quoted = f"if(contains(label, {single}) AND NOT contains(label, {double}), {double} || label || {double}, {in_single})"
+    in_double = f"{double} || label || {double}"
+    quoted = f"if(contains(label, {single}) AND NOT contains(label, {double}), {in_double}, {in_single})"
     return f"'[' || array_join(transform({labels}, label -> {quoted}), ', ') || ']'"
 
 

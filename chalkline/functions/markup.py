@@ -67,19 +67,21 @@ class _Tags:
         plain = pa.array([_MISLEADING.sub(_defuse, page or "") for page in pages.to_pylist()], pa.string())
         split = pc.split_pattern(plain, "<")
         bounds = split.offsets.to_numpy()
-        self.pages, self._tags = bounds[:-1], split.flatten().dictionary_encode()
+        self._tags = split.flatten().dictionary_encode()
 
         paired = ~self._where(rf"(?i)^/?({_VOID_TAGS})[\s/>]|^[^>]*/>|^[^>]*$")
         opens, closes = paired & self._where("^[a-zA-Z]"), paired & self._where("^/")
-        depth = np.cumsum(opens.astype(np.int64) - closes) - opens
-        # Sorted by depth and then by index, the first end tag after a start tag is its own.
-        self._level = len(depth)
-        self._keys = depth * self._level + np.arange(len(depth))
-        end_keys = np.append(np.sort(self._keys[closes]), np.iinfo(np.int64).max // 2)
-        lengths = np.zeros(len(depth), np.int64)
-        lengths[opens] = end_keys[np.searchsorted(end_keys, self._keys[opens])] - self._keys[opens]
-        lengths[self.pages] = len(depth)
-        self._ends = np.minimum(np.arange(len(depth)) + lengths, np.repeat(bounds[1:], np.diff(bounds)))
+        self._depth = np.cumsum(opens.astype(np.int64) - closes) - opens
+
+        # An element ends at the next end tag of its depth, and at the latest with its page.
+        starts, page_ends = np.flatnonzero(opens), np.repeat(bounds[1:], np.diff(bounds))
+        self._ends = np.arange(len(self._tags))
+        self._ends[starts] = self._nearest(np.flatnonzero(closes), starts, self._depth[starts], after=True)
+        self._ends = np.minimum(self._ends, page_ends)
+
+        # The text before a page's first tag stands for the whole page.
+        self.pages = bounds[:-1]
+        self._ends[self.pages] = bounds[1:]
 
     def take(self, take: str | Find | dict, elements: np.ndarray) -> pa.Array:
         """One value per element, as described in ``Find``."""
@@ -105,18 +107,24 @@ class _Tags:
         for child, name, wanted in re.findall(r"(> )?(?=[\w.])([\w-]*)\.?([\w-]*)", css):
             rest = rf'\s(?:[^>]*\s)?(?i:class)="(?:[^"]*\s)?{wanted}[\s"]' if wanted else r"[\s/>]"
             candidates = np.flatnonzero(self._where(rf"^(?i:{name or r'[a-z][^\s>]*'}){rest}"))
-            found = self._below(found, candidates, directly=bool(child)) if len(found) else found
+            found = self._children(found, candidates) if child else self._descendants(found, candidates)
         return found
 
-    def _below(self, ancestors: np.ndarray, candidates: np.ndarray, directly: bool) -> np.ndarray:
-        """The candidates inside one of the ancestors. For a parent, only the last one a level up comes into question."""
-        if directly:
-            ancestors = ancestors[np.argsort(self._keys[ancestors])]
-            parent = ancestors[self._keys[ancestors].searchsorted(self._keys[candidates] - self._level) - 1]
-            one_level_up = self._keys[candidates] - self._keys[parent] == candidates - parent + self._level
-            return candidates[one_level_up & (parent < candidates) & (candidates < self._ends[parent])]
-        reach = np.append(0, np.maximum.accumulate(self._ends[ancestors]))
-        return candidates[candidates < reach[ancestors.searchsorted(candidates)]]
+    def _descendants(self, ancestors: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """The candidates that lie before the end of some earlier ancestor."""
+        farthest_end = np.append(0, np.maximum.accumulate(self._ends[ancestors]))
+        return candidates[candidates < farthest_end[ancestors.searchsorted(candidates)]]
+
+    def _children(self, parents: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """The candidates that lie before the end of the last earlier parent one level up."""
+        last = self._nearest(parents, candidates, self._depth[candidates] - 1, after=False)
+        return candidates[(last >= 0) & (candidates < self._ends[np.maximum(last, 0)])]
+
+    def _nearest(self, among: np.ndarray, to: np.ndarray, depth: np.ndarray, after: bool) -> np.ndarray:
+        """For each tag in ``to``, the nearest later or earlier one at its ``depth``; out of range if there is none."""
+        level = len(self._tags)
+        by_depth = np.concatenate([[-(2**62)], np.sort(self._depth[among] * level + among), [2**62]])
+        return by_depth[by_depth.searchsorted(depth * level + to) - (not after)] - depth * level
 
     def _where(self, pattern: str) -> np.ndarray:
         """Which tags match. Pages repeat the same few tags, so each distinct one is tested once."""

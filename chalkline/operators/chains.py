@@ -7,31 +7,36 @@ from chalkline.operators.joins import skew_safe_join
 from chalkline.operators.lineage import materialize_counting, union_all
 
 
-def follow_chains(links: DataFrame) -> DataFrame:
-    """``(start, last, length)`` for each start among the links ``(node, next, is_start)``, one row per node.
+def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """``(start, last, length)`` for each of the starts ``(node)``, along links ``(node, next)``, at most one per node.
 
-    A chain ends at a node whose ``next`` is null, is no node, or was visited before; ``length``
+    A chain ends at a node that has no link, or whose link leads back into the chain; ``length``
     counts its distinct nodes. Each pass doubles the distance covered, so a chain of n nodes takes
     log2(n) passes, and chains that have ended take no further part.
     """
-    onward = skew_safe_join(links, links.selectExpr("node AS next"), ["next"], "semi")
-    jumps = onward.selectExpr("node AS start", "next AS node", "1L AS steps", "false AS is_visit")
-    visits = links.where("is_start").selectExpr("node AS start", "node", "0L AS steps", "true AS is_visit")
-    all_visits, stride = [], 1
-
     # Visits hold the nodes less than `stride` steps from a start; jumps lead exactly `stride` steps ahead.
+    visits = starts.selectExpr("node AS start", "node", "0L AS steps", "true AS is_visit")
+    jumps = links.selectExpr("node AS start", "next AS node", "1L AS steps", "false AS is_visit")
+    all_visits, stride = [], 1
     while True:
-        ahead = skew_safe_join(visits.unionByName(jumps), jumps.selectExpr("start AS node", "node AS target"), ["node"])
-        moved = ahead.selectExpr("start", "target AS node", f"steps + {stride} AS steps", "is_visit")
-        earliest = visits.unionByName(moved).groupBy("start", "node", "is_visit").agg(F.min("steps").alias("steps"))
+        doubled = _take_one_jump(visits, jumps, stride)
         stride *= 2
-        unfinished = F.expr(f"is_visit AND steps = {stride - 1}")
-        state, remaining = materialize_counting(earliest, unfinished)
+        at_frontier = F.expr(f"is_visit AND steps = {stride - 1}")
+        state, unfinished = materialize_counting(doubled, at_frontier)
         all_visits.append(state.where("is_visit"))
-        if not remaining:
+        if not unfinished:
             break
-        visits = skew_safe_join(all_visits[-1], state.where(unfinished).select("start"), ["start"], "semi")
+        visits = skew_safe_join(all_visits[-1], state.where(at_frontier).select("start"), ["start"], "semi")
         jumps = state.where("NOT is_visit")
 
     length = F.max("steps") + 1
     return union_all(all_visits).groupBy("start").agg(F.max_by("node", "steps").alias("last"), length.alias("length"))
+
+
+def _take_one_jump(visits: DataFrame, jumps: DataFrame, stride: int) -> DataFrame:
+    """The visits and jumps for twice the stride. A node that a loop reaches again keeps its first visit."""
+    landing = jumps.selectExpr("start AS node", "node AS target")
+    moved = skew_safe_join(visits.unionByName(jumps), landing, ["node"]).selectExpr(
+        "start", "target AS node", f"steps + {stride} AS steps", "is_visit"
+    )
+    return visits.unionByName(moved).groupBy("start", "node", "is_visit").agg(F.min("steps").alias("steps"))

@@ -1,9 +1,15 @@
-"""Connected components by repeated contraction."""
+"""Connected components by repeated contraction.
+
+In each pass the nodes draw a pseudo-random priority. Every task merges the nodes that a bounded
+slice of its edges connects into the one that comes first, and the edges are rewritten between the
+merged nodes. That removes a constant share of the nodes on average, so the passes are logarithmic
+in number even for long chains, and no task holds a whole component or all the edges of a node.
+"""
 
 import sys
 from collections.abc import Iterator
 from functools import partial
-from itertools import count, islice
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -17,26 +23,22 @@ from chalkline.operators.lineage import materialize, materialize_counting
 # Send this module along with the tasks, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BATCHES_PER_SLICE = 50
+ARROW_BATCHES_PER_SLICE = 50
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node of the undirected edges ``(a, b)``; nodes are strings.
+    """``(node, component)`` for every node of the undirected edges ``(a, b)``, which are read more than once.
 
-    A component is named after one of its nodes. In each pass the nodes draw a pseudo-random
-    priority, every task merges the nodes that a bounded slice of its edges connects into the one
-    that comes first, and the edges are rewritten between the merged nodes. That removes a constant
-    share of the nodes on average, so passes are logarithmic in number, even for long chains. No
-    task ever holds a whole component or all the edges of a node.
+    Nodes are strings, and a component is named after one of its nodes.
     """
-    edges, merges = materialize(edges), []
-    for seed in count():
-        proposals = edges.mapInPandas(partial(_merge_slices, seed=seed), "node string, component string, priority long")
-        first = F.min(F.struct("priority", "component"))["component"]
-        merges.append(materialize(proposals.groupBy("node").agg(first.alias("component"))))
-        edges, remaining = materialize_counting(_between_merged_nodes(edges, merges[-1]))
-        if not remaining:
+    merges = []
+    while True:
+        merged, disputed = materialize_counting(_merge_nodes(edges, seed=len(merges)), F.col("disputed"))
+        merges.append(merged.drop("disputed"))
+        # If all slices agree on every node, both ends of each edge have been merged into the same node.
+        if not disputed:
             break
+        edges = materialize(_between_merged_nodes(edges, merges[-1]))
 
     components = merges.pop()
     for earlier in reversed(merges):
@@ -51,25 +53,38 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", node))
 
 
+def _merge_nodes(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node with the first ``component`` that a slice proposes for it; ``disputed`` if slices differ."""
+    proposals = edges.mapInPandas(partial(_merge_slices, seed=seed), "node string, component string, priority long")
+    proposal = F.struct("priority", "component")
+    return proposals.groupBy("node").agg(
+        F.min(proposal)["component"].alias("component"), (F.min(proposal) != F.max(proposal)).alias("disputed")
+    )
+
+
 def _between_merged_nodes(edges: DataFrame, merged: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = skew_safe_join(edges, merged.toDF(end, f"new_{end}"), [end])
-    return edges.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+    crossing = edges.where("new_a != new_b")
+    return crossing.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
 
 def _merge_slices(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
-    while frames := list(islice(batches, BATCHES_PER_SLICE)):
+    for frames in batched(batches, ARROW_BATCHES_PER_SLICE):
         edges = pd.concat(frames)
         ends, nodes = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
         priority = pd.util.hash_array(nodes, hash_key=f"{seed:016d}").view(np.int64)
-        order = np.argsort(priority)
-        root = _lowest_connected(*np.split(np.argsort(order)[ends], 2), len(nodes))
-        nodes, priority = nodes[order], priority[order]
-        yield pd.DataFrame({"node": nodes, "component": nodes[root], "priority": priority[root]})
+
+        # Renumber the nodes by priority, so that the lowest number in a component is the node that comes first.
+        by_priority = np.argsort(priority)
+        a, b = np.split(np.argsort(by_priority)[ends], 2)
+        nodes, priority = nodes[by_priority], priority[by_priority]
+        first = _lowest_connected(a, b, len(nodes))
+        yield pd.DataFrame({"node": nodes, "component": nodes[first], "priority": priority[first]})
 
 
 def _lowest_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
-    """For each node index, the lowest index that the edges ``a[i] - b[i]`` connect it to."""
+    """For each node number, the lowest number that the edges ``a[i] - b[i]`` connect it to."""
     root = np.arange(node_count)
     while not np.array_equal(root[a], root[b]):
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 2_000_000
+# For rows that hold little more than a key or a path, this is a few hundred megabytes at most.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def skew_safe_join(

@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 from chalkline.operators.joins import broadcast_if_few
 from chalkline.operators.lineage import materialize
 
+# Spark's increasing id holds a row's position in its partition in this many low bits.
+_POSITION_BITS = 33
+
 
 def number_stored_rows(table: DataFrame, name: str) -> DataFrame:
     """Put a dense number before every row of an unfiltered Parquet table, without shuffling it.
@@ -26,17 +29,21 @@ def number_stored_rows(table: DataFrame, name: str) -> DataFrame:
 
 def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Put before every row its place in the given order."""
-    partition = F.spark_partition_id().cast("long")
-    position = F.monotonically_increasing_id() - F.shiftleft(partition, 33)
-    return _add_offsets(materialize(rows.orderBy(*order).withColumns({"_part": partition, "_position": position})), name)
+    position = F.monotonically_increasing_id().bitwiseAND(2**_POSITION_BITS - 1)
+    placed = rows.orderBy(*order).withColumns({"_part": F.spark_partition_id(), "_position": position})
+    return _add_offsets(materialize(placed), name)
 
 
 def _add_offsets(rows: DataFrame, name: str) -> DataFrame:
-    sizes = rows.groupBy("_part").count().toArrow().sort_by("_part")
-    first_numbers = list(accumulate(sizes["count"].to_pylist(), initial=1))[:-1]
+    extents = rows.groupBy("_part").agg(F.count("*").alias("size"), (F.max("_position") + 1).alias("end"))
+    parts = extents.toArrow().sort_by("_part")
+    if not parts["size"].equals(parts["end"]):
+        raise ValueError("Rows of a file have been filtered out or repeated; store the rows before numbering them.")
+
+    first_numbers = list(accumulate(parts["size"].to_pylist(), initial=1))[:-1]
     offsets = rows.sparkSession.createDataFrame(
-        pa.table({"_part": sizes["_part"], "_first": pa.array(first_numbers, pa.int64())}),
+        pa.table({"_part": parts["_part"], "_first": pa.array(first_numbers, pa.int64())}),
         T.StructType([rows.schema["_part"], T.StructField("_first", T.LongType())]),
     )
-    numbered = rows.join(broadcast_if_few(offsets, len(sizes)), "_part")
+    numbered = rows.join(broadcast_if_few(offsets, len(parts)), "_part")
     return numbered.selectExpr(f"_first + _position AS {name}", "* EXCEPT (_part, _position, _first)")

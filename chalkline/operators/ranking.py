@@ -11,9 +11,10 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``rank`` if one is named.
 
-    Spark applies the limit before the shuffle as well, so a group of any size sends at most
-    ``k`` rows from each task.
+    Spark applies the limit before the shuffle as well, so a group of any size sends at most ``k``
+    rows from each task. The leading hash lets both sorts tell groups apart without comparing long keys.
     """
     column = rank or "_rank"
-    ranked = rows.withColumn(column, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(F.col(column) <= k).drop("_rank")
+    group = Window.partitionBy("_hash", *keys).orderBy(*order)
+    ranked = rows.withColumn("_hash", F.xxhash64(*keys)).withColumn(column, F.row_number().over(group))
+    return ranked.where(F.col(column) <= k).drop("_hash", "_rank")

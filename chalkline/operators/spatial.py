@@ -5,43 +5,41 @@ A cell carries its members in an array of bounded size. A cell with more members
 the work per point stays bounded in a dense city or on a default position, and nothing is missed.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions import geo
 from chalkline.operators.components import with_component
 from chalkline.operators.joins import skew_safe_join
-from chalkline.operators.lineage import materialize, materialize_counting, union_all
+from chalkline.operators.lineage import computed_once, materialize, materialize_counting, union_all
 from chalkline.operators.ranking import top_per_group
 
-NEIGHBOUR_CELL_CAPACITY = 128
+NEIGHBOUR_CELL_CAPACITY = 96
 CLUSTER_CELL_CAPACITY = 24
 
 
 def nearest_neighbours(origins: DataFrame, targets: DataFrame, k: int, radius_km: float) -> DataFrame:
     """``(origin, target, distance_km, nearness)`` for the ``k`` nearest targets within the radius.
 
-    Both inputs are ``(id, position)`` with unique ids. Nothing is its own neighbour, and the
-    lower id wins a tie.
+    Both inputs are ``(id, position)`` with unique ids. Nothing is its own neighbour, and the lower
+    id wins a tie. An origin *visits* the cells within its *reach*, which starts as the radius and
+    shrinks to the distance of the ``k``-th target once a single cell has shown that many.
     """
     side, capacity = 2 * radius_km, max(NEIGHBOUR_CELL_CAPACITY, k + 1)
-    targets = targets.withColumn("point", geo.point_of("position")).withColumn("member", F.struct("id", "position"))
-    searches = (
-        origins.select(F.col("id").alias("origin"), "position", geo.point_of("position").alias("point"))
-        .withColumn("cell", geo.cell_of("point", side / geo.CELLS_PER_PARENT_SIDE))
-        .select("origin", "position", "point", F.explode(geo.parents_around("cell")).alias("area"))
-        .withColumn("reach", F.lit(float(radius_km)))
-    )
+    targets = targets.select("*", geo.point_of("position").alias("point"), F.struct("id", "position").alias("member"))
+    searches = _first_searches(origins, side, radius_km)
     area, settled = F.col("cell"), []
     while True:
         targets = targets.withColumn("cell", geo.cell_of("point", side))
-        cells, crowded = materialize_counting(_fill_cells(targets, capacity), F.col("crowded"))
-        visits = skew_safe_join(searches, cells.withColumn("area", area), ["area"])
-        within_reach = geo.gap_to_cell("point", "cell", side) <= F.col("reach")
-        if not crowded or side < geo.PRECISION_KM:
-            return _rank_members(union_all([*settled, visits.where(within_reach)]), k, radius_km)
+        cells, crowded_cells = materialize_counting(_fill_cells(targets, capacity), F.col("crowded"))
+        visits = _visit(searches, cells.withColumn("area", area), side, k)
+        if not crowded_cells or side < geo.PRECISION_KM:
+            break
 
-        visits = materialize(_shorten_reach(visits.where(within_reach), k).where(within_reach))
+        shortest_reach = F.min(F.least("reach", F.get("nearest.distance_km", k - 1))).over(Window.partitionBy("origin"))
+        visits = materialize(visits.withColumn("reach", shortest_reach).where("gap <= reach"))
         settled.append(visits.where("NOT crowded"))
         searches = visits.where("crowded").selectExpr("origin", "position", "point", "cell AS area", "reach")
         targets = skew_safe_join(targets, cells.where("crowded").select("cell"), ["cell"], "semi")
@@ -49,6 +47,10 @@ def nearest_neighbours(origins: DataFrame, targets: DataFrame, k: int, radius_km
         targets = materialize(top_per_group(targets, ["position"], ["id"], k + 1))
         area, side = geo.parent_of("cell"), side / geo.CELLS_PER_PARENT_SIDE
 
+    candidates = union_all([*settled, visits]).select("origin", F.inline("nearest"))
+    ranked = top_per_group(candidates, ["origin"], ["distance_km", "target"], k, "nearness")
+    return ranked.select("origin", "target", "distance_km", "nearness")
+
 
 def with_cluster(rows: DataFrame, radius_km: float) -> DataFrame:
     """Add a ``cluster`` label, shared by rows whose ``position`` is connected by steps of at most the radius.
@@ -56,7 +58,7 @@ def with_cluster(rows: DataFrame, radius_km: float) -> DataFrame:
     The top cells are so small that each is connected within itself. They are the nodes of the
     graph, and one close pair of positions is enough for an edge between two of them.
     """
-    side = (geo.chord_km(radius_km) - geo.PRECISION_KM) / 3**0.5
+    side = (geo.chord_km(radius_km) - geo.PRECISION_KM) / math.sqrt(3)
     rows = rows.withColumn("point", geo.point_of("position")).withColumn("cell", geo.cell_of("point", side))
     rows = materialize(rows.withColumn("node", F.concat_ws(",", "cell.x", "cell.y", "cell.z")))
     positions = rows.selectExpr("node", "cell", "point", "position AS member").distinct()
@@ -65,56 +67,70 @@ def with_cluster(rows: DataFrame, radius_km: float) -> DataFrame:
 
 
 def _fill_cells(points: DataFrame, capacity: int, *carried: str) -> DataFrame:
+    """One row per ``cell`` with its first ``members``, and whether it is ``crowded`` with more than those."""
     keys = ["cell", *carried]
     first = top_per_group(points.select(*keys, "member"), keys, ["member"], capacity + 1)
-    return first.groupBy(*keys).agg(F.collect_list("member").alias("members"), (F.count("*") > capacity).alias("crowded"))
+    crowded = F.count("*") > capacity
+    return first.groupBy(*keys).agg(F.collect_list("member").alias("members"), crowded.alias("crowded"))
 
 
-def _shorten_reach(visits: DataFrame, k: int) -> DataFrame:
-    """No neighbour is farther away than k + 1 members of any one cell, since only one can be the origin itself."""
-    distances = f"sort_array(transform(members, member -> {geo.distance_km_sql('position', 'member.position')}))"
-    in_cell = visits.withColumn("reach", F.expr(f"least(reach, get({distances}, {k}))"))
-    in_cell = in_cell.withColumn("members", F.when(~F.col("crowded"), F.col("members")))
-    return in_cell.withColumn("reach", F.min("reach").over(Window.partitionBy("origin")))
+def _first_searches(origins: DataFrame, side: float, radius_km: float) -> DataFrame:
+    """Each origin once for each top cell, its ``area``, that the radius around it may touch."""
+    return (
+        origins.select(F.col("id").alias("origin"), "position", geo.point_of("position").alias("point"))
+        .withColumn("cell", geo.cell_of("point", side / geo.CELLS_PER_PARENT_SIDE))
+        .select("origin", "position", "point", F.explode(geo.parents_around("cell")).alias("area"))
+        .withColumn("reach", F.lit(float(radius_km)))
+    )
 
 
-def _rank_members(visits: DataFrame, k: int, radius_km: float) -> DataFrame:
-    candidates = visits.selectExpr("origin", "position", "explode(members) AS member").selectExpr(
-        "origin", "member.id AS target", f"{geo.distance_km_sql('position', 'member.position')} AS distance_km"
+def _visit(searches: DataFrame, cells: DataFrame, side: float, k: int) -> DataFrame:
+    """One row per origin and cell within its reach, with the ``nearest`` ``k`` of the members that the cell carries."""
+    distance = geo.distance_km_sql("position", "member.position")
+    measured = f"transform(members, member -> struct({distance} AS distance_km, member.id AS target))"
+    nearest = f"slice(sort_array(filter({measured}, it -> it.distance_km <= reach AND it.target != origin)), 1, {k})"
+    return (
+        skew_safe_join(searches, cells, ["area"])
+        .withColumn("gap", geo.gap_to_cell("point", "cell", side))
+        .where("gap <= reach")
+        .select("*", computed_once(nearest=F.expr(nearest)))
+        .drop("area", "members")
     )
-    neighbours = candidates.where(f"origin != target AND distance_km <= {radius_km}D")
-    return top_per_group(neighbours, ["origin"], ["distance_km", "target"], k, "nearness")
 
 
 def _close_cells(positions: DataFrame, side: float, radius_km: float) -> DataFrame:
-    """The edges ``(a, b)`` between top cells that hold two positions within the radius of each other."""
-    has_close_pair = f"exists(a.members, p -> exists(b.members, q -> {geo.distance_km_sql('p', 'q')} <= {radius_km}D))"
-    undecided = F.expr("NOT linked")
+    """The edges ``(a, b)`` between top cells that hold two positions within the radius of each other.
+
+    Two cells stay *open* if their carried members show no such pair but one of them has more.
+    """
     open_pairs, edges = None, []
     while True:
         cells = _fill_cells(positions, CLUSTER_CELL_CAPACITY, "node")
         pairs = _neighbouring_cells(cells) if open_pairs is None else _children_of(open_pairs, cells)
-        pairs = pairs.where(geo.gap_between_cells("a.cell", "b.cell", side) <= radius_km).selectExpr(
-            "a.node AS a",
-            "b.node AS b",
-            "a.cell AS area_a",
-            "b.cell AS area_b",
-            f"{has_close_pair} AS linked",
-            "a.crowded OR b.crowded AS crowded",
-        )
-        pairs, remaining = materialize_counting(pairs.where("crowded OR linked"), undecided)
+        pairs, undecided = materialize_counting(_linked_or_open(pairs, side, radius_km), ~F.col("linked"))
         edges.append(pairs.where("linked").select("a", "b"))
-        if not remaining or side < geo.PRECISION_KM:
-            return union_all(edges).distinct()
+        if not undecided or side < geo.PRECISION_KM:
+            return union_all(edges)
 
-        open_pairs = pairs.where(undecided).join(edges[-1], ["a", "b"], "anti").select("area_a", "area_b")
+        open_pairs = pairs.where("NOT linked").join(edges[-1], ["a", "b"], "anti").select("area_a", "area_b")
         open_cells = open_pairs.selectExpr("explode(array(area_a, area_b)) AS cell").distinct()
         side /= geo.CELLS_PER_PARENT_SIDE
         positions = skew_safe_join(positions, open_cells, ["cell"], "semi")
         positions = materialize(positions.withColumn("cell", geo.cell_of("point", side)))
 
 
+def _linked_or_open(pairs: DataFrame, side: float, radius_km: float) -> DataFrame:
+    has_close_pair = f"exists(a.members, p -> exists(b.members, q -> {geo.distance_km_sql('p', 'q')} <= {radius_km}D))"
+    return (
+        pairs.where(geo.gap_between_cells("a.cell", "b.cell", side) <= radius_km)
+        .select("a", "b", computed_once(linked=F.expr(has_close_pair)))
+        .where("linked OR a.crowded OR b.crowded")
+        .selectExpr("a.node AS a", "b.node AS b", "a.cell AS area_a", "b.cell AS area_b", "linked")
+    )
+
+
 def _neighbouring_cells(cells: DataFrame) -> DataFrame:
+    """Each cell ``a`` with the cells ``b`` around it, which the grid limits to a fixed number."""
     around = cells.select(F.struct("*").alias("a")).withColumn("area_b", F.explode(geo.parents_around("a.cell")))
     return around.join(_by_parent(cells, "b"), "area_b").where("a.node < b.node")
 

@@ -23,8 +23,8 @@ FORWARD_ICON = "icon-chevron-right"
 def coverage(cities: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per planned or fetched first page, with its attempts and whether it has landed."""
     planned = start_urls(cities).selectExpr("url", "true AS planned")
-    fetched = pages.where(is_first_page()).selectExpr(
-        "url", "false AS planned", "if(html IS NOT NULL, fetched_at, NULL) AS landed_at"
+    fetched = pages.withColumn("first_page", is_first_page()).selectExpr(
+        "url", "false AS planned", "first_page", "if(html IS NOT NULL, fetched_at, NULL) AS landed_at"
     )
     status = F.when(F.col("attempts") == 0, "missing").when(F.col("landed") == 0, "failed").otherwise("landed")
     return (
@@ -35,8 +35,10 @@ def coverage(cities: DataFrame, pages: DataFrame) -> DataFrame:
             F.count_if(~F.col("planned")).alias("attempts"),
             F.count("landed_at").alias("landed"),
             F.max("landed_at").alias("last_landed_at"),
+            F.bool_or("first_page").alias("first_page"),
         )
-        .withColumn("status", status)
+        .where("planned OR first_page")
+        .select("url", "planned", "attempts", "landed", "last_landed_at", status.alias("status"))
     )
 
 
@@ -80,22 +82,23 @@ def unfinished_review_links(schools: DataFrame, pages: DataFrame) -> DataFrame:
 
 def page_chains(pages: DataFrame) -> DataFrame:
     """One row per crawl and listing: how many pages its next links reach, and how the chain ends."""
-    landed = pages.where("html IS NOT NULL").select(
-        F.struct("crawl_id", "url").alias("node"),
-        F.struct("crawl_id", F.get(find_all("html", NEXT_LISTING_LINKS), 0).alias("url")).alias("next"),
-        is_first_page().alias("is_start"),
-        "page_id",
-    )
-    links = materialize(top_per_group(landed, ["node"], [F.desc("page_id")]).drop("page_id"))
-    chains = skew_safe_join(follow_chains(links), links.selectExpr("node AS last", "next"), ["last"])
-    chains = skew_safe_join(chains, links.selectExpr("node AS next", "true AS next_landed"), ["next"], "left")
-    return chains.selectExpr(
-        "start.crawl_id",
-        "start.url AS start_url",
+    next_url = F.get(find_all("html", NEXT_LISTING_LINKS), 0).alias("next_url")
+    fetches = pages.where("html IS NOT NULL").select("page_id", "crawl_id", "url", "grade", next_url)
+    landed = materialize(top_per_group(fetches, ["crawl_id", "url"], [F.desc("page_id")]))
+    successors = landed.selectExpr("crawl_id", "url AS next_url", "page_id AS next")
+    linked = skew_safe_join(landed, successors, ["crawl_id", "next_url"], "left")
+
+    first_pages = landed.where(is_first_page())
+    links = linked.selectExpr("page_id AS node", "next").dropna()
+    chains = follow_chains(first_pages.selectExpr("page_id AS node"), links)
+    chains = chains.join(first_pages.selectExpr("page_id AS start", "url AS start_url"), "start")
+    return skew_safe_join(chains, linked.withColumnRenamed("page_id", "last"), ["last"]).selectExpr(
+        "crawl_id",
+        "start_url",
         "length AS pages",
-        "last.url AS last_url",
-        "CASE WHEN next.url IS NULL THEN 'complete' WHEN next_landed THEN 'loop' ELSE 'broken' END AS ending",
-        "if(next_landed, NULL, next.url) AS resume_url",
+        "url AS last_url",
+        "CASE WHEN next_url IS NULL THEN 'complete' WHEN next IS NULL THEN 'broken' ELSE 'loop' END AS ending",
+        "if(next IS NULL, next_url, NULL) AS resume_url",
     )
 
 

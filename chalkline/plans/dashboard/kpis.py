@@ -85,7 +85,7 @@ def category_counts(selected: DataFrame) -> DataFrame:
 
 
 def top_performers(selected: DataFrame) -> DataFrame:
-    """All selected schools tied at their setting's highest score. Ties can be many, so they are not ranked in a window."""
+    """All selected schools tied at their setting's highest score. Ties can be many, so no window ranks them."""
     scored = selected.select("filter_id", "school_name", "city", "address", "composite_score")
     highest = scored.groupBy("filter_id").agg(F.max("composite_score").alias("composite_score"))
     return skew_safe_join(scored, highest, ["filter_id", "composite_score"], "semi")

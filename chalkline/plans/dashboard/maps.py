@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.keys import SCHOOL, school_id
 from chalkline.functions.ratings import ABOVE_AVERAGE, BELOW_AVERAGE
 from chalkline.operators.joins import skew_safe_join
+from chalkline.operators.lineage import materialize
 from chalkline.operators.spatial import nearest_neighbours, with_cluster
 from chalkline.plans.dashboard.selection import on_map
 from chalkline.sources.tables import read_table
@@ -54,7 +55,7 @@ def placed_schools(schools: DataFrame) -> DataFrame:
 
 def better_neighbours(schools: DataFrame, k: int = 3, radius_km: float = 5.0) -> DataFrame:
     """For each below-average school, the ``k`` nearest other above-average schools within the radius."""
-    placed = placed_schools(schools).withColumn("id", F.struct(SCHOOL))
+    placed = materialize(placed_schools(schools)).withColumn("id", F.struct(SCHOOL))
     below, above = (placed.where(flag).select("id", "position") for flag in ("below_average", "above_average"))
     return nearest_neighbours(below, above, k, radius_km).selectExpr(
         "origin.*", "nearness", "target.school_name AS better_name", "target.address AS better_address", "distance_km"

@@ -1,4 +1,4 @@
-"""Schools beside what their reviewers think.
+"""Schools beside what their reviews say.
 
 Reviews are summed up per school before any join, so a school with a great many of them is one row.
 """
@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.keys import SCHOOL
+from chalkline.functions.sentiments import SENTIMENTS, sentiment_counts
 from chalkline.operators.ranking import top_per_group
 from chalkline.plans.dashboard.selection import GRADE_FLAGS, fitting_choices, selected_schools
-from chalkline.plans.sentiment.scoring import SENTIMENTS, sentiment_counts
 from chalkline.sources.tables import read_table
 
 MIN_SCHOOLS_TO_CORRELATE = 3
@@ -60,8 +60,10 @@ def best_schools(schools: DataFrame, reviews: DataFrame, k: int = 10) -> DataFra
         .agg(F.max("composite_score").alias("composite_score"))
     )
     best = top_per_group(scores, ["city", "grade_level"], [F.desc("composite_score"), *SCHOOL], k, "school_rank")
-    return best.join(review_totals(reviews), SCHOOL, "left").selectExpr(
-        "city", "grade_level", "school_rank", *SCHOOL, "composite_score", "coalesce(reviews, 0) AS review_count", "polarity"
+    return (
+        best.join(review_totals(reviews), SCHOOL, "left")
+        .withColumn("review_count", F.zeroifnull("reviews"))
+        .select("city", "grade_level", "school_rank", *SCHOOL, "composite_score", "review_count", "polarity")
     )
 
 
@@ -100,7 +102,7 @@ def city_top_schools(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in which cities reviewers agree with the site ratings."""
+    """Show in which cities the reviews agree with the site ratings."""
     schools = read_table(spark, data_dir, "geoencoded_schools")
     return rating_against_polarity(schools, read_table(spark, data_dir, "reviews_sentiment"))
 

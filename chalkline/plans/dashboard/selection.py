@@ -102,7 +102,10 @@ def read_selected(spark: SparkSession, data_dir: str) -> DataFrame:
 def sidebar_choices(schools: DataFrame) -> DataFrame:
     """The choices of the four selectors in display order; each starts with 'All' at number 0."""
     fixed = {"city": (), "grade_level": GRADE_FLAGS, "school_type": SECTOR_FLAGS, "score_category": CATEGORY_CHOICES}
-    controls = [F.struct(F.lit(name).alias("control"), F.lit([ALL, *of]).alias("choices")) for name, of in fixed.items()]
+    controls = [
+        F.struct(F.lit(control).alias("control"), F.lit([ALL, *choices]).alias("choices"))
+        for control, choices in fixed.items()
+    ]
     constant = schools.sparkSession.tvf.inline(F.array(controls)).selectExpr(
         "control", "posexplode(choices) AS (choice_no, choice)"
     )

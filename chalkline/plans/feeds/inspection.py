@@ -19,11 +19,8 @@ def list_files(files: DataFrame) -> DataFrame:
     Contents are read once and compared by their SHA-256, so they are never shuffled.
     """
     file = ["path", "feed", "modified_at"]
-    listing = materialize(
-        files.selectExpr(
-            *file, "bigint(octet_length(content)) AS size_bytes", "md5(content) AS checksum", "sha2(content, 256) AS digest"
-        )
-    )
+    hashes = ["md5(content) AS checksum", "sha2(content, 256) AS digest"]
+    listing = materialize(files.selectExpr(*file, "bigint(octet_length(content)) AS size_bytes", *hashes))
     earliest = F.min(F.struct("modified_at", "path"))["path"].alias("earliest")
     originals = listing.where("size_bytes > 0").groupBy("feed", "digest").agg(earliest)
     return skew_safe_join(listing, originals, ["feed", "digest"], "left").selectExpr(

@@ -1,73 +1,77 @@
 """Learning the supplier's sentiment labels and polarity scale from the review text alone.
 
-Both models are linear in the review's word counts. Equal texts are grouped first and weighted by
-their number, so a stock phrase is tokenized once, and no text is both trained and tested on.
+Both models are linear in a review's term counts. The test set is chosen by a hash of the text, so
+that a repeated text is never both trained and tested on.
 """
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+import numpy as np
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer, VectorSlicer
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.operators.lineage import cached, materialize_measuring
+from chalkline.functions.sentiments import NEUTRAL, SENTIMENTS, sentiment_counts
+from chalkline.functions.text import sql_literal
+from chalkline.operators.lineage import materialize_measuring
 from chalkline.plans.learning.registry import Evaluation, column_stage, is_held_out, save_model
-from chalkline.plans.sentiment.scoring import NEUTRAL, SENTIMENTS, sentiment_counts
-from chalkline.sources.tables import read_table
+from chalkline.sources.tables import read_spread, read_table
 from chalkline.sources.warehouse import Warehouse
 
 SENTIMENT_MODEL = "review_sentiment"
 POLARITY_MODEL = "review_polarity"
 
 # A negation and the word after it are one term, so that "not good" is weighed apart from "good".
-_TERMS = r"""regexp_extract_all(lower(review), r"(?:(?:not?|never|hardly|\p{L}+n['’]t) )?\p{L}+", 0)"""
+TERM_PATTERN = r"(?:not |never |no |['’]t )?+\p{L}+"
 
-# The vocabulary holds the commonest terms that occur in at least this share of the training texts.
-MAX_VOCABULARY = 2000
+# Terms are hashed into buckets. A model uses the fullest buckets that this share of its examples have.
+TERM_BUCKETS = 2**17
+MAX_FEATURES = 2000
 MIN_TERM_SHARE = 0.002
 
 
 def classify_reviews(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
-    """Train, test and save the sentiment classifier, and return its label for every distinct review text."""
+    """Train, test and save the sentiment classifier, and return its label for every distinct review text.
+
+    Each distinct text is tokenized once, and weighted by how many rows give it each label.
+    """
+    counter = _term_counter()
     grouped = reviews.where("review != ''").groupBy("review").agg(*sentiment_counts())
-    texts, training = materialize_measuring(
-        grouped.withColumn("held_out", is_held_out(F.md5("review"))),
-        texts=F.count_if(~F.col("held_out") & (F.greatest(*SENTIMENTS) > 0)),
+    texts, training_rows = materialize_measuring(
+        counter.transform(grouped).drop("terms").withColumn("held_out", is_held_out(F.md5("review"))),
         **{label: F.expr(f"coalesce(sum(if(held_out, 0, {label})), 0)") for label in SENTIMENTS},
     )
-    examples = (
-        texts.where("NOT held_out")
-        .select("review", F.posexplode(F.array(*SENTIMENTS)).alias("label", "weight"))
-        .where("weight > 0")
-    )
-    estimator = LogisticRegression(weightCol="weight", family="multinomial", regParam=0.003, maxIter=15)
-    stages = _fit_to_words(estimator, examples, training["texts"], default=SENTIMENTS.index(NEUTRAL))
-    model = PipelineModel([*stages, column_stage(f"array{SENTIMENTS}[int(prediction)]", "predicted_sentiment")])
+    if any(training_rows.values()):
+        estimator = LogisticRegression(weightCol="weight", regParam=0.003, maxIter=15)
+        label_name = column_stage(f"array{SENTIMENTS}[int(prediction)]", "predicted_sentiment")
+        classifier = _fit_to_counts(_labelled_examples(texts.where("NOT held_out")), estimator, label_name)
+    else:
+        classifier = PipelineModel([column_stage(sql_literal(NEUTRAL), "predicted_sentiment")])
 
-    commonest = max(SENTIMENTS, key=training.get)
-    labelled = F.expr(f"sum({' + '.join(SENTIMENTS)})")
-    right = F.get(F.array(*SENTIMENTS), F.col("prediction").cast("int"))
-    tested = model.transform(texts.where("held_out"))
-    accuracy, baseline = tested.select([F.try_divide(F.sum(hits), labelled) for hits in (right, commonest)]).first()
-    save_model(warehouse, SENTIMENT_MODEL, model, Evaluation("accuracy", accuracy, baseline))
-    return model.transform(texts).select("review", "held_out", "predicted_sentiment")
+    classed = classifier.transform(texts)
+    evaluation = _accuracy(classed.where("held_out"), commonest=max(SENTIMENTS, key=training_rows.get))
+    save_model(warehouse, SENTIMENT_MODEL, PipelineModel([*counter.stages, *classifier.stages]), evaluation)
+    return classed.select("review", "held_out", "predicted_sentiment")
 
 
 def train_polarity_model(warehouse: Warehouse, reviews: DataFrame) -> PipelineModel:
     """Train, test and save a model that adds ``predicted_polarity`` to rows with a ``review``."""
-    labelled = polarity_labels(reviews)
-    examples, training = materialize_measuring(
-        labelled.where("NOT held_out").groupBy("review").agg(F.avg("polarity").alias("label"), F.count("*").alias("weight")),
-        texts=F.count("*"),
-        mean=F.expr("coalesce(sum(label * weight) / sum(weight), 0)"),
-    )
-    # The normal equations are summed in a single pass over the examples.
-    estimator = LinearRegression(weightCol="weight", solver="normal", regParam=0.003, elasticNetParam=0.8)
-    stages = _fit_to_words(estimator, examples, training["texts"], default=0)
-    model = PipelineModel([*stages, column_stage("greatest(-1D, least(1D, prediction))", "predicted_polarity")])
-
-    errors = [F.avg(F.abs(F.col("polarity") - answer)) for answer in (F.col("predicted_polarity"), training["mean"])]
+    counter, labelled = _term_counter(), polarity_labels(reviews)
+    counted = counter.transform(labelled.where("NOT held_out")).select("counts", "polarity")
+    examples, training = materialize_measuring(counted, mean=F.avg("polarity"))
+    if training["mean"] is not None:
+        # The normal equations are summed in a single pass over the examples.
+        estimator = LinearRegression(labelCol="polarity", solver="normal", regParam=0.003, elasticNetParam=0.8)
+        on_the_scale = column_stage("greatest(-1D, least(1D, prediction))", "predicted_polarity")
+        regression = _fit_to_counts(examples, estimator, on_the_scale)
+    else:
+        regression = PipelineModel([column_stage("0D", "predicted_polarity")])
+
+    model = PipelineModel([*counter.stages, *regression.stages])
+    answers = (F.col("predicted_polarity"), F.lit(training["mean"]))
+    errors = [F.avg(F.abs(F.col("polarity") - answer)) for answer in answers]
     error, baseline = model.transform(labelled.where("held_out")).select(errors).first()
     save_model(warehouse, POLARITY_MODEL, model, Evaluation("mean_absolute_error", error, baseline))
     return model
@@ -86,20 +90,42 @@ def sentiment_classifier(spark: SparkSession, data_dir: str, warehouse: Warehous
 
 def review_polarity_model(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Train a model of the supplier's polarity, and score the held-out and the raw review texts with it."""
-    reviews = read_table(spark, data_dir, "reviews_sentiment")
-    model = train_polarity_model(warehouse or Warehouse.scratch(spark), reviews)
-    held_out = polarity_labels(reviews).where("held_out").selectExpr("'held_out' AS origin", "review")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    model = train_polarity_model(warehouse, read_spread(spark, data_dir, "reviews_sentiment"))
+    labelled = polarity_labels(read_table(spark, data_dir, "reviews_sentiment"))
+    held_out = labelled.where("held_out").selectExpr("'held_out' AS origin", "review")
     raw = read_table(spark, data_dir, "raw_school_review").selectExpr("'raw' AS origin", "review_text AS review")
     return model.transform(held_out.union(raw).distinct()).select("origin", "review", "predicted_polarity")
 
 
-def _fit_to_words(estimator: Estimator, examples: DataFrame, text_count: int, default: float) -> list:
-    """The fitted stages from ``review`` to ``prediction``. With no words to learn from, they predict ``default``."""
-    min_texts = max(1.0, MIN_TERM_SHARE * text_count)
-    counter = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=MAX_VOCABULARY, minDF=min_texts)
-    steps = [column_stage(_TERMS, "terms"), counter, Normalizer(inputCol="counts", outputCol="features")]
-    featurizer = Pipeline(stages=steps).fit(examples)
-    if not featurizer.stages[1].vocabulary:
-        return [column_stage(f"double({default})", "prediction")]
-    with cached(featurizer.transform(examples).select("features", "label", "weight")) as features:
-        return [*featurizer.stages, estimator.fit(features)]
+def _term_counter() -> PipelineModel:
+    """The stages from ``review`` to the vector ``counts``, which learn nothing from the data."""
+    terms = column_stage(f"regexp_extract_all(lower(review), {sql_literal(TERM_PATTERN)}, 0)", "terms")
+    return PipelineModel([terms, HashingTF(inputCol="terms", outputCol="counts", numFeatures=TERM_BUCKETS)])
+
+
+def _fit_to_counts(examples: DataFrame, estimator: Estimator, finish: Transformer) -> PipelineModel:
+    """Fit the stages that follow ``counts``: the choice of buckets, scaling to unit length, and the estimator."""
+    total, per_bucket = examples.select(F.count("*"), Summarizer.numNonZeros(F.col("counts"))).first()
+    shares = per_bucket.toArray() / total
+    kept = np.clip(np.count_nonzero(shares >= MIN_TERM_SHARE), 1, MAX_FEATURES)
+    fullest = sorted(np.argsort(-shares, kind="stable")[:kept].tolist())
+    slicer = VectorSlicer(inputCol="counts", outputCol="common_counts", indices=fullest)
+    scaler = Normalizer(inputCol="common_counts", outputCol="features")
+    return Pipeline(stages=[slicer, scaler, estimator, finish]).fit(examples)
+
+
+def _labelled_examples(texts: DataFrame) -> DataFrame:
+    """One example per text and label that it was given. All three labels are declared, whichever occur."""
+    return (
+        texts.select("counts", F.posexplode(F.array(*SENTIMENTS)).alias("label", "weight"))
+        .where("weight > 0")
+        .withMetadata("label", {"ml_attr": {"type": "nominal", "vals": SENTIMENTS}})
+    )
+
+
+def _accuracy(classed: DataFrame, commonest: str) -> Evaluation:
+    right = F.coalesce(*[F.when(F.col("predicted_sentiment") == label, F.col(label)) for label in SENTIMENTS])
+    labelled = F.sum(sum(F.col(label) for label in SENTIMENTS))
+    accuracy, baseline = classed.select([F.try_divide(F.sum(hits), labelled) for hits in (right, commonest)]).first()
+    return Evaluation("accuracy", accuracy, baseline)

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.keys import SCHOOL
 from chalkline.functions.lookup import constant_lookup
-from chalkline.functions.text import sentences, strip, words
+from chalkline.functions.sentiments import sentiment_counts
+from chalkline.functions.text import sentences, words
 from chalkline.operators.lineage import cached, materialize
-from chalkline.plans.sentiment.scoring import sentiment_counts
 from chalkline.sources.tables import read_spread
 from chalkline.sources.warehouse import Warehouse
 
@@ -108,7 +108,7 @@ def _word_statistics(reviews: DataFrame) -> DataFrame:
     """
     words_by_sentence = F.transform("sentences", lambda sentence: F.array_append(F.array_distinct(words(sentence)), ""))
     return (
-        reviews.withColumn("sentences", F.array_distinct(F.transform(sentences("review"), strip)))
+        reviews.withColumn("sentences", F.array_distinct(F.transform(sentences("review"), lambda it: F.trim(it))))
         .withColumns({"words": F.sort_array(F.flatten(words_by_sentence)), "others": F.size("sentences") - 1})
         .selectExpr("polarity", "others", "inline(arrays_zip(words, array_prepend(words, NULL))) AS (word, previous)")
         .where("word IS NOT NULL")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.keys import SCHOOL, fingerprint, school_id, surrogate_key
-from chalkline.operators.joins import skew_safe_join
-from chalkline.operators.lineage import cached, materialize
+from chalkline.operators.joins import broadcast_if_few, skew_safe_join
+from chalkline.operators.lineage import cached, materialize, materialize_counting
 from chalkline.operators.numbering import number_stored_rows
 from chalkline.operators.ranking import top_per_group
 from chalkline.plans.feeds.loading import unseen_files
@@ -38,12 +38,15 @@ def deduplicated_facts(reviews: DataFrame) -> DataFrame:
 def first_deliveries(records: DataFrame, fact: DataFrame) -> DataFrame:
     """The records of reviews that the fact lacks, from the earliest file that holds each.
 
-    This is what applying the files one by one would append, found in one step. Reviews are
-    compared by fingerprint, so the texts of the stored fact are not shuffled.
+    This is what applying the files one by one would append, found in one step. The fact is first
+    cut down by a quick hash to the rows that may match, which are then compared by fingerprint.
     """
-    key = fingerprint(*REVIEW).alias("review_key")
+    quick_hash, key = F.xxhash64(*REVIEW), fingerprint(*REVIEW).alias("review_key")
+    hashes, count = materialize_counting(records.select(quick_hash.alias("delivered")).distinct())
+    candidates = fact.withColumn("delivered", quick_hash)
+    candidates = skew_safe_join(candidates, broadcast_if_few(hashes, count), ["delivered"], "semi")
+    held = candidates.select(key, F.lit(True).alias("held"))
     delivered = records.select("*", key, F.struct("modified_at", "path").alias("file"))
-    held = fact.select(key, F.lit(True).alias("held"))
     first_files = (
         delivered.select("review_key", "file")
         .unionByName(held, allowMissingColumns=True)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.keys import SCHOOL, fingerprint, school_id
 from chalkline.plans.models.dimensions import DIMENSIONS
 from chalkline.plans.models.facts import REVIEW
-from chalkline.plans.models.review_lists import review_summary_sql
+from chalkline.plans.models.review_lists import review_chunks_sql, review_summary_sql
 from chalkline.sources.tables import read_table
 from chalkline.sources.warehouse import Warehouse
 
@@ -33,7 +33,7 @@ def mart_sql(location: str, details: str, performance: str, fact: str) -> str:
     lets Spark split a much-repeated school over tasks (see ``skew_safe_join``).
     """
     return f"""
-        WITH summary AS ({review_summary_sql(fact)})
+        WITH chunks AS ({review_chunks_sql(fact)}), summary AS ({review_summary_sql("chunks")})
         SELECT place.*,
                details.* EXCEPT (school_id, school_name, address, school_types),
                performance.* EXCEPT (school_id, school_name, address),
@@ -85,5 +85,6 @@ def one_row_per_school(schools: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def mart_one_row_per_school(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the mart that is safe to count and average over, since no school or review repeats in it."""
-    schools, reviews = read_table(spark, data_dir, "geoencoded_schools"), read_table(spark, data_dir, "reviews_sentiment")
-    return (warehouse or Warehouse.scratch(spark)).replace(ONE_ROW_MART, one_row_per_school(schools, reviews))
+    schools = read_table(spark, data_dir, "geoencoded_schools")
+    mart = one_row_per_school(schools, read_table(spark, data_dir, "reviews_sentiment"))
+    return (warehouse or Warehouse.scratch(spark)).replace(ONE_ROW_MART, mart)

@@ -5,7 +5,7 @@ their finished texts then meet in the school's row. A school whose lists would b
 row (Spark's limit is 2 GB) can be read chunk by chunk from ``school_review_chunks``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.keys import school_id
@@ -22,25 +22,22 @@ LISTS = {
 IDS_PER_CHUNK = 2**16
 
 
-def review_chunks_sql(fact: str, review_count: str = "count(*)", scored_count: str = "count(polarity)") -> str:
-    """The totals and lists of each school and range of ``review_id``. A list without values is null.
-
-    The two counts can be overridden for rows that stand for several reviews each.
-    """
+def review_chunks_sql(fact: str) -> str:
+    """The totals and lists of each school and range of ``review_id``. A list without values is null."""
     lists = ", ".join(
         f"listagg({column}, '{separator}') WITHIN GROUP (ORDER BY review_id) AS {name}"
         for name, (column, separator) in LISTS.items()
     )
     return f"""
-        SELECT school_id, review_id DIV {IDS_PER_CHUNK} AS chunk_no, {review_count} AS review_count,
-               {scored_count} AS scored_count, sum(polarity) AS polarity_sum, {lists}
+        SELECT school_id, review_id DIV {IDS_PER_CHUNK} AS chunk_no, count(*) AS review_count,
+               count(polarity) AS scored_count, sum(polarity) AS polarity_sum, {lists}
         FROM {fact}
         GROUP BY school_id, chunk_no
     """
 
 
-def review_summary_sql(fact: str, **counts: str) -> str:
-    """Each school's number of reviews, mean polarity and complete lists, in the order of ``review_id``."""
+def review_summary_sql(chunks: str) -> str:
+    """Each school's number of reviews, mean polarity and complete lists, from its chunks."""
     lists = ", ".join(
         f"coalesce(listagg({name}, '{separator}') WITHIN GROUP (ORDER BY chunk_no), '') AS {name}"
         for name, (_, separator) in LISTS.items()
@@ -48,45 +45,44 @@ def review_summary_sql(fact: str, **counts: str) -> str:
     return f"""
         SELECT school_id, sum(review_count) AS review_count,
                try_divide(sum(polarity_sum), sum(scored_count)) AS polarity, {lists}
-        FROM ({review_chunks_sql(fact, **counts)})
+        FROM {chunks}
         GROUP BY school_id
     """
 
 
-def rollup_by_text(reviews: DataFrame) -> DataFrame:
-    """The review summary with each list ordered by review text and then by value, whatever the order of the rows.
+def chunks_by_text(reviews: DataFrame) -> DataFrame:
+    """Chunks in which each list is ordered by review text and then by value, whatever the order of the rows.
 
     Copies are counted, and a range shuffle sorts the texts, dividing a large school among tasks.
     From there on a text is just its position, so the texts themselves never gather in one task.
     """
-    columns = [column for column, _ in LISTS.values()]
-    copies = reviews.groupBy(school_id(), "review", *columns).agg(
-        F.count("*").alias("copies"), F.count("polarity").alias("scored"), F.sum("polarity").alias("polarity")
-    )
-    lists = [F.expr(f"{_repeated_in_order(column, separator)} AS {column}") for column, separator in LISTS.values()]
-    texts = (
-        copies.repartitionByRange("school_id", "review")
-        .groupBy("school_id", "review")
-        .agg(*[F.sum(total).alias(total) for total in ("copies", "scored", "polarity")], *lists)
-        .sortWithinPartitions("school_id", "review")
-        .withColumn("review_id", F.monotonically_increasing_id())
+    same_text = ["school_id", "review"]
+    positioned = (
+        reviews.groupBy(school_id(), "review", *[column for column, _ in LISTS.values()])
+        .agg(F.count("*").alias("copies"), F.count("polarity").alias("scored"), F.sum("polarity").alias("polarity"))
+        .repartitionByRange(*same_text)
+        .sortWithinPartitions(*same_text)
+        .withColumn("position", F.monotonically_increasing_id())
+        .withColumn("position", F.min("position").over(Window.partitionBy(*same_text)))
     )
-    query = review_summary_sql("{texts}", review_count="sum(copies)", scored_count="sum(scored)")
-    return reviews.sparkSession.sql(query, texts=texts)
+    lists = [
+        F.expr(
+            f"listagg(repeat({column} || '{separator}', int(copies - 1)) || {column}, '{separator}')"
+            f" WITHIN GROUP (ORDER BY position, {column}) AS {name}"
+        )
+        for name, (column, separator) in LISTS.items()
+    ]
+    totals = {"review_count": "copies", "scored_count": "scored", "polarity_sum": "polarity"}
+    chunks = positioned.groupBy("school_id", F.expr(f"position DIV {IDS_PER_CHUNK} AS chunk_no"))
+    return chunks.agg(*[F.sum(column).alias(name) for name, column in totals.items()], *lists)
 
 
 def school_review_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each school's reviews, with lists that come out the same in every run."""
-    return rollup_by_text(read_table(spark, data_dir, "reviews_sentiment"))
+    chunks = chunks_by_text(read_table(spark, data_dir, "reviews_sentiment"))
+    return spark.sql(review_summary_sql("{chunks}"), chunks=chunks)
 
 
 def school_review_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mart's review lists in chunks of bounded size, for schools too large for one row."""
     return spark.sql(review_chunks_sql("{fact}"), fact=review_facts(read_table(spark, data_dir, "reviews_sentiment")))
-
-
-def _repeated_in_order(column: str, separator: str) -> str:
-    """SQL that joins a group's non-null values in ascending order, each as often as it has copies."""
-    values = f"sort_array(collect_list(if({column} IS NULL, NULL, struct({column} AS value, copies))))"
-    repeated = f"transform({values}, v -> repeat(v.value || '{separator}', int(v.copies - 1)) || v.value)"
-    return f"if(count({column}) = 0, NULL, array_join({repeated}, '{separator}'))"

@@ -1,2 +1,3 @@
-SELECT DISTINCT md5(school_name || '-' || address) AS school_id, place.*
-FROM (SELECT school_name, address, city, coordinates, latitude, longitude FROM geoencoded_schools) AS place
+SELECT DISTINCT md5(school_name || '-' || address) AS school_id,
+       school_name, address, city, coordinates, latitude, longitude
+FROM geoencoded_schools

@@ -1,2 +1,3 @@
-SELECT DISTINCT md5(school_name || '-' || address) AS school_id, details.*
-FROM (SELECT school_name, address, school_link, school_types, COLUMNS('^is_') FROM geoencoded_schools) AS details
+SELECT DISTINCT md5(school_name || '-' || address) AS school_id,
+       school_name, address, school_link, school_types, is_prek, is_elementary, is_middle, is_high
+FROM geoencoded_schools

@@ -35,4 +35,5 @@ def column_profile(rows: DataFrame, table: str) -> DataFrame:
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the missing, extra, mistyped and sparsely filled columns of both staging sources."""
-    return union_all(column_profile(spark.read.parquet(table_path(data_dir, feed.source)), feed.source) for feed in FEEDS)
+    sources = {feed.source: spark.read.parquet(table_path(data_dir, feed.source)) for feed in FEEDS}
+    return union_all(column_profile(rows, table) for table, rows in sources.items())

@@ -74,13 +74,16 @@ def orphans(reviews: DataFrame, schools: DataFrame) -> DataFrame:
     reviewed = reviews.groupBy(*SCHOOL).agg(F.count("*").alias("reviews")).select("*", school_id())
     unmatched = skew_safe_join(reviewed, known.select(school_id()), ["school_id"], "anti").select("*", _spelling())
     spellings = known.select(_spelling(), F.lit(True).alias("resembles_school")).distinct()
-    reason = "CASE WHEN school_id IS NULL THEN 'null_key' WHEN resembles_school THEN 'spelling' ELSE 'unknown_school' END"
-    return skew_safe_join(unmatched, spellings, ["spelling"], "left").selectExpr(*SCHOOL, f"{reason} AS reason", "reviews")
+    reason = """CASE WHEN school_id IS NULL THEN 'null_key'
+                     WHEN resembles_school THEN 'spelling'
+                     ELSE 'unknown_school' END AS reason"""
+    return skew_safe_join(unmatched, spellings, ["spelling"], "left").selectExpr(*SCHOOL, reason, "reviews")
 
 
 def model_key_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the models for null keys, repeated keys and reviews without a school."""
-    return key_tests(read_table(spark, data_dir, "geoencoded_schools"), read_table(spark, data_dir, "reviews_sentiment"))
+    schools = read_table(spark, data_dir, "geoencoded_schools")
+    return key_tests(schools, read_table(spark, data_dir, "reviews_sentiment"))
 
 
 def school_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

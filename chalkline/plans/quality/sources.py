@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.keys import SCHOOL
 from chalkline.functions.ratings import CATEGORIES, SUBSCORES, rating_number, score_category
+from chalkline.functions.sentiments import SENTIMENTS
 from chalkline.plans.crawl.reviews import has_web_link
-from chalkline.plans.sentiment.scoring import SENTIMENTS
 from chalkline.sources.tables import read_checked, read_table
 
 # Each rule is the condition under which a row fails it.

@@ -37,11 +37,8 @@ def crawl_to_mart_run(
     raw_schools = load_school_cards(warehouse, listing_pages, f"{run_id}-cards")
     raw_reviews = load_school_reviews(warehouse, raw_schools, review_pages, f"{run_id}-reviews")
     if not warehouse.finished(f"{run_id}-sources"):
-        sources = {
-            CRAWLED_SCHOOLS: school_source(raw_schools, read_table(spark, data_dir, "gazetteer")),
-            CRAWLED_REVIEWS: review_source(raw_reviews, read_table(spark, data_dir, "sentiment_lexicon")),
-        }
-        warehouse.load(f"{run_id}-sources", replace=sources)
+        schools, reviews = _sources_from(raw_schools, raw_reviews, data_dir)
+        warehouse.load(f"{run_id}-sources", replace={CRAWLED_SCHOOLS: schools, CRAWLED_REVIEWS: reviews})
     build_models(warehouse, CRAWLED_SCHOOLS, CRAWLED_REVIEWS, f"{run_id}-models")
     return warehouse.read(SCHOOL_MART)
 
@@ -54,10 +51,10 @@ def raw_to_mart_run(
     export_id = f"{run_id}-exports"
     if not warehouse.finished(export_id):
         folder = warehouse.new_folder("exports")
-        schools, reviews = read_table(spark, data_dir, "raw_school_info"), read_spread(spark, data_dir, "raw_school_review")
-        gazetteer, lexicon = read_table(spark, data_dir, "gazetteer"), read_table(spark, data_dir, "sentiment_lexicon")
-        write_csv(school_source(schools, gazetteer), f"{folder}/{SCHOOL_FEED.name}")
-        write_csv(review_source(reviews, lexicon), f"{folder}/{REVIEW_FEED.name}")
+        raw_schools = read_table(spark, data_dir, "raw_school_info")
+        schools, reviews = _sources_from(raw_schools, read_spread(spark, data_dir, "raw_school_review"), data_dir)
+        write_csv(schools, f"{folder}/{SCHOOL_FEED.name}")
+        write_csv(reviews, f"{folder}/{REVIEW_FEED.name}")
         entry = spark.range(1, numPartitions=1).select(F.lit(folder).alias("folder"))
         warehouse.load(export_id, append={FINISHED_EXPORTS: entry})
 
@@ -73,3 +70,9 @@ def files_to_mart_run(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     load_feeds(warehouse, landed_files(spark, data_dir))
     build_models(warehouse, SCHOOL_FEED.table, REVIEW_FEED.table)
     return warehouse.read(SCHOOL_MART)
+
+
+def _sources_from(raw_schools: DataFrame, raw_reviews: DataFrame, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    spark = raw_schools.sparkSession
+    gazetteer, lexicon = read_table(spark, data_dir, "gazetteer"), read_table(spark, data_dir, "sentiment_lexicon")
+    return school_source(raw_schools, gazetteer), review_source(raw_reviews, lexicon)

@@ -43,8 +43,9 @@ def dashboard_rows(schools: DataFrame) -> DataFrame:
     """Rows of ``geoencoded_schools`` in the shape of ``dashboard_schools``."""
     labels = F.transform("school_types", lambda label: F.lower(label))
     sectors = {flag: F.array_contains(labels, label.lower()).eqNullSafe(True) for flag, label in SECTOR_LABELS.items()}
+    as_text = F.when(F.array_size("school_types") > 0, F.array_join("school_types", ","))
     return (
-        schools.withColumns({**sectors, "school_types": empty_to_null(F.array_join("school_types", ","))})
+        schools.withColumns({**sectors, "school_types": as_text})
         .withColumnsRenamed({"latitude": "lat", "longitude": "lon"})
         .select(SCHEMAS["dashboard_schools"].names)
     )

@@ -20,10 +20,11 @@ def best_places(gazetteer: DataFrame) -> DataFrame:
     ``preference`` sorts the likelier place first: by falling importance, unknown last, then by id.
     """
     preference = "struct(importance IS NULL AS unranked, 0D - importance AS rank, place_id) AS preference"
+    best = F.expr(f"min(struct({preference}, place_id, latitude, longitude)) AS best")
     return (
         gazetteer.dropna(subset=["latitude", "longitude"])
         .groupBy(canonical("address").alias("normalized_address"))
-        .agg(F.count("*").alias("candidates"), F.expr(f"min(struct({preference}, place_id, latitude, longitude)) AS best"))
+        .agg(F.count("*").alias("candidates"), best)
         .select("normalized_address", "candidates", "best.*")
     )
 

@@ -14,26 +14,30 @@ from chalkline.sources.tables import read_table
 def identities(raw: DataFrame) -> DataFrame:
     """One row per name and address, with the identity that it belongs to.
 
-    Pairs that differ only in case and spacing are one *spelling*. Spellings seen with the same school
-    link are connected through the lowest of them, which takes one edge each and not one per pair.
+    Pairs that differ only in case and spacing are one *spelling*, and the spellings are the nodes of the graph.
     """
-    spelling = surrogate_key("canonical_name", "canonical_address")
     sightings = materialize(
         raw.where("address != ''")
         .select(*SCHOOL, "school_link")
         .distinct()
         .withColumns({"canonical_name": canonical("school_name"), "canonical_address": canonical("address")})
-        .select(*SCHOOL, "school_link", spelling.alias("spelling"))
+        .select(*SCHOOL, "school_link", surrogate_key("canonical_name", "canonical_address").alias("spelling"))
     )
-    linked = sightings.where("school_link != ''").selectExpr("school_link", "spelling AS a")
-    lowest = linked.groupBy("school_link").agg(F.min("a").alias("b"))
-    edges = skew_safe_join(linked, lowest, ["school_link"]).where("a != b").select("a", "b").distinct()
-
-    pairs = with_component(sightings.select(*SCHOOL, "spelling").distinct().select("*", school_id()), "spelling", edges)
-    groups = pairs.groupBy("component").agg(F.min("school_id").alias("identity_id"), F.count("*").alias("identity_size"))
-    return skew_safe_join(pairs, groups, ["component"]).select(*SCHOOL, "school_id", "identity_id", "identity_size")
+    pairs = sightings.select(*SCHOOL, "spelling").distinct().select("*", school_id())
+    members = with_component(pairs, "spelling", _shared_links(sightings))
+    groups = members.groupBy("component").agg(
+        F.min("school_id").alias("identity_id"), F.count("*").alias("identity_size")
+    )
+    return skew_safe_join(members, groups, ["component"]).select(*SCHOOL, "school_id", "identity_id", "identity_size")
 
 
 def school_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the names and addresses under which one school has been crawled."""
     return identities(read_table(spark, data_dir, "raw_school_info"))
+
+
+def _shared_links(sightings: DataFrame) -> DataFrame:
+    """Spellings seen with the same link are connected through the lowest of them: one edge each, not one per pair."""
+    linked = sightings.where("school_link != ''").selectExpr("school_link", "spelling AS a")
+    lowest = linked.groupBy("school_link").agg(F.min("a").alias("b"))
+    return skew_safe_join(linked, lowest, ["school_link"]).where("a != b").select("a", "b").distinct()

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.keys import SCHOOL
+from chalkline.functions.sentiments import tone
 from chalkline.functions.text import sentences, strip, words
+from chalkline.operators.lineage import computed_once
 from chalkline.operators.ranking import top_per_group
 from chalkline.plans.sentiment.lexicon import total, with_lexicon
-from chalkline.plans.sentiment.scoring import tone
 from chalkline.sources.tables import read_spread, read_table
 
 
-def strongest_sentences(raw_reviews: DataFrame, lexicon: DataFrame, k: int = 3) -> DataFrame:
+def strongest_sentences(raw_reviews: DataFrame, lexicon_table: DataFrame, k: int = 3) -> DataFrame:
     """Per school and tone, the ``k`` distinct sentences with the largest sum of weights."""
     distinct = (
         raw_reviews.where("address IS NOT NULL")
@@ -19,22 +20,21 @@ def strongest_sentences(raw_reviews: DataFrame, lexicon: DataFrame, k: int = 3)
         .withColumn("sentence", strip("sentence"))
         .distinct()
     )
-    rows, weight_of = with_lexicon(distinct, "sentence", lexicon)
-    score = total(F.transform(words("sentence"), weight_of))
-    # Dropping zeros inside the generator keeps the optimizer from scoring each sentence again in a filter.
-    opinions = rows.withColumn("score", F.explode(F.array_remove(F.array(score), 0))).withColumn("tone", tone("score"))
+    rows, lexicon = with_lexicon(distinct, "sentence", lexicon_table)
+    score = computed_once(score=total(lexicon.opinion_weights(words("sentence"))))
+    opinions = rows.select(*SCHOOL, "sentence", score).where("score != 0").withColumn("tone", tone("score"))
     ranked = top_per_group(opinions, [*SCHOOL, "tone"], [F.abs("score").desc(), "sentence"], k, "highlight_rank")
     return ranked.select(*SCHOOL, "tone", "highlight_rank", "sentence", "score")
 
 
-def commonest_opinions(raw_reviews: DataFrame, lexicon: DataFrame, k: int = 5) -> DataFrame:
+def commonest_opinions(raw_reviews: DataFrame, lexicon_table: DataFrame, k: int = 5) -> DataFrame:
     """Per school and tone, the ``k`` opinion words found in the most of its distinct reviews."""
     distinct = raw_reviews.where("address IS NOT NULL").select(*SCHOOL, "review_text").distinct()
-    rows, weight_of = with_lexicon(distinct, "review_text", lexicon)
-    opinion_words = F.array_distinct(F.filter(words("review_text"), lambda word: weight_of(word) != 0))
+    rows, lexicon = with_lexicon(distinct, "review_text", lexicon_table)
     counts = (
-        rows.withColumn("word", F.explode(opinion_words))
-        .groupBy(*SCHOOL, tone(weight_of(F.col("word"))).alias("tone"), "word")
+        rows.withColumn("word", F.explode(F.array_distinct(F.filter(words("review_text"), lexicon.is_opinion))))
+        .withColumn("weight", lexicon.weight_of(F.col("word")))
+        .groupBy(*SCHOOL, tone("weight").alias("tone"), "word")
         .agg(F.count("*").alias("reviews"))
     )
     ranked = top_per_group(counts, [*SCHOOL, "tone"], [F.desc("reviews"), "word"], k, "term_rank")

@@ -1,4 +1,9 @@
-"""Looking up word weights inside a row, so that reviews are scored where they lie."""
+"""Looking up word weights inside a row, so that reviews are scored where they lie.
+
+Weights run from -100 to 100. Words of weight 0 are *stop words*; the other listed words are *opinion words*.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,29 +13,64 @@ from chalkline.functions.lookup import Lookup, constant_lookup
 from chalkline.functions.text import words
 from chalkline.operators.joins import skew_safe_join
 
+MAX_WEIGHT = 100
 MAX_INLINE_WORDS = 20_000
 
 
-def with_lexicon(rows: DataFrame, text: str, lexicon: DataFrame) -> tuple[DataFrame, Lookup]:
-    """Return the rows and a function that gives the weight of a word of their ``text``, null if it is unknown.
+@dataclass(frozen=True)
+class Lexicon:
+    """What the lexicon says about a word, as expressions."""
+
+    weight_of: Lookup
+    is_opinion: Lookup
+    is_stop_word: Lookup
+
+    def opinion_weights(self, some_words: Column | str) -> Column:
+        """The weights of the opinion words in an array of words."""
+        return F.transform(F.filter(some_words, self.is_opinion), self.weight_of)
+
+    def without_stop_words(self, some_words: Column | str) -> Column:
+        """An array of words with the stop words left out."""
+        return F.filter(some_words, lambda word: ~self.is_stop_word(word))
+
+
+def with_lexicon(rows: DataFrame, text: str, lexicon_table: DataFrame) -> tuple[DataFrame, Lexicon]:
+    """Return the rows, and a lexicon that knows the words in their column ``text``.
 
     A lexicon of ordinary size becomes a constant in the plan, and the rows are not shuffled at all.
     A larger one is joined, and each row receives just the entries for its own words.
     """
-    entries = lexicon.select("word", "weight").take(MAX_INLINE_WORDS + 1)
+    entries = lexicon_table.select("word", "weight").take(MAX_INLINE_WORDS + 1)
     if len(entries) <= MAX_INLINE_WORDS:
-        return rows, constant_lookup(dict(entries))
-    return _join_own_entries(rows, text, lexicon), lambda word: F.try_element_at("_lexicon", word)
+        return rows, _constant_lexicon(dict(entries))
+    return _join_own_entries(rows, text, lexicon_table), _lexicon_in("_entries")
 
 
 def total(weights: Column | str) -> Column:
-    """The sum of an array of weights, unknown words counting nothing."""
-    return F.aggregate(weights, F.lit(0).cast("long"), lambda so_far, weight: so_far + F.coalesce(weight, F.lit(0)))
+    """The sum of an array of weights."""
+    return F.aggregate(weights, F.lit(0).cast("long"), lambda so_far, weight: so_far + weight)
+
+
+def _constant_lexicon(weights: dict[str, int]) -> Lexicon:
+    opinions = {word: weight for word, weight in weights.items() if weight}
+    return Lexicon(
+        weight_of=constant_lookup(opinions),
+        is_opinion=lambda word: word.isin(sorted(opinions)),
+        is_stop_word=lambda word: word.isin(sorted(weights.keys() - opinions.keys())),
+    )
+
+
+def _lexicon_in(map_column: str) -> Lexicon:
+    return Lexicon(
+        weight_of=lambda word: F.try_element_at(map_column, word),
+        is_opinion=lambda word: F.try_element_at(map_column, word) != 0,
+        is_stop_word=lambda word: F.try_element_at(map_column, word).eqNullSafe(0),
+    )
 
 
-def _join_own_entries(rows: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
+def _join_own_entries(rows: DataFrame, text: str, lexicon_table: DataFrame) -> DataFrame:
     rows = rows.withColumn("_text", fingerprint(text))
     used = rows.select("_text", F.explode(words(text)).alias("word")).distinct()
-    entries = F.map_from_entries(F.collect_list(F.struct("word", "weight"))).alias("_lexicon")
-    per_text = skew_safe_join(used, lexicon, ["word"]).groupBy("_text").agg(entries)
+    entries = F.map_from_entries(F.collect_list(F.struct("word", "weight"))).alias("_entries")
+    per_text = skew_safe_join(used, lexicon_table, ["word"]).groupBy("_text").agg(entries)
     return skew_safe_join(rows, per_text, ["_text"], "left").drop("_text")

@@ -1,79 +1,64 @@
-"""Polarity, subjectivity, sentiment and highlights of a review.
+"""Polarity, subjectivity, sentiment and highlights of a review, from the weights of its words.
 
-Lexicon weights run from -100 to 100. Words of weight 0 are stop words and the other listed words
-are opinion words. Negation is ignored; the trained models in ``learning`` take it into account.
+Negation is ignored; the trained models in ``chalkline.plans.learning`` take it into account.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.keys import SCHOOL
+from chalkline.functions.sentiments import tone
 from chalkline.functions.text import empty_to_null, sentences, strip, words
-from chalkline.plans.sentiment.lexicon import total, with_lexicon
+from chalkline.plans.sentiment.lexicon import MAX_WEIGHT, total, with_lexicon
 from chalkline.sources.csv_files import export_csv
 from chalkline.sources.tables import read_spread, read_table
 from chalkline.sources.warehouse import Warehouse
 
-POSITIVE, NEUTRAL, NEGATIVE = SENTIMENTS = ("positive", "neutral", "negative")
-MAX_WEIGHT = 100
-
-
-def tone(weight: Column | str) -> Column:
-    """The sentiment that the sign of a weight, or of a sum of weights, stands for."""
-    sign = F.signum(weight)
-    return F.when(sign > 0, POSITIVE).when(sign < 0, NEGATIVE).otherwise(NEUTRAL)
-
-
-def sentiment_counts() -> list[Column]:
-    """Aggregates that count the rows of each sentiment, named after it."""
-    return [F.count_if(F.col("sentiment") == sentiment).alias(sentiment) for sentiment in SENTIMENTS]
+SCORES = ["polarity", "subjectivity", "sentiment"]
 
 
-def with_scores(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+def with_scores(reviews: DataFrame, lexicon_table: DataFrame) -> DataFrame:
     """Add the ``polarity``, ``subjectivity`` and ``sentiment`` of the column ``review``."""
-    rows, weight_of = with_lexicon(reviews, "review", lexicon)
-    scored = _score(rows.withColumn("_weights", F.transform(words("review"), weight_of)))
-    return scored.select(*reviews.columns, "polarity", "subjectivity", "sentiment")
+    rows, lexicon = with_lexicon(reviews, "review", lexicon_table)
+    weighed = rows.withColumn("_words", words("review")).withColumn("_weights", lexicon.opinion_weights("_words"))
+    return _score(weighed).select(*reviews.columns, *SCORES)
 
 
-def review_source(raw_reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+def review_source(raw_reviews: DataFrame, lexicon_table: DataFrame) -> DataFrame:
     """The raw reviews in the shape of ``reviews_sentiment``: scores, text without stop words, and highlights.
 
     A highlight is a sentence whose weights do not cancel out. Each text is tokenized once, by sentence.
     """
-    rows, weight_of = with_lexicon(raw_reviews.selectExpr(*SCHOOL, "review_text AS review"), "review", lexicon)
-    rows = (
+    rows, lexicon = with_lexicon(raw_reviews.selectExpr(*SCHOOL, "review_text AS review"), "review", lexicon_table)
+    opinionated = F.zip_with("_sentences", "_sums", lambda sentence, weight: F.when(weight != 0, strip(sentence)))
+    weighed = (
         rows.withColumn("_sentences", sentences("review"))
-        .withColumn("_words", F.transform("_sentences", words))
-        .withColumn("_by_sentence", F.transform("_words", lambda sentence: F.transform(sentence, weight_of)))
-        .withColumns({"_weights": F.flatten("_by_sentence"), "_sums": F.transform("_by_sentence", total)})
+        .withColumn("_sentence_words", F.transform("_sentences", words))
+        .withColumn("_sentence_weights", F.transform("_sentence_words", lexicon.opinion_weights))
+        .withColumns({"_words": F.flatten("_sentence_words"), "_weights": F.flatten("_sentence_weights")})
+        .withColumn("_sums", F.transform("_sentence_weights", total))
+        .withColumn("_highlights", opinionated)
     )
-    kept_words = F.zip_with(F.flatten("_words"), "_weights", lambda word, weight: F.when(~weight.eqNullSafe(0), word))
-
-    def highlights(wanted) -> Column:
-        picked = F.zip_with("_sentences", "_sums", lambda sentence, weight: F.when(wanted(weight), strip(sentence)))
-        return empty_to_null(F.array_join(picked, ". "))
-
-    return _score(rows).select(
+    return _score(weighed).select(
         *SCHOOL,
         "review",
-        empty_to_null(F.array_join(kept_words, " ")).alias("processed_review"),
-        "polarity",
-        "subjectivity",
-        "sentiment",
-        highlights(lambda weight: weight != 0).alias("highlights"),
-        highlights(lambda weight: weight > 0).alias("positive_highlights"),
-        highlights(lambda weight: weight < 0).alias("negative_highlights"),
+        empty_to_null(F.array_join(lexicon.without_stop_words("_words"), " ")).alias("processed_review"),
+        *SCORES,
+        _joined_highlights(lambda weight: weight != 0).alias("highlights"),
+        _joined_highlights(lambda weight: weight > 0).alias("positive_highlights"),
+        _joined_highlights(lambda weight: weight < 0).alias("negative_highlights"),
     )
 
 
-def scorer_agreement(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+def scorer_agreement(reviews: DataFrame, lexicon_table: DataFrame) -> DataFrame:
     """Cross-tabulate supplied and lexicon sentiment, with the mean gap between the two polarities."""
     supplied = reviews.where("review IS NOT NULL").selectExpr(
         "review", "lower(trim(sentiment)) AS supplied_sentiment", "polarity AS supplied_polarity"
     )
     return (
-        with_scores(supplied, lexicon)
+        with_scores(supplied, lexicon_table)
         .groupBy("supplied_sentiment", F.col("sentiment").alias("lexicon_sentiment"))
         .agg(F.count("*").alias("reviews"), F.expr("avg(abs(polarity - supplied_polarity)) AS mean_abs_gap"))
     )
@@ -81,9 +66,9 @@ def scorer_agreement(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def review_sentiment_analysis(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Score the raw reviews and write them as CSV files for the review feed."""
-    reviews, lexicon = read_spread(spark, data_dir, "raw_school_review"), read_table(spark, data_dir, "sentiment_lexicon")
-    folder = f"{(warehouse or Warehouse.scratch(spark)).new_folder('exports')}/reviews"
-    return export_csv(review_source(reviews, lexicon), folder)
+    reviews = read_spread(spark, data_dir, "raw_school_review")
+    scored = review_source(reviews, read_table(spark, data_dir, "sentiment_lexicon"))
+    return export_csv(scored, f"{(warehouse or Warehouse.scratch(spark)).new_folder('exports')}/reviews")
 
 
 def sentiment_scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,13 +78,16 @@ def sentiment_scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _score(rows: DataFrame) -> DataFrame:
-    """Polarity is the mean weight of the opinion words, and subjectivity their share of all words."""
-    opinions = F.col("_opinions")
-    counted = {"_sum": total("_weights"), "_opinions": F.size(F.filter("_weights", lambda weight: weight != 0))}
-    return rows.withColumns(counted).withColumns(
+    """Polarity is the mean of the opinion words' ``_weights``, and subjectivity their share of all ``_words``."""
+    return rows.withColumn("_sum", total("_weights")).withColumns(
         {
-            "polarity": F.when(opinions > 0, F.col("_sum") / opinions / MAX_WEIGHT).otherwise(0.0),
-            "subjectivity": F.when(opinions > 0, opinions / F.size("_weights")).otherwise(0.0),
+            "polarity": F.expr(f"_sum / greatest(size(_weights), 1) / {MAX_WEIGHT}"),
+            "subjectivity": F.expr("size(_weights) / greatest(size(_words), 1)"),
             "sentiment": tone("_sum"),
         }
     )
+
+
+def _joined_highlights(wanted: Callable[[Column], Column]) -> Column:
+    picked = F.zip_with("_highlights", "_sums", lambda sentence, weight: F.when(wanted(weight), sentence))
+    return empty_to_null(F.array_join(picked, ". "))

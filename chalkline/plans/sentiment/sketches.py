@@ -4,43 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.keys import SCHOOL
+from chalkline.functions.sentiments import SENTIMENTS
 from chalkline.operators.joins import skew_safe_join
-from chalkline.plans.sentiment.scoring import SENTIMENTS
 from chalkline.sources.tables import read_spread, read_table
 
 # HyperLogLog with 2**14 registers has a standard error of about 0.8%.
 HLL_BITS = 14
 
-# A quantile is off by at most one in this many ranks.
-QUANTILE_ACCURACY = 1000
+# With a sketch of this size, a quantile is off by about 0.15% of the ranks at most.
+QUANTILE_SKETCH_SIZE = 2000
 
 # With this many counters, a term's count is off by at most 0.04% of all occurrences.
 TERM_COUNTERS = 10_000
 
+# Every task sends a sketch for a large group. They are merged by this many tasks first, and only then by one.
+MERGING_TASKS = 256
+
 
 def distinct_counts(raw_reviews: DataFrame) -> DataFrame:
     """Rows, distinct reviews and distinct schools per batch, and under a null ``batch_id`` for all batches."""
     school = [*SCHOOL, F.isnull("address")]
     hashes = {"distinct_reviews": F.xxhash64(*school, "review_text"), "distinct_schools": F.xxhash64(*school)}
-    batches = raw_reviews.groupBy("batch_id").agg(
-        F.count("*").alias("review_rows"), *[F.hll_sketch_agg(key, HLL_BITS).alias(name) for name, key in hashes.items()]
-    )
-    overall = batches.agg(
-        F.zeroifnull(F.sum("review_rows")).alias("review_rows"), *[F.hll_union_agg(name).alias(name) for name in hashes]
-    )
-    sketches = batches.unionByName(overall, allowMissingColumns=True)
-    return sketches.withColumns({name: F.hll_sketch_estimate(name) for name in hashes})
+    sketched = [F.hll_sketch_agg(hashed, HLL_BITS).alias(name) for name, hashed in hashes.items()]
+    merged = [F.expr("coalesce(sum(review_rows), 0) AS review_rows")]
+    merged += [F.hll_union_agg(name).alias(name) for name in hashes]
+
+    parts = _in_parts(raw_reviews, "batch_id").agg(F.count("*").alias("review_rows"), *sketched)
+    batches = parts.groupBy("batch_id").agg(*merged)
+    with_overall = batches.unionByName(batches.agg(*merged), allowMissingColumns=True)
+    return with_overall.withColumns({name: F.hll_sketch_estimate(name) for name in hashes})
 
 
 def polarity_quantiles(reviews: DataFrame, schools: DataFrame) -> DataFrame:
     """The tenth, fiftieth and ninetieth percentile of review polarity in each city that a school is listed in."""
     cities = schools.select(*SCHOOL, "city").dropna().distinct()
-    quantiles = F.percentile_approx("polarity", [0.1, 0.5, 0.9], QUANTILE_ACCURACY)
+    placed = skew_safe_join(reviews.select(*SCHOOL, "polarity").dropna(), cities, SCHOOL)
+    percentiles = [f"kll_sketch_get_quantile_double(sketch, {rank / 100}D) AS p{rank}" for rank in (10, 50, 90)]
     return (
-        skew_safe_join(reviews.select(*SCHOOL, "polarity").dropna(), cities, SCHOOL)
+        _in_parts(placed, "city")
+        .agg(F.count("*").alias("reviews"), F.expr(f"kll_sketch_agg_double(polarity, {QUANTILE_SKETCH_SIZE}) AS part"))
         .groupBy("city")
-        .agg(F.count("*").alias("reviews"), quantiles.alias("q"))
-        .selectExpr("city", "reviews", "q[0] AS p10", "q[1] AS p50", "q[2] AS p90")
+        .agg(F.sum("reviews").alias("reviews"), F.expr(f"kll_merge_agg_double(part, {QUANTILE_SKETCH_SIZE}) AS sketch"))
+        .selectExpr("city", "reviews", *percentiles)
     )
 
 
@@ -50,13 +55,14 @@ def frequent_terms(reviews: DataFrame, min_share: float = 0.0045) -> DataFrame:
     With the sketch's error, the default keeps every term above 0.5% and none below 0.4%.
     """
     terms = F.explode(F.regexp_extract_all("processed_review", F.lit(r"\S+"), 0))
-    leaders = F.expr(f"approx_top_k(term, {int(1 / min_share) + 50}, {TERM_COUNTERS})")
+    occurrences = reviews.where(F.col("sentiment").isin(*SENTIMENTS)).select("sentiment", terms.alias("term"))
+    leaders = f"inline(approx_top_k_estimate(sketch, {int(2 / min_share)})) AS (term, occurrences)"
     return (
-        reviews.where(F.col("sentiment").isin(*SENTIMENTS))
-        .select("sentiment", terms.alias("term"))
+        _in_parts(occurrences, "sentiment")
+        .agg(F.count("*").alias("terms"), F.expr(f"approx_top_k_accumulate(term, {TERM_COUNTERS}) AS part"))
         .groupBy("sentiment")
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_terms"))
-        .selectExpr("sentiment", "inline(leaders) AS (term, occurrences)", "total_terms")
+        .agg(F.sum("terms").alias("total_terms"), F.expr(f"approx_top_k_combine(part, {TERM_COUNTERS}) AS sketch"))
+        .selectExpr("sentiment", leaders, "total_terms")
         .where(F.col("occurrences") >= F.col("total_terms") * min_share)
     )
 
@@ -75,3 +81,7 @@ def approx_polarity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the commonest terms of each sentiment, for word clouds."""
     return frequent_terms(read_spread(spark, data_dir, "reviews_sentiment"))
+
+
+def _in_parts(rows: DataFrame, key: str):
+    return rows.withColumn("_salt", F.spark_partition_id() % MERGING_TASKS).groupBy(key, "_salt")

@@ -9,7 +9,7 @@ class Folder:
     """A location on the local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._path_class(str(location))
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._files.makeQualified(path).toString()

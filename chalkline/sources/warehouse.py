@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chalkline.operators.concurrency import run_together
+from chalkline.schemas import SchemaMismatch
 from chalkline.session import scratch_folder
 from chalkline.sources.catalog import Catalog
 from chalkline.sources.folders import Folder
@@ -103,6 +104,9 @@ class Warehouse:
             raise ValueError(f"A load id holds only letters, digits, '_', '.' and '-', not {load_id!r}.")
         if self.finished(load_id):
             return load_id
+        for table, rows in (append or {}).items():
+            if table in self._appends and rows.dtypes != self.catalog.read(table).dtypes[:-1]:
+                raise SchemaMismatch(f"{table} has other columns than the rows to append: {rows.dtypes}")
 
         with self._lock:
             stamp = _stamp_after(self._finished.values())

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.keys import SCHOOL, fingerprint, school_id
+from chalkline.functions.sentiments import NEGATIVE, sentiment_counts
+from chalkline.operators.lineage import materialize
 from chalkline.plans.feeds.records import REVIEW_FEED, accepted, parse_records
-from chalkline.plans.sentiment.scoring import NEGATIVE, sentiment_counts, with_scores
+from chalkline.plans.sentiment.scoring import with_scores
 from chalkline.sources.keyed import KeyedTable
 from chalkline.sources.landing import arriving_files
 from chalkline.sources.tables import read_stream, read_table
@@ -63,7 +65,7 @@ def city_sentiment(warehouse: Warehouse) -> KeyedTable:
 
 def city_stream(warehouse: Warehouse, files: DataFrame, schools: DataFrame) -> Stream:
     """The stream that keeps ``city_sentiment``. Reviews are summed per school before their city is looked up."""
-    cities = schools.groupBy(school_id()).agg(F.min("city").alias("city"))
+    cities = materialize(schools.groupBy(school_id()).agg(F.min("city").alias("city")))
 
     def store(new_files: DataFrame, load_id: str) -> None:
         by_school = (

@@ -60,10 +60,15 @@ def odd_tables(sample_dir: str) -> dict[str, list[dict]]:
 
 
 def _crawled() -> dict[str, list[dict]]:
-    labels = [[], ["Pre-K waitlist"], ["PRIVATE", "Pre-K", "Children's center"], ["", "a, b", 'the "best"']]
+    labels = [[], [""], ["Pre-K waitlist"], ["PRIVATE", "Pre-K", "Children's center"], ["", "a, b", 'the "best"']]
     stamps = [{"batch_id": f"odd-{number}", "extracted_at": day(-number // 2)} for number in range(3)]
     return {
         "crawl_cities": [{"line": line} for line in ("", " \t\r", "\x0bSan  ÉLAN\r", "san  élan", "\xa0Lyme")],
+        "listing_pages": [
+            {"page_id": -page_id, "crawl_id": 1, "city": "Lyme", "grade": grade, "url": "x?gradeLevels=e"}
+            | {"fetched_at": day(page_id), "html": html}
+            for page_id, grade, html in [(1, "e", None), (2, "m", "")]
+        ],
         "raw_school_info": [
             SCHOOLS[at % len(SCHOOLS)]
             | stamps[at % len(stamps)]

@@ -27,7 +27,9 @@ class DataFolder:
         for name, rows in tables.items():
             folder = Path(table_path(self.path, name))
             folder.mkdir(parents=True, exist_ok=True)
-            pq.write_table(_arrow_table(name, rows), folder / f"{uuid4().hex}.parquet")
+            # Spark ignores names with a leading underscore, so a running stream never sees half a file.
+            pq.write_table(_arrow_table(name, rows), folder / "_landing")
+            (folder / "_landing").rename(folder / f"{uuid4().hex}.parquet")
         return self.path
 
 
