@@ -17,7 +17,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("chalkline").setLevel(logging.INFO)
 
-    spark = build_session()
+    spark = build_session(settings=dict(options.pop("conf")))
     if "warehouse" in options:
         options["warehouse"] = Warehouse(spark, options["warehouse"], options.pop("prefix"))
     result = job(spark, data_dir, **options)
@@ -41,6 +41,9 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     parameters = inspect.signature(job).parameters
     command.add_argument("--data", required=True, metavar="FOLDER", help="the folder with the input tables")
     command.add_argument("--output", metavar="FOLDER", help="write the result to this new folder as Parquet")
+    command.add_argument(
+        "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; may repeat"
+    )
     if "warehouse" in parameters:
         command.add_argument("--warehouse", required=True, metavar="FOLDER", help="where tables and progress are kept")
         command.add_argument("--prefix", default="", help="put before the names of the warehouse's databases")
@@ -48,3 +51,10 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         command.add_argument("--every", metavar="INTERVAL", help="keep running at an interval such as '1 minute'")
     if "run_id" in parameters:
         command.add_argument("--run-id", required=True, help="a new id starts a run, and the same id resumes it")
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value

@@ -22,9 +22,11 @@ _LABEL = r"""(?:'(?:[^']++|'')*+'|"[^"]*+")"""
 _LABEL_LIST = rf"\A\[ *+(?:{_LABEL}(?: *+, *+{_LABEL})*+)? *+\]\z"
 
 
-def header_record(content: str) -> str:
-    """The text of a file's first record."""
-    return f"regexp_extract({content}, {sql_literal(_RECORD)}, 0)"
+def header_names(content: str) -> str:
+    """The array of the names in a file's first record, trimmed and in lower case. An empty file has none."""
+    header = fields(f"regexp_extract({content}, {sql_literal(_RECORD)}, 0)")
+    names = f"transform({header}, name -> lower(trim(coalesce({field_text('name')}, ''))))"
+    return f"if({content} = '', array(), {names})"
 
 
 def data_records(content: str) -> str:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chalkline.functions.text import canonical
+
 SCHOOL = ["school_name", "address"]
 
 # Kept as SQL text because the warehouse views embed it.
@@ -14,6 +16,11 @@ def school_id() -> Column:
     return F.expr(f"{SCHOOL_ID_SQL} AS school_id")
 
 
+def spelling() -> Column:
+    """The row's name and address without their differences in case and spacing."""
+    return F.struct([canonical(column).alias(column) for column in SCHOOL]).alias("spelling")
+
+
 def normalized_key_sql(*columns: str) -> str:
     """SQL for a key that ignores the case and outer spaces of the columns; null if any of them is null."""
     return "md5(" + " || ".join(f"lower(trim({column}))" for column in columns) + ")"

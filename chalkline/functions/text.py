@@ -1,6 +1,7 @@
 """Text clean-up and tokenizing. White space means ASCII white space throughout."""
 
 import string
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,11 +22,6 @@ def empty_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def sql_literal(text: str) -> str:
-    """The text as a quoted constant for use in Spark SQL."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def words(text: Column | str) -> Column:
     """The runs of Unicode letters in the lower-cased text, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
@@ -34,3 +30,13 @@ def words(text: Column | str) -> Column:
 def sentences(text: Column | str) -> Column:
     """The non-empty pieces between full stops, exclamation marks, question marks and line feeds, untrimmed."""
     return F.regexp_extract_all(text, F.lit(r"[^.!?\n]+"), 0)
+
+
+def sql_literal(text: str) -> str:
+    """The text as a quoted constant for use in Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_array(texts: Iterable[str]) -> str:
+    """The texts as a constant array for use in Spark SQL."""
+    return f"array({', '.join(map(sql_literal, texts))})"

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from chalkline.plans import runs
 from chalkline.plans.crawl import listings, progress, reviews, seeds
 from chalkline.plans.dashboard import kpis, maps, opinions, panels, school_file, selection
-from chalkline.plans.feeds import inspection, loading
+from chalkline.plans.feeds import inspection, loading, recovery
 from chalkline.plans.learning import composite, peer_groups, rating_model, review_models, topics
 from chalkline.plans.models import build, dimensions, facts, marts, refresh, review_lists
-from chalkline.plans.quality import columns, keys, positions, sources
+from chalkline.plans.quality import columns, keys, orphans, positions, sources
 from chalkline.plans.schools import exports, geocoding, history, identity, staging
-from chalkline.plans.sentiment import highlights, scoring, sketches
+from chalkline.plans.sentiment import highlights, scoring, sketches, trends
 from chalkline.streaming import ingest, review_streams, school_streams
 
 Job = Callable[..., DataFrame]
@@ -45,6 +45,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         scoring.sentiment_scorer_agreement,
         highlights.school_top_highlights,
         highlights.school_opinion_terms,
+        trends.school_sentiment_history,
         sketches.approx_review_counts,
         sketches.approx_polarity_quantiles,
         sketches.approx_frequent_terms,
@@ -54,6 +55,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         inspection.stage_file_listing,
         inspection.feed_header_check,
         inspection.feed_rejected_records,
+        recovery.drifted_file_recovery,
     ],
     "Streams": [
         ingest.school_feed_ingest_stream,
@@ -89,7 +91,8 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         keys.model_key_tests,
         keys.school_key_conflicts,
         keys.mart_fanout_audit,
-        keys.orphan_reviews,
+        orphans.orphan_reviews,
+        orphans.orphan_review_matches,
     ],
     "Dashboard": [
         school_file.dashboard_csv_load,

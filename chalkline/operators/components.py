@@ -27,18 +27,20 @@ ARROW_BATCHES_PER_SLICE = 50
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node of the undirected edges ``(a, b)``, which are read more than once.
+    """``(node, component)`` for every node of the undirected edges ``(a, b)``.
 
     Nodes are strings, and a component is named after one of its nodes.
     """
     merges = []
     while True:
+        # Stored edges also come in a fixed order, so a retried task cuts the same slices.
+        edges = materialize(edges)
         merged, disputed = materialize_counting(_merge_nodes(edges, seed=len(merges)), F.col("disputed"))
         merges.append(merged.drop("disputed"))
         # If all slices agree on every node, both ends of each edge have been merged into the same node.
         if not disputed:
             break
-        edges = materialize(_between_merged_nodes(edges, merges[-1]))
+        edges = _between_merged_nodes(edges, merges[-1])
 
     components = merges.pop()
     for earlier in reversed(merges):

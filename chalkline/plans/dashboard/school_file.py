@@ -7,23 +7,16 @@ from pyspark.sql.types import StructField
 from chalkline.functions import delimited
 from chalkline.operators.lineage import computed_once
 from chalkline.plans.dashboard.selection import on_map
+from chalkline.plans.feeds.records import split_records
 from chalkline.schemas import BOOLEAN, DASHBOARD_HEADERS, SCHEMAS
 from chalkline.sources.landing import landed_files
 
 
 def schools_from_files(files: DataFrame) -> DataFrame:
     """The records of the dashboard feed as typed rows. Each file's own header says where a column is."""
-    places = f"transform(array{tuple(DASHBOARD_HEADERS.values())}, name -> int(array_position(header, name)) - 1)"
-    records = (
-        files.where("feed = 'dashboard'")
-        .selectExpr("content", f"{delimited.fields(delimited.header_record('content'))} AS header")
-        .selectExpr("content", f"{places} AS places")
-        .selectExpr("places", f"explode({delimited.data_records('content')}) AS record")
-        .selectExpr("places", f"{delimited.fields('record')} AS fields")
-    )
-    texts = [delimited.field_text(f"get(fields, places[{at}])") for at in range(len(DASHBOARD_HEADERS))]
+    texts = split_records(files.where("feed = 'dashboard'"), list(DASHBOARD_HEADERS), list(DASHBOARD_HEADERS.values()))
     values = {column.name: F.expr(_typed(column)) for column in SCHEMAS["dashboard_schools"]}
-    return records.selectExpr(*texts).toDF(*DASHBOARD_HEADERS).select(computed_once(**values))
+    return texts.where("record IS NOT NULL").select(computed_once(**values))
 
 
 def dashboard_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:

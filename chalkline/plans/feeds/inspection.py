@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions import delimited
+from chalkline.functions.text import sql_array
 from chalkline.operators.joins import skew_safe_join
-from chalkline.operators.lineage import materialize, union_all
+from chalkline.operators.lineage import computed_once, materialize, union_all
 from chalkline.plans.feeds.records import FEEDS, parse_records, rejected
 from chalkline.sources.landing import landed_files
 from chalkline.sources.warehouse import Warehouse
@@ -28,23 +29,22 @@ def list_files(files: DataFrame) -> DataFrame:
     )
 
 
-def check_headers(files: DataFrame) -> DataFrame:
-    """Compare the header of each school and review file with the declared columns, ignoring case and outer spaces."""
-    declared = " ".join(f"WHEN '{feed.name}' THEN array{tuple(feed.schema.names)}" for feed in FEEDS)
-    fields = delimited.fields(delimited.header_record("content"))
-    names = f"transform({fields}, name -> lower(trim(coalesce({delimited.field_text('name')}, ''))))"
+def with_header_status(files: DataFrame) -> DataFrame:
+    """The files of both feeds, with the ``status``, ``missing_columns`` and ``extra_columns`` of their header."""
+    declared = " ".join(f"WHEN '{feed.name}' THEN {sql_array(feed.schema.names)}" for feed in FEEDS)
     status = """CASE WHEN size(header) = 0 THEN 'empty'
                      WHEN header = declared THEN 'ok'
                      WHEN size(header) != size(declared) THEN 'wrong_width'
                      WHEN size(missing_columns) + size(extra_columns) = 0 THEN 'reordered'
-                     ELSE 'renamed' END AS status"""
+                     ELSE 'renamed' END"""
     return (
         files.where(F.col("feed").isin([feed.name for feed in FEEDS]))
+        .select("*", computed_once(header=F.expr(delimited.header_names("content"))))
         .withColumn("declared", F.expr(f"CASE feed {declared} END"))
-        .withColumn("header", F.expr(f"if(content = '', array(), {names})"))
         .withColumn("missing_columns", F.array_except("declared", "header"))
         .withColumn("extra_columns", F.filter("header", lambda name: ~F.array_contains("declared", name)))
-        .selectExpr("path", "feed", status, "missing_columns", "extra_columns")
+        .withColumn("status", F.expr(status))
+        .drop("header", "declared")
     )
 
 
@@ -55,7 +55,8 @@ def stage_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find files whose header has drifted, which a load by position would not notice."""
-    return check_headers(landed_files(spark, data_dir, to_parse=False))
+    checked = with_header_status(landed_files(spark, data_dir, to_parse=False))
+    return checked.select("path", "feed", "status", "missing_columns", "extra_columns")
 
 
 def feed_rejected_records(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

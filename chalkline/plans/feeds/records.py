@@ -1,5 +1,6 @@
 """From landed files to typed records, each accepted or rejected on its own."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chalkline.functions import delimited
+from chalkline.functions.text import sql_array
 from chalkline.operators.lineage import computed_once
 from chalkline.schemas import SCHEMAS, STRING
 
@@ -50,30 +52,46 @@ FEEDS = (SCHOOL_FEED, REVIEW_FEED)
 _FILE = ["path", "feed", "modified_at", "size_bytes"]
 
 
-def parse_records(files: DataFrame, feed: Feed) -> DataFrame:
-    """One row per record of the feed's files, with either the struct ``values`` or the struct ``rejection`` set.
+def split_records(files: DataFrame, columns: Sequence[str], headers: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``record`` after the header, with the text of each column; an empty field is null.
 
-    Fields are taken by position, whatever the header says, and an empty field is null. A file
-    without records keeps one row with neither set, so that it is accounted for.
+    Fields are taken by position, or else each column from under its name in ``headers``. Beside
+    the record's ``field_count`` stands the ``expected_count``. A file without records keeps one row
+    with a null record, so that it can be accounted for.
     """
-    records = (
-        feed.files_in(files)
-        .withColumn("size_bytes", F.octet_length("content").cast("long"))
-        .selectExpr(*_FILE, f"explode_outer({delimited.data_records('content')}) AS record")
+    if headers:
+        files = files.withColumn("header", F.expr(delimited.header_names("content")))
+        places = f"transform({sql_array(headers)}, name -> int(array_position(header, lower(name))) - 1)"
+        expected_count = "size(header)"
+    else:
+        places, expected_count = f"sequence(0, {len(columns) - 1})", len(columns)
+
+    layout = [f"{places} AS places", f"{expected_count} AS expected_count"]
+    texts = [f"{delimited.field_text(f'get(fields, places[{at}])')} AS {name}" for at, name in enumerate(columns)]
+    return (
+        files.selectExpr("*", "bigint(octet_length(content)) AS size_bytes", *layout)
+        .withColumn("record", F.explode_outer(F.expr(delimited.data_records("content"))))
         .withColumn("fields", F.expr(delimited.fields("record")))
+        .selectExpr(*_FILE, "record", "array_size(fields) AS field_count", "expected_count", *texts)
     )
-    texts = [f"{delimited.field_text(f'get(fields, {at})')} AS {name}" for at, name in enumerate(feed.schema.names)]
+
+
+def parse_records(files: DataFrame, feed: Feed, *, by_header: bool = False) -> DataFrame:
+    """One row per record of the feed's files, with either the struct ``values`` or the struct ``rejection`` set.
+
+    A file without records keeps one row with neither set.
+    """
+    names = feed.schema.names
     typed = ", ".join(f"{delimited.parse(column.name, column.dataType)} AS {column.name}" for column in feed.schema)
     checked = (
-        records.selectExpr(*_FILE, "record", "array_size(fields) AS field_count", *texts)
+        split_records(feed.files_in(files), names, headers=names if by_header else None)
         .withColumn("typed", F.expr(f"struct({typed})"))
         .withColumn("fault", _first_fault(feed.schema))
     )
-    first_field = f"{feed.schema.names[0]} AS first_field"
-    rejection = f"struct(fault.reason, field_count, fault.bad_column, fault.bad_value, {first_field}, record)"
+    details = f"fault.reason, field_count, fault.bad_column, fault.bad_value, {names[0]} AS first_field, record"
     outcome = computed_once(
         values=F.expr("if(record IS NOT NULL AND fault IS NULL, typed, NULL)"),
-        rejection=F.expr(f"if(fault IS NOT NULL, {rejection}, NULL)"),
+        rejection=F.expr(f"if(fault IS NOT NULL, struct({details}), NULL)"),
     )
     return checked.select(*_FILE, outcome)
 
@@ -103,7 +121,7 @@ def file_outcomes(records: DataFrame) -> DataFrame:
 
 def _first_fault(schema: StructType) -> Column:
     """A wrong number of fields, or else the leftmost field that has a text but no typed value; null if all is well."""
-    cases = [f"WHEN field_count != {len(schema)} THEN {_fault('field_count', 'NULL', 'NULL')}"]
+    cases = [f"WHEN field_count != expected_count THEN {_fault('field_count', 'NULL', 'NULL')}"]
     for name in (column.name for column in schema if column.dataType != STRING):
         cases.append(f"WHEN {name} IS NOT NULL AND typed.{name} IS NULL THEN {_fault('bad_value', repr(name), name)}")
     return F.expr(f"CASE {' '.join(cases)} END")

@@ -1,15 +1,6 @@
--- The data records of the school and review feeds, with the reason if they cannot be loaded.
-WITH records AS (
-    SELECT * FROM {{csv_records}} JOIN {{feed_columns}} USING (feed) WHERE record_no > 1
-),
-checked AS (
-    SELECT *, list_position(list_transform(fields, lambda field, i: CASE types[i]
-        WHEN 'DOUBLE' THEN regexp_full_match(field, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-                           AND (field IS NULL OR coalesce(isfinite(try_cast(field AS DOUBLE)), false))
-        WHEN 'BOOLEAN' THEN lower(field) IN ('true', 'false')
-        WHEN 'VARCHAR[]' THEN regexp_full_match(field, '\[ *((''[^'']*''|"[^"]*")( *, *(''[^'']*''|"[^"]*"))*)? *\]')
-    END), false) AS bad_at
-    FROM records
-)
-SELECT *, CASE WHEN len(fields) <> len(names) THEN 'field_count' WHEN bad_at > 0 THEN 'bad_value' END AS reason
-FROM checked
+-- The data records of the school and review feeds, with the reason if they cannot be loaded by position.
+SELECT *,
+       list_position(list_transform(fitting_types, lambda fit, i: list_contains(fit, types[i])), false) AS bad_at,
+       CASE WHEN len(fields) <> len(names) THEN 'field_count' WHEN bad_at > 0 THEN 'bad_value' END AS reason
+FROM {{typed_records}}
+JOIN {{feed_columns}} USING (feed)

@@ -8,6 +8,7 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chalkline.sources.tables import single_row
 from chalkline.sources.warehouse import Warehouse
 
 MODEL_RUNS = "analytics.model_runs"
@@ -38,13 +39,14 @@ def save_model(warehouse: Warehouse, name: str, model: PipelineModel, evaluation
     """Save the model to a new folder, then list it in ``analytics.model_runs``. Earlier versions stay."""
     location = warehouse.new_folder(f"models/{name}")
     model.save(location)
-    entry = warehouse.spark.range(1, numPartitions=1).select(
-        F.lit(name).alias("model"),
-        F.lit(location).alias("location"),
-        F.current_timestamp().alias("trained_at"),
-        F.lit(evaluation.metric).alias("metric"),
-        F.lit(evaluation.value).cast("double").alias("value"),
-        F.lit(evaluation.baseline).cast("double").alias("baseline"),
+    entry = single_row(
+        warehouse.spark,
+        model=name,
+        location=location,
+        trained_at=F.current_timestamp(),
+        metric=evaluation.metric,
+        value=F.lit(evaluation.value).cast("double"),
+        baseline=F.lit(evaluation.baseline).cast("double"),
     )
     warehouse.load(append={MODEL_RUNS: entry})
     _log.info("Saved %s to %s: %s", name, location, asdict(evaluation))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.sentiments import NEUTRAL, SENTIMENTS, sentiment_counts
-from chalkline.functions.text import sql_literal
+from chalkline.functions.text import sql_array, sql_literal
 from chalkline.operators.lineage import materialize_measuring
 from chalkline.plans.learning.registry import Evaluation, column_stage, is_held_out, save_model
 from chalkline.sources.tables import read_spread, read_table
@@ -45,7 +45,7 @@ def classify_reviews(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
     )
     if any(training_rows.values()):
         estimator = LogisticRegression(weightCol="weight", regParam=0.003, maxIter=15)
-        label_name = column_stage(f"array{SENTIMENTS}[int(prediction)]", "predicted_sentiment")
+        label_name = column_stage(f"{sql_array(SENTIMENTS)}[int(prediction)]", "predicted_sentiment")
         classifier = _fit_to_counts(_labelled_examples(texts.where("NOT held_out")), estimator, label_name)
     else:
         classifier = PipelineModel([column_stage(sql_literal(NEUTRAL), "predicted_sentiment")])

@@ -8,6 +8,7 @@ only the totals of a bounded vocabulary leave the executors.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -76,7 +77,9 @@ def sentiment_by_topic(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
 
     topics = dict(enumerate(group_into_topics(mentions, terms), 1))
     topic_numbers = {term: topic for topic, members in topics.items() for term in members}
-    warehouse.replace(TOPIC_TERMS, warehouse.spark.createDataFrame(topic_numbers.items(), "term string, topic int"))
+    listing = pa.table({"term": list(topic_numbers), "topic": list(topic_numbers.values())})
+    warehouse.replace(TOPIC_TERMS, warehouse.spark.createDataFrame(listing, "term string, topic int"))
+
     topic_of = constant_lookup(topic_numbers)
     labels = F.lit([", ".join(members[:LABEL_TERMS]) for members in topics.values()]).cast("array<string>")
     return (

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.keys import SCHOOL, school_id
-from chalkline.operators.joins import broadcast_if_few
+from chalkline.operators.joins import broadcast_if_few, skew_safe_join
 from chalkline.operators.lineage import materialize_counting, union_all
 from chalkline.plans.feeds.loading import load_feeds, seed_staging
 from chalkline.plans.feeds.records import FEEDS, REVIEW_FEED, SCHOOL_FEED
+from chalkline.plans.models.facts import review_facts
 from chalkline.plans.models.marts import school_mart
 from chalkline.sources.keyed import KeyedTable
 from chalkline.sources.landing import landed_files
+from chalkline.sources.tables import single_row
 from chalkline.sources.warehouse import Warehouse
 
 STORED_MART = "analytics.stored_school_mart"
@@ -24,7 +26,7 @@ def stored_mart(warehouse: Warehouse) -> KeyedTable:
     mart = KeyedTable(warehouse, STORED_MART, ["school_id"])
     if not mart.exists():
         progress = _staging_progress(warehouse)
-        rows = school_mart(warehouse.read(SCHOOL_FEED.table), warehouse.read(REVIEW_FEED.table))
+        rows = school_mart(warehouse.read(SCHOOL_FEED.table), review_facts(warehouse.read(REVIEW_FEED.table)))
         mart.upsert(rows, also={MART_PROGRESS: progress})
     return mart
 
@@ -34,14 +36,16 @@ def refresh_mart(warehouse: Warehouse) -> DataFrame:
     mart = stored_mart(warehouse)
     progress = _staging_progress(warehouse)
     touched, count = materialize_counting(_touched_schools(warehouse))
-    touched_ids = broadcast_if_few(touched.select(F.col("school_id").alias("touched_id")), count)
+    touched_ids = broadcast_if_few(touched.select("school_id"), count)
 
-    before = after = mart.read().join(touched_ids, F.col("school_id") == F.col("touched_id"), "semi")
+    def of_touched(rows: DataFrame) -> DataFrame:
+        return skew_safe_join(rows, touched_ids, ["school_id"], "semi")
+
+    before = after = of_touched(mart.read())
     if count:
-        schools, reviews = (
-            warehouse.read(feed.table).join(touched_ids, school_id() == F.col("touched_id"), "semi") for feed in FEEDS
-        )
-        mart.upsert(school_mart(schools, reviews), also={MART_PROGRESS: progress})
+        schools = of_touched(warehouse.read(SCHOOL_FEED.table).select("*", school_id())).drop("school_id")
+        fact = of_touched(review_facts(warehouse.read(REVIEW_FEED.table)))
+        mart.upsert(school_mart(schools, fact), also={MART_PROGRESS: progress})
         after = mart.last_change()
     return (
         _figures(after, "after")
@@ -62,8 +66,8 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str, warehouse: Ware
 
 
 def _staging_progress(warehouse: Warehouse) -> DataFrame:
-    newest = [F.lit(max(warehouse.stamps(feed.table), default="")).alias(feed.name) for feed in FEEDS]
-    return warehouse.spark.range(1, numPartitions=1).select(newest)
+    newest = {feed.name: max(warehouse.stamps(feed.table), default="") for feed in FEEDS}
+    return single_row(warehouse.spark, **newest)
 
 
 def _touched_schools(warehouse: Warehouse) -> DataFrame:

@@ -1,10 +1,9 @@
-"""Audits of the school key: where it is null, repeats, merges schools or loses reviews."""
+"""Audits of the school key: where it is null, repeats, or merges and splits schools."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.keys import SCHOOL, school_id
-from chalkline.functions.text import canonical
+from chalkline.functions.keys import SCHOOL, school_id, spelling
 from chalkline.operators.joins import skew_safe_join
 from chalkline.operators.lineage import union_all
 from chalkline.plans.models.dimensions import DETAILS, DIMENSIONS, LOCATION
@@ -37,7 +36,7 @@ def key_tests(schools: DataFrame, reviews: DataFrame) -> DataFrame:
 def key_conflicts(schools: DataFrame) -> DataFrame:
     """The names and addresses that share their id with another pair, or that are spelled in several ways."""
     pairs = schools.dropna(subset=SCHOOL).groupBy(*SCHOOL).agg(F.count("*").alias("source_rows"))
-    pairs = conflicts = pairs.select("*", school_id(), _spelling())
+    pairs = conflicts = pairs.select("*", school_id(), spelling())
     for key, count in {"school_id": "pairs_sharing_id", "spelling": "spellings"}.items():
         shared = pairs.groupBy(key).agg(F.count("*").alias(count)).where(F.col(count) > 1)
         conflicts = skew_safe_join(conflicts, shared, [key], "left").fillna({count: 1})
@@ -68,18 +67,6 @@ def mart_fanout(schools: DataFrame) -> DataFrame:
     )
 
 
-def orphans(reviews: DataFrame, schools: DataFrame) -> DataFrame:
-    """The names and addresses whose reviews match no school, how many reviews that costs, and why."""
-    known = schools.select(*SCHOOL).dropna().distinct()
-    reviewed = reviews.groupBy(*SCHOOL).agg(F.count("*").alias("reviews")).select("*", school_id())
-    unmatched = skew_safe_join(reviewed, known.select(school_id()), ["school_id"], "anti").select("*", _spelling())
-    spellings = known.select(_spelling(), F.lit(True).alias("resembles_school")).distinct()
-    reason = """CASE WHEN school_id IS NULL THEN 'null_key'
-                     WHEN resembles_school THEN 'spelling'
-                     ELSE 'unknown_school' END AS reason"""
-    return skew_safe_join(unmatched, spellings, ["spelling"], "left").selectExpr(*SCHOOL, reason, "reviews")
-
-
 def model_key_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the models for null keys, repeated keys and reviews without a school."""
     schools = read_table(spark, data_dir, "geoencoded_schools")
@@ -94,12 +81,3 @@ def school_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain why some schools have several rows in the mart."""
     return mart_fanout(read_table(spark, data_dir, "geoencoded_schools"))
-
-
-def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for the reviews that the mart leaves out."""
-    return orphans(read_table(spark, data_dir, "reviews_sentiment"), read_table(spark, data_dir, "geoencoded_schools"))
-
-
-def _spelling() -> Column:
-    return F.struct([canonical(column).alias(column) for column in SCHOOL]).alias("spelling")

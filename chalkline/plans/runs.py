@@ -5,7 +5,6 @@ resumes after the last finished stage; give each new delivery of data a new id.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chalkline.plans.crawl.listings import load_school_cards
 from chalkline.plans.crawl.reviews import load_school_reviews
@@ -17,7 +16,7 @@ from chalkline.plans.schools.exports import school_source
 from chalkline.plans.sentiment.scoring import review_source
 from chalkline.sources.csv_files import write_csv
 from chalkline.sources.landing import landed_files, read_landing_folder
-from chalkline.sources.tables import read_spread, read_table
+from chalkline.sources.tables import read_spread, read_table, single_row
 from chalkline.sources.warehouse import Warehouse
 
 CRAWLED_SCHOOLS = "staging.crawled_schools"
@@ -55,8 +54,7 @@ def raw_to_mart_run(
         schools, reviews = _sources_from(raw_schools, read_spread(spark, data_dir, "raw_school_review"), data_dir)
         write_csv(schools, f"{folder}/{SCHOOL_FEED.name}")
         write_csv(reviews, f"{folder}/{REVIEW_FEED.name}")
-        entry = spark.range(1, numPartitions=1).select(F.lit(folder).alias("folder"))
-        warehouse.load(export_id, append={FINISHED_EXPORTS: entry})
+        warehouse.load(export_id, append={FINISHED_EXPORTS: single_row(spark, folder=folder)})
 
     load_feeds(warehouse, read_landing_folder(spark, warehouse.read_load(FINISHED_EXPORTS, export_id).first().folder))
     build_models(warehouse, SCHOOL_FEED.table, REVIEW_FEED.table)

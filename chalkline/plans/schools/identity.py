@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.keys import SCHOOL, school_id, surrogate_key
-from chalkline.functions.text import canonical
+from chalkline.functions.keys import SCHOOL, school_id, spelling, surrogate_key
 from chalkline.operators.components import with_component
 from chalkline.operators.joins import skew_safe_join
 from chalkline.operators.lineage import materialize
@@ -20,8 +19,8 @@ def identities(raw: DataFrame) -> DataFrame:
         raw.where("address != ''")
         .select(*SCHOOL, "school_link")
         .distinct()
-        .withColumns({"canonical_name": canonical("school_name"), "canonical_address": canonical("address")})
-        .select(*SCHOOL, "school_link", surrogate_key("canonical_name", "canonical_address").alias("spelling"))
+        .select("*", spelling())
+        .withColumn("spelling", surrogate_key("spelling.school_name", "spelling.address"))
     )
     pairs = sightings.select(*SCHOOL, "spelling").distinct().select("*", school_id())
     members = with_component(pairs, "spelling", _shared_links(sightings))

@@ -1,7 +1,6 @@
 """Upserts as a base table, a table of changes and a view over both, at a cost that follows the size of the change."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +16,6 @@ SELECT * EXCEPT ({load}) FROM changes AS stored LEFT SEMI JOIN newest ON {same_k
 """
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """A stored table in which the rows of some keys can be replaced without rewriting the others.
 
@@ -26,10 +24,15 @@ class KeyedTable:
     A key may have several rows, and nulls in a key are equal to each other.
     """
 
-    warehouse: Warehouse
-    table: str
-    keys: Sequence[str]
-    fold_after: int = 16
+    def __init__(self, warehouse: Warehouse, table: str, keys: Sequence[str], fold_after: int = 16):
+        self.warehouse = warehouse
+        self.table = table
+        self.keys = keys
+        self.fold_after = fold_after
+        self._base, self._changes = f"{table}_base", f"{table}_changes"
+        # The last run may have stopped between storing a change and showing it in the view.
+        if self.exists():
+            self._publish()
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
@@ -47,7 +50,7 @@ class KeyedTable:
             self.warehouse.load(load_id, replace={self._base: rows}, append=also)
         if len(self._unfolded()) >= self.fold_after:
             self.warehouse.load(replace={self._base: self.read()})
-        self.warehouse.catalog.publish_view(self.table, self._query())
+        self._publish()
 
     def merge(
         self,
@@ -68,13 +71,8 @@ class KeyedTable:
         earlier = self.warehouse.stamps(self._changes)[:-1]
         return self.warehouse.read_loads(self._changes, after=max(earlier, default="")).drop(LOAD_COLUMN)
 
-    @property
-    def _base(self) -> str:
-        return f"{self.table}_base"
-
-    @property
-    def _changes(self) -> str:
-        return f"{self.table}_changes"
+    def _publish(self) -> None:
+        self.warehouse.catalog.publish_view(self.table, self._query())
 
     def _unfolded(self) -> list[str]:
         base_stamp = self.warehouse.stamps(self._base)[-1]

@@ -1,6 +1,8 @@
 """The input tables: ``<data_dir>/<name>.parquet``, each a single file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from chalkline.schemas import SCHEMAS, require_columns
 from chalkline.sources.folders import Folder
@@ -36,11 +38,16 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return file_stream(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def file_stream(spark: SparkSession):
+def file_stream(spark: SparkSession) -> DataStreamReader:
     """A stream reader that works off a backlog in bounded steps, and takes a file however old it is."""
     return spark.readStream.options(maxBytesPerTrigger=MAX_BYTES_PER_TRIGGER, maxFileAge="36500d")
 
 
+def single_row(spark: SparkSession, **values) -> DataFrame:
+    """One row of constants, such as an entry for a table that records progress."""
+    return spark.range(1, numPartitions=1).select([F.lit(value).alias(name) for name, value in values.items()])
+
+
 def spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Deal out the rows of an input table whose few files or row groups would leave most cores idle.
 

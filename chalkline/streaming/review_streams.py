@@ -19,7 +19,7 @@ SCHOOL_SUMMARY = "analytics.school_review_summary"
 CITY_SENTIMENT = "analytics.city_sentiment"
 
 # The copies of one review are first thinned out by this many tasks.
-COPY_SALTS = 16
+COPY_SALTS = 256
 
 
 def scoring_stream(warehouse: Warehouse, raw_reviews: DataFrame, lexicon: DataFrame) -> Stream:
@@ -38,13 +38,9 @@ def scoring_stream(warehouse: Warehouse, raw_reviews: DataFrame, lexicon: DataFr
     return Stream(warehouse, "review_scoring", first_seen, store)
 
 
-def school_summary(warehouse: Warehouse) -> KeyedTable:
-    """The table with each school's review count, mean polarity and sentiment counts."""
-    return KeyedTable(warehouse, SCHOOL_SUMMARY, ["school_id"])
-
-
 def summary_stream(warehouse: Warehouse, reviews: DataFrame) -> Stream:
-    """The stream that keeps ``school_summary``. Totals live in Spark's state; only changed schools are written."""
+    """The stream that keeps one row of totals per school. Totals live in Spark's state; changes are written."""
+    summary = KeyedTable(warehouse, SCHOOL_SUMMARY, ["school_id"])
     totals = (
         reviews.dropna(subset=SCHOOL)
         .groupBy(school_id())
@@ -55,16 +51,15 @@ def summary_stream(warehouse: Warehouse, reviews: DataFrame) -> Stream:
             *sentiment_counts(),
         )
     )
-    return Stream(warehouse, "review_summary", totals, school_summary(warehouse).upsert, output_mode="update")
-
-
-def city_sentiment(warehouse: Warehouse) -> KeyedTable:
-    """The table with each city's review totals; reviews of unknown schools count under a null city."""
-    return KeyedTable(warehouse, CITY_SENTIMENT, ["city"])
+    return Stream(warehouse, "review_summary", totals, summary.upsert, output_mode="update")
 
 
 def city_stream(warehouse: Warehouse, files: DataFrame, schools: DataFrame) -> Stream:
-    """The stream that keeps ``city_sentiment``. Reviews are summed per school before their city is looked up."""
+    """The stream that keeps one row of totals per city; reviews of unknown schools count under a null city.
+
+    Reviews are summed per school before their city is looked up, and the sums are added to the stored ones.
+    """
+    totals = KeyedTable(warehouse, CITY_SENTIMENT, ["city"])
     cities = materialize(schools.groupBy(school_id()).agg(F.min("city").alias("city")))
 
     def store(new_files: DataFrame, load_id: str) -> None:
@@ -79,7 +74,7 @@ def city_stream(warehouse: Warehouse, files: DataFrame, schools: DataFrame) -> S
                 F.max("modified_at").alias("last_file_at"),
             )
         )
-        city_sentiment(warehouse).merge(by_school.join(cities, "school_id", "left"), _add_up_by_city, load_id)
+        totals.merge(by_school.join(cities, "school_id", "left"), _add_up_by_city, load_id)
 
     return Stream(warehouse, "city_sentiment", REVIEW_FEED.files_in(files), store)
 
@@ -100,7 +95,7 @@ def review_summary_stream(
     """Keep each school's review summary current as scored reviews arrive."""
     warehouse = warehouse or Warehouse.scratch(spark)
     run_streams(summary_stream(warehouse, read_stream(spark, data_dir, "reviews_sentiment")), every=every)
-    return school_summary(warehouse).read()
+    return warehouse.read(SCHOOL_SUMMARY)
 
 
 def city_sentiment_stream(
@@ -110,7 +105,7 @@ def city_sentiment_stream(
     warehouse = warehouse or Warehouse.scratch(spark)
     files, schools = arriving_files(spark, data_dir), read_table(spark, data_dir, "geoencoded_schools")
     run_streams(city_stream(warehouse, files, schools), every=every)
-    return city_sentiment(warehouse).read().drop("polarity_sum", "scored")
+    return warehouse.read(CITY_SENTIMENT).drop("polarity_sum", "scored")
 
 
 def _add_up_by_city(totals: DataFrame) -> DataFrame:

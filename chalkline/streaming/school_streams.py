@@ -19,18 +19,14 @@ REJECTED_DELIVERIES = "quarantine.school_delivered"
 _STATE = [*SCHOOL, "city", "gso_rating", "composite_score", "score_category", "latitude", "longitude"]
 
 
-def delivered_schools(warehouse: Warehouse) -> KeyedTable:
-    """The table with one row per school, from the newest file that holds it."""
-    return KeyedTable(warehouse, DELIVERED_SCHOOLS, ["school_id"])
-
-
 def upsert_stream(warehouse: Warehouse, files: DataFrame) -> Stream:
-    """The stream that keeps ``delivered_schools``. Files compete by modification time, not by arrival."""
+    """The stream that keeps one row per school. Files compete for it by modification time, not by arrival."""
+    delivered = KeyedTable(warehouse, DELIVERED_SCHOOLS, ["school_id"])
 
     def store(new_files: DataFrame, load_id: str) -> None:
         with cached(parse_records(new_files, SCHOOL_FEED)) as records:
             rows = accepted(records).dropna(subset=SCHOOL).select(school_id(), *_STATE, "path", "modified_at")
-            delivered_schools(warehouse).merge(rows, _newest, load_id, also={REJECTED_DELIVERIES: rejected(records)})
+            delivered.merge(rows, _newest, load_id, also={REJECTED_DELIVERIES: rejected(records)})
 
     return Stream(warehouse, "school_upsert", SCHOOL_FEED.files_in(files), store)
 
@@ -41,7 +37,7 @@ def school_feed_upsert_stream(
     """Keep one current row per school as school files land."""
     warehouse = warehouse or Warehouse.scratch(spark)
     run_streams(upsert_stream(warehouse, arriving_files(spark, data_dir)), every=every)
-    return delivered_schools(warehouse).read()
+    return warehouse.read(DELIVERED_SCHOOLS)
 
 
 def _newest(rows: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def _supplied() -> dict[str, list[dict]]:
         ],
         "reviews_sentiment": [
             school | {"review": text, "polarity": polarity, "sentiment": label, "positive_highlights": highlight}
-            for school in SCHOOLS
+            for school in [*SCHOOLS, OAK | {"school_name": "oak "}]
             for text in [None, "", *TEXTS[:4]]
             for polarity, label, highlight in opinions[len(text or "") % 2 :]
         ],

@@ -15,7 +15,7 @@ ROWS_WITHOUT_INPUT = {"approx_review_counts": 1, "composite_weight_fit": 1, "sou
 
 
 def test_a_job_stores_its_table_and_writes_its_result(spark, data_dirs, tmp_path, open_warehouse, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
     folders = ["--warehouse", str(tmp_path / "warehouse"), "--output", str(tmp_path / "out")]
     cli.main(["address_geocode", "--data", data_dirs["odd"], *folders, "--prefix", "from_command_line_"])
 

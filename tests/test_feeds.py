@@ -8,6 +8,7 @@ import pytest
 from chalkline.plans.feeds.inspection import stage_file_listing
 from chalkline.plans.feeds.loading import staging_bulk_load
 from chalkline.plans.feeds.records import FEEDS, REVIEW_FEED, SCHOOL_FEED, accepted, parse_records, rejected
+from chalkline.plans.feeds.recovery import recover_files, recovered_table
 from chalkline.schemas import BOOLEAN, DOUBLE, LABELS, STRING
 from chalkline.sources.csv_files import export_csv
 from chalkline.sources.landing import read_landing_folder
@@ -57,6 +58,14 @@ def test_a_rejected_record_keeps_its_original_text(spark):
     assert (row.record, row.bad_column, row.bad_value) == (record, "polarity", "7/10")
 
 
+def test_a_file_with_moved_columns_is_recovered_by_its_header(spark, warehouse):
+    files = [landed("reviews", "moved", " Polarity,note,school_name\n0.5,x,Oak\nhigh,x,Elm\n0.5,Ash\n")]
+    outcome = recover_files(warehouse, frame(spark, "stage_files", files)).first()
+    assert (outcome.rows_recovered, outcome.rows_rejected) == (1, 2)
+    recovered = warehouse.read(recovered_table(REVIEW_FEED))
+    assert recovered.select("school_name", "address", "polarity").collect() == [("Oak", None, 0.5)]
+
+
 @pytest.mark.parametrize("marked", [False, True])
 def test_bulk_loads_take_each_file_once_across_a_stop(spark, data_dirs, data, open_warehouse, marked):
     files = stored_rows(data_dirs["odd"], "stage_files")

@@ -129,6 +129,11 @@ def test_stored_rows_are_numbered_densely_however_their_files_are_split(spark, t
     assert from_splits == numbers()
 
 
+def test_filtered_rows_are_refused_a_stored_number(spark):
+    with pytest.raises(ValueError, match="filtered"):
+        number_stored_rows(materialize(spark.range(10, numPartitions=1)).where("id > 3"), "number")
+
+
 def test_numbering_in_order_spans_tasks(spark):
     with settings(spark, MANY_TASKS):
         numbered = number_in_order(spark.range(5000), [F.desc("id")], "number").collect()

@@ -83,6 +83,15 @@ def test_upserts_replace_all_rows_of_their_keys_before_and_after_folding(spark,
         assert sorted(table.warehouse.read("staging.notes").collect(), key=lambda row: row.note) == expected
 
 
+def test_a_change_stored_just_before_a_stop_shows_once_the_table_is_opened(spark, open_warehouse):
+    table = KeyedTable(open_warehouse(), "staging.numbers", ["id"])
+    table.upsert(spark.range(1))
+    with stopped_at_load(1, marked=True):
+        table.upsert(spark.range(2))
+    reopened = KeyedTable(open_warehouse(), "staging.numbers", ["id"])
+    assert ids(reopened.warehouse.read("staging.numbers")) == [0, 1]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/x/"})) == "hdfs:/x"
