@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.operators.joins import skew_safe_join
-from chalkline.operators.lineage import materialize_counting, union_all
+from chalkline.operators.lineage import materialize, union_all
 
 
 def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -19,14 +19,13 @@ def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
     jumps = links.selectExpr("node AS start", "next AS node", "1L AS steps", "false AS is_visit")
     all_visits, stride = [], 1
     while True:
-        doubled = _take_one_jump(visits, jumps, stride)
+        state = materialize(_take_one_jump(visits, jumps, stride))
         stride *= 2
-        at_frontier = F.expr(f"is_visit AND steps = {stride - 1}")
-        state, unfinished = materialize_counting(doubled, at_frontier)
         all_visits.append(state.where("is_visit"))
-        if not unfinished:
+        unfinished = all_visits[-1].where(F.col("steps") == stride - 1).select("start")
+        if unfinished.isEmpty():
             break
-        visits = skew_safe_join(all_visits[-1], state.where(at_frontier).select("start"), ["start"], "semi")
+        visits = skew_safe_join(all_visits[-1], unfinished, ["start"], "semi")
         jumps = state.where("NOT is_visit")
 
     length = F.max("steps") + 1

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.operators.joins import skew_safe_join
-from chalkline.operators.lineage import materialize, materialize_counting
+from chalkline.operators.lineage import materialize
 
 # Send this module along with the tasks, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,10 +35,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         # Stored edges also come in a fixed order, so a retried task cuts the same slices.
         edges = materialize(edges)
-        merged, disputed = materialize_counting(_merge_nodes(edges, seed=len(merges)), F.col("disputed"))
+        merged = materialize(_merge_nodes(edges, seed=len(merges)))
         merges.append(merged.drop("disputed"))
         # If all slices agree on every node, both ends of each edge have been merged into the same node.
-        if not disputed:
+        if merged.where("disputed").isEmpty():
             break
         edges = _between_merged_nodes(edges, merges[-1])
 

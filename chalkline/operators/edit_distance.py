@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.operators.joins import skew_safe_join
-from chalkline.operators.lineage import materialize, materialize_counting, union_all
+from chalkline.operators.lineage import materialize, union_all
 
 # Fixed by the method: texts are cut in three, and two edits leave one piece whole.
 MAX_DISTANCE = 2
@@ -29,8 +29,8 @@ def similar_texts(queries: DataFrame, entries: DataFrame) -> DataFrame:
 
     settled = []
     while True:
-        crowded, crowded_count = materialize_counting(_crowded_blocks(texts))
-        if not crowded_count:
+        crowded = materialize(_crowded_blocks(texts))
+        if crowded.isEmpty():
             return _compare_within_blocks(union_all([*settled, texts]))
         texts = materialize(skew_safe_join(texts, crowded, ["block"], "left"))
         settled.append(texts.where("crowded IS NULL").drop("crowded"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chalkline.functions import geo
 from chalkline.operators.components import with_component
 from chalkline.operators.joins import skew_safe_join
-from chalkline.operators.lineage import computed_once, materialize, materialize_counting, union_all
+from chalkline.operators.lineage import computed_once, materialize, union_all
 from chalkline.operators.ranking import top_per_group
 
 NEIGHBOUR_CELL_CAPACITY = 96
@@ -33,16 +33,17 @@ def nearest_neighbours(origins: DataFrame, targets: DataFrame, k: int, radius_km
     area, settled = F.col("cell"), []
     while True:
         targets = targets.withColumn("cell", geo.cell_of("point", side))
-        cells, crowded_cells = materialize_counting(_fill_cells(targets, capacity), F.col("crowded"))
+        cells = materialize(_fill_cells(targets, capacity))
+        crowded_cells = cells.where("crowded").select("cell")
         visits = _visit(searches, cells.withColumn("area", area), side, k)
-        if not crowded_cells or side < geo.PRECISION_KM:
+        if crowded_cells.isEmpty() or side < geo.PRECISION_KM:
             break
 
         shortest_reach = F.min(F.least("reach", F.get("nearest.distance_km", k - 1))).over(Window.partitionBy("origin"))
         visits = materialize(visits.withColumn("reach", shortest_reach).where("gap <= reach"))
         settled.append(visits.where("NOT crowded"))
         searches = visits.where("crowded").selectExpr("origin", "position", "point", "cell AS area", "reach")
-        targets = skew_safe_join(targets, cells.where("crowded").select("cell"), ["cell"], "semi")
+        targets = skew_safe_join(targets, crowded_cells, ["cell"], "semi")
         # Splitting cannot part targets on one position, but only the first k + 1 of them can ever be chosen.
         targets = materialize(top_per_group(targets, ["position"], ["id"], k + 1))
         area, side = geo.parent_of("cell"), side / geo.CELLS_PER_PARENT_SIDE
@@ -107,12 +108,13 @@ def _close_cells(positions: DataFrame, side: float, radius_km: float) -> DataFra
     while True:
         cells = _fill_cells(positions, CLUSTER_CELL_CAPACITY, "node")
         pairs = _neighbouring_cells(cells) if open_pairs is None else _children_of(open_pairs, cells)
-        pairs, undecided = materialize_counting(_linked_or_open(pairs, side, radius_km), ~F.col("linked"))
+        pairs = materialize(_linked_or_open(pairs, side, radius_km))
+        undecided = pairs.where("NOT linked")
         edges.append(pairs.where("linked").select("a", "b"))
-        if not undecided or side < geo.PRECISION_KM:
+        if undecided.isEmpty() or side < geo.PRECISION_KM:
             return union_all(edges)
 
-        open_pairs = pairs.where("NOT linked").join(edges[-1], ["a", "b"], "anti").select("area_a", "area_b")
+        open_pairs = undecided.join(edges[-1], ["a", "b"], "anti").select("area_a", "area_b")
         open_cells = open_pairs.selectExpr("explode(array(area_a, area_b)) AS cell").distinct()
         side /= geo.CELLS_PER_PARENT_SIDE
         positions = skew_safe_join(positions, open_cells, ["cell"], "semi")

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from chalkline.operators.concurrency import run_together
 from chalkline.operators.joins import broadcast_if_few
-from chalkline.operators.lineage import cached, materialize_measuring, union_all
+from chalkline.operators.lineage import cached, materialize, union_all
 from chalkline.plans.feeds.records import FEEDS, Feed, accepted, file_outcomes, parse_records, rejected
 from chalkline.schemas import STRING
 from chalkline.sources.landing import landed_files
@@ -24,15 +24,12 @@ def unseen_files(warehouse: Warehouse, history: str, files: DataFrame) -> DataFr
     """
     if not warehouse.has(history):
         return files
-    unseen, measured = materialize_measuring(
-        files.select("path", "modified_at").join(warehouse.read(history), "path", "anti"),
-        files=F.count("*"),
-        oldest=F.min(F.unix_micros("modified_at")),
-    )
-    if not measured["files"]:
+    unseen = materialize(files.select("path", "modified_at").join(warehouse.read(history), "path", "anti"))
+    count, oldest = unseen.select(F.count("*"), F.min(F.unix_micros("modified_at"))).first()
+    if not count:
         return None
-    recent = files.where(F.col("modified_at") >= F.timestamp_micros(F.lit(measured["oldest"])))
-    return recent.join(broadcast_if_few(unseen.select("path"), measured["files"]), "path", "semi")
+    recent = files.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
+    return recent.join(broadcast_if_few(unseen.select("path"), count), "path", "semi")
 
 
 def seed_staging(warehouse: Warehouse, data_dir: str) -> None:

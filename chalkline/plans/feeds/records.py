@@ -60,16 +60,17 @@ def split_records(files: DataFrame, columns: Sequence[str], headers: Sequence[st
     with a null record, so that it can be accounted for.
     """
     if headers:
-        files = files.withColumn("header", F.expr(delimited.header_names("content")))
-        places = f"transform({sql_array(headers)}, name -> int(array_position(header, lower(name))) - 1)"
-        expected_count = "size(header)"
+        header = delimited.header_names("content")
+        found = f"transform({sql_array(headers)}, name -> int(array_position(header, lower(name))) - 1) AS places"
+        files = files.selectExpr("*", f"{header} AS header").selectExpr("*", found, "size(header) AS expected_count")
+        places = [f"places[{at}]" for at in range(len(columns))]
     else:
-        places, expected_count = f"sequence(0, {len(columns) - 1})", len(columns)
+        files = files.withColumn("expected_count", F.lit(len(columns)))
+        places = range(len(columns))
 
-    layout = [f"{places} AS places", f"{expected_count} AS expected_count"]
-    texts = [f"{delimited.field_text(f'get(fields, places[{at}])')} AS {name}" for at, name in enumerate(columns)]
+    texts = [f"{delimited.field_text(f'get(fields, {place})')} AS {name}" for place, name in zip(places, columns)]
     return (
-        files.selectExpr("*", "bigint(octet_length(content)) AS size_bytes", *layout)
+        files.withColumn("size_bytes", F.octet_length("content").cast("long"))
         .withColumn("record", F.explode_outer(F.expr(delimited.data_records("content"))))
         .withColumn("fields", F.expr(delimited.fields("record")))
         .selectExpr(*_FILE, "record", "array_size(fields) AS field_count", "expected_count", *texts)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.keys import SCHOOL, school_id
 from chalkline.functions.ratings import HIGHEST_RATING, LOWEST_RATING, SUBSCORES, mean_of_present_sql
-from chalkline.operators.lineage import materialize_measuring
+from chalkline.operators.lineage import materialize
 from chalkline.plans.learning.registry import Evaluation, column_stage, is_held_out, save_model
 from chalkline.sources.tables import read_table
 from chalkline.sources.warehouse import Warehouse
@@ -32,15 +32,16 @@ def school_features(schools: DataFrame) -> DataFrame:
 
 def predict_ratings(warehouse: Warehouse, schools: DataFrame) -> DataFrame:
     """Train, test and save the rating model, and return its estimate for every school with a subscore."""
-    training_rating = F.when(F.col("role") == "train", F.col("gso_rating"))
-    features, training = materialize_measuring(school_features(schools), mean=F.avg(training_rating))
-    if training["mean"] is None:
+    features = materialize(school_features(schools))
+    training = features.where("role = 'train'")
+    (mean_rating,) = training.select(F.avg("gso_rating")).first()
+    if mean_rating is None:
         model = PipelineModel([column_stage(f"{(LOWEST_RATING + HIGHEST_RATING) / 2}D", "predicted_rating")])
     else:
-        model = _regression().fit(features.where("role = 'train'"))
+        model = _regression().fit(training)
 
     predicted = model.transform(features).select(*SCHOOL, "role", "gso_rating", "predicted_rating")
-    answers = (F.col("predicted_rating"), F.lit(training["mean"]))
+    answers = (F.col("predicted_rating"), F.lit(mean_rating))
     errors = [F.sqrt(F.avg((F.col("gso_rating") - answer) ** 2)) for answer in answers]
     error, baseline = predicted.where("role = 'test'").select(errors).first()
     save_model(warehouse, RATING_MODEL, model, Evaluation("root_mean_squared_error", error, baseline))

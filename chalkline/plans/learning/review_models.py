@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.sentiments import NEUTRAL, SENTIMENTS, sentiment_counts
 from chalkline.functions.text import sql_array, sql_literal
-from chalkline.operators.lineage import materialize_measuring
+from chalkline.operators.lineage import materialize
 from chalkline.plans.learning.registry import Evaluation, column_stage, is_held_out, save_model
 from chalkline.sources.tables import read_spread, read_table
 from chalkline.sources.warehouse import Warehouse
@@ -39,14 +39,13 @@ def classify_reviews(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
     """
     counter = _term_counter()
     grouped = reviews.where("review != ''").groupBy("review").agg(*sentiment_counts())
-    texts, training_rows = materialize_measuring(
-        counter.transform(grouped).drop("terms").withColumn("held_out", is_held_out(F.md5("review"))),
-        **{label: F.expr(f"coalesce(sum(if(held_out, 0, {label})), 0)") for label in SENTIMENTS},
-    )
+    texts = materialize(counter.transform(grouped).drop("terms").withColumn("held_out", is_held_out(F.md5("review"))))
+    training = texts.where("NOT held_out")
+    training_rows = dict(zip(SENTIMENTS, training.select([F.zeroifnull(F.sum(label)) for label in SENTIMENTS]).first()))
     if any(training_rows.values()):
         estimator = LogisticRegression(weightCol="weight", regParam=0.003, maxIter=15)
         label_name = column_stage(f"{sql_array(SENTIMENTS)}[int(prediction)]", "predicted_sentiment")
-        classifier = _fit_to_counts(_labelled_examples(texts.where("NOT held_out")), estimator, label_name)
+        classifier = _fit_to_counts(_labelled_examples(training), estimator, label_name)
     else:
         classifier = PipelineModel([column_stage(sql_literal(NEUTRAL), "predicted_sentiment")])
 
@@ -59,9 +58,9 @@ def classify_reviews(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
 def train_polarity_model(warehouse: Warehouse, reviews: DataFrame) -> PipelineModel:
     """Train, test and save a model that adds ``predicted_polarity`` to rows with a ``review``."""
     counter, labelled = _term_counter(), polarity_labels(reviews)
-    counted = counter.transform(labelled.where("NOT held_out")).select("counts", "polarity")
-    examples, training = materialize_measuring(counted, mean=F.avg("polarity"))
-    if training["mean"] is not None:
+    examples = materialize(counter.transform(labelled.where("NOT held_out")).select("counts", "polarity"))
+    (mean_polarity,) = examples.select(F.avg("polarity")).first()
+    if mean_polarity is not None:
         # The normal equations are summed in a single pass over the examples.
         estimator = LinearRegression(labelCol="polarity", solver="normal", regParam=0.003, elasticNetParam=0.8)
         on_the_scale = column_stage("greatest(-1D, least(1D, prediction))", "predicted_polarity")
@@ -70,7 +69,7 @@ def train_polarity_model(warehouse: Warehouse, reviews: DataFrame) -> PipelineMo
         regression = PipelineModel([column_stage("0D", "predicted_polarity")])
 
     model = PipelineModel([*counter.stages, *regression.stages])
-    answers = (F.col("predicted_polarity"), F.lit(training["mean"]))
+    answers = (F.col("predicted_polarity"), F.lit(mean_polarity))
     errors = [F.avg(F.abs(F.col("polarity") - answer)) for answer in answers]
     error, baseline = model.transform(labelled.where("held_out")).select(errors).first()
     save_model(warehouse, POLARITY_MODEL, model, Evaluation("mean_absolute_error", error, baseline))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.keys import SCHOOL, fingerprint, school_id, surrogate_key
 from chalkline.operators.joins import broadcast_if_few, skew_safe_join
-from chalkline.operators.lineage import cached, materialize, materialize_counting
+from chalkline.operators.lineage import cached, materialize
 from chalkline.operators.numbering import number_stored_rows
 from chalkline.operators.ranking import top_per_group
 from chalkline.plans.feeds.loading import unseen_files
@@ -42,9 +42,9 @@ def first_deliveries(records: DataFrame, fact: DataFrame) -> DataFrame:
     cut down by a quick hash to the rows that may match, which are then compared by fingerprint.
     """
     quick_hash, key = F.xxhash64(*REVIEW), fingerprint(*REVIEW).alias("review_key")
-    hashes, count = materialize_counting(records.select(quick_hash.alias("delivered")).distinct())
+    hashes = materialize(records.select(quick_hash.alias("delivered")).distinct())
     candidates = fact.withColumn("delivered", quick_hash)
-    candidates = skew_safe_join(candidates, broadcast_if_few(hashes, count), ["delivered"], "semi")
+    candidates = skew_safe_join(candidates, broadcast_if_few(hashes, hashes.count()), ["delivered"], "semi")
     held = candidates.select(key, F.lit(True).alias("held"))
     delivered = records.select("*", key, F.struct("modified_at", "path").alias("file"))
     first_files = (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.keys import SCHOOL, school_id
 from chalkline.operators.joins import broadcast_if_few, skew_safe_join
-from chalkline.operators.lineage import materialize_counting, union_all
+from chalkline.operators.lineage import materialize, union_all
 from chalkline.plans.feeds.loading import load_feeds, seed_staging
 from chalkline.plans.feeds.records import FEEDS, REVIEW_FEED, SCHOOL_FEED
 from chalkline.plans.models.facts import review_facts
@@ -35,7 +35,8 @@ def refresh_mart(warehouse: Warehouse) -> DataFrame:
     """Replace the stored rows of the schools that staging has news about, and report what changed for them."""
     mart = stored_mart(warehouse)
     progress = _staging_progress(warehouse)
-    touched, count = materialize_counting(_touched_schools(warehouse))
+    touched = materialize(_touched_schools(warehouse))
+    count = touched.count()
     touched_ids = broadcast_if_few(touched.select("school_id"), count)
 
     def of_touched(rows: DataFrame) -> DataFrame:
