@@ -7,22 +7,26 @@ from collections.abc import Sequence
 
 from chalkline.jobs import JOBS, Job
 from chalkline.session import build_session
+from chalkline.sources.tables import redirect_input
 from chalkline.sources.warehouse import Warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then write its result to ``--output`` or show the first rows of it."""
-    options = vars(_parser().parse_args(arguments))
-    job, data_dir, output = JOBS[options.pop("job")], options.pop("data"), options.pop("output")
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("chalkline").setLevel(logging.INFO)
 
-    spark = build_session(settings=dict(options.pop("conf")))
-    if "warehouse" in options:
-        options["warehouse"] = Warehouse(spark, options["warehouse"], options.pop("prefix"))
-    result = job(spark, data_dir, **options)
-    if output:
-        result.write.parquet(output)
+    spark = build_session(settings=dict(options.conf))
+    if options.warehouse:
+        options.warehouse = Warehouse(spark, options.warehouse, options.prefix)
+    for name, catalog_table in options.input:
+        redirect_input(spark, name, catalog_table)
+
+    job = JOBS[options.job]
+    result = job(spark, options.data, **{name: getattr(options, name) for name in _extra_parameters(job)})
+    if options.output:
+        result.write.parquet(options.output)
     else:
         result.show()
 
@@ -32,29 +36,32 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        _add_options(command, _extra_parameters(job))
     return parser
 
 
-def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
-    """A job is offered only the options that it has a parameter for."""
-    parameters = inspect.signature(job).parameters
-    command.add_argument("--data", required=True, metavar="FOLDER", help="the folder with the input tables")
-    command.add_argument("--output", metavar="FOLDER", help="write the result to this new folder as Parquet")
-    command.add_argument(
-        "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; may repeat"
-    )
-    if "warehouse" in parameters:
-        command.add_argument("--warehouse", required=True, metavar="FOLDER", help="where tables and progress are kept")
-        command.add_argument("--prefix", default="", help="put before the names of the warehouse's databases")
+def _extra_parameters(job: Job) -> list[str]:
+    """What a job takes after the session and the data folder; each is an option of the same name."""
+    return list(inspect.signature(job).parameters)[2:]
+
+
+def _add_options(command: argparse.ArgumentParser, parameters: list[str]) -> None:
+    add, repeated_pairs = command.add_argument, {"type": _pair, "action": "append", "default": []}
+    add("--data", required=True, metavar="FOLDER", help="the folder with the input tables")
+    add("--input", **repeated_pairs, metavar="NAME=TABLE", help="read an input from this catalog table instead")
+    add("--output", metavar="FOLDER", help="write the result to this new folder as Parquet")
+    add("--warehouse", required="warehouse" in parameters, metavar="FOLDER", help="where tables and progress are kept")
+    add("--prefix", default="", help="put before the names of the warehouse's databases")
+    add("--conf", **repeated_pairs, metavar="KEY=VALUE", help="a Spark setting, which overrides the recommended one")
     if "every" in parameters:
-        command.add_argument("--every", metavar="INTERVAL", help="keep running at an interval such as '1 minute'")
+        add("--every", metavar="INTERVAL", help="keep running at an interval such as '1 minute'")
     if "run_id" in parameters:
-        command.add_argument("--run-id", required=True, help="a new id starts a run, and the same id resumes it")
+        add("--run-id", required=True, help="a new id starts a run, and the same id resumes it")
 
 
-def _setting(text: str) -> tuple[str, str]:
+def _pair(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:
-        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+        raise argparse.ArgumentTypeError(f"{text!r} has no '='")
     return key, value

@@ -1,8 +1,8 @@
 """Finding elements in landed HTML.
 
 Spark has no function that pairs nested tags, so pages pass through this helper in Arrow batches.
-It only locates elements, with array operations over all tags of a batch at once. What becomes of
-them is decided by Spark expressions in the crawl jobs. Pages are taken to be a browser's dump:
+It only locates elements, with array operations over the tags of many pages at once. What becomes
+of them is decided by Spark expressions in the crawl jobs. Pages are taken to be a browser's dump:
 elements are closed and properly nested, and attributes are in double quotes.
 """
 
@@ -24,6 +24,10 @@ from pyspark.sql import types as T
 # Send this module along with the tasks, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Enough pages to make array operations pay, and few enough to keep the arrays small.
+PAGES_AT_ONCE = 500
+
+_STEP = r"(> )?(?=[\w.])([\w-]*)\.?([\w-]*)"
 _VOID_TAGS = "area|base|br|col|embed|hr|img|input|link|meta|param|source|track|wbr"
 
 # Markup that holds no elements, or else a tag with an angle bracket inside an attribute value.
@@ -47,14 +51,18 @@ class Find:
     css: str
     take: "str | Find | dict" = "text"
 
+    def __post_init__(self):
+        if not re.fullmatch(f"{_STEP}( {_STEP})*", self.css):
+            raise ValueError(f"Unsupported selector: {self.css!r}")
+
 
 def find_all(page: Column | str, find: Find) -> Column:
     """An array with one entry per matching element, in document order; empty for a null page."""
 
     @F.arrow_udf(_type_of(find))
     def find_elements(pages: pa.Array) -> pa.Array:
-        tags = _Tags(pages)
-        return tags.take(find, tags.pages)
+        slices = (_Tags(pages.slice(start, PAGES_AT_ONCE)) for start in range(0, len(pages), PAGES_AT_ONCE))
+        return pa.concat_arrays([tags.take(find, tags.pages) for tags in slices])
 
     # Without this mark the optimizer copies the call into filters, and pages are read twice.
     return find_elements.asNondeterministic()(page)
@@ -104,7 +112,7 @@ class _Tags:
 
     def _matching(self, css: str) -> np.ndarray:
         found = self.pages
-        for child, name, wanted in re.findall(r"(> )?(?=[\w.])([\w-]*)\.?([\w-]*)", css):
+        for child, name, wanted in re.findall(_STEP, css):
             rest = rf'\s(?:[^>]*\s)?(?i:class)="(?:[^"]*\s)?{wanted}[\s"]' if wanted else r"[\s/>]"
             candidates = np.flatnonzero(self._where(rf"^(?i:{name or r'[a-z][^\s>]*'}){rest}"))
             found = self._children(found, candidates) if child else self._descendants(found, candidates)

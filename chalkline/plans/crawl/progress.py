@@ -45,38 +45,18 @@ def coverage(cities: DataFrame, pages: DataFrame) -> DataFrame:
 def unfinished_review_links(schools: DataFrame, pages: DataFrame) -> DataFrame:
     """The review links with pages still to fetch, why, and the first page that is missing.
 
-    A page is *due* if it is page 1 of a school's link or follows a landed page. The first missing
-    page is the lowest one that is due but not landed, so a link's pages need not be sorted.
+    The first missing page is the lowest one that is due but not landed, so a link's pages need not be sorted.
     """
-    enabled = F.filter(
-        "buttons", lambda button: ~F.array_contains(F.split(button["classes"], r"\s+"), DISABLED_CLASS)
+    links = _landed_or_due_pages(schools, pages).groupBy("review_link").agg(
+        F.bool_or("of_a_school").alias("of_a_school"),
+        F.count("landing").alias("pages_landed"),
+        F.expr("int(min(page_no) FILTER (WHERE landing IS NULL AND page_no > 0)) AS resume_page"),
+        F.expr("max(struct(page_no, landing.leads_on)) FILTER (WHERE landing IS NOT NULL) AS last"),
     )
-    leads_on = F.try_element_at(enabled, F.lit(-1))["html"].contains(FORWARD_ICON)
-    fetches = (
-        pages.where("html IS NOT NULL")
-        .withColumn("buttons", find_all("html", PAGER_BUTTONS))
-        .select("review_link", "page_no", F.struct("page_id", leads_on.alias("leads_on")).alias("landing"))
-        .selectExpr("review_link", "stack(2, bigint(page_no), landing, page_no + 1L, NULL) AS (page_no, landing)")
-    )
-    first_pages = schools.where(has_web_link()).selectExpr("review_link", "1L AS page_no", "true AS wanted")
-    links = (
-        fetches.unionByName(first_pages, allowMissingColumns=True)
-        .groupBy("review_link", "page_no")
-        .agg(F.max("landing").alias("landing"), F.bool_or("wanted").alias("wanted"))
-        .groupBy("review_link")
-        .agg(
-            F.bool_or("wanted").alias("wanted"),
-            F.count("landing").alias("pages_landed"),
-            F.expr("int(min(page_no) FILTER (WHERE landing IS NULL AND page_no > 0)) AS resume_page"),
-            F.expr("max(struct(page_no, landing.leads_on)) FILTER (WHERE landing IS NOT NULL) AS last"),
-        )
-    )
-    reason = (
-        F.when(F.col("pages_landed") == 0, "not_started")
-        .when(F.col("resume_page") < F.col("last.page_no"), "gap")
-        .when(F.col("last.leads_on"), "more_pages")
-    )
-    backlog = links.where("wanted").select("review_link", reason.alias("reason"), "pages_landed", "resume_page")
+    reason = """CASE WHEN pages_landed = 0 THEN 'not_started'
+                     WHEN resume_page < last.page_no THEN 'gap'
+                     WHEN last.leads_on THEN 'more_pages' END AS reason"""
+    backlog = links.where("of_a_school").selectExpr("review_link", reason, "pages_landed", "resume_page")
     return backlog.where("reason IS NOT NULL")
 
 
@@ -116,3 +96,24 @@ def review_fetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every landed listing to its last page and say where a broken one resumes."""
     return page_chains(read_spread(spark, data_dir, "listing_pages"))
+
+
+def _landed_or_due_pages(schools: DataFrame, pages: DataFrame) -> DataFrame:
+    """One row per link and page number, with the ``landing`` of its last successful fetch if it has one.
+
+    A page is *due* if it is page 1 of a school's link or follows a landed page.
+    """
+    enabled = F.filter("buttons", lambda button: ~F.array_contains(F.split(button["classes"], r"\s+"), DISABLED_CLASS))
+    leads_on = F.try_element_at(enabled, F.lit(-1))["html"].contains(FORWARD_ICON)
+    landed_and_next = (
+        pages.where("html IS NOT NULL")
+        .withColumn("buttons", find_all("html", PAGER_BUTTONS))
+        .select("review_link", "page_no", F.struct("page_id", leads_on.alias("leads_on")).alias("landing"))
+        .selectExpr("review_link", "stack(2, bigint(page_no), landing, page_no + 1L, NULL) AS (page_no, landing)")
+    )
+    first_pages = schools.where(has_web_link()).selectExpr("review_link", "1L AS page_no", "true AS of_a_school")
+    return (
+        landed_and_next.unionByName(first_pages, allowMissingColumns=True)
+        .groupBy("review_link", "page_no")
+        .agg(F.max("landing").alias("landing"), F.bool_or("of_a_school").alias("of_a_school"))
+    )

@@ -7,21 +7,22 @@ from chalkline.plans.models.dimensions import DIMENSIONS
 from chalkline.plans.models.facts import REVIEWS_FACT, review_facts
 from chalkline.plans.models.marts import SCHOOL_MART, mart_sql
 from chalkline.plans.models.sources import attach_source
+from chalkline.sources.tables import read_checked
 from chalkline.sources.warehouse import Warehouse
 
 # Each model with the form in which it is kept, in the order in which they are built.
 MODELS = {dimension.view: "view" for dimension in DIMENSIONS} | {REVIEWS_FACT: "table", SCHOOL_MART: "view"}
 
 
-def build_models(warehouse: Warehouse, schools: str, reviews: str, load_id: str | None = None) -> None:
-    """Build or replace all five models over two warehouse tables.
+def build_models(warehouse: Warehouse, schools: str, reviews: DataFrame, load_id: str | None = None) -> None:
+    """Build or replace all five models, over the school table of that SQL name and a stored table of reviews.
 
     The fact is not written again if a build with the same ``load_id`` has finished before.
     """
     for dimension in DIMENSIONS:
         dimension.publish(warehouse, schools)
     if not warehouse.finished(load_id):
-        warehouse.load(load_id, replace={REVIEWS_FACT: review_facts(warehouse.read(reviews))})
+        warehouse.load(load_id, replace={REVIEWS_FACT: review_facts(reviews)})
     upstream = [warehouse.catalog.name(model) for model in MODELS if model != SCHOOL_MART]
     warehouse.catalog.publish_view(SCHOOL_MART, f"SELECT * EXCEPT (school_id) FROM ({mart_sql(*upstream)})")
 
@@ -49,7 +50,6 @@ def warehouse_model_build(spark: SparkSession, data_dir: str, warehouse: Warehou
 
 
 def _build_from_sources(warehouse: Warehouse, data_dir: str) -> Warehouse:
-    schools = attach_source(warehouse, data_dir, "geoencoded_schools")
-    reviews = attach_source(warehouse, data_dir, "reviews_sentiment")
-    build_models(warehouse, schools, reviews)
+    reviews = read_checked(warehouse.spark, data_dir, "reviews_sentiment")
+    build_models(warehouse, attach_source(warehouse, data_dir, "geoencoded_schools"), reviews)
     return warehouse

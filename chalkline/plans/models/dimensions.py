@@ -38,8 +38,8 @@ class Dimension:
         return schools.sparkSession.sql(self.sql("{schools}"), schools=schools)
 
     def publish(self, warehouse: Warehouse, source: str) -> None:
-        """Create or replace the view over a warehouse table."""
-        warehouse.catalog.publish_view(self.view, self.sql(warehouse.catalog.name(source)))
+        """Create or replace the view over the named table."""
+        warehouse.catalog.publish_view(self.view, self.sql(source))
 
 
 _RATINGS = ("gso_rating", "academic_progress", "test_scores", "equity_scores")

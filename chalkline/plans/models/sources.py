@@ -1,13 +1,17 @@
 """Making the input tables visible to the SQL of the models."""
 
 from chalkline.schemas import SCHEMAS
-from chalkline.sources.tables import read_checked, table_path
+from chalkline.sources.tables import read_checked, redirected_to, table_path
 from chalkline.sources.warehouse import Warehouse
 
 
 def attach_source(warehouse: Warehouse, data_dir: str, name: str) -> str:
-    """Check an input table's columns and register it in place, as ``source.<name>``, which is returned."""
+    """Check an input table's columns, and return the name by which a view can read it.
+
+    A table in the data folder is registered where it lies, as ``source.<name>``.
+    """
     read_checked(warehouse.spark, data_dir, name)
-    table = f"source.{name}"
-    warehouse.catalog.point_at(table, SCHEMAS[name], table_path(data_dir, name))
-    return table
+    if catalog_table := redirected_to(warehouse.spark, name):
+        return catalog_table
+    warehouse.catalog.point_at(f"source.{name}", SCHEMAS[name], table_path(data_dir, name))
+    return warehouse.catalog.name(f"source.{name}")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chalkline.operators.lineage import union_all
 from chalkline.plans.feeds.records import FEEDS
 from chalkline.schemas import SCHEMAS
-from chalkline.sources.tables import table_path
+from chalkline.sources.tables import read_as_stored
 
 
 def column_profile(rows: DataFrame, table: str) -> DataFrame:
@@ -35,5 +35,5 @@ def column_profile(rows: DataFrame, table: str) -> DataFrame:
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the missing, extra, mistyped and sparsely filled columns of both staging sources."""
-    sources = {feed.source: spark.read.parquet(table_path(data_dir, feed.source)) for feed in FEEDS}
+    sources = {feed.source: read_as_stored(spark, data_dir, feed.source) for feed in FEEDS}
     return union_all(column_profile(rows, table) for table, rows in sources.items())

@@ -38,8 +38,7 @@ def crawl_to_mart_run(
     if not warehouse.finished(f"{run_id}-sources"):
         schools, reviews = _sources_from(raw_schools, raw_reviews, data_dir)
         warehouse.load(f"{run_id}-sources", replace={CRAWLED_SCHOOLS: schools, CRAWLED_REVIEWS: reviews})
-    build_models(warehouse, CRAWLED_SCHOOLS, CRAWLED_REVIEWS, f"{run_id}-models")
-    return warehouse.read(SCHOOL_MART)
+    return _mart_over(warehouse, CRAWLED_SCHOOLS, CRAWLED_REVIEWS, f"{run_id}-models")
 
 
 def raw_to_mart_run(
@@ -57,8 +56,7 @@ def raw_to_mart_run(
         warehouse.load(export_id, append={FINISHED_EXPORTS: single_row(spark, folder=folder)})
 
     load_feeds(warehouse, read_landing_folder(spark, warehouse.read_load(FINISHED_EXPORTS, export_id).first().folder))
-    build_models(warehouse, SCHOOL_FEED.table, REVIEW_FEED.table)
-    return warehouse.read(SCHOOL_MART)
+    return _mart_over(warehouse, SCHOOL_FEED.table, REVIEW_FEED.table)
 
 
 def files_to_mart_run(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -66,11 +64,15 @@ def files_to_mart_run(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     warehouse = warehouse or Warehouse.scratch(spark)
     seed_staging(warehouse, data_dir)
     load_feeds(warehouse, landed_files(spark, data_dir))
-    build_models(warehouse, SCHOOL_FEED.table, REVIEW_FEED.table)
-    return warehouse.read(SCHOOL_MART)
+    return _mart_over(warehouse, SCHOOL_FEED.table, REVIEW_FEED.table)
 
 
 def _sources_from(raw_schools: DataFrame, raw_reviews: DataFrame, data_dir: str) -> tuple[DataFrame, DataFrame]:
     spark = raw_schools.sparkSession
     gazetteer, lexicon = read_table(spark, data_dir, "gazetteer"), read_table(spark, data_dir, "sentiment_lexicon")
     return school_source(raw_schools, gazetteer), review_source(raw_reviews, lexicon)
+
+
+def _mart_over(warehouse: Warehouse, schools: str, reviews: str, load_id: str | None = None) -> DataFrame:
+    build_models(warehouse, warehouse.catalog.name(schools), warehouse.read(reviews), load_id)
+    return warehouse.read(SCHOOL_MART)

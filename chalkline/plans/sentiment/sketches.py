@@ -1,6 +1,6 @@
 """Review statistics from mergeable sketches: tasks exchange kilobytes in place of the values themselves."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.keys import SCHOOL
@@ -11,7 +11,7 @@ from chalkline.sources.tables import read_spread, read_table
 # HyperLogLog with 2**14 registers has a standard error of about 0.8%.
 HLL_BITS = 14
 
-# With a sketch of this size, a quantile is off by about 0.15% of the ranks at most.
+# With a sketch of this size, a quantile is rarely off by more than 0.15% of the ranks.
 QUANTILE_SKETCH_SIZE = 2000
 
 # With this many counters, a term's count is off by at most 0.04% of all occurrences.
@@ -83,5 +83,5 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_terms(read_spread(spark, data_dir, "reviews_sentiment"))
 
 
-def _in_parts(rows: DataFrame, key: str):
+def _in_parts(rows: DataFrame, key: str) -> GroupedData:
     return rows.withColumn("_salt", F.spark_partition_id() % MERGING_TASKS).groupBy(key, "_salt")

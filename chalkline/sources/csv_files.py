@@ -1,5 +1,6 @@
 """Writing CSV folders in the dialect of the feeds, and reading them back."""
 
+import logging
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructField, StructType
 from chalkline.functions.delimited import format_labels, parse_labels
 from chalkline.schemas import LABELS, STRING
 
+# Quotes are doubled and nothing is trimmed. Unless the escape of the escape is named, NUL characters get lost.
 DIALECT = {
     "header": True,
     "sep": ",",
@@ -23,12 +25,15 @@ DIALECT = {
 # A file with quoted line feeds cannot be split, so one task has to read all of it.
 MAX_RECORDS_PER_FILE = 50_000
 
+_log = logging.getLogger(__name__)
+
 
 def write_csv(rows: DataFrame, folder: str, header: list[str] | None = None) -> None:
     """Write the rows to a new folder, under their column names or the given header. Lists become text."""
     lists = {name: F.expr(format_labels(name)) for name in _list_columns(rows.schema)}
     writer = rows.withColumns(lists).toDF(*(header or rows.columns)).write
     writer.options(**DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(folder)
+    _log.info("Wrote CSV files to %s", folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

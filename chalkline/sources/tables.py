@@ -1,4 +1,7 @@
-"""The input tables: ``<data_dir>/<name>.parquet``, each a single file or a folder of files."""
+"""The input tables: ``<data_dir>/<name>.parquet``, each a single file or a folder of files.
+
+An input can be redirected to a table in the catalog, which is how one job reads what another has stored.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,20 +14,42 @@ ROW_GROUP_BYTES = 128 * 2**20
 MIN_TASK_BYTES = 128 * 2**10
 MAX_BYTES_PER_TRIGGER = 256 * 2**30
 
+_REDIRECT_SETTING = "spark.chalkline.input.{}"
+
+
+def redirect_input(spark: SparkSession, name: str, catalog_table: str) -> None:
+    """Have the batch jobs of this session read an input from a Parquet table in the catalog."""
+    if name not in SCHEMAS:
+        raise ValueError(f"{name} is not one of the inputs: {', '.join(SCHEMAS)}")
+    spark.conf.set(_REDIRECT_SETTING.format(name), catalog_table)
+
+
+def redirected_to(spark: SparkSession, name: str) -> str | None:
+    """The catalog table that stands in for an input, if there is one."""
+    return spark.conf.get(_REDIRECT_SETTING.format(name), None)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table with whatever columns it has."""
+    catalog_table = redirected_to(spark, name)
+    return spark.table(catalog_table) if catalog_table else spark.read.parquet(table_path(data_dir, name))
 
 
 def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table whose stored schema has been compared with the declared one."""
-    return require_columns(spark.read.parquet(table_path(data_dir, name)), name)
+    return require_columns(read_as_stored(spark, data_dir, name), name)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table with its declared schema."""
+    if redirected_to(spark, name):
+        return read_checked(spark, data_dir, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,6 +59,8 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream: each Parquet file that appears in it is an arrival."""
+    if redirected_to(spark, name):
+        raise ValueError(f"A stream reads {name} from the data folder; it cannot follow a catalog table.")
     # The file source only accepts a single file when it is named by a pattern.
     return file_stream(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
@@ -43,17 +70,20 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.options(maxBytesPerTrigger=MAX_BYTES_PER_TRIGGER, maxFileAge="36500d")
 
 
-def single_row(spark: SparkSession, **values) -> DataFrame:
-    """One row of constants, such as an entry for a table that records progress."""
-    return spark.range(1, numPartitions=1).select([F.lit(value).alias(name) for name, value in values.items()])
-
-
 def spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Deal out the rows of an input table whose few files or row groups would leave most cores idle.
 
     Any other table is returned as it is, so large inputs are never shuffled.
     """
-    files, size = Folder(rows.sparkSession, data_dir).extent(f"{name}.parquet")
+    spark = rows.sparkSession
+    if redirected_to(spark, name):
+        return rows
+    files, size = Folder(spark, data_dir).extent(f"{name}.parquet")
     scan_tasks = max(files, size // ROW_GROUP_BYTES, 1)
-    useful_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    useful_tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
     return rows.repartition(useful_tasks) if useful_tasks >= 2 * scan_tasks else rows
+
+
+def single_row(spark: SparkSession, **values) -> DataFrame:
+    """One row of constants, such as an entry for a table that records progress."""
+    return spark.range(1, numPartitions=1).select([F.lit(value).alias(name) for name, value in values.items()])

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from chalkline.functions.markup import Find, find_all
 from tests.support.dom import parse_page
 
@@ -60,3 +62,9 @@ def test_a_query_string_is_not_taken_for_an_entity(spark):
 def test_inner_html_leaves_out_the_elements_own_tag(spark):
     page = '<a class="icon">x<i class="arrow"></i></a>'
     assert found_in(spark, [page], Find("a", "html")) == [['x<i class="arrow"></i>']]
+
+
+@pytest.mark.parametrize("css", ["a.x.y", "a[href]", "a:not(.x)", "a>b", ""])
+def test_a_selector_that_would_be_misread_is_refused(css):
+    with pytest.raises(ValueError, match="Unsupported selector"):
+        Find(css)
