@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.operators.joins import skew_safe_join
+from chalkline.operators.joins import salted_join, skew_safe_join
 from chalkline.operators.lineage import materialize
 
 # Send this module along with the tasks, so that executors need no copy of the package.
@@ -51,7 +51,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's node; a node without edges is a component of its own."""
-    joined = skew_safe_join(rows, connected_components(edges).toDF(node, "component"), [node], "left")
+    joined = salted_join(rows, connected_components(edges).toDF(node, "component"), [node], "left")
     return joined.withColumn("component", F.coalesce("component", node))
 
 

@@ -1,12 +1,16 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Joins of many rows with a lookup that hold up when one key has a large share of the rows.
+
+Neither asks for a broadcast: Spark broadcasts a lookup by itself if it is below the session's size limit.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# For rows that hold little more than a key or a path, this is a few hundred megabytes at most.
-MAX_BROADCAST_ROWS = 1_000_000
+# A key is hot if it has this share of the rows. Its rows then go to as many tasks as there are salts.
+HOT_SHARE = 0.01
+SALTS = 256
 
 
 def skew_safe_join(
@@ -17,7 +21,7 @@ def skew_safe_join(
     Spark only splits a skewed partition when both sides of the join come straight from a shuffle.
     A lookup that was just grouped by the key is already partitioned by it and gets no shuffle, so
     in a plain join all rows of a hot key end up in one task. A null-safe comparison partitions by
-    other expressions, which gives each side its own shuffle. Small lookups are still broadcast.
+    other expressions, which gives each side its own shuffle.
     """
     if not nulls_match:
         has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
@@ -28,6 +32,30 @@ def skew_safe_join(
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def broadcast_if_few(narrow_rows: DataFrame, row_count: int) -> DataFrame:
-    """Ask for a broadcast of rows that have been counted and are few; otherwise the join shuffles."""
-    return F.broadcast(narrow_rows) if row_count <= MAX_BROADCAST_ROWS else narrow_rows
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, keys_in: DataFrame | None = None
+) -> DataFrame:
+    """``skew_safe_join``, with the hot keys found beforehand and salted unless the lookup will be broadcast.
+
+    Adaptive execution goes by compressed bytes, and so overlooks a key whose rows are much alike.
+    Finding the hot keys takes one more pass over the key columns, so this is for rows that are
+    cheap to read again, or whose keys can be counted in the cheaper ``keys_in``.
+    """
+    if _is_broadcast_size(lookup):
+        return skew_safe_join(rows, lookup, keys, how)
+
+    key = F.xxhash64(*keys)
+    counted = (rows if keys_in is None else keys_in).select(key.alias("key"))
+    (hot_keys,) = counted.freqItems(["key"], HOT_SHARE).first()
+    salts = F.when(key.isin(hot_keys), SALTS).otherwise(1)
+    # Unlike a random salt, this one sends every row to the same place when a task is run again.
+    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+    repeated_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return skew_safe_join(salted_rows, repeated_lookup, [*keys, "_salt"], how).drop("_salt")
+
+
+def _is_broadcast_size(rows: DataFrame) -> bool:
+    """The planner's own test, which has no Python API."""
+    execution = rows._jdf.queryExecution()
+    limit = execution.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(execution.optimizedPlan().stats().sizeInBytes())) <= limit

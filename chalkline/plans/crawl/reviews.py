@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.keys import SCHOOL
 from chalkline.functions.markup import Find, find_all
-from chalkline.operators.joins import skew_safe_join
+from chalkline.operators.joins import salted_join
 from chalkline.operators.ranking import top_per_group
 from chalkline.plans.crawl.batches import Batch
 from chalkline.sources.tables import read_spread, read_table
@@ -49,7 +49,7 @@ def school_reviews(schools: DataFrame, pages: DataFrame) -> DataFrame:
         .selectExpr("review_link", *SCHOOL, "block", f"int(least(count - block, {COPIES_PER_BLOCK})) AS copies")
     )
     return (
-        skew_safe_join(latest_pages(pages, texts), blocks, ["review_link"])
+        salted_join(latest_pages(pages, texts), blocks, ["review_link"], keys_in=pages)
         .repartition("review_link", "page_no", *SCHOOL, "block")
         .selectExpr(*SCHOOL, "copies", "explode(texts) AS text")
         .selectExpr(*SCHOOL, "explode(array_repeat(text, copies)) AS review_text")

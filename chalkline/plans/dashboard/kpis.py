@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.ratings import ABOVE_AVERAGE, BELOW_AVERAGE
-from chalkline.operators.joins import skew_safe_join
+from chalkline.operators.joins import salted_join
+from chalkline.operators.lineage import materialize
 from chalkline.plans.dashboard.selection import (
     ALL,
     GRADE_FLAGS,
@@ -87,8 +88,8 @@ def category_counts(selected: DataFrame) -> DataFrame:
 def top_performers(selected: DataFrame) -> DataFrame:
     """All selected schools tied at their setting's highest score. Ties can be many, so no window ranks them."""
     scored = selected.select("filter_id", "school_name", "city", "address", "composite_score")
-    highest = scored.groupBy("filter_id").agg(F.max("composite_score").alias("composite_score"))
-    return skew_safe_join(scored, highest, ["filter_id", "composite_score"], "semi")
+    highest = materialize(scored.groupBy("filter_id").agg(F.max("composite_score").alias("composite_score")))
+    return salted_join(scored, highest, ["filter_id", "composite_score"], "semi")
 
 
 def kpi_cube(schools: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.keys import SCHOOL, school_id
 from chalkline.functions.ratings import ABOVE_AVERAGE, BELOW_AVERAGE
-from chalkline.operators.joins import skew_safe_join
+from chalkline.operators.joins import salted_join
 from chalkline.operators.lineage import materialize
 from chalkline.operators.spatial import nearest_neighbours, with_cluster
 from chalkline.plans.dashboard.selection import on_map
@@ -64,14 +64,14 @@ def better_neighbours(schools: DataFrame, k: int = 3, radius_km: float = 5.0) ->
 
 def map_clusters(schools: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """Each school with the id, size and centre of its cluster: the schools reachable in steps of at most the radius."""
-    members = with_cluster(placed_schools(schools).select(*SCHOOL, school_id(), "position"), radius_km)
+    members = materialize(with_cluster(placed_schools(schools).select(*SCHOOL, school_id(), "position"), radius_km))
     clusters = members.groupBy("cluster").agg(
         F.min("school_id").alias("cluster_id"),
         F.count("*").alias("cluster_size"),
         F.avg("position.lat").alias("center_lat"),
         F.avg("position.lon").alias("center_lon"),
     )
-    return skew_safe_join(members.select(*SCHOOL, "cluster"), clusters, ["cluster"]).drop("cluster")
+    return salted_join(members.select(*SCHOOL, "cluster"), clusters, ["cluster"]).drop("cluster")
 
 
 def map_grid_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions import delimited
 from chalkline.functions.text import sql_array
-from chalkline.operators.joins import skew_safe_join
+from chalkline.operators.joins import salted_join
 from chalkline.operators.lineage import computed_once, materialize, union_all
 from chalkline.plans.feeds.records import FEEDS, parse_records, rejected
 from chalkline.sources.landing import landed_files
@@ -24,7 +24,7 @@ def list_files(files: DataFrame) -> DataFrame:
     listing = materialize(files.selectExpr(*file, "bigint(octet_length(content)) AS size_bytes", *hashes))
     earliest = F.min(F.struct("modified_at", "path"))["path"].alias("earliest")
     originals = listing.where("size_bytes > 0").groupBy("feed", "digest").agg(earliest)
-    return skew_safe_join(listing, originals, ["feed", "digest"], "left").selectExpr(
+    return salted_join(listing, originals, ["feed", "digest"], "left").selectExpr(
         *file, "size_bytes", "checksum", "nullif(earliest, path) AS copy_of"
     )
 

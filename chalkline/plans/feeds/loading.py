@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from chalkline.operators.concurrency import run_together
-from chalkline.operators.joins import broadcast_if_few
 from chalkline.operators.lineage import cached, materialize, union_all
 from chalkline.plans.feeds.records import FEEDS, Feed, accepted, file_outcomes, parse_records, rejected
 from chalkline.schemas import STRING
@@ -25,11 +24,10 @@ def unseen_files(warehouse: Warehouse, history: str, files: DataFrame) -> DataFr
     if not warehouse.has(history):
         return files
     unseen = materialize(files.select("path", "modified_at").join(warehouse.read(history), "path", "anti"))
-    count, oldest = unseen.select(F.count("*"), F.min(F.unix_micros("modified_at"))).first()
-    if not count:
+    (oldest,) = unseen.select(F.min(F.unix_micros("modified_at"))).first()
+    if oldest is None:
         return None
-    recent = files.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
-    return recent.join(broadcast_if_few(unseen.select("path"), count), "path", "semi")
+    return files.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest))).join(unseen, "path", "semi")
 
 
 def seed_staging(warehouse: Warehouse, data_dir: str) -> None:

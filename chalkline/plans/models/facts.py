@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.keys import SCHOOL, fingerprint, school_id, surrogate_key
-from chalkline.operators.joins import broadcast_if_few, skew_safe_join
+from chalkline.operators.joins import salted_join, skew_safe_join
 from chalkline.operators.lineage import cached, materialize
 from chalkline.operators.numbering import number_stored_rows
 from chalkline.operators.ranking import top_per_group
@@ -41,10 +41,9 @@ def first_deliveries(records: DataFrame, fact: DataFrame) -> DataFrame:
     This is what applying the files one by one would append, found in one step. The fact is first
     cut down by a quick hash to the rows that may match, which are then compared by fingerprint.
     """
-    quick_hash, key = F.xxhash64(*REVIEW), fingerprint(*REVIEW).alias("review_key")
-    hashes = materialize(records.select(quick_hash.alias("delivered")).distinct())
-    candidates = fact.withColumn("delivered", quick_hash)
-    candidates = skew_safe_join(candidates, broadcast_if_few(hashes, hashes.count()), ["delivered"], "semi")
+    quick_hash, key = F.xxhash64(*REVIEW).alias("quick_hash"), fingerprint(*REVIEW).alias("review_key")
+    hashes = materialize(records.select(quick_hash).distinct())
+    candidates = salted_join(fact.select(*REVIEW, quick_hash), hashes, ["quick_hash"], "semi")
     held = candidates.select(key, F.lit(True).alias("held"))
     delivered = records.select("*", key, F.struct("modified_at", "path").alias("file"))
     first_files = (

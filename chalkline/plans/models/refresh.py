@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.keys import SCHOOL, school_id
-from chalkline.operators.joins import broadcast_if_few, skew_safe_join
+from chalkline.operators.joins import salted_join
 from chalkline.operators.lineage import materialize, union_all
 from chalkline.plans.feeds.loading import load_feeds, seed_staging
 from chalkline.plans.feeds.records import FEEDS, REVIEW_FEED, SCHOOL_FEED
@@ -36,16 +36,14 @@ def refresh_mart(warehouse: Warehouse) -> DataFrame:
     mart = stored_mart(warehouse)
     progress = _staging_progress(warehouse)
     touched = materialize(_touched_schools(warehouse))
-    count = touched.count()
-    touched_ids = broadcast_if_few(touched.select("school_id"), count)
 
     def of_touched(rows: DataFrame) -> DataFrame:
-        return skew_safe_join(rows, touched_ids, ["school_id"], "semi")
+        return salted_join(rows, touched.select("school_id"), ["school_id"], "semi")
 
-    before = after = of_touched(mart.read())
-    if count:
+    before = after = of_touched(mart.read().select("school_id", "polarity"))
+    if not touched.isEmpty():
         schools = of_touched(warehouse.read(SCHOOL_FEED.table).select("*", school_id())).drop("school_id")
-        fact = of_touched(review_facts(warehouse.read(REVIEW_FEED.table)))
+        fact = of_touched(review_facts(warehouse.read(REVIEW_FEED.table)).drop("review"))
         mart.upsert(school_mart(schools, fact), also={MART_PROGRESS: progress})
         after = mart.last_change()
     return (

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.keys import SCHOOL
-from chalkline.operators.joins import skew_safe_join
+from chalkline.operators.joins import salted_join
+from chalkline.operators.lineage import materialize
 from chalkline.sources.tables import read_table
 
 
@@ -16,14 +17,14 @@ def doubtful_positions(schools: DataFrame) -> DataFrame:
     and otherwise 'far_from_city'. The other problems need no city.
     """
     places = schools.groupBy(*SCHOOL, "city", "latitude", "longitude").agg(F.count("*").alias("source_rows"))
-    places = places.selectExpr(
+    places = materialize(places).selectExpr(
         "*",
         """CASE WHEN latitude IS NULL AND longitude IS NULL THEN 'missing'
                 WHEN latitude IS NULL OR longitude IS NULL THEN 'half_missing'
                 WHEN latitude = 0 AND longitude = 0 THEN 'zero' END AS gap""",
         "abs(latitude) <= 90 AND abs(longitude) <= 180 AS on_globe",
     )
-    homes = (
+    homes = materialize(
         places.where("gap IS NULL AND on_globe")
         .groupBy("city", F.floor("latitude").alias("y"), F.floor("longitude").alias("x"))
         .count()
@@ -35,7 +36,7 @@ def doubtful_positions(schools: DataFrame) -> DataFrame:
                        WHEN {_near_home("longitude", "latitude")} THEN 'swapped'
                        WHEN on_globe THEN 'far_from_city'
                        ELSE 'off_globe' END AS problem"""
-    checked = skew_safe_join(places, homes, ["city"], "left")
+    checked = salted_join(places, homes, ["city"], "left")
     return checked.selectExpr(*SCHOOL, "city", "latitude", "longitude", problem, "source_rows").dropna(subset="problem")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.text import canonical
 from chalkline.operators.edit_distance import similar_texts
-from chalkline.operators.joins import skew_safe_join
+from chalkline.operators.joins import salted_join, skew_safe_join
 from chalkline.operators.lineage import materialize
 from chalkline.operators.ranking import top_per_group
 from chalkline.sources.tables import read_table
@@ -29,17 +29,20 @@ def best_places(gazetteer: DataFrame) -> DataFrame:
     )
 
 
-def geocode(rows: DataFrame, gazetteer: DataFrame, columns: tuple[str, ...] = ("latitude", "longitude")) -> DataFrame:
-    """Add columns of the best place for each row's ``address``, null where there is none. No row is added or lost."""
-    places = best_places(gazetteer).select("normalized_address", *columns)
+def geocode(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Add the position of the best place for each row's ``address``, null where there is none. No row is lost."""
+    places = best_places(gazetteer).select("normalized_address", "latitude", "longitude")
     keyed = rows.withColumn("normalized_address", canonical("address"))
-    return skew_safe_join(keyed, places, ["normalized_address"], "left").drop("normalized_address")
+    return salted_join(keyed, places, ["normalized_address"], "left").drop("normalized_address")
 
 
 def address_lookup(schools: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """One row per distinct school address, with its place if it has one."""
     addresses = schools.where("address IS NOT NULL").groupBy("address").agg(F.count("*").alias("school_rows"))
-    return geocode(addresses, gazetteer, ("candidates", "place_id", "latitude", "longitude")).fillna({"candidates": 0})
+    keyed = addresses.withColumn("normalized_address", canonical("address"))
+    return skew_safe_join(keyed, best_places(gazetteer), ["normalized_address"], "left").selectExpr(
+        "address", "school_rows", "coalesce(candidates, 0) AS candidates", "place_id", "latitude", "longitude"
+    )
 
 
 def near_matches(schools: DataFrame, gazetteer: DataFrame) -> DataFrame:

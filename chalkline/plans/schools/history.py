@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.keys import SCHOOL
 from chalkline.functions.ratings import rating_number
-from chalkline.operators.joins import skew_safe_join
+from chalkline.operators.joins import salted_join
+from chalkline.operators.lineage import materialize
 from chalkline.plans.schools.backlog import pending_batches
 from chalkline.sources.keyed import KeyedTable
 from chalkline.sources.tables import read_table
@@ -61,7 +62,7 @@ def batch_changes(raw: DataFrame) -> DataFrame:
     one's, so a single aggregation sees both sides.
     """
     in_order = Window.partitionBy("city").orderBy("started_at", "batch_id")
-    crawls = (
+    crawls = materialize(
         raw.groupBy("city", "batch_id")
         .agg(F.min("extracted_at").alias("started_at"))
         .withColumns({"before": F.lag("batch_id").over(in_order), "after": F.lead("batch_id").over(in_order)})
@@ -69,7 +70,7 @@ def batch_changes(raw: DataFrame) -> DataFrame:
     ratings = raw.select("city", "batch_id", *SCHOOL, rating_number("gs_rating").alias("rating"))
     sides = "stack(2, batch_id, before, true, after, batch_id, false) AS (batch_id, previous_batch_id, is_new)"
     compared = (
-        skew_safe_join(ratings, crawls, ["city", "batch_id"])
+        salted_join(ratings, crawls, ["city", "batch_id"])
         .selectExpr("city", *SCHOOL, "rating", sides)
         .dropna(subset=["batch_id", "previous_batch_id"])
         .groupBy("city", "batch_id", "previous_batch_id", *SCHOOL)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.keys import SCHOOL, school_id, spelling, surrogate_key
 from chalkline.operators.components import with_component
-from chalkline.operators.joins import skew_safe_join
+from chalkline.operators.joins import salted_join
 from chalkline.operators.lineage import materialize
 from chalkline.sources.tables import read_table
 
@@ -23,11 +23,11 @@ def identities(raw: DataFrame) -> DataFrame:
         .withColumn("spelling", surrogate_key("spelling.school_name", "spelling.address"))
     )
     pairs = sightings.select(*SCHOOL, "spelling").distinct().select("*", school_id())
-    members = with_component(pairs, "spelling", _shared_links(sightings))
+    members = materialize(with_component(pairs, "spelling", _shared_links(sightings)))
     groups = members.groupBy("component").agg(
         F.min("school_id").alias("identity_id"), F.count("*").alias("identity_size")
     )
-    return skew_safe_join(members, groups, ["component"]).select(*SCHOOL, "school_id", "identity_id", "identity_size")
+    return salted_join(members, groups, ["component"]).select(*SCHOOL, "school_id", "identity_id", "identity_size")
 
 
 def school_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,4 +39,4 @@ def _shared_links(sightings: DataFrame) -> DataFrame:
     """Spellings seen with the same link are connected through the lowest of them: one edge each, not one per pair."""
     linked = sightings.where("school_link != ''").selectExpr("school_link", "spelling AS a")
     lowest = linked.groupBy("school_link").agg(F.min("a").alias("b"))
-    return skew_safe_join(linked, lowest, ["school_link"]).where("a != b").select("a", "b").distinct()
+    return salted_join(linked, lowest, ["school_link"]).where("a != b").select("a", "b").distinct()

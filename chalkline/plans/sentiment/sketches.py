@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.keys import SCHOOL
 from chalkline.functions.sentiments import SENTIMENTS
-from chalkline.operators.joins import skew_safe_join
+from chalkline.operators.joins import salted_join
 from chalkline.sources.tables import read_spread, read_table
 
 # HyperLogLog with 2**14 registers has a standard error of about 0.8%.
@@ -38,7 +38,7 @@ def distinct_counts(raw_reviews: DataFrame) -> DataFrame:
 def polarity_quantiles(reviews: DataFrame, schools: DataFrame) -> DataFrame:
     """The tenth, fiftieth and ninetieth percentile of review polarity in each city that a school is listed in."""
     cities = schools.select(*SCHOOL, "city").dropna().distinct()
-    placed = skew_safe_join(reviews.select(*SCHOOL, "polarity").dropna(), cities, SCHOOL)
+    placed = salted_join(reviews.select(*SCHOOL, "polarity").dropna(), cities, SCHOOL)
     percentiles = [f"kll_sketch_get_quantile_double(sketch, {rank / 100}D) AS p{rank}" for rank in (10, 50, 90)]
     return (
         _in_parts(placed, "city")

@@ -8,11 +8,11 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from chalkline.operators import edit_distance, spatial
+from chalkline.operators import edit_distance, numbering, spatial
 from chalkline.operators.chains import follow_chains
 from chalkline.operators.components import connected_components
 from chalkline.operators.concurrency import run_together
-from chalkline.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, skew_safe_join
+from chalkline.operators.joins import salted_join, skew_safe_join
 from chalkline.operators.lineage import materialize
 from chalkline.operators.numbering import number_in_order, number_stored_rows
 from tests.support.compare import assert_same_rows
@@ -161,11 +161,31 @@ def test_null_keys_only_match_on_request(spark, nulls_match, matches):
     assert skew_safe_join(keys, keys, ["key"], "anti", nulls_match=nulls_match).count() == 2 - matches
 
 
-@pytest.mark.parametrize(("row_count", "broadcast"), [(MAX_BROADCAST_ROWS, True), (MAX_BROADCAST_ROWS + 1, False)])
-def test_only_few_rows_are_broadcast(spark, row_count, broadcast):
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_join_spreads_copies_of_one_row_and_changes_no_result(spark, how):
+    numbers = spark.range(30_000, numPartitions=32)
+    rows = numbers.selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    lookup = spark.range(20_000).selectExpr("id AS key", "-id AS value")
+    with settings(spark, NO_BROADCAST | MANY_TASKS | {"spark.sql.shuffle.partitions": "32"}):
+        joined = salted_join(rows, lookup, ["key"], how)
+        task_rows = [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert_same_rows(joined, rows.join(lookup, "key", how))
+    assert max(task_rows) < 0.15 * sum(task_rows)
+
+
+def test_a_small_lookup_is_broadcast_without_salt(spark):
+    plan = physical_plan(salted_join(spark.range(10**12), spark.range(10), ["id"]))
+    assert "BroadcastHashJoin" in plan
+    assert "_salt" not in plan
+
+
+@pytest.mark.parametrize(("limit", "broadcast"), [(3, True), (2, False)])
+def test_only_few_file_offsets_are_broadcast(spark, monkeypatch, limit, broadcast):
+    monkeypatch.setattr(numbering, "MAX_BROADCAST_OFFSETS", limit)
     with settings(spark, NO_BROADCAST):
-        plan = physical_plan(spark.range(10).join(broadcast_if_few(spark.range(10), row_count), "id"))
-    assert ("BroadcastHashJoin" in plan) == broadcast
+        numbered = number_stored_rows(materialize(spark.range(9, numPartitions=3)), "number")
+        assert sorted(row.number for row in numbered.collect()) == list(range(1, 10))
+    assert ("BroadcastHashJoin" in physical_plan(numbered)) == broadcast
 
 
 def test_a_failing_step_lets_the_others_finish(spark):
