@@ -24,8 +24,8 @@ def nearest_neighbours(origins: DataFrame, targets: DataFrame, k: int, radius_km
     """``(origin, target, distance_km, nearness)`` for the ``k`` nearest targets within the radius.
 
     Both inputs are ``(id, position)`` with unique ids. Nothing is its own neighbour, and the lower
-    id wins a tie. An origin *visits* the cells within its *reach*, which starts as the radius and
-    shrinks to the distance of the ``k``-th target once a single cell has shown that many.
+    id wins a tie. An origin *visits* the cells within its *reach*, which starts as the radius. Any
+    ``k + 1`` targets in one cell shorten it to the farthest of them, since only one can be the origin.
     """
     side, capacity = 2 * radius_km, max(NEIGHBOUR_CELL_CAPACITY, k + 1)
     targets = targets.select("*", geo.point_of("position").alias("point"), F.struct("id", "position").alias("member"))
@@ -39,7 +39,7 @@ def nearest_neighbours(origins: DataFrame, targets: DataFrame, k: int, radius_km
         if crowded_cells.isEmpty() or side < geo.PRECISION_KM:
             break
 
-        shortest_reach = F.min(F.least("reach", F.get("nearest.distance_km", k - 1))).over(Window.partitionBy("origin"))
+        shortest_reach = F.min("reach").over(Window.partitionBy("origin"))
         visits = materialize(visits.withColumn("reach", shortest_reach).where("gap <= reach"))
         settled.append(visits.where("NOT crowded"))
         searches = visits.where("crowded").selectExpr("origin", "position", "point", "cell AS area", "reach")
@@ -86,16 +86,17 @@ def _first_searches(origins: DataFrame, side: float, radius_km: float) -> DataFr
 
 
 def _visit(searches: DataFrame, cells: DataFrame, side: float, k: int) -> DataFrame:
-    """One row per origin and cell within its reach, with the ``nearest`` ``k`` of the members that the cell carries."""
-    distance = geo.distance_km_sql("position", "member.position")
-    measured = f"transform(members, member -> struct({distance} AS distance_km, member.id AS target))"
-    nearest = f"slice(sort_array(filter({measured}, it -> it.distance_km <= reach AND it.target != origin)), 1, {k})"
+    """One row per origin and cell within its reach, with the ``nearest`` of the members that the cell carries."""
+    distances = f"transform(members.position, other -> {geo.distance_km_sql('position', 'other')})"
+    nearest = "filter(arrays_zip(distance_km, target), it -> it.distance_km <= reach AND it.target != origin)"
     return (
         skew_safe_join(searches, cells, ["area"])
         .withColumn("gap", geo.gap_to_cell("point", "cell", side))
         .where("gap <= reach")
+        .withColumns({"distance_km": F.expr(distances), "target": F.col("members.id")})
+        .withColumn("reach", F.least("reach", F.get(F.sort_array("distance_km"), k)))
         .select("*", computed_once(nearest=F.expr(nearest)))
-        .drop("area", "members")
+        .drop("area", "members", "distance_km", "target")
     )
 
 

@@ -59,11 +59,11 @@ def mart_fanout(schools: DataFrame) -> DataFrame:
         )
     )
     details = DETAILS.of(keyed).groupBy("school_id").agg(F.count("*").alias("details_rows"))
-    counts = ["location_rows", "details_rows", "performance_rows"]
     return (
         locations.where("performance_rows > 1")
         .join(details, "school_id")
-        .selectExpr("school_id", "school_name", *counts, f"{' * '.join(counts)} AS mart_rows")
+        .select("school_id", "school_name", "location_rows", "details_rows", "performance_rows")
+        .withColumn("mart_rows", F.expr("location_rows * details_rows * performance_rows"))
     )
 
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from chalkline.operators.joins import skew_safe_join
+from chalkline.operators.lineage import cached
 from chalkline.sources.warehouse import LOAD_COLUMN, Warehouse
 
 _CURRENT_ROWS = """
@@ -60,11 +61,12 @@ class KeyedTable:
         also: Mapping[str, DataFrame] | None = None,
     ) -> None:
         """Upsert the combination of new and stored rows; ``combine`` reduces any rows to one per key."""
-        merged = combine(rows)
-        if self.exists():
-            stored = skew_safe_join(self.read(), merged.select(*self.keys), self.keys, "semi", nulls_match=True)
-            merged = combine(merged.unionByName(stored))
-        self.upsert(merged, load_id, also)
+        if not self.exists():
+            self.upsert(combine(rows), load_id, also)
+            return
+        with cached(combine(rows)) as arrived:
+            stored = skew_safe_join(self.read(), arrived.select(*self.keys), self.keys, "semi", nulls_match=True)
+            self.upsert(combine(arrived.unionByName(stored)), load_id, also)
 
     def last_change(self) -> DataFrame:
         """The rows that the latest upsert after the first one stored."""
