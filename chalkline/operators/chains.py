@@ -1,41 +1,74 @@
-"""Following chains of links to their end by pointer doubling."""
+"""Following chains of links to their end by pointer jumping.
+
+Every node keeps one *jump*: the ``target`` that it reaches after some ``steps``. A pass extends it by
+the jumps of the nodes that it lands on, which multiplies the distance covered. The passes are so
+logarithmic in the longest chain, and there is one row per node however many chains merge.
+"""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chalkline.operators.joins import skew_safe_join
-from chalkline.operators.lineage import materialize, union_all
+from chalkline.operators.lineage import materialize
+
+# Each pass covers four times the distance of the one before.
+EXTENSIONS_PER_PASS = 3
 
 
-def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
-    """``(start, last, length)`` for each of the starts ``(node)``, along links ``(node, next)``, at most one per node.
+def follow_chains(links: DataFrame) -> DataFrame:
+    """``(node, last, length)`` for stored links ``(node, next)``, one per node, where ``next`` is a node or null.
 
-    A chain ends at a node that has no link, or whose link leads back into the chain; ``length``
-    counts its distinct nodes. Each pass doubles the distance covered, so a chain of n nodes takes
-    log2(n) passes, and chains that have ended take no further part.
+    A node's chain ends at the ``last`` node before it stops or leads back into itself, and ``length``
+    counts its distinct nodes.
     """
-    # Visits hold the nodes less than `stride` steps from a start; jumps lead exactly `stride` steps ahead.
-    visits = starts.selectExpr("node AS start", "node", "0L AS steps", "true AS is_visit")
-    jumps = links.selectExpr("node AS start", "next AS node", "1L AS steps", "false AS is_visit")
-    all_visits, stride = [], 1
-    while True:
-        state = materialize(_take_one_jump(visits, jumps, stride))
-        stride *= 2
-        all_visits.append(state.where("is_visit"))
-        unfinished = all_visits[-1].where(F.col("steps") == stride - 1).select("start")
-        if unfinished.isEmpty():
-            break
-        visits = skew_safe_join(all_visits[-1], unfinished, ["start"], "semi")
-        jumps = state.where("NOT is_visit")
-
-    length = F.max("steps") + 1
-    return union_all(all_visits).groupBy("start").agg(F.max_by("node", "steps").alias("last"), length.alias("length"))
-
-
-def _take_one_jump(visits: DataFrame, jumps: DataFrame, stride: int) -> DataFrame:
-    """The visits and jumps for twice the stride. A node that a loop reaches again keeps its first visit."""
-    landing = jumps.selectExpr("start AS node", "node AS target")
-    moved = skew_safe_join(visits.unionByName(jumps), landing, ["node"]).selectExpr(
-        "start", "target AS node", f"steps + {stride} AS steps", "is_visit"
+    jumps = _jump_to_ends(links)
+    ending = jumps.where("ended").selectExpr("node", "target AS last", "steps + 1 AS length")
+    looping = jumps.where("NOT ended")
+    return ending if looping.isEmpty() else ending.unionByName(_follow_into_loops(looping))
+
+
+def _jump_to_ends(links: DataFrame) -> DataFrame:
+    """Jumps that have either ``ended`` on the last node of their chain or gone around its loop.
+
+    A jump has gone around a loop when two of its parts pass the same ``lowest`` node.
+    """
+    jumps = links.selectExpr(
+        "node",
+        "next",
+        "coalesce(next, node) AS target",
+        "bigint(next IS NOT NULL) AS steps",
+        "node AS lowest",
+        "next IS NULL AS ended",
+        "false AS looped",
     )
-    return visits.unionByName(moved).groupBy("start", "node", "is_visit").agg(F.min("steps").alias("steps"))
+    while not jumps.where("NOT ended AND NOT looped").isEmpty():
+        onward = jumps.selectExpr("node AS target", "struct(target, steps, lowest, ended, looped) AS onward")
+        longer = jumps.where("NOT ended")
+        for _ in range(EXTENSIONS_PER_PASS):
+            longer = _extend(longer, onward)
+        jumps = materialize(longer).unionByName(jumps.where("ended"))
+    return jumps
+
+
+def _extend(jumps: DataFrame, onward: DataFrame) -> DataFrame:
+    return skew_safe_join(jumps, onward, ["target"], "left").selectExpr(
+        "node",
+        "next",
+        "onward.target",
+        "steps + onward.steps AS steps",
+        "least(lowest, onward.lowest) AS lowest",
+        "onward.ended",
+        "onward.looped OR lowest = onward.lowest AS looped",
+    )
+
+
+def _follow_into_loops(looping: DataFrame) -> DataFrame:
+    """Such a chain runs up to its loop and once around it, to the node before the one where it entered.
+
+    The looping jumps are all equally long, so their targets are exactly the nodes on the loops.
+    """
+    targets = looping.selectExpr("target AS node", "true AS on_loop").distinct()
+    nodes = materialize(looping.select("node", "next", "lowest").join(targets, "node", "left"))
+    loops = nodes.where("on_loop").selectExpr("lowest", "next AS target", "node AS last")
+    entrances = skew_safe_join(loops, loops.groupBy("lowest").count(), ["lowest"])
+    approaches = _jump_to_ends(nodes.selectExpr("node", "if(on_loop, NULL, next) AS next"))
+    return skew_safe_join(approaches, entrances, ["target"]).selectExpr("node", "last", "steps + count AS length")

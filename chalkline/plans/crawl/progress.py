@@ -66,12 +66,10 @@ def page_chains(pages: DataFrame) -> DataFrame:
     fetches = pages.where("html IS NOT NULL").select("page_id", "crawl_id", "url", "grade", next_url)
     landed = materialize(top_per_group(fetches, ["crawl_id", "url"], [F.desc("page_id")]))
     successors = landed.selectExpr("crawl_id", "url AS next_url", "page_id AS next")
-    linked = skew_safe_join(landed, successors, ["crawl_id", "next_url"], "left")
+    linked = materialize(skew_safe_join(landed, successors, ["crawl_id", "next_url"], "left"))
 
-    first_pages = landed.where(is_first_page())
-    links = linked.selectExpr("page_id AS node", "next").dropna()
-    chains = follow_chains(first_pages.selectExpr("page_id AS node"), links)
-    chains = chains.join(first_pages.selectExpr("page_id AS start", "url AS start_url"), "start")
+    first_pages = linked.where(is_first_page()).selectExpr("page_id AS node", "url AS start_url")
+    chains = follow_chains(linked.selectExpr("page_id AS node", "next")).join(first_pages, "node")
     return skew_safe_join(chains, linked.withColumnRenamed("page_id", "last"), ["last"]).selectExpr(
         "crawl_id",
         "start_url",

@@ -69,17 +69,18 @@ def test_components_of_a_long_path_a_star_and_random_edges(spark):
 
 def test_chains_that_are_long_merge_or_loop(spark):
     chance = random.Random(4)
-    links = {node: node + 1 for node in range(1000, 1130)} | {node: chance.randrange(220) for node in range(200)}
+    links = {node: chance.randrange(220) for node in range(200)} | dict.fromkeys(range(200, 220))
     links |= {500: 501, 501: 502, 502: 501, 600: 600}
-    starts, expected = [1000, 1003, 1130, 500, 501, 600, *range(0, 220, 3)], []
-    for start in starts:
+    for first, back_to in [(1000, None), (2000, 2000), (3000, 3070), (4000, 4130)]:
+        links |= {node: node + 1 for node in range(first, first + 130)} | {first + 130: back_to}
+
+    expected = []
+    for start in links:
         path = [start]
-        while path[-1] in links and links[path[-1]] not in path:
+        while links[path[-1]] is not None and links[path[-1]] not in path:
             path.append(links[path[-1]])
-        expected.append({"start": start, "last": path[-1], "length": len(path)})
-
-    start_nodes = spark.createDataFrame([(start,) for start in starts], "node long")
-    assert_same_rows(follow_chains(start_nodes, spark.createDataFrame(links.items(), "node long, next long")), expected)
+        expected.append({"node": start, "last": path[-1], "length": len(path)})
+    assert_same_rows(follow_chains(materialize(spark.createDataFrame(links.items(), "node long, next long"))), expected)
 
 
 def test_similar_texts_in_one_crowded_group(spark):
