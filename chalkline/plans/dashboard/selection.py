@@ -2,12 +2,12 @@
 
 import operator
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import reduce
 from itertools import batched
 
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.ratings import ABOVE_AVERAGE, AVERAGE, BELOW_AVERAGE, NO_DATA, SECTOR_LABELS
@@ -21,12 +21,17 @@ GRADE_FLAGS = {"Pre-K": "is_prek", "Elementary": "is_elementary", "Middle": "is_
 SECTOR_FLAGS = {label: flag for flag, label in SECTOR_LABELS.items()}
 CATEGORY_CHOICES = (BELOW_AVERAGE, AVERAGE, ABOVE_AVERAGE)
 
-SETTINGS_PER_SCAN = 100
+# With many more, the generated code of a scan grows too large for the JVM to optimize.
+SETTINGS_PER_SCAN = 40
 
 
 @dataclass(frozen=True)
 class Selection:
-    """One setting of the sidebar. An empty list of cities selects nothing, but an empty list of flags everything."""
+    """One setting of the sidebar.
+
+    ``name_query`` is a regular expression in Java's syntax, to be found anywhere in the name whatever
+    its case. An empty list of cities selects nothing, but an empty list of flags everything.
+    """
 
     name_query: str = ""
     cities: Sequence[str] = (ALL,)
@@ -79,18 +84,8 @@ def selected_schools(schools: DataFrame, settings: DataFrame) -> DataFrame:
     The settings become predicates that a single scan evaluates side by side, so schools are neither
     joined nor shuffled and each name pattern is compiled once. Further settings take further scans.
     """
-    spark, mapped = schools.sparkSession, on_map(schools)
-
-    def scan(saved_settings) -> DataFrame:
-        matches = []
-        for saved in saved_settings:
-            choices = saved.asDict()
-            filter_id = choices.pop("filter_id")
-            matches.append(F.when(Selection(**choices).predicate(spark), filter_id))
-        filter_ids = F.explode(F.array(matches).cast("array<bigint>"))
-        return mapped.select(filter_ids.alias("filter_id"), "*").where("filter_id IS NOT NULL")
-
-    return union_all([scan(group) for group in batched(settings.toLocalIterator(), SETTINGS_PER_SCAN)] or [scan([])])
+    groups = list(batched(settings.toLocalIterator(), SETTINGS_PER_SCAN)) or [()]
+    return union_all(_select_in_one_scan(schools, group) for group in groups)
 
 
 def read_selected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +113,15 @@ def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return sidebar_choices(read_table(spark, data_dir, "dashboard_schools"))
 
 
+def _select_in_one_scan(schools: DataFrame, settings: Sequence[Row]) -> DataFrame:
+    matches = []
+    for setting in settings:
+        selection = Selection(**{choice.name: setting[choice.name] for choice in fields(Selection)})
+        matches.append(F.when(selection.predicate(schools.sparkSession), setting.filter_id))
+    filter_id = F.explode(F.array(matches).cast("array<bigint>")).alias("filter_id")
+    return on_map(schools).select(filter_id, "*").where("filter_id IS NOT NULL")
+
+
 def _any_flag(choices: Sequence[str], flags: dict[str, str]) -> list[Column]:
     wanted = [] if ALL in choices else [has_flag(flag) for choice, flag in flags.items() if choice in choices]
     return [reduce(operator.or_, wanted)] if wanted else []

@@ -55,13 +55,18 @@ def missing_rating_model(spark: SparkSession, data_dir: str, warehouse: Warehous
 
 def _regression() -> Pipeline:
     """A school's subscores move together, so a missing one is filled with the mean of its others."""
-    filled = {f"filled_{score}": f"coalesce({score}, {mean_of_present_sql(*SUBSCORES)})" for score in SUBSCORES}
+    own_mean = mean_of_present_sql(*SUBSCORES)
+    filled = {f"filled_{score}": _on_the_scale(f"coalesce({score}, {own_mean})") for score in SUBSCORES}
     columns = ", ".join(f"{value} AS {name}" for name, value in filled.items())
     return Pipeline(
         stages=[
             SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
             VectorAssembler(inputCols=list(filled), outputCol="features"),
             LinearRegression(labelCol="gso_rating", solver="normal"),
-            column_stage(f"greatest({LOWEST_RATING}D, least({HIGHEST_RATING}D, prediction))", "predicted_rating"),
+            column_stage(_on_the_scale("prediction"), "predicted_rating"),
         ]
     )
+
+
+def _on_the_scale(rating: str) -> str:
+    return f"greatest({LOWEST_RATING}D, least({HIGHEST_RATING}D, {rating}))"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.keys import SCHOOL, fingerprint, school_id
-from chalkline.plans.models.dimensions import DIMENSIONS
+from chalkline.plans.models.dimensions import DIMENSIONS, PERFORMANCE
 from chalkline.plans.models.facts import REVIEW
 from chalkline.plans.models.review_lists import review_chunks_sql, review_summary_sql
 from chalkline.sources.tables import read_table
@@ -13,6 +13,8 @@ from chalkline.sources.warehouse import Warehouse
 SCHOOL_MART = "analytics.school_performance_reviews_mart"
 ONE_ROW_MART = "analytics.mart_one_row_per_school"
 
+COPIES_PER_BLOCK = 1000
+
 # Of several rows for one school, the greatest in these columns stands for it. The address only comes along.
 REPRESENTATIVE_ORDER = [
     "composite_score",
@@ -29,20 +31,30 @@ REPRESENTATIVE_ORDER = [
 def mart_sql(location: str, details: str, performance: str, fact: str) -> str:
     """The mart with its ``school_id``, over the named relations: every location, details and performance row combined.
 
-    Performance is the one side that repeats without limit. It is joined last and null-safely, which
-    lets Spark split a much-repeated school over tasks (see ``skew_safe_join``).
+    Performance is the one side that repeats without limit. Its copies are counted, joined last in
+    blocks that go to different tasks, and only then written out again. That join is null-safe so
+    that Spark can split it further (see ``skew_safe_join``).
     """
+    ratings = ", ".join(column for column in PERFORMANCE.columns if column not in SCHOOL)
     return f"""
-        WITH chunks AS ({review_chunks_sql(fact)}), summary AS ({review_summary_sql("chunks")})
+        WITH chunks AS ({review_chunks_sql(fact)}),
+        summary AS ({review_summary_sql("chunks")}),
+        counted AS (SELECT school_id, {ratings}, count(*) AS copies FROM {performance} GROUP BY ALL),
+        blocks AS (
+            SELECT *, explode(sequence(0, copies - 1, {COPIES_PER_BLOCK})) AS first_copy
+            FROM counted
+            WHERE school_id IS NOT NULL
+        )
         SELECT place.*,
                details.* EXCEPT (school_id, school_name, address, school_types),
-               performance.* EXCEPT (school_id, school_name, address),
+               {ratings},
                summary.* EXCEPT (school_id, review_count)
         FROM {location} AS place
         JOIN {details} AS details ON details.school_id = place.school_id
+        JOIN (SELECT DISTINCT school_id, first_copy FROM blocks) AS needed ON needed.school_id = place.school_id
         LEFT JOIN summary ON summary.school_id = place.school_id
-        JOIN {performance} AS performance ON performance.school_id <=> place.school_id
-        WHERE performance.school_id IS NOT NULL
+        JOIN blocks ON blocks.school_id <=> place.school_id AND blocks.first_copy = needed.first_copy
+        LATERAL VIEW explode(sequence(1, least(copies - blocks.first_copy, {COPIES_PER_BLOCK}))) AS copy_no
     """
 
 

@@ -1,6 +1,6 @@
 """The two CSV files made from the raw schools: the school feed and the dashboard's file."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.ratings import SECTOR_LABELS, SUBSCORES, mean_of_present_sql, rating_number
@@ -20,14 +20,7 @@ def school_source(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
     Each subscore is also scaled from 0 to 1 between its lowest and highest value in ``raw``, and the
     composite score is the mean of a school's scaled subscores.
     """
-    extremes = raw.select(
-        [F.array(F.min(rating_number(score)), F.max(rating_number(score))).alias(score) for score in SUBSCORES]
-    ).first()
-    scaled = {}
-    for score in SUBSCORES:
-        low, high = (F.lit(extreme).cast("double") for extreme in extremes[score])
-        scaled[f"normalized_{score}"] = F.try_divide(F.col(score) - low, high - low)
-
+    scaled = _scaled_subscores(raw)
     return (
         staged_schools(raw, gazetteer)
         .withColumnRenamed("gs_rating", "gso_rating")
@@ -62,3 +55,13 @@ def dashboard_export(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     schools = school_source(read_table(spark, data_dir, "raw_school_info"), read_table(spark, data_dir, "gazetteer"))
     folder = f"{(warehouse or Warehouse.scratch(spark)).new_folder('exports')}/dashboard"
     return export_csv(dashboard_rows(schools), folder, header=list(DASHBOARD_HEADERS.values()))
+
+
+def _scaled_subscores(raw: DataFrame) -> dict[str, Column]:
+    """The ``normalized_`` columns, with the extremes built in as constants. Null where all values are equal."""
+    ranges = [F.array(F.min(rating_number(score)), F.max(rating_number(score))) for score in SUBSCORES]
+    scaled = {}
+    for score, extremes in zip(SUBSCORES, raw.select(ranges).first()):
+        low, high = (F.lit(extreme).cast("double") for extreme in extremes)
+        scaled[f"normalized_{score}"] = F.try_divide(F.col(score) - low, high - low)
+    return scaled

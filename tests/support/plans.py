@@ -6,6 +6,10 @@ from io import StringIO
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Settings under which small inputs take the paths that large ones would.
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def physical_plan(rows: DataFrame) -> str:
     """The formatted plan; after ``collect`` it is the one that adaptive execution settled on."""

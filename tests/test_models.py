@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from chalkline.plans.feeds.records import REVIEW_FEED, SCHOOL_FEED
-from chalkline.plans.models import build, facts, refresh, review_lists
+from chalkline.plans.models import build, facts, marts, refresh, review_lists
 from chalkline.plans.quality.columns import column_profile, source_column_profile
 from chalkline.plans.runs import files_to_mart_run
 from chalkline.schemas import SchemaMismatch
@@ -14,7 +15,7 @@ from tests.support.compare import assert_same_mart, assert_same_rows, rows_of
 from tests.support.faults import stopped_at_load
 from tests.support.feeds import feed_file
 from tests.support.odd_rows import OAK
-from tests.support.plans import settings
+from tests.support.plans import MANY_TASKS, NO_BROADCAST, settings
 from tests.support.tables import defined_rows, frame, stored_rows
 
 
@@ -73,10 +74,19 @@ def test_the_column_profile_counts_the_nulls_of_both_sources(spark, data_dirs):
 @pytest.mark.parametrize("job", [build.school_performance_reviews_mart, review_lists.school_review_rollup])
 def test_lists_keep_their_order_across_many_chunks_and_tasks(spark, data_dirs, monkeypatch, job):
     monkeypatch.setattr(review_lists, "IDS_PER_CHUNK", 3)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, MANY_TASKS):
         assert_same_rows(job(spark, data_dirs["odd"]), defined_rows(data_dirs["odd"], job.__name__))
 
 
+def test_copies_of_a_school_row_all_reach_the_mart_through_several_tasks(spark, data):
+    copies = [OAK | {"gso_rating": 7.0}] * (20 * marts.COPIES_PER_BLOCK + 1) + [OAK] * marts.COPIES_PER_BLOCK
+    data.land(geoencoded_schools=[*copies, OAK | {"city": "Lyme"}], reviews_sentiment=[OAK | {"sentiment": "neutral"}])
+    with settings(spark, NO_BROADCAST | MANY_TASKS):
+        mart = build.school_performance_reviews_mart(spark, data.path)
+        assert_same_rows(mart, defined_rows(data.path, "school_performance_reviews_mart"))
+        assert mart.select(F.spark_partition_id()).distinct().count() > 4
+
+
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 def test_the_deduplicated_fact_keeps_the_best_row_under_a_unique_id(spark, data_dirs, tables):
     fact = facts.reviews_fact_deduplicated(spark, data_dirs[tables])

@@ -16,10 +16,8 @@ from chalkline.operators.joins import salted_join, skew_safe_join
 from chalkline.operators.lineage import materialize
 from chalkline.operators.numbering import number_in_order, number_stored_rows
 from tests.support.compare import assert_same_rows
-from tests.support.plans import physical_plan, settings
+from tests.support.plans import MANY_TASKS, NO_BROADCAST, physical_plan, settings
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 PLACES = "id long, position struct<lat: double, lon: double>"
 
 

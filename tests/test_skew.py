@@ -6,7 +6,7 @@ from chalkline.jobs import JOBS
 from chalkline.schemas import SCHEMAS
 from tests.support.compare import assert_same_rows
 from tests.support.odd_rows import OAK
-from tests.support.plans import settings
+from tests.support.plans import NO_BROADCAST, settings
 from tests.support.tables import DataFolder, defined_rows, stored_rows
 
 SALTED_JOBS = [
@@ -30,5 +30,5 @@ def skewed(data_dirs, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("job", SALTED_JOBS)
 def test_salting_changes_no_result(spark, skewed, job):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCAST):
         assert_same_rows(JOBS[job](spark, skewed), defined_rows(skewed, job))
