@@ -1,5 +1,7 @@
 """The few file system calls that Spark has no Python API for, on any Hadoop-compatible storage."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 from chalkline.session import scratch_folder
@@ -40,5 +42,15 @@ class Folder:
         """Create an empty file; fails if it exists."""
         self._files.create(self._path(relative), False).close()
 
+    def write_bytes(self, relative: str, content: bytes) -> None:
+        """Create a small file; fails if it exists."""
+        with closing(self._files.create(self._path(relative), False)) as stream:
+            stream.write(content)
+
+    def read_bytes(self, relative: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._files.open(self._path(relative))) as stream:
+            return bytes(stream.readAllBytes())
+
     def _path(self, relative: str):
         return self._path_class(f"{self.uri}/{relative}")
