@@ -29,7 +29,7 @@ ARROW_BATCHES_PER_SLICE = 50
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the undirected edges ``(a, b)``.
 
-    Nodes are strings, and a component is named after one of its nodes.
+    Nodes are strings or integers, and a component is named after one of its nodes.
     """
     merges = []
     while True:
@@ -57,7 +57,8 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 def _merge_nodes(edges: DataFrame, seed: int) -> DataFrame:
     """Each node with the first ``component`` that a slice proposes for it; ``disputed`` if slices differ."""
-    proposals = edges.mapInPandas(partial(_merge_slices, seed=seed), "node string, component string, priority long")
+    kind = edges.schema["a"].dataType.simpleString()
+    proposals = edges.mapInPandas(partial(_merge_slices, seed=seed), f"node {kind}, component {kind}, priority long")
     proposal = F.struct("priority", "component")
     return proposals.groupBy("node").agg(
         F.min(proposal)["component"].alias("component"), (F.min(proposal) != F.max(proposal)).alias("disputed")
@@ -75,17 +76,17 @@ def _merge_slices(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.Dat
     for frames in batched(batches, ARROW_BATCHES_PER_SLICE):
         edges = pd.concat(frames)
         ends, nodes = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
-        priority = pd.util.hash_array(nodes, hash_key=f"{seed:016d}").view(np.int64)
+        priority = pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)).view(np.int64)
 
         # Renumber the nodes by priority, so that the lowest number in a component is the node that comes first.
         by_priority = np.argsort(priority)
         a, b = np.split(np.argsort(by_priority)[ends], 2)
         nodes, priority = nodes[by_priority], priority[by_priority]
-        first = _lowest_connected(a, b, len(nodes))
+        first = lowest_connected(a, b, len(nodes))
         yield pd.DataFrame({"node": nodes, "component": nodes[first], "priority": priority[first]})
 
 
-def _lowest_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+def lowest_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
     """For each node number, the lowest number that the edges ``a[i] - b[i]`` connect it to."""
     root = np.arange(node_count)
     while not np.array_equal(root[a], root[b]):
