@@ -43,10 +43,12 @@ def run_heads(values: np.ndarray) -> np.ndarray:
     return heads
 
 
-def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the runs of true values start, and where they end."""
-    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
-    return edges[::2], edges[1::2]
+def true_runs(flags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of true values start, and where they end. No run goes on from one row into the next."""
+    goes_on = np.zeros(len(flags) + 1, bool)
+    goes_on[1:-1] = flags[1:] & flags[:-1]
+    goes_on[offsets] = False
+    return np.flatnonzero(flags & ~goes_on[:-1]), np.flatnonzero(flags & ~goes_on[1:]) + 1
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -63,3 +65,10 @@ def words_at(data: np.ndarray, width: int = 8) -> np.ndarray:
     """For every position, the ``width`` bytes from there as one little-endian number; zeros follow the data."""
     padded = np.concatenate([data, np.zeros(width, np.uint8)])
     return np.ndarray(len(data), f"<u{width}", padded, strides=1)
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """A cheap one-to-one scramble of unsigned 64-bit numbers."""
+    spread = values * np.uint64(0x9E3779B97F4A7C15)
+    spread ^= spread >> np.uint64(29)
+    return spread

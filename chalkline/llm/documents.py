@@ -65,6 +65,7 @@ def sample_texts(labelled: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` distinct ``(label, text)`` rows, about equally many for each label, in a fixed random order.
 
     The draw depends on the texts alone. While no label has more than its share, all rows are taken.
+    ``weight`` is the number of texts that a row stands for.
     """
     rows = labelled.select("label", text_bytes()).withColumn("draw", F.xxhash64("text"))
     sizes = rows.groupBy("label").agg(F.approx_count_distinct("draw").alias("size"))
@@ -74,8 +75,9 @@ def sample_texts(labelled: DataFrame, limit: int) -> DataFrame:
         F.array([F.lit(label) for label, _ in sizes]).cast(f"array<{rows.schema['label'].dataType.simpleString()}>"),
         F.array([F.lit(limit / len(sizes) / max(size, 1)) for _, size in sizes]).cast("array<double>"),
     )
-    drawn = rows.where(F.pmod("draw", F.lit(2**48)) < F.try_element_at(shares, F.col("label")) * 2**48)
-    return drawn.distinct().orderBy("draw", "label").limit(limit)
+    share = F.try_element_at(shares, F.col("label"))
+    drawn = rows.where(F.pmod("draw", F.lit(2**48)) < share * 2**48).distinct()
+    return drawn.orderBy("draw", "label").limit(limit).withColumn("weight", F.greatest(1 / share, F.lit(1.0)))
 
 
 def _named(name: str) -> Column:

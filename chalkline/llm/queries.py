@@ -1,6 +1,6 @@
 """Each operator over the whole corpus in a data folder, with production settings and a compact result.
 
-The results carry digests in place of texts and ids, so that two runs can be compared cheaply.
+Most results carry digests in place of texts and ids, so that two runs can be compared cheaply.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 from chalkline.llm.bpe import BytePairCodec, decode_documents
 from chalkline.llm.documents import read_documents
 from chalkline.llm.exact import exact_duplicates
+from chalkline.llm.language import LanguageModel, identify_languages
+from chalkline.llm.lines import line_report
 from chalkline.llm.packing import cut_documents, pack
+from chalkline.llm.quality import QualityModel, grade_documents
 from chalkline.llm.simhash import near_duplicates
+from chalkline.llm.substrings import repeat_report
 from chalkline.llm.token_store import TokenStore
 from chalkline.llm.tokens import JsonTokenizer, encode_documents, vocabulary_path
 from chalkline.sources.folders import Folder
+from chalkline.sources.tables import read_as_stored
 
 TOKENIZER = "byte_bpe_50k.json"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -21,6 +26,28 @@ SEQUENCE_TOKENS = 1024
 PACKED_END_ID = 2
 STORED_END_ID = 0
 
+# The grades that the raters' two flags make.
+JUNK, TOXIC, CLEAN = range(3)
+
+# The result of ``exact_duplicate_groups``, stated for DuckDB.
+EXACT_DUPLICATE_GROUPS_SQL = r"""
+WITH hashed AS (
+    SELECT doc_id, length(coalesce(text, '')) AS characters,
+           sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) AS text_sha256
+    FROM documents
+)
+SELECT doc_id, first_value(doc_id) OVER copies AS keep_id, count(*) OVER (PARTITION BY text_sha256) AS group_size,
+       rank() OVER copies = 1 AS kept, text_sha256
+FROM hashed
+WINDOW copies AS (PARTITION BY text_sha256 ORDER BY characters DESC, doc_id NULLS LAST)
+"""
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the passages of 100 bytes or more that came before."""
+    report = repeat_report(read_documents(spark, data_dir))
+    return report.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash and the group of near copies that it belongs to."""
@@ -53,6 +80,28 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_documents(spark, data_dir))
 
 
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the grades of the labelled documents, grade all, and select those that are probably clean."""
+    docs = read_documents(spark, data_dir)
+    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("toxic") == 1, TOXIC)
+    grade = grade.when((F.col("quality") == 1) & (F.col("toxic") == 0), CLEAN)
+    ratings = read_as_stored(spark, data_dir, "labels").groupBy("doc_id").agg(F.min(grade).alias("grade"))
+    return grade_documents(docs, QualityModel.fit(docs.select("doc_id", "text").join(ratings, "doc_id")), CLEAN)
+
+
+def similar_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the lines that share four fifths of their words with an earlier line."""
+    return line_report(read_documents(spark, data_dir))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document with a model that has not seen a held-out quarter of them."""
+    docs = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    predictions = identify_languages(docs, LanguageModel.fit(docs.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with the multilingual vocabulary, and decode its ids again."""
     codec = BytePairCodec.from_file(vocabulary_path(MULTILINGUAL_RANKS, tokenizer_dir))

@@ -40,17 +40,19 @@ def map_partitions(rows: DataFrame, work: Callable[[Batches], Iterator[Columns]]
     return rows.mapInArrow(run, schema)
 
 
-def map_values(rows: DataFrame, column: str, work: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
-    """Replace a binary column without nulls by the columns that ``work`` computes from it, row for row."""
+def map_values(
+    rows: DataFrame, column: str, work: Callable[..., Columns], schema: str, also: Sequence[str] = ()
+) -> DataFrame:
+    """Replace a binary column without nulls, and those in ``also``, by what ``work`` makes of them, row for row."""
     _send_package(rows.sparkSession)
-    added = T.StructType.fromDDL(schema)
+    inputs, added = [column, *also], T.StructType.fromDDL(schema)
     fields = to_arrow_schema(added)
-    result = T.StructType([field for field in rows.schema if field.name != column] + added.fields)
+    result = T.StructType([field for field in rows.schema if field.name not in inputs] + added.fields)
 
     def run(batches: Batches) -> Batches:
         for batch in sliced(batches, column):
-            computed = _typed(work(batch[column]), fields)
-            yield pa.record_batch(batch.drop_columns(column).columns + computed, names=result.names)
+            computed = _typed(work(*batch.select(inputs).columns), fields)
+            yield pa.record_batch(batch.drop_columns(inputs).columns + computed, names=result.names)
 
     return rows.mapInArrow(run, result)
 

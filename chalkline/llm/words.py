@@ -1,4 +1,4 @@
-"""Words, in the sense of runs of bytes between ASCII white space."""
+"""Cutting UTF-8 text between words, and hashing words without making Python objects of them."""
 
 import re
 from collections.abc import Iterator
@@ -6,8 +6,12 @@ from collections.abc import Iterator
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
+from chalkline.llm.arrays import mix, words_at
+
 STRETCH_BYTES = 2**20
 
+# Words up to this length are hashed side by side, and the few longer ones one by one.
+_SHORT_WORD_BYTES = 32
 _WHITE_SPACE = re.compile(rb"\s")
 
 
@@ -21,6 +25,15 @@ def stretches(text: bytes, size: int = STRETCH_BYTES) -> Iterator[bytes]:
         start = end
 
 
-def hash_words(words: list[bytes]) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each of the byte ranges, none of which is empty."""
+    eights, sizes = words_at(data), ends - starts
+    hashes = mix(sizes.view(np.uint64))
+    words = np.arange(len(sizes))
+    for done in range(0, _SHORT_WORD_BYTES, 8):
+        left = sizes[words] - done
+        unused_bits = (64 - 8 * np.minimum(left, 8)).view(np.uint64)
+        hashes[words] = mix(mix(hashes[words] ^ (eights[starts[words] + done] << unused_bits >> unused_bits)))
+        words = words[left > 8]
+    hashes[words] = np.array([xxh3_64_intdigest(data[starts[word] : ends[word]]) for word in words], np.uint64)
+    return hashes
