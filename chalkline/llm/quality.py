@@ -70,7 +70,7 @@ class QualityModel:
 
         mean_weight, scales = np.mean([example.weight for example in examples]), _scales(examples, grades)
         # Most words say nothing about quality. The L1 penalty keeps them out, so a long text is not judged by noise.
-        learner = Ftrl(FEATURES, rate=1.0, l1=3.0)
+        learner = Ftrl(FEATURES, rate=0.5, l1=6.0)
         steps = Ftrl(len(grades) - 1, rate=0.3)
         for grade, weight, buckets, values in shuffled_epochs(examples, min_epochs=4, min_steps=20_000):
             weights, parameters, values = learner.weights(buckets), steps.weights(), values * scales[buckets]

@@ -26,8 +26,8 @@ SEQUENCE_TOKENS = 1024
 PACKED_END_ID = 2
 STORED_END_ID = 0
 
-# The grades that the raters' two flags make.
-JUNK, TOXIC, CLEAN = range(3)
+# The grades that the raters' two flags make, worst first.
+TOXIC, JUNK, CLEAN = range(3)
 
 # The result of ``exact_duplicate_groups``, stated for DuckDB.
 EXACT_DUPLICATE_GROUPS_SQL = r"""
@@ -83,7 +83,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the grades of the labelled documents, grade all, and select those that are probably clean."""
     docs = read_documents(spark, data_dir)
-    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("toxic") == 1, TOXIC)
+    grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("quality") == 0, JUNK)
     grade = grade.when((F.col("quality") == 1) & (F.col("toxic") == 0), CLEAN)
     ratings = read_as_stored(spark, data_dir, "labels").groupBy("doc_id").agg(F.min(grade).alias("grade"))
     return grade_documents(docs, QualityModel.fit(docs.select("doc_id", "text").join(ratings, "doc_id")), CLEAN)
