@@ -4,12 +4,10 @@ Both models are linear in a review's term counts. The test set is chosen by a ha
 that a repeated text is never both trained and tested on.
 """
 
-import numpy as np
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer, VectorSlicer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +24,8 @@ POLARITY_MODEL = "review_polarity"
 # A negation and the word after it are one term, so that "not good" is weighed apart from "good".
 TERM_PATTERN = r"(?:not |never |no |['’]t )?+\p{L}+"
 
-# Terms are hashed into buckets. A model uses the fullest buckets that this share of its examples have.
+# Every term, however rare, is hashed into one of so many buckets, and a model weighs them all.
 TERM_BUCKETS = 2**17
-MAX_FEATURES = 2000
-MIN_TERM_SHARE = 0.002
 
 
 def classify_reviews(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
@@ -39,13 +35,14 @@ def classify_reviews(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
     """
     counter = _term_counter()
     grouped = reviews.where("review != ''").groupBy("review").agg(*sentiment_counts())
-    texts = materialize(counter.transform(grouped).drop("terms").withColumn("held_out", is_held_out(F.md5("review"))))
+    grouped = grouped.withColumn("held_out", is_held_out(F.md5("review")))
+    texts = materialize(counter.transform(grouped).drop("terms", "counts"))
     training = texts.where("NOT held_out")
     training_rows = dict(zip(SENTIMENTS, training.select([F.zeroifnull(F.sum(label)) for label in SENTIMENTS]).first()))
     if any(training_rows.values()):
         estimator = LogisticRegression(weightCol="weight", regParam=0.003, maxIter=15)
         label_name = column_stage(f"{sql_array(SENTIMENTS)}[int(prediction)]", "predicted_sentiment")
-        classifier = _fit_to_counts(_labelled_examples(training), estimator, label_name)
+        classifier = PipelineModel([estimator.fit(_labelled_examples(training)), label_name])
     else:
         classifier = PipelineModel([column_stage(sql_literal(NEUTRAL), "predicted_sentiment")])
 
@@ -58,13 +55,12 @@ def classify_reviews(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
 def train_polarity_model(warehouse: Warehouse, reviews: DataFrame) -> PipelineModel:
     """Train, test and save a model that adds ``predicted_polarity`` to rows with a ``review``."""
     counter, labelled = _term_counter(), polarity_labels(reviews)
-    examples = materialize(counter.transform(labelled.where("NOT held_out")).select("counts", "polarity"))
+    examples = materialize(counter.transform(labelled.where("NOT held_out")).select("features", "polarity"))
     (mean_polarity,) = examples.select(F.avg("polarity")).first()
     if mean_polarity is not None:
-        # The normal equations are summed in a single pass over the examples.
-        estimator = LinearRegression(labelCol="polarity", solver="normal", regParam=0.003, elasticNetParam=0.8)
+        estimator = LinearRegression(labelCol="polarity", solver="l-bfgs", regParam=0.003, elasticNetParam=0.8, maxIter=15)
         on_the_scale = column_stage("greatest(-1D, least(1D, prediction))", "predicted_polarity")
-        regression = _fit_to_counts(examples, estimator, on_the_scale)
+        regression = PipelineModel([estimator.fit(examples), on_the_scale])
     else:
         regression = PipelineModel([column_stage("0D", "predicted_polarity")])
 
@@ -98,26 +94,16 @@ def review_polarity_model(spark: SparkSession, data_dir: str, warehouse: Warehou
 
 
 def _term_counter() -> PipelineModel:
-    """The stages from ``review`` to the vector ``counts``, which learn nothing from the data."""
+    """The stages from ``review`` to ``features``, its term counts at unit length. They learn nothing from the data."""
     terms = column_stage(f"regexp_extract_all(lower(review), {sql_literal(TERM_PATTERN)}, 0)", "terms")
-    return PipelineModel([terms, HashingTF(inputCol="terms", outputCol="counts", numFeatures=TERM_BUCKETS)])
-
-
-def _fit_to_counts(examples: DataFrame, estimator: Estimator, finish: Transformer) -> PipelineModel:
-    """Fit the stages that follow ``counts``: the choice of buckets, scaling to unit length, and the estimator."""
-    total, per_bucket = examples.select(F.count("*"), Summarizer.numNonZeros(F.col("counts"))).first()
-    shares = per_bucket.toArray() / total
-    kept = np.clip(np.count_nonzero(shares >= MIN_TERM_SHARE), 1, MAX_FEATURES)
-    fullest = sorted(np.argsort(-shares, kind="stable")[:kept].tolist())
-    slicer = VectorSlicer(inputCol="counts", outputCol="common_counts", indices=fullest)
-    scaler = Normalizer(inputCol="common_counts", outputCol="features")
-    return Pipeline(stages=[slicer, scaler, estimator, finish]).fit(examples)
+    counts = HashingTF(inputCol="terms", outputCol="counts", numFeatures=TERM_BUCKETS)
+    return PipelineModel([terms, counts, Normalizer(inputCol="counts", outputCol="features")])
 
 
 def _labelled_examples(texts: DataFrame) -> DataFrame:
     """One example per text and label that it was given. All three labels are declared, whichever occur."""
     return (
-        texts.select("counts", F.posexplode(F.array(*SENTIMENTS)).alias("label", "weight"))
+        texts.select("features", F.posexplode(F.array(*SENTIMENTS)).alias("label", "weight"))
         .where("weight > 0")
         .withMetadata("label", {"ml_attr": {"type": "nominal", "vals": SENTIMENTS}})
     )

@@ -1,67 +1,61 @@
-"""What reviews talk about, found from the texts themselves, and how each school fares on it.
+"""What reviews talk about, found from the texts alone, and how each school fares on it.
 
-No list of subjects or stop words is needed. A review that names a subject tends to come back to
-it, so *subject words* are those that recur within a review far more often than by chance (see
-Church and Gale, "Poisson mixtures", 1995) and that say nothing about its polarity.
-Subject words that turn up in the same reviews form a topic. Both steps are sums over all reviews;
-only the totals of a bounded vocabulary leave the executors.
+No list of subjects or stop words is needed, and every word of every review takes part:
+
+1. A review that names a subject tends to come back to it, so the candidates are the words that recur
+   within a review far more often than by chance (Church and Gale, "Poisson mixtures", 1995).
+2. Candidates that keep turning up in neighbouring sentences are linked, and label propagation groups them.
+3. Words of praise or blame form groups too, but those share their sentences with many other groups,
+   since they are said about all subjects. They are left out.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chalkline.functions.keys import SCHOOL
-from chalkline.functions.lookup import constant_lookup
-from chalkline.functions.sentiments import sentiment_counts
+from chalkline.functions.keys import SCHOOL, fingerprint
+from chalkline.functions.sentiments import SENTIMENTS, sentiment_counts
 from chalkline.functions.text import sentences, words
-from chalkline.operators.lineage import cached, materialize
+from chalkline.operators.communities import communities
+from chalkline.operators.joins import skew_safe_join
+from chalkline.operators.lineage import materialize
+from chalkline.operators.numbering import number_in_order
+from chalkline.operators.ranking import top_per_group
 from chalkline.sources.tables import read_spread
 from chalkline.sources.warehouse import Warehouse
 
 TOPIC_TERMS = "dim.review_topic_terms"
 
-MAX_VOCABULARY = 2000
 LABEL_TERMS = 8
 
-# A subject word has recurred at least this often, and this many times as often as chance would have it.
+# A candidate has recurred at least this often, and this many times as often as chance would have it.
 MIN_RECURRENCES = 3
 MIN_LIFT = 2.0
 
-# The reviews with an opinion word differ in mean polarity from all reviews by more than this.
-MAX_POLARITY_SHIFT = 0.15
-
-# Two groups of words are one topic if their mean correlation is at least this.
-MIN_CORRELATION = 0.07
+# Each mention is paired with so many that follow it. A link needs so many standard deviations more pairs than chance.
+NEIGHBOURS = 8
+MIN_LINK_DEVIATIONS = 3.0
+MIN_LINK_LIFT = 1.5
 
+# A word such as "program" has its links in several groups, and so is no evidence for any of them.
+MIN_LOYALTY = 0.7
 
-def subject_words(reviews: DataFrame) -> list[str]:
-    """The words that name what reviews are about, commonest first."""
-    frequent = _word_statistics(reviews).orderBy(F.desc("sentences"), "word").take(MAX_VOCABULARY)
-    if not frequent:
-        return []
-    overall, *candidates = frequent
+# A group is no subject if its average sentence names this many other groups, besides its commonest companion.
+MAX_COMPANIONS = 0.55
 
-    def is_subject(word: Row) -> bool:
-        by_chance = word.sentences**2 / overall.sentences / 2
-        return word.recurrence >= MIN_LIFT * by_chance and abs(word.polarity - overall.polarity) <= MAX_POLARITY_SHIFT
 
-    return [word.word for word in candidates if is_subject(word)]
+def topic_terms(reviews: DataFrame) -> DataFrame:
+    """``(term, topic, topic_terms)`` for the words that name a subject. Topic 1 is the one mentioned most."""
+    mentions = materialize(_recurrent_mentions(reviews))
+    groups = communities(_links(mentions)).where(F.col("loyalty") >= MIN_LOYALTY)
+    grouped = skew_safe_join(mentions, groups.selectExpr("node AS word", "community"), ["word"])
+    terms = grouped.groupBy("community", "word").count().join(_opinion_groups(grouped), "community", "anti")
+    terms = materialize(terms)
 
-
-def group_into_topics(mentions: DataFrame, terms: list[str]) -> list[list[str]]:
-    """Group the terms by how they correlate over the arrays in the column ``terms``. The terms keep their order."""
-    if len(terms) < 2:
-        return []
-    counter = CountVectorizerModel.from_vocabulary(terms, "terms", "present", binary=True)
-    with cached(counter.transform(mentions).select("present")) as vectors:
-        correlation = np.nan_to_num(Correlation.corr(vectors, "present").first()[0].toArray())
-    groups = [group for group in _average_linkage(correlation) if len(group) > 1]
-    topics = [[terms[at] for at in group if _belongs_to_one(correlation[at], groups)] for group in groups]
-    return [topic for topic in topics if topic]
+    commonest = top_per_group(terms, ["community"], [F.desc("count"), "word"], LABEL_TERMS)
+    label = F.expr("listagg(word, ', ') WITHIN GROUP (ORDER BY count DESC, word) AS topic_terms")
+    labels = commonest.groupBy("community").agg(label, F.sum("count").alias("mentions"), F.count("*").alias("terms"))
+    topics = number_in_order(labels.where("terms > 1"), [F.desc("mentions"), "community"], "topic")
+    return terms.join(topics, "community").selectExpr("word AS term", "int(topic) AS topic", "topic_terms")
 
 
 def sentiment_by_topic(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
@@ -70,30 +64,27 @@ def sentiment_by_topic(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
     A review counts for every topic it mentions. ``praised`` and ``criticized`` count those that
     do so in a positive or a negative highlight, which pins the opinion on the topic itself.
     """
-    terms = subject_words(reviews)
-    texts = {"terms": "review", "praise": "positive_highlights", "criticism": "negative_highlights"}
-    found = [_terms_in(text, terms).alias(name) for name, text in texts.items()]
-    mentions = materialize(reviews.where("review IS NOT NULL").select(*SCHOOL, "polarity", "sentiment", *found))
-
-    topics = dict(enumerate(group_into_topics(mentions, terms), 1))
-    topic_numbers = {term: topic for topic, members in topics.items() for term in members}
-    listing = pa.table({"term": list(topic_numbers), "topic": list(topic_numbers.values())})
-    warehouse.replace(TOPIC_TERMS, warehouse.spark.createDataFrame(listing, "term string, topic int"))
-
-    topic_of = constant_lookup(topic_numbers)
-    labels = F.lit([", ".join(members[:LABEL_TERMS]) for members in topics.values()]).cast("array<string>")
+    terms = warehouse.replace(TOPIC_TERMS, topic_terms(reviews))
+    texts = {"mentioned": "review", "praised": "positive_highlights", "criticized": "negative_highlights"}
+    keyed = reviews.dropna(subset=[*SCHOOL, "review"]).withColumn("key", fingerprint(*SCHOOL, *texts.values()))
+
+    vocabularies = F.array([F.array_distinct(words(text)) for text in texts.values()])
+    said = keyed.select("key", F.posexplode(vocabularies).alias("text_no", "terms"))
+    hits = skew_safe_join(said.select("key", "text_no", F.explode("terms").alias("term")), terms, ["term"])
+    flags = [F.bool_or(F.col("text_no") == number).alias(flag) for number, flag in enumerate(texts)]
+    topics = hits.groupBy("key", "topic", "topic_terms").agg(*flags).where("mentioned")
+
+    totals = [F.count("*").alias("copies"), F.count("polarity").alias("scored"), F.sum("polarity").alias("polarity")]
     return (
-        mentions.dropna(subset=SCHOOL)
-        .withColumns({name: F.array_distinct(F.array_compact(F.transform(name, topic_of))) for name in texts})
-        .withColumn("topic", F.explode("terms"))
-        .groupBy(*SCHOOL, "topic")
+        keyed.groupBy("key", *SCHOOL)
+        .agg(*totals, *sentiment_counts())
+        .join(topics, "key")
+        .groupBy(*SCHOOL, "topic", "topic_terms")
         .agg(
-            F.element_at(labels, F.col("topic")).alias("topic_terms"),
-            F.count("*").alias("reviews"),
-            F.avg("polarity").alias("mean_polarity"),
-            *sentiment_counts(),
-            F.expr("count_if(array_contains(praise, topic)) AS praised"),
-            F.expr("count_if(array_contains(criticism, topic)) AS criticized"),
+            F.sum("copies").alias("reviews"),
+            F.expr("try_divide(sum(polarity), sum(scored)) AS mean_polarity"),
+            *[F.sum(label).alias(label) for label in SENTIMENTS],
+            *[F.expr(f"sum(if({flag}, copies, 0)) AS {flag}") for flag in ("praised", "criticized")],
         )
     )
 
@@ -103,47 +94,67 @@ def review_topics(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     return sentiment_by_topic(warehouse or Warehouse.scratch(spark), read_spread(spark, data_dir, "reviews_sentiment"))
 
 
-def _word_statistics(reviews: DataFrame) -> DataFrame:
-    """Per word: the ``sentences`` that hold it, their reviews' mean ``polarity``, and its ``recurrence``.
+def _recurrent_mentions(reviews: DataFrame) -> DataFrame:
+    """``(text_id, sentence_no, word)`` for the candidates in each distinct text.
 
-    Each further sentence of a review that holds the word adds to its recurrence, by one over the number
-    of other sentences. Every sentence also counts for the empty word, whose row so holds the totals.
+    Each further sentence of a review that holds a word adds to its recurrence, by one over the number of others.
     """
-    words_by_sentence = F.transform("sentences", lambda sentence: F.array_append(F.array_distinct(words(sentence)), ""))
-    return (
-        reviews.withColumn("sentences", F.array_distinct(F.transform(sentences("review"), lambda it: F.trim(it))))
-        .withColumns({"words": F.sort_array(F.flatten(words_by_sentence)), "others": F.size("sentences") - 1})
-        .selectExpr("polarity", "others", "inline(arrays_zip(words, array_prepend(words, NULL))) AS (word, previous)")
-        .where("word IS NOT NULL")
+    distinct_sentences = F.array_distinct(F.transform(sentences("review"), lambda sentence: F.trim(sentence)))
+    by_sentence = F.transform(distinct_sentences, lambda sentence: F.array_distinct(words(sentence)))
+    texts = materialize(reviews.select(F.xxhash64("review").alias("text_id"), by_sentence.alias("sentences")))
+
+    longer = texts.where("size(sentences) > 1")
+    all_sentences = longer.select(F.sum(F.size("sentences"))).scalar()
+    candidates = (
+        longer.selectExpr("size(sentences) - 1 AS others", "sort_array(flatten(sentences)) AS words")
+        .selectExpr("others", "inline(arrays_zip(words, array_prepend(words, NULL))) AS (word, previous)")
         .groupBy("word")
         .agg(
-            F.expr("count_if(others > 0) AS sentences"),
-            F.expr("coalesce(avg(polarity) FILTER (WHERE abs(polarity) <= 1), 0) AS polarity"),
-            F.expr("sum(try_divide(1, others)) FILTER (WHERE word = previous) AS recurrence"),
+            F.count("*").alias("sentences"),
+            F.expr("sum(1 / others) FILTER (WHERE word = previous) AS recurrence"),
             F.expr("count_if(word = previous) AS recurrences"),
         )
         .where(F.col("recurrences") >= MIN_RECURRENCES)
+        .where(F.col("recurrence") >= MIN_LIFT * F.pow("sentences", 2) / all_sentences / 2)
+    )
+    numbered = texts.select("text_id", F.posexplode("sentences").alias("sentence_no", "words"))
+    mentions = numbered.select("text_id", "sentence_no", F.explode("words").alias("word"))
+    return skew_safe_join(mentions, materialize(candidates.select("word")), ["word"], "semi").distinct()
+
+
+def _links(mentions: DataFrame) -> DataFrame:
+    """``(a, b, weight)`` in both directions, for the words that follow one another in different sentences."""
+    ahead = Window.partitionBy("text_id").orderBy("sentence_no", F.hash("text_id", "word")).rowsBetween(1, NEIGHBOURS)
+    pairs = materialize(
+        mentions.withColumn("ahead", F.collect_list(F.struct("sentence_no", "word")).over(ahead))
+        .select("sentence_no", "word", F.explode("ahead").alias("other"))
+        .where("other.sentence_no != sentence_no AND other.word != word")
+        .selectExpr("stack(2, word, other.word, other.word, word) AS (a, b)")
+        .groupBy("a", "b")
+        .count()
+    )
+    margins, total = pairs.groupBy("a").agg(F.sum("count")), pairs.select(F.sum("count")).scalar()
+    for end in ("a", "b"):
+        pairs = skew_safe_join(pairs, margins.toDF(end, f"pairs_of_{end}"), [end])
+    return (
+        pairs.withColumn("chance", F.col("pairs_of_a") / total * F.col("pairs_of_b"))
+        .where(f"count >= greatest({MIN_RECURRENCES}, {MIN_LINK_LIFT} * chance)")
+        .where(f"count - chance >= {MIN_LINK_DEVIATIONS} * sqrt(chance)")
+        .selectExpr("a", "b", "ceil(count - chance) AS weight")
     )
 
 
-def _terms_in(text: str, terms: list[str]) -> Column:
-    return F.array_distinct(F.filter(words(text), lambda word: word.isin(terms)))
-
-
-def _average_linkage(correlation: np.ndarray) -> list[list[int]]:
-    """Keep merging the two groups with the highest mean correlation, for as long as that is high enough."""
-    groups = [[at] for at in range(len(correlation))]
-    between = correlation.copy()
-    np.fill_diagonal(between, -np.inf)
-    while between.max() >= MIN_CORRELATION:
-        kept, merged = sorted(np.unravel_index(between.argmax(), between.shape))
-        sizes = [len(groups[kept]), len(groups[merged])]
-        between[kept] = between[:, kept] = np.average(between[[kept, merged]], axis=0, weights=sizes)
-        between[merged] = between[:, merged] = -np.inf
-        groups[kept], groups[merged] = sorted(groups[kept] + groups[merged]), []
-    return groups
-
-
-def _belongs_to_one(correlations: np.ndarray, groups: list[list[int]]) -> bool:
-    """A word such as "program" goes with several topics, and so is no evidence for any of them."""
-    return sum(correlations[group].mean() >= MIN_CORRELATION for group in groups) == 1
+def _opinion_groups(mentions: DataFrame) -> DataFrame:
+    """The groups whose words are mostly said beside those of many other groups."""
+    in_sentence = Window.partitionBy("text_id", "sentence_no").orderBy("community").rowsBetween(-NEIGHBOURS, NEIGHBOURS)
+    shared = (
+        mentions.select("text_id", "sentence_no", "community")
+        .distinct()
+        .withColumn("beside", F.collect_list("community").over(in_sentence))
+        .select("community", F.explode("beside").alias("companion"))
+        .groupBy("community", "companion")
+        .count()
+    )
+    others = F.when(F.col("companion") != F.col("community"), F.col("count"))
+    spread = ((F.sum(others) - F.max(others)) / F.max("count")).alias("companions")
+    return shared.groupBy("community").agg(spread).where(F.col("companions") > MAX_COMPANIONS)

@@ -1,7 +1,9 @@
 """The fitted models: their error on held-out rows, their saved form, and plain NumPy versions of the exact ones."""
 
+import random
 from collections import Counter, defaultdict
 from hashlib import md5
+from itertools import product
 from statistics import fmean
 
 import numpy as np
@@ -21,6 +23,10 @@ def held_out(text: str) -> bool:
     return md5(text.encode()).hexdigest()[0] in "012"
 
 
+def made_up_words(count: int) -> list[str]:
+    return ["".join(letters) for letters in product("bdfgklmnprstvwxz", repeat=3)][:count]
+
+
 def test_the_classifier_halves_the_error_of_the_commonest_label(spark, data_dirs, warehouse, open_warehouse):
     reviews = [row for row in stored_rows(data_dirs["sample"], "reviews_sentiment") if row["review"]]
     classed = rows_of(review_models.sentiment_classifier(spark, data_dirs["sample"], warehouse))
@@ -69,6 +75,22 @@ def test_the_polarity_model_beats_the_training_mean(spark, data_dirs, warehouse)
     assert warehouse.read(MODEL_RUNS).select("value", "baseline").first() == pytest.approx((error, baseline))
 
 
+def test_the_text_models_learn_thousands_of_rare_opinion_words(spark, data, warehouse):
+    chance, opinions = random.Random(2), made_up_words(3000)
+    reviews = [
+        {"review": f"The {chance.choice(['gym', 'bus', 'staff'])} is {word}, {copy}", "sentiment": SENTIMENTS[at % 3]}
+        | {"polarity": (0.8, 0.0, -0.8)[at % 3]}
+        for at, word in enumerate(opinions)
+        for copy in range(10)
+    ]
+    data.land(reviews_sentiment=reviews)
+    review_models.sentiment_classifier(spark, data.path, warehouse)
+    review_models.review_polarity_model(spark, data.path, warehouse)
+    accuracy, error = warehouse.read(MODEL_RUNS).orderBy("metric").collect()
+    assert accuracy.value > 0.99 and accuracy.baseline < 0.4
+    assert error.value < 0.5 * error.baseline
+
+
 def test_the_rating_model_halves_the_error_of_the_training_mean(spark, data_dirs, warehouse):
     schools = rows_of(rating_model.missing_rating_model(spark, data_dirs["sample"], warehouse))
     expected = []
@@ -156,7 +178,7 @@ def test_peer_groups_are_those_of_ten_plain_iterations(spark, data_dirs, tables)
 
 def test_topics_tell_subjects_apart_and_are_counted_per_school(spark, data_dirs, warehouse):
     by_topic = topics.review_topics(spark, data_dirs["sample"], warehouse)
-    topic_of = dict(warehouse.read(topics.TOPIC_TERMS).collect())
+    topic_of = dict(warehouse.read(topics.TOPIC_TERMS).select("term", "topic").collect())
     related = {"lunch": "cafeteria", "math": "science", "soccer": "swim", "choir": "drama", "exam": "homework"}
     assert all(topic_of[word] == topic_of[other] for word, other in related.items())
     assert len({topic_of[word] for word in related}) == len(related)
@@ -175,6 +197,27 @@ def test_topics_tell_subjects_apart_and_are_counted_per_school(spark, data_dirs,
     assert_same_rows(by_topic.select(*expected[0]), expected)
 
 
+def test_a_rare_and_a_disliked_subject_are_found_among_thousands_of_words(spark, data, warehouse):
+    chance, common = random.Random(4), made_up_words(2400)
+
+    def review(subject: list[str], **scores) -> dict:
+        return OAK | {"review": " ".join(f"The {word} {chance.random():.0%}." for word in subject)} | scores
+
+    reviews = [review(common[start : start + 3], polarity=0.5) for start in range(0, 2400, 3) for _ in range(8)]
+    reviews = [row | {"review": row["review"] + row["review"].replace("The", "Our")} for row in reviews]
+    complaints = [review(["soup", "stew", "SOUP", "STEW"], polarity=-0.9) for _ in range(5)]
+    complaints[0]["positive_highlights"] = "Hot soup"
+    for row in complaints[1:4]:
+        row["negative_highlights"] = f"Cold STEW, cold soup, and {common[0]}"
+
+    by_topic = topics.review_topics(spark, data.land(reviews_sentiment=reviews + complaints), warehouse)
+    assert by_topic.count() == 801
+    (food,) = by_topic.where("topic_terms LIKE '%soup%'").collect()
+    assert {"soup", "stew"} <= set(food.topic_terms.split(", "))
+    assert (food.topic, food.reviews, food.praised, food.criticized) == (801, 5, 1, 3)
+    assert food.mean_polarity == pytest.approx(-0.9)
+
+
 def mean_or_none(values: list[float]) -> float | None:
     return fmean(values) if values else None
 
