@@ -30,7 +30,8 @@ def communities(links: DataFrame) -> DataFrame:
         )
         best = F.min(F.struct("deficit", "community", "linked", "is_own")).alias("best")
         chosen = tallies.groupBy("node").agg(best, F.sum("linked").alias("linked"))
-        members = materialize(chosen.selectExpr("node", "best.community", "best.linked / linked AS loyalty", "best.is_own"))
+        loyalty = "best.linked / linked AS loyalty"
+        members = materialize(chosen.selectExpr("node", "best.community", loyalty, "best.is_own"))
         if members.where("NOT is_own").isEmpty():
             break
     return members.drop("is_own")

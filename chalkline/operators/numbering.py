@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 
 from chalkline.operators.lineage import materialize
 
-# Up to this many offsets, a few hundred megabytes with their paths, are broadcast. More are joined by a shuffle.
-MAX_BROADCAST_OFFSETS = 1_000_000
+# Offsets that take up to so many bytes with their paths are broadcast. More are joined by a shuffle.
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 # Spark's increasing id holds a row's position in its partition in this many low bits.
 _POSITION_BITS = 33
@@ -47,5 +47,5 @@ def _add_offsets(rows: DataFrame, name: str) -> DataFrame:
         pa.table({"_part": parts["_part"], "_first": pa.array(first_numbers, pa.int64())}),
         T.StructType([rows.schema["_part"], T.StructField("_first", T.LongType())]),
     )
-    numbered = rows.join(F.broadcast(offsets) if len(parts) <= MAX_BROADCAST_OFFSETS else offsets, "_part")
+    numbered = rows.join(F.broadcast(offsets) if parts.nbytes <= MAX_BROADCAST_BYTES else offsets, "_part")
     return numbered.selectExpr(f"_first + _position AS {name}", "* EXCEPT (_part, _position, _first)")

@@ -4,14 +4,13 @@ import operator
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from functools import reduce
-from itertools import batched
 
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalkline.functions.patterns import java_pattern
 from chalkline.functions.ratings import ABOVE_AVERAGE, AVERAGE, BELOW_AVERAGE, NO_DATA, SECTOR_LABELS
-from chalkline.operators.lineage import union_all
 from chalkline.operators.numbering import number_in_order
 from chalkline.sources.tables import read_table
 
@@ -21,15 +20,12 @@ GRADE_FLAGS = {"Pre-K": "is_prek", "Elementary": "is_elementary", "Middle": "is_
 SECTOR_FLAGS = {label: flag for flag, label in SECTOR_LABELS.items()}
 CATEGORY_CHOICES = (BELOW_AVERAGE, AVERAGE, ABOVE_AVERAGE)
 
-# With many more, the generated code of a scan grows too large for the JVM to optimize.
-SETTINGS_PER_SCAN = 40
-
 
 @dataclass(frozen=True)
 class Selection:
     """One setting of the sidebar.
 
-    ``name_query`` is a regular expression in Java's syntax, to be found anywhere in the name whatever
+    ``name_query`` is a regular expression in Perl's syntax, to be found anywhere in the name whatever
     its case. An empty list of cities selects nothing, but an empty list of flags everything.
     """
 
@@ -81,11 +77,16 @@ def fitting_choices(flags: dict[str, str]) -> Column:
 def selected_schools(schools: DataFrame, settings: DataFrame) -> DataFrame:
     """Each school once for every saved setting that shows it, with that setting's ``filter_id``.
 
-    The settings become predicates that a single scan evaluates side by side, so schools are neither
-    joined nor shuffled and each name pattern is compiled once. Further settings take further scans.
+    The settings become predicates that a single scan evaluates side by side, however many they are,
+    so schools are neither joined nor shuffled and each name pattern is compiled once.
     """
-    groups = list(batched(settings.toLocalIterator(), SETTINGS_PER_SCAN)) or [()]
-    return union_all(_select_in_one_scan(schools, group) for group in groups)
+    matches = []
+    for setting in settings.toLocalIterator():
+        selection = Selection(**{choice.name: setting[choice.name] for choice in fields(Selection)})
+        matches.append(F.when(selection.predicate(schools.sparkSession), setting.filter_id))
+    # Spark interprets what stands inside ``array_compact``, so no generated method grows with the settings.
+    filter_ids = F.array_compact(F.array(matches).cast("array<bigint>"))
+    return on_map(schools).select(F.explode(filter_ids).alias("filter_id"), "*")
 
 
 def read_selected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,15 +114,6 @@ def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return sidebar_choices(read_table(spark, data_dir, "dashboard_schools"))
 
 
-def _select_in_one_scan(schools: DataFrame, settings: Sequence[Row]) -> DataFrame:
-    matches = []
-    for setting in settings:
-        selection = Selection(**{choice.name: setting[choice.name] for choice in fields(Selection)})
-        matches.append(F.when(selection.predicate(schools.sparkSession), setting.filter_id))
-    filter_id = F.explode(F.array(matches).cast("array<bigint>")).alias("filter_id")
-    return on_map(schools).select(filter_id, "*").where("filter_id IS NOT NULL")
-
-
 def _any_flag(choices: Sequence[str], flags: dict[str, str]) -> list[Column]:
     wanted = [] if ALL in choices else [has_flag(flag) for choice, flag in flags.items() if choice in choices]
     return [reduce(operator.or_, wanted)] if wanted else []
@@ -129,7 +121,7 @@ def _any_flag(choices: Sequence[str], flags: dict[str, str]) -> list[Column]:
 
 def _name_matches(spark: SparkSession, query: str) -> Column:
     """Users type the pattern, so a broken one matches nothing instead of failing the job."""
-    pattern = f"(?iUd){query}"
+    pattern = f"(?iUd){java_pattern(query)}"
     try:
         spark._jvm.java.util.regex.Pattern.compile(pattern)
     except IllegalArgumentException:

@@ -58,7 +58,9 @@ def train_polarity_model(warehouse: Warehouse, reviews: DataFrame) -> PipelineMo
     examples = materialize(counter.transform(labelled.where("NOT held_out")).select("features", "polarity"))
     (mean_polarity,) = examples.select(F.avg("polarity")).first()
     if mean_polarity is not None:
-        estimator = LinearRegression(labelCol="polarity", solver="l-bfgs", regParam=0.003, elasticNetParam=0.8, maxIter=15)
+        estimator = LinearRegression(
+            labelCol="polarity", solver="l-bfgs", regParam=0.003, elasticNetParam=0.8, maxIter=15
+        )
         on_the_scale = column_stage("greatest(-1D, least(1D, prediction))", "predicted_polarity")
         regression = PipelineModel([estimator.fit(examples), on_the_scale])
     else:

@@ -46,4 +46,4 @@ def school_position_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _near_home(north: str, east: str) -> str:
-    return f"(abs(floor({north}) - home.y) <= 1 AND abs(floor({east}) - home.x) IN (0, 1, 359))"
+    return f"(abs(double(floor({north})) - home.y) <= 1 AND abs(double(floor({east})) - home.x) IN (0, 1, 359))"

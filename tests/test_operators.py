@@ -178,9 +178,9 @@ def test_a_small_lookup_is_broadcast_without_salt(spark):
     assert "_salt" not in plan
 
 
-@pytest.mark.parametrize(("limit", "broadcast"), [(3, True), (2, False)])
+@pytest.mark.parametrize(("limit", "broadcast"), [(10_000, True), (100, False)])
 def test_only_few_file_offsets_are_broadcast(spark, monkeypatch, limit, broadcast):
-    monkeypatch.setattr(numbering, "MAX_BROADCAST_OFFSETS", limit)
+    monkeypatch.setattr(numbering, "MAX_BROADCAST_BYTES", limit)
     with settings(spark, NO_BROADCAST):
         numbered = number_stored_rows(materialize(spark.range(9, numPartitions=3)), "number")
         assert sorted(row.number for row in numbered.collect()) == list(range(1, 10))
