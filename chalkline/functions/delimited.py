@@ -20,6 +20,10 @@ _FIELD_AND_COMMA = rf'"?((?<="){_QUOTED_BODY}(?=",)|(?<!")[^,]*+)"?,'
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _LABEL = r"""(?:'(?:[^']++|'')*+'|"[^"]*+")"""
 _LABEL_LIST = rf"\A\[ *+(?:{_LABEL}(?: *+, *+{_LABEL})*+)? *+\]\z"
+_CLOSED_FIELD = rf'(?:"{_QUOTED_BODY}"|(?!"))[^,\n]*+'
+
+# A record with all its quotes closed, and its line feed. Python's ``re`` reads this pattern too.
+WHOLE_RECORD = rf"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\n"
 
 
 def header_names(content: str) -> str:

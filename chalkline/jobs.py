@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from chalkline.plans import runs
 from chalkline.plans.crawl import listings, progress, reviews, seeds
-from chalkline.plans.dashboard import kpis, maps, opinions, panels, school_file, selection
+from chalkline.plans.dashboard import kpis, maps, opinions, panels, school_file, selection, serving
 from chalkline.plans.feeds import inspection, loading, recovery
 from chalkline.plans.learning import composite, peer_groups, rating_model, review_models, topics
-from chalkline.plans.models import build, dimensions, facts, marts, refresh, review_lists
+from chalkline.plans.models import build, dimensions, facts, marts, refresh, review_lists, rollback
 from chalkline.plans.quality import columns, keys, orphans, positions, sources
 from chalkline.plans.schools import exports, geocoding, history, identity, staging
 from chalkline.plans.sentiment import highlights, scoring, sketches, trends
@@ -18,7 +18,7 @@ from chalkline.streaming import ingest, review_streams, school_streams
 Job = Callable[..., DataFrame]
 
 JOBS_BY_AREA: dict[str, list[Job]] = {
-    "End to end": [runs.crawl_to_mart_run, runs.raw_to_mart_run, runs.files_to_mart_run],
+    "End to end": [runs.crawl_to_mart_run, runs.raw_to_mart_run, runs.files_to_mart_run, serving.raw_to_dashboard_run],
     "Crawl": [
         seeds.crawl_start_urls,
         listings.school_listing_extract,
@@ -52,10 +52,12 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
     ],
     "Feeds": [
         loading.staging_bulk_load,
+        loading.landing_tree_load,
         inspection.stage_file_listing,
         inspection.feed_header_check,
         inspection.feed_rejected_records,
         recovery.drifted_file_recovery,
+        rollback.feed_load_rollback,
     ],
     "Streams": [
         ingest.school_feed_ingest_stream,

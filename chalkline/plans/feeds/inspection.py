@@ -8,7 +8,7 @@ from chalkline.functions.text import sql_array
 from chalkline.operators.joins import salted_join
 from chalkline.operators.lineage import computed_once, materialize, union_all
 from chalkline.plans.feeds.records import FEEDS, parse_records, rejected
-from chalkline.sources.landing import landed_files
+from chalkline.sources.landing import LISTED, described, landed_files
 from chalkline.sources.warehouse import Warehouse
 
 UNLOADABLE_RECORDS = "quarantine.unloadable_records"
@@ -19,13 +19,11 @@ def list_files(files: DataFrame) -> DataFrame:
 
     Contents are read once and compared by their SHA-256, so they are never shuffled.
     """
-    file = ["path", "feed", "modified_at"]
-    hashes = ["md5(content) AS checksum", "sha2(content, 256) AS digest"]
-    listing = materialize(files.selectExpr(*file, "bigint(octet_length(content)) AS size_bytes", *hashes))
+    listing = materialize(described(files).where("is_last").select(*LISTED, "checksum", "digest"))
     earliest = F.min(F.struct("modified_at", "path"))["path"].alias("earliest")
     originals = listing.where("size_bytes > 0").groupBy("feed", "digest").agg(earliest)
     return salted_join(listing, originals, ["feed", "digest"], "left").selectExpr(
-        *file, "size_bytes", "checksum", "nullif(earliest, path) AS copy_of"
+        *LISTED, "checksum", "nullif(earliest, path) AS copy_of"
     )
 
 
@@ -56,7 +54,7 @@ def stage_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find files whose header has drifted, which a load by position would not notice."""
     checked = with_header_status(landed_files(spark, data_dir, to_parse=False))
-    return checked.select("path", "feed", "status", "missing_columns", "extra_columns")
+    return checked.where("is_last").select("path", "feed", "status", "missing_columns", "extra_columns")
 
 
 def feed_rejected_records(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

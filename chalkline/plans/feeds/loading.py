@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -10,10 +10,15 @@ from chalkline.operators.concurrency import run_together
 from chalkline.operators.lineage import cached, materialize, union_all
 from chalkline.plans.feeds.records import FEEDS, Feed, accepted, file_outcomes, parse_records, rejected
 from chalkline.schemas import STRING
-from chalkline.sources.landing import landed_files
+from chalkline.sources.folders import Folder
+from chalkline.sources.landing import Landing
 from chalkline.sources.tables import read_table
 from chalkline.sources.warehouse import Warehouse
 
+# One step of a bulk load takes about so many bytes of files. Its records are cached, and a stop loses no more.
+STEP_BYTES = 256 * 2**30
+FILES_PER_TASK = 1_000_000
+
 
 def unseen_files(warehouse: Warehouse, history: str, files: DataFrame) -> DataFrame | None:
     """The files whose path is not in the history table; None if the table exists and lists them all.
@@ -57,9 +62,15 @@ def load_feed(warehouse: Warehouse, feed: Feed, files: DataFrame) -> None:
         )
 
 
-def load_feeds(warehouse: Warehouse, files: DataFrame) -> None:
-    """Load the new files of both feeds."""
-    run_together(warehouse.spark, [partial(load_feed, warehouse, feed, files) for feed in FEEDS])
+def load_feeds(warehouse: Warehouse, landing: Landing) -> None:
+    """Load the new files of both feeds, oldest first, in steps that are each published on their own."""
+
+    def work_off(feed: Feed) -> None:
+        for step in _load_steps(warehouse, feed, landing.listing):
+            with Folder.scope():
+                load_feed(warehouse, feed, landing.read((F.col("feed") == feed.name) & step))
+
+    run_together(warehouse.spark, [partial(work_off, feed) for feed in FEEDS])
 
 
 def load_history(warehouse: Warehouse) -> DataFrame:
@@ -70,5 +81,37 @@ def load_history(warehouse: Warehouse) -> DataFrame:
 def staging_bulk_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load all new school and review files into staging, and return the outcome of every file loaded so far."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    load_feeds(warehouse, landed_files(spark, data_dir))
+    load_feeds(warehouse, Landing.of(spark, data_dir))
     return load_history(warehouse).select("path", "feed", "status", "rows_parsed", "rows_loaded", "rows_rejected")
+
+
+def landing_tree_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load everything below both landing folders, and account for each file with its size, checksum and outcome."""
+    warehouse, landing = warehouse or Warehouse.scratch(spark), Landing.of(spark, data_dir)
+    load_feeds(warehouse, landing)
+    files = landing.read(F.col("feed").isin([feed.name for feed in FEEDS])).where("is_last").select("path", "checksum")
+    outcome = ["status", "rows_parsed", "rows_loaded", "rows_rejected"]
+    return load_history(warehouse).join(files, "path").select("path", "feed", "size_bytes", "checksum", *outcome)
+
+
+def _load_steps(warehouse: Warehouse, feed: Feed, listing: DataFrame) -> list[Column]:
+    """Conditions that cut the feed's new files into runs by time and path, each of about ``STEP_BYTES``."""
+    pending = feed.files_in(listing)
+    if warehouse.has(feed.history):
+        pending = pending.join(warehouse.read(feed.history), "path", "anti")
+    files, size = pending.select(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first()
+    if size <= STEP_BYTES:
+        return [F.lit(True)]
+
+    place = F.struct(F.unix_micros("modified_at").alias("micros"), "path").alias("place")
+    dealt = pending.select(place, "size_bytes").repartitionByRange(files // FILES_PER_TASK + 1, "place")
+    dealt = materialize(dealt.withColumn("task", F.spark_partition_id()))
+    bytes_before = F.sum("size_bytes").over(Window.partitionBy("task").orderBy("place")) - F.col("size_bytes")
+    steps = dealt.withColumn("step", F.floor(bytes_before / STEP_BYTES)).groupBy("task", "step")
+    return [_between(*ends) for _, _, *ends in sorted(steps.agg(F.min("place"), F.max("place")).collect())]
+
+
+def _between(first: Row, last: Row) -> Column:
+    time, path = F.col("modified_at"), F.col("path")
+    start, end = (F.timestamp_micros(F.lit(place.micros)) for place in (first, last))
+    return time.between(start, end) & ((time > start) | (path >= first.path)) & ((time < end) | (path <= last.path))

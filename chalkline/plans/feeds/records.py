@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chalkline.functions import delimited
+from chalkline.functions.keys import SCHOOL
 from chalkline.functions.text import sql_array
 from chalkline.operators.lineage import computed_once
 from chalkline.schemas import SCHEMAS, STRING
+from chalkline.sources.landing import LISTED, described
 
 
 @dataclass(frozen=True)
@@ -49,15 +51,13 @@ SCHOOL_FEED = Feed("schools", "geoencoded_schools")
 REVIEW_FEED = Feed("reviews", "reviews_sentiment")
 FEEDS = (SCHOOL_FEED, REVIEW_FEED)
 
-_FILE = ["path", "feed", "modified_at", "size_bytes"]
-
 
 def split_records(files: DataFrame, columns: Sequence[str], headers: Sequence[str] | None = None) -> DataFrame:
     """One row per ``record`` after the header, with the text of each column; an empty field is null.
 
     Fields are taken by position, or else each column from under its name in ``headers``. Beside
-    the record's ``field_count`` stands the ``expected_count``. A file without records keeps one row
-    with a null record, so that it can be accounted for.
+    the record's ``field_count`` stand the ``expected_count`` and whether the file ``names_school``.
+    A file without records keeps one row with a null record, so that it can be accounted for.
     """
     if headers:
         header = delimited.header_names("content")
@@ -68,12 +68,14 @@ def split_records(files: DataFrame, columns: Sequence[str], headers: Sequence[st
         files = files.withColumn("expected_count", F.lit(len(columns)))
         places = range(len(columns))
 
+    names_school = " OR ".join(f"{place} >= 0" for place, name in zip(places, columns) if name in SCHOOL)
+    counts = ["array_size(fields) AS field_count", "expected_count"]
     texts = [f"{delimited.field_text(f'get(fields, {place})')} AS {name}" for place, name in zip(places, columns)]
     return (
-        files.withColumn("size_bytes", F.octet_length("content").cast("long"))
+        described(files)
         .withColumn("record", F.explode_outer(F.expr(delimited.data_records("content"))))
         .withColumn("fields", F.expr(delimited.fields("record")))
-        .selectExpr(*_FILE, "record", "array_size(fields) AS field_count", "expected_count", *texts)
+        .selectExpr(*LISTED, "record", *counts, f"{names_school} AS names_school", *texts)
     )
 
 
@@ -94,7 +96,7 @@ def parse_records(files: DataFrame, feed: Feed, *, by_header: bool = False) -> D
         values=F.expr("if(record IS NOT NULL AND fault IS NULL, typed, NULL)"),
         rejection=F.expr(f"if(fault IS NOT NULL, struct({details}), NULL)"),
     )
-    return checked.select(*_FILE, outcome)
+    return checked.select(*LISTED, outcome)
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -114,15 +116,18 @@ def file_outcomes(records: DataFrame) -> DataFrame:
                      WHEN rows_loaded = 0 THEN 'failed'
                      ELSE 'partial' END AS status"""
     return (
-        records.groupBy(*_FILE)
+        records.groupBy(*LISTED)
         .agg(F.count("values").alias("rows_loaded"), F.count("rejection").alias("rows_rejected"))
-        .selectExpr(*_FILE, status, "rows_loaded + rows_rejected AS rows_parsed", "rows_loaded", "rows_rejected")
+        .selectExpr(*LISTED, status, "rows_loaded + rows_rejected AS rows_parsed", "rows_loaded", "rows_rejected")
     )
 
 
 def _first_fault(schema: StructType) -> Column:
-    """A wrong number of fields, or else the leftmost field that has a text but no typed value; null if all is well."""
-    cases = [f"WHEN field_count != expected_count THEN {_fault('field_count', 'NULL', 'NULL')}"]
+    """A header without a school column, a wrong number of fields, or the leftmost text that has no typed value."""
+    cases = [
+        f"WHEN record IS NOT NULL AND NOT names_school THEN {_fault('no_key_column', 'NULL', 'NULL')}",
+        f"WHEN field_count != expected_count THEN {_fault('field_count', 'NULL', 'NULL')}",
+    ]
     for name in (column.name for column in schema if column.dataType != STRING):
         cases.append(f"WHEN {name} IS NOT NULL AND typed.{name} IS NULL THEN {_fault('bad_value', repr(name), name)}")
     return F.expr(f"CASE {' '.join(cases)} END")

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.operators.lineage import materialize, union_all
 from chalkline.plans.feeds.inspection import with_header_status
-from chalkline.plans.feeds.records import FEEDS, Feed, accepted, file_outcomes, parse_records
+from chalkline.plans.feeds.records import FEEDS, Feed, accepted, file_outcomes, parse_records, rejected
 from chalkline.sources.landing import landed_files
 from chalkline.sources.warehouse import Warehouse
 
+UNRECOVERED_RECORDS = "quarantine.unrecovered_records"
+
 
 def recovered_table(feed: Feed) -> str:
     """Where a feed's recovered records wait. They are kept out of staging, which may hold their misread form."""
@@ -17,13 +19,15 @@ def recovered_table(feed: Feed) -> str:
 def recover_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Store the records of the files with moved, extra or missing columns, and return how many each file gave.
 
-    A column that the header does not name is null. A file whose columns are only renamed is left
-    alone, since their position is then the better guide.
+    A column that the header does not name is null, but if it names neither the school nor its address,
+    the records are rejected. A file whose columns are only renamed is left alone, since their position
+    is then the better guide.
     """
     drifted = with_header_status(files).where("status IN ('reordered', 'wrong_width')")
     drifted = materialize(drifted.select(files.columns))
     records = {feed: parse_records(drifted, feed, by_header=True) for feed in FEEDS}
-    warehouse.load(replace={recovered_table(feed): accepted(records[feed]) for feed in FEEDS})
+    recovered = {recovered_table(feed): accepted(records[feed]) for feed in FEEDS}
+    warehouse.load(replace={**recovered, UNRECOVERED_RECORDS: union_all(map(rejected, records.values()))})
     outcomes = union_all(file_outcomes(records[feed]) for feed in FEEDS)
     return outcomes.selectExpr("path", "feed", "rows_parsed", "rows_loaded AS rows_recovered", "rows_rejected")
 

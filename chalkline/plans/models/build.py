@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.operators.lineage import union_all
 from chalkline.plans.models.dimensions import DIMENSIONS
 from chalkline.plans.models.facts import REVIEWS_FACT, review_facts
-from chalkline.plans.models.marts import SCHOOL_MART, mart_sql
+from chalkline.plans.models.marts import SCHOOL_MART, mart_over_fact_sql
 from chalkline.plans.models.sources import attach_source
 from chalkline.sources.tables import read_checked
 from chalkline.sources.warehouse import Warehouse
@@ -13,6 +13,9 @@ from chalkline.sources.warehouse import Warehouse
 # Each model with the form in which it is kept, in the order in which they are built.
 MODELS = {dimension.view: "view" for dimension in DIMENSIONS} | {REVIEWS_FACT: "table", SCHOOL_MART: "view"}
 
+# The view below the mart, which still has the ``school_id``.
+KEYED_MART = "analytics.keyed_school_mart"
+
 
 def build_models(warehouse: Warehouse, schools: str, reviews: DataFrame, load_id: str | None = None) -> None:
     """Build or replace all five models, over the school table of that SQL name and a stored table of reviews.
@@ -23,8 +26,10 @@ def build_models(warehouse: Warehouse, schools: str, reviews: DataFrame, load_id
         dimension.publish(warehouse, schools)
     if not warehouse.finished(load_id):
         warehouse.load(load_id, replace={REVIEWS_FACT: review_facts(reviews)})
-    upstream = [warehouse.catalog.name(model) for model in MODELS if model != SCHOOL_MART]
-    warehouse.catalog.publish_view(SCHOOL_MART, f"SELECT * EXCEPT (school_id) FROM ({mart_sql(*upstream)})")
+    catalog = warehouse.catalog
+    dimensions = [catalog.name(dimension.view) for dimension in DIMENSIONS]
+    catalog.publish_view(KEYED_MART, mart_over_fact_sql(warehouse.spark, dimensions, catalog.name(REVIEWS_FACT)))
+    catalog.publish_view(SCHOOL_MART, f"SELECT * EXCEPT (school_id) FROM {catalog.name(KEYED_MART)}")
 
 
 def build_report(warehouse: Warehouse) -> DataFrame:

@@ -1,12 +1,21 @@
 """The marts: schools beside the summary of their reviews."""
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.keys import SCHOOL, fingerprint, school_id
 from chalkline.plans.models.dimensions import DIMENSIONS, PERFORMANCE
 from chalkline.plans.models.facts import REVIEW
-from chalkline.plans.models.review_lists import review_chunks_sql, review_summary_sql
+from chalkline.plans.models.large_schools import is_among_sql, large_schools
+from chalkline.plans.models.review_lists import (
+    id_range_sql,
+    most_reviewed,
+    review_chunks_sql,
+    review_summary_sql,
+    whole_lists_sql,
+)
 from chalkline.sources.tables import read_table
 from chalkline.sources.warehouse import Warehouse
 
@@ -27,41 +36,45 @@ REPRESENTATIVE_ORDER = [
     "address",
 ]
 
+_RATINGS = ", ".join(column for column in PERFORMANCE.columns if column not in SCHOOL)
+_COLUMNS = f"""place.*, details.* EXCEPT (school_id, school_name, address, school_types), {_RATINGS},
+               summary.* EXCEPT (school_id, review_count)"""
 
-def mart_sql(location: str, details: str, performance: str, fact: str) -> str:
-    """The mart with its ``school_id``, over the named relations: every location, details and performance row combined.
 
-    Performance is the one side that repeats without limit. Its copies are counted, joined last in
-    blocks that go to different tasks, and only then written out again. That join is null-safe so
-    that Spark can split it further (see ``skew_safe_join``).
+def mart_sql(dimensions: Sequence[str], summary: str, large_summary: str, large: Collection[str]) -> str:
+    """The mart with its ``school_id``: every row of the location, details and performance relations combined.
+
+    Ordinary schools take their reviews from the query ``summary``, and all four sides are joined on
+    one partitioning. The ``large`` ones take them from ``large_summary`` and are spread over tasks.
     """
-    ratings = ", ".join(column for column in PERFORMANCE.columns if column not in SCHOOL)
-    return f"""
-        WITH chunks AS ({review_chunks_sql(fact)}),
-        summary AS ({review_summary_sql("chunks")}),
-        counted AS (SELECT school_id, {ratings}, count(*) AS copies FROM {performance} GROUP BY ALL),
-        blocks AS (
-            SELECT *, explode(sequence(0, copies - 1, {COPIES_PER_BLOCK})) AS first_copy
-            FROM counted
-            WHERE school_id IS NOT NULL
-        )
-        SELECT place.*,
-               details.* EXCEPT (school_id, school_name, address, school_types),
-               {ratings},
-               summary.* EXCEPT (school_id, review_count)
+    location, details, performance, summary = _only(f"NOT {is_among_sql(large)}", *dimensions, f"({summary})")
+    ordinary = f"""
+        SELECT {_COLUMNS}
         FROM {location} AS place
         JOIN {details} AS details ON details.school_id = place.school_id
-        JOIN (SELECT DISTINCT school_id, first_copy FROM blocks) AS needed ON needed.school_id = place.school_id
-        LEFT JOIN summary ON summary.school_id = place.school_id
-        JOIN blocks ON blocks.school_id <=> place.school_id AND blocks.first_copy = needed.first_copy
-        LATERAL VIEW explode(sequence(1, least(copies - blocks.first_copy, {COPIES_PER_BLOCK}))) AS copy_no
+        JOIN {performance} AS performance ON performance.school_id = place.school_id
+        LEFT JOIN {summary} AS summary ON summary.school_id = place.school_id
     """
+    if not large:
+        return ordinary
+    return f"{ordinary} UNION ALL ({_spread_sql(*_only(is_among_sql(large), *dimensions, f'({large_summary})'))})"
+
 
+def mart_over_fact_sql(spark: SparkSession, dimensions: Sequence[str], fact: str) -> str:
+    """``mart_sql`` over relations in the catalog, planned for the schools that are large in them now."""
+    reviews = spark.table(fact)
+    reviewed = most_reviewed(reviews.where("school_id IS NOT NULL"))
+    chunks = review_chunks_sql(fact, id_range_sql(reviewed, reviews.count() if reviewed else 0))
+    large = reviewed | _most_delivered(spark.table(dimensions[-1]))
+    return mart_sql(dimensions, whole_lists_sql(fact), review_summary_sql(f"({chunks})"), large)
 
-def school_mart(schools: DataFrame, fact: DataFrame) -> DataFrame:
-    """The mart with its ``school_id``, for a DataFrame of source schools and one of review facts."""
+
+def mart_from_chunks(schools: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The mart with its ``school_id``, from source schools that have that column and from chunks of review lists."""
     dimensions = [f"({dimension.sql('{schools}')})" for dimension in DIMENSIONS]
-    return schools.sparkSession.sql(mart_sql(*dimensions, "{fact}"), schools=schools, fact=fact)
+    summary = review_summary_sql("{chunks}")
+    query = mart_sql(dimensions, summary, summary, _most_delivered(schools))
+    return schools.sparkSession.sql(query, schools=schools.drop("school_id"), chunks=chunks)
 
 
 def one_row_per_school(schools: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -99,3 +112,31 @@ def mart_one_row_per_school(spark: SparkSession, data_dir: str, warehouse: Wareh
     schools = read_table(spark, data_dir, "geoencoded_schools")
     mart = one_row_per_school(schools, read_table(spark, data_dir, "reviews_sentiment"))
     return (warehouse or Warehouse.scratch(spark)).replace(ONE_ROW_MART, mart)
+
+
+def _most_delivered(schools: DataFrame) -> dict[str, int]:
+    return large_schools(schools.where("school_id IS NOT NULL"), COPIES_PER_BLOCK)
+
+
+def _only(condition: str, *relations: str) -> list[str]:
+    return [f"(SELECT * FROM {relation} WHERE {condition})" for relation in relations]
+
+
+def _spread_sql(location: str, details: str, performance: str, summary: str) -> str:
+    """The mart for large schools.
+
+    Performance is the one side that repeats without limit. Its copies are counted, joined last in
+    blocks that go to different tasks, and only then written out again. That join is null-safe so
+    that Spark can split it further (see ``skew_safe_join``).
+    """
+    return f"""
+        WITH counted AS (SELECT school_id, {_RATINGS}, count(*) AS copies FROM {performance} GROUP BY ALL),
+        blocks AS (SELECT *, explode(sequence(0, copies - 1, {COPIES_PER_BLOCK})) AS first_copy FROM counted)
+        SELECT {_COLUMNS}
+        FROM {location} AS place
+        JOIN {details} AS details ON details.school_id = place.school_id
+        JOIN (SELECT DISTINCT school_id, first_copy FROM blocks) AS needed ON needed.school_id = place.school_id
+        LEFT JOIN {summary} AS summary ON summary.school_id = place.school_id
+        JOIN blocks ON blocks.school_id <=> place.school_id AND blocks.first_copy = needed.first_copy
+        LATERAL VIEW explode(sequence(1, least(copies - blocks.first_copy, {COPIES_PER_BLOCK}))) AS copy_no
+    """

@@ -1,50 +1,64 @@
-"""A stored copy of the mart in which only the schools with new staging rows are computed again."""
+"""A stored copy of the mart in which only the schools with new staging rows are computed again.
+
+Each staging load is read once. Its school rows and the finished chunks of its review lists go to two
+tables that are sorted by ``school_id``, a hash. A refresh reads only the touched schools from those,
+and Parquet's statistics let it skip the row groups of all others.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.keys import SCHOOL, school_id
 from chalkline.operators.joins import salted_join
-from chalkline.operators.lineage import materialize, union_all
+from chalkline.operators.lineage import materialize
 from chalkline.plans.feeds.loading import load_feeds, seed_staging
-from chalkline.plans.feeds.records import FEEDS, REVIEW_FEED, SCHOOL_FEED
+from chalkline.plans.feeds.records import FEEDS
+from chalkline.plans.feeds.withdrawal import WITHDRAWN_FILES
 from chalkline.plans.models.facts import review_facts
-from chalkline.plans.models.marts import school_mart
+from chalkline.plans.models.marts import mart_from_chunks
+from chalkline.plans.models.review_lists import bounded_chunks
 from chalkline.sources.keyed import KeyedTable
-from chalkline.sources.landing import landed_files
+from chalkline.sources.landing import Landing
 from chalkline.sources.tables import single_row
-from chalkline.sources.warehouse import Warehouse
+from chalkline.sources.warehouse import LOAD_COLUMN, Warehouse
 
 STORED_MART = "analytics.stored_school_mart"
+MART_SCHOOLS = "analytics.stored_mart_schools"
+MART_CHUNKS = "analytics.stored_mart_chunks"
 
-# One row per refresh: the newest load of each staging table that the stored mart then reflected.
+# One row per intake: the newest load of each staging table that the two tables above then reflected.
 MART_PROGRESS = "analytics.stored_school_mart_progress"
 
+# Up to so many touched schools are named in the scans. More are joined, as they touch most row groups anyway.
+MAX_NAMED_SCHOOLS = 500
+
 
 def stored_mart(warehouse: Warehouse) -> KeyedTable:
-    """The stored mart; it is built in full from the staging tables if it does not exist yet."""
+    """The stored mart. It is built in full if it does not exist yet, or if files have been withdrawn since."""
     mart = KeyedTable(warehouse, STORED_MART, ["school_id"])
-    if not mart.exists():
-        progress = _staging_progress(warehouse)
-        rows = school_mart(warehouse.read(SCHOOL_FEED.table), review_facts(warehouse.read(REVIEW_FEED.table)))
-        mart.upsert(rows, also={MART_PROGRESS: progress})
+    if mart.stamp() <= _newest(warehouse, WITHDRAWN_FILES):
+        _take_in(warehouse, start_over=True)
+        mart.replace(_mart_rows(warehouse, lambda rows: rows).sortWithinPartitions("school_id"))
     return mart
 
 
 def refresh_mart(warehouse: Warehouse) -> DataFrame:
     """Replace the stored rows of the schools that staging has news about, and report what changed for them."""
     mart = stored_mart(warehouse)
-    progress = _staging_progress(warehouse)
-    touched = materialize(_touched_schools(warehouse))
+    _take_in(warehouse, start_over=False)
+    touched = materialize(_touched_schools(warehouse, after=mart.stamp()))
+    some_ids = [row.school_id for row in touched.take(MAX_NAMED_SCHOOLS + 1)]
 
     def of_touched(rows: DataFrame) -> DataFrame:
+        if len(some_ids) <= MAX_NAMED_SCHOOLS:
+            return rows.where(F.col("school_id").isin(some_ids))
         return salted_join(rows, touched.select("school_id"), ["school_id"], "semi")
 
     before = after = of_touched(mart.read().select("school_id", "polarity"))
-    if not touched.isEmpty():
-        schools = of_touched(warehouse.read(SCHOOL_FEED.table).select("*", school_id())).drop("school_id")
-        fact = of_touched(review_facts(warehouse.read(REVIEW_FEED.table)).drop("review"))
-        mart.upsert(school_mart(schools, fact), also={MART_PROGRESS: progress})
+    if some_ids:
+        mart.upsert(_mart_rows(warehouse, of_touched))
         after = mart.last_change()
     return (
         _figures(after, "after")
@@ -60,25 +74,46 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str, warehouse: Ware
     warehouse = warehouse or Warehouse.scratch(spark)
     seed_staging(warehouse, data_dir)
     stored_mart(warehouse)
-    load_feeds(warehouse, landed_files(spark, data_dir))
+    load_feeds(warehouse, Landing.of(spark, data_dir))
     return refresh_mart(warehouse)
 
 
-def _staging_progress(warehouse: Warehouse) -> DataFrame:
-    newest = {feed.name: max(warehouse.stamps(feed.table), default="") for feed in FEEDS}
-    return single_row(warehouse.spark, **newest)
+def _take_in(warehouse: Warehouse, start_over: bool) -> None:
+    """Add the staging loads that they do not reflect yet to the tables of school rows and chunks."""
+    newest = {feed.name: _newest(warehouse, feed.table) for feed in FEEDS}
+    reflected = dict.fromkeys(newest, "")
+    if not start_over:
+        reflected = warehouse.read(MART_PROGRESS).select([F.max(name).alias(name) for name in newest]).first().asDict()
+        if reflected == newest:
+            return
+    schools, reviews = (warehouse.read_loads(feed.table, after=reflected[feed.name]) for feed in FEEDS)
+    news = {
+        MART_SCHOOLS: _by_school(schools.dropna(subset=SCHOOL).select(school_id(), "*").drop("path", LOAD_COLUMN)),
+        MART_CHUNKS: _by_school(bounded_chunks(review_facts(reviews).where("school_id IS NOT NULL"))),
+        MART_PROGRESS: single_row(warehouse.spark, **newest),
+    }
+    warehouse.load(append=news, retire={table: warehouse.stamps(table) for table in news if start_over})
 
 
-def _touched_schools(warehouse: Warehouse) -> DataFrame:
-    """``(school_id, new_reviews)`` for the schools in the staging loads that the stored mart does not reflect yet."""
-    reflected = warehouse.read(MART_PROGRESS).orderBy([F.desc(feed.name) for feed in FEEDS]).first()
-    news = union_all(
-        warehouse.read_loads(feed.table, after=reflected[feed.name])
-        .dropna(subset=SCHOOL)
-        .select(school_id(), F.lit(feed is REVIEW_FEED).alias("is_review"))
-        for feed in FEEDS
-    )
-    return news.groupBy("school_id").agg(F.count_if("is_review").alias("new_reviews"))
+def _mart_rows(warehouse: Warehouse, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    chunks = warehouse.read_loads(MART_CHUNKS).withColumn("chunk_no", F.struct(LOAD_COLUMN, "chunk_no"))
+    return mart_from_chunks(chosen(warehouse.read(MART_SCHOOLS)), chosen(chunks))
+
+
+def _touched_schools(warehouse: Warehouse, after: str) -> DataFrame:
+    """``(school_id, new_reviews)`` for the schools taken in after the load with this stamp."""
+    schools = warehouse.read_loads(MART_SCHOOLS, after).selectExpr("school_id", "0L AS review_count")
+    news = schools.union(warehouse.read_loads(MART_CHUNKS, after).select(schools.columns))
+    return news.groupBy("school_id").agg(F.sum("review_count").alias("new_reviews"))
+
+
+def _by_school(rows: DataFrame) -> DataFrame:
+    """Sort by school. The second key lets a large one span several tasks."""
+    return rows.repartitionByRange("school_id", F.hash(*rows.columns)).sortWithinPartitions("school_id")
+
+
+def _newest(warehouse: Warehouse, table: str) -> str:
+    return max(warehouse.stamps(table), default="")
 
 
 def _figures(mart_rows: DataFrame, when: str) -> DataFrame:

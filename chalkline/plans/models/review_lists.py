@@ -1,15 +1,21 @@
 """Each school's sentiments and highlights, joined into three texts.
 
-The lists are built in two steps. Chunks of bounded size are sorted and joined in parallel; only
-their finished texts then meet in the school's row. A school whose lists would be too long for one
-row (Spark's limit is 2 GB) can be read chunk by chunk from ``school_review_chunks``.
+An ordinary school's reviews are shuffled once and joined in one step. Those of a large school are
+first sorted and joined in chunks, in parallel, and only the finished texts meet in its row. A school
+whose lists would be too long for one row (Spark's limit is 2 GB) can be read from ``school_review_chunks``.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.keys import school_id
+from chalkline.functions.text import sql_literal
+from chalkline.operators.joins import skew_safe_join
+from chalkline.operators.lineage import materialize
 from chalkline.plans.models.facts import review_facts
+from chalkline.plans.models.large_schools import is_among_sql, large_schools
 from chalkline.sources.tables import read_table
 
 # Each list, with the review column that it joins and the separator.
@@ -19,23 +25,53 @@ LISTS = {
     "negative_highlights": ("negative_highlights", " "),
 }
 
-IDS_PER_CHUNK = 2**16
+REVIEWS_PER_CHUNK = 2**16
+
+
+def most_reviewed(reviews: DataFrame) -> dict[str, int]:
+    """The large schools among rows with a ``school_id``: those whose reviews do not fit one chunk."""
+    return large_schools(reviews, REVIEWS_PER_CHUNK)
+
+
+def whole_lists_sql(reviews: str, order: str = "review_id") -> str:
+    """Each school's number of reviews, mean polarity and complete lists. ``{}`` in the order is the listed column."""
+    lists = ", ".join(
+        f"coalesce(listagg({column}, '{separator}') WITHIN GROUP (ORDER BY {order.format(column)}), '') AS {name}"
+        for name, (column, separator) in LISTS.items()
+    )
+    return f"SELECT school_id, count(*) AS review_count, avg(polarity) AS polarity, {lists} FROM {reviews} GROUP BY ALL"
 
 
-def review_chunks_sql(fact: str) -> str:
-    """The totals and lists of each school and range of ``review_id``. A list without values is null."""
+def review_chunks_sql(fact: str, chunk_no: str) -> str:
+    """The totals and lists of each school and chunk, in the order of ``review_id``. A list without values is null."""
     lists = ", ".join(
         f"listagg({column}, '{separator}') WITHIN GROUP (ORDER BY review_id) AS {name}"
         for name, (column, separator) in LISTS.items()
     )
     return f"""
-        SELECT school_id, review_id DIV {IDS_PER_CHUNK} AS chunk_no, count(*) AS review_count,
+        SELECT school_id, {chunk_no} AS chunk_no, count(*) AS review_count,
                count(polarity) AS scored_count, sum(polarity) AS polarity_sum, {lists}
         FROM {fact}
-        GROUP BY school_id, chunk_no
+        GROUP BY ALL
     """
 
 
+def id_range_sql(review_counts: Mapping[str, int], all_reviews: int) -> str:
+    """A chunk number for the reviews of these schools: a range of ids that holds one chunk of them on average."""
+    widths = [f"{sql_literal(key)}, {all_reviews * REVIEWS_PER_CHUNK // own}L" for key, own in review_counts.items()]
+    return f"coalesce(review_id DIV try_element_at(map({', '.join(widths)}), school_id), 0)" if widths else "0L"
+
+
+def bounded_chunks(fact: DataFrame) -> DataFrame:
+    """Chunks of fewer than twice ``REVIEWS_PER_CHUNK`` reviews, numbered from 0. An ordinary school has just one."""
+    ranged = fact.withColumn("id_range", F.expr(f"review_id DIV {REVIEWS_PER_CHUNK}"))
+    before = F.sum("count").over(Window.partitionBy("school_id").orderBy("id_range")) - F.col("count")
+    numbers = ranged.groupBy("school_id", "id_range").count().withColumn("number", F.floor(before / REVIEWS_PER_CHUNK))
+    later_chunks = materialize(numbers.where("number > 0").drop("count"))
+    numbered = skew_safe_join(ranged, later_chunks, ["school_id", "id_range"], "left", nulls_match=True)
+    return fact.sparkSession.sql(review_chunks_sql("{fact}", "coalesce(number, 0)"), fact=numbered)
+
+
 def review_summary_sql(chunks: str) -> str:
     """Each school's number of reviews, mean polarity and complete lists, from its chunks."""
     lists = ", ".join(
@@ -58,7 +94,7 @@ def chunks_by_text(reviews: DataFrame) -> DataFrame:
     """
     same_text = ["school_id", "review"]
     positioned = (
-        reviews.groupBy(school_id(), "review", *[column for column, _ in LISTS.values()])
+        reviews.groupBy(*same_text, *[column for column, _ in LISTS.values()])
         .agg(F.count("*").alias("copies"), F.count("polarity").alias("scored"), F.sum("polarity").alias("polarity"))
         .repartitionByRange(*same_text)
         .sortWithinPartitions(*same_text)
@@ -73,16 +109,23 @@ def chunks_by_text(reviews: DataFrame) -> DataFrame:
         for name, (column, separator) in LISTS.items()
     ]
     totals = {"review_count": "copies", "scored_count": "scored", "polarity_sum": "polarity"}
-    chunks = positioned.groupBy("school_id", F.expr(f"position DIV {IDS_PER_CHUNK} AS chunk_no"))
+    chunks = positioned.groupBy("school_id", F.expr(f"position DIV {REVIEWS_PER_CHUNK} AS chunk_no"))
     return chunks.agg(*[F.sum(column).alias(name) for name, column in totals.items()], *lists)
 
 
 def school_review_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each school's reviews, with lists that come out the same in every run."""
-    chunks = chunks_by_text(read_table(spark, data_dir, "reviews_sentiment"))
-    return spark.sql(review_summary_sql("{chunks}"), chunks=chunks)
+    reviews = read_table(spark, data_dir, "reviews_sentiment").select(school_id(), "*")
+    large = most_reviewed(reviews)
+    # Lists do not shrink before a shuffle, and each would take its own copy of the review text along.
+    ordinary = reviews.where(f"NOT {is_among_sql(large)}").repartition("school_id")
+    summaries = spark.sql(whole_lists_sql("{reviews}", order="review, {}"), reviews=ordinary)
+    if not large:
+        return summaries
+    chunks = chunks_by_text(reviews.where(is_among_sql(large)))
+    return summaries.union(spark.sql(review_summary_sql("{chunks}"), chunks=chunks))
 
 
 def school_review_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mart's review lists in chunks of bounded size, for schools too large for one row."""
-    return spark.sql(review_chunks_sql("{fact}"), fact=review_facts(read_table(spark, data_dir, "reviews_sentiment")))
+    return bounded_chunks(review_facts(read_table(spark, data_dir, "reviews_sentiment")))

@@ -6,32 +6,36 @@ resumes after the last finished stage; give each new delivery of data a new id.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chalkline.operators.lineage import materialize
 from chalkline.plans.crawl.listings import load_school_cards
 from chalkline.plans.crawl.reviews import load_school_reviews
 from chalkline.plans.feeds.loading import load_feeds, seed_staging
-from chalkline.plans.feeds.records import REVIEW_FEED, SCHOOL_FEED
+from chalkline.plans.feeds.records import FEEDS, REVIEW_FEED, SCHOOL_FEED, accepted, parse_records, rejected
 from chalkline.plans.models.build import build_models
 from chalkline.plans.models.marts import SCHOOL_MART
 from chalkline.plans.schools.exports import school_source
 from chalkline.plans.sentiment.scoring import review_source
 from chalkline.sources.csv_files import write_csv
-from chalkline.sources.landing import landed_files, read_landing_folder
+from chalkline.sources.landing import Landing, read_landing_folder
 from chalkline.sources.tables import read_spread, read_table, single_row
 from chalkline.sources.warehouse import Warehouse
 
 CRAWLED_SCHOOLS = "staging.crawled_schools"
 CRAWLED_REVIEWS = "staging.crawled_reviews"
 FINISHED_EXPORTS = "staging.finished_exports"
+EXPORTED_SCHOOLS = "staging.exported_schools"
+EXPORTED_REVIEWS = "staging.exported_reviews"
+UNLOADABLE_EXPORTS = "quarantine.exported_records"
 
 
 def crawl_to_mart_run(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_id: str = "crawl"
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Go from the landed listing and review pages to the school mart.
 
     The mart is built from the raw rows that this run adds, not from those of earlier crawls.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
+    warehouse, run_id = _run_in(spark, warehouse, run_id)
     listing_pages, review_pages = (read_spread(spark, data_dir, pages) for pages in ("listing_pages", "review_pages"))
     raw_schools = load_school_cards(warehouse, listing_pages, f"{run_id}-cards")
     raw_reviews = load_school_reviews(warehouse, raw_schools, review_pages, f"{run_id}-reviews")
@@ -42,10 +46,13 @@ def crawl_to_mart_run(
 
 
 def raw_to_mart_run(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_id: str = "raw"
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Export the raw schools and reviews as CSV feeds, load those files into staging, and build the mart."""
-    warehouse = warehouse or Warehouse.scratch(spark)
+    """Export the raw schools and reviews as CSV feeds, load those files into staging, and build the mart.
+
+    Every export holds all raw rows, so its records take the place of those of the run before.
+    """
+    warehouse, run_id = _run_in(spark, warehouse, run_id)
     export_id = f"{run_id}-exports"
     if not warehouse.finished(export_id):
         folder = warehouse.new_folder("exports")
@@ -55,18 +62,29 @@ def raw_to_mart_run(
         write_csv(reviews, f"{folder}/{REVIEW_FEED.name}")
         warehouse.load(export_id, append={FINISHED_EXPORTS: single_row(spark, folder=folder)})
 
-    load_feeds(warehouse, read_landing_folder(spark, warehouse.read_load(FINISHED_EXPORTS, export_id).first().folder))
-    return _mart_over(warehouse, SCHOOL_FEED.table, REVIEW_FEED.table)
+    if not warehouse.finished(f"{run_id}-records"):
+        files = read_landing_folder(spark, warehouse.read_load(FINISHED_EXPORTS, export_id).first().folder)
+        schools, reviews = (materialize(parse_records(files, feed)) for feed in FEEDS)
+        tables = {EXPORTED_SCHOOLS: accepted(schools), EXPORTED_REVIEWS: accepted(reviews)}
+        unloadable = rejected(schools).union(rejected(reviews))
+        warehouse.load(f"{run_id}-records", replace={**tables, UNLOADABLE_EXPORTS: unloadable})
+    return _mart_over(warehouse, EXPORTED_SCHOOLS, EXPORTED_REVIEWS)
 
 
 def files_to_mart_run(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Add the landed CSV files to the staging tables and rebuild the models up to the mart."""
     warehouse = warehouse or Warehouse.scratch(spark)
     seed_staging(warehouse, data_dir)
-    load_feeds(warehouse, landed_files(spark, data_dir))
+    load_feeds(warehouse, Landing.of(spark, data_dir))
     return _mart_over(warehouse, SCHOOL_FEED.table, REVIEW_FEED.table)
 
 
+def _run_in(spark: SparkSession, warehouse: Warehouse | None, run_id: str | None) -> tuple[Warehouse, str]:
+    if warehouse and not run_id:
+        raise ValueError("A run in a lasting warehouse needs a run_id: a new one to start, or an old one to resume.")
+    return warehouse or Warehouse.scratch(spark), run_id or "trial"
+
+
 def _sources_from(raw_schools: DataFrame, raw_reviews: DataFrame, data_dir: str) -> tuple[DataFrame, DataFrame]:
     spark = raw_schools.sparkSession
     gazetteer, lexicon = read_table(spark, data_dir, "gazetteer"), read_table(spark, data_dir, "sentiment_lexicon")

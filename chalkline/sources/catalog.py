@@ -44,6 +44,11 @@ class Catalog:
         partitions = " ".join(f"PARTITION ({partition_column} = {sql_literal(value)})" for value in values)
         self._spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {partitions}")
 
+    def drop_partition(self, table: str, partition_column: str, value: str) -> None:
+        """Hide a partition folder from the table's readers."""
+        partition = f"PARTITION ({partition_column} = {sql_literal(value)})"
+        self._spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {partition}")
+
     def point_at(self, table: str, schema: StructType, location: str) -> None:
         """Have a table read the Parquet data at a location, in place of whatever it read before."""
         self._create_layer(table)

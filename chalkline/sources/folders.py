@@ -1,11 +1,15 @@
 """The few file system calls that Spark has no Python API for, on any Hadoop-compatible storage."""
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 from chalkline.session import scratch_folder
 
+_made_in_scope: ContextVar[list["Folder"]] = ContextVar("made_in_scope")
+
 
 class Folder:
     """A location on the local disk, HDFS or an object store."""
@@ -14,16 +18,38 @@ class Folder:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._path_class(str(location))
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.uri: str = self._files.makeQualified(path).toString()
+        qualified = self._files.makeQualified(path)
+        self.uri: str = qualified.toString()
+        self.escaped_uri: str = qualified.toUri().toASCIIString()
+        self.path: str = qualified.toUri().getPath()
 
     @classmethod
     def temporary(cls, spark: SparkSession, purpose: str) -> "Folder":
-        """Make a new folder inside the shared folder, and have it removed when the application ends."""
+        """Make a new folder inside the shared folder, to be removed when the ``scope`` or the application ends."""
         folder = cls(spark, scratch_folder(spark, purpose))
         folder._files.mkdirs(folder._path(""))
         folder._files.deleteOnExit(folder._path(""))
+        _made_in_scope.get([]).append(folder)
         return folder
 
+    @staticmethod
+    @contextmanager
+    def scope() -> Iterator[None]:
+        """Remove at the end of a block the temporary folders that this thread made in it, and no others."""
+        made: list[Folder] = []
+        token = _made_in_scope.set(made)
+        try:
+            yield
+        finally:
+            _made_in_scope.reset(token)
+            for folder in made:
+                folder._files.delete(folder._path(""), True)
+                folder._files.cancelDeleteOnExit(folder._path(""))
+
+    def modified_millis(self) -> int:
+        """When the file or folder at this location was last changed, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._path("")).getModificationTime()
+
     def has(self, relative: str) -> bool:
         """Whether a file or folder of this name lies here."""
         return self._files.exists(self._path(relative))

@@ -39,6 +39,15 @@ class KeyedTable:
         """Whether anything has been stored yet."""
         return self.warehouse.has(self._base)
 
+    def stamp(self) -> str:
+        """The stamp of the newest load that wrote to the table, or an empty one."""
+        return max([*self.warehouse.stamps(self._base), *self.warehouse.stamps(self._changes)], default="")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Store the rows in place of all others."""
+        self.warehouse.load(replace={self._base: rows})
+        self._publish()
+
     def read(self) -> DataFrame:
         """The current rows; later upserts do not change what this DataFrame holds."""
         return self.warehouse.spark.sql(self._query())
@@ -50,7 +59,7 @@ class KeyedTable:
         else:
             self.warehouse.load(load_id, replace={self._base: rows}, append=also)
         if len(self._unfolded()) >= self.fold_after:
-            self.warehouse.load(replace={self._base: self.read()})
+            self.warehouse.load(replace={self._base: self.read().sortWithinPartitions(*self.keys)})
         self._publish()
 
     def merge(

@@ -1,39 +1,101 @@
 """Inputs that may be plain files in place of a table: the landed CSV files and the crawler's city list.
 
-Under the data folder, ``landing/<feed>/*.csv`` stands in for the table ``stage_files``, and
-``crawl_cities.txt`` for the table ``crawl_cities``. The jobs see the same columns either way.
+Under the data folder, the tree ``landing/<feed>/`` stands in for the table ``stage_files``, and
+``crawl_cities.txt`` for the table ``crawl_cities``. Every file in the tree counts, whatever its depth,
+extension or size. Only names that start with ``_`` or ``.`` are passed over, as writers use those for
+markers and unfinished files.
+
+Landed files have the columns of ``stage_files``, and the ``size_bytes``, MD5 ``checksum`` and SHA-256
+``digest`` of the whole file. A large file comes as several rows, each a small CSV file of its own.
+Exactly one row of each file ``is_last``, and only that one is sure to have the two hashes.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalkline.operators.lineage import union_all
 from chalkline.sources.folders import Folder
+from chalkline.sources.large_files import read_in_parts
 from chalkline.sources.tables import file_stream, read_stream, read_table, spread
 
 LANDING_FOLDER = "landing"
 CITY_LIST = "crawl_cities.txt"
 
+LISTED = ["path", "feed", "modified_at", "size_bytes"]
+PART_BYTES = 32 * 2**20
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
+@dataclass(frozen=True)
+class Landing:
+    """The files landed so far. ``listing`` has one row for each, with the ``LISTED`` columns.
+
+    ``read`` takes a condition on those columns and gives the files that meet it, without opening the others.
+    """
+
+    listing: DataFrame
+    read: Callable[[Column], DataFrame]
+
+    @classmethod
+    def below(cls, spark: SparkSession, root: str) -> "Landing":
+        """The files in the feed folders below a root."""
+        scan = _scan(spark.read, root)
+        filled, empty = _in_feeds(scan, root), _empty_files(scan, root)
+        extra = [] if empty is None else [empty]
+        return cls(
+            union_all(files.select(LISTED) for files in [filled, *extra]),
+            lambda which: union_all([_with_content(filled.where(which)), *(files.where(which) for files in extra)]),
+        )
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str, *, to_parse: bool = True) -> "Landing":
+        """The files of a data folder. Unless they are only looked at, they are dealt out over the cores."""
+        if Folder(spark, data_dir).has(LANDING_FOLDER):
+            return cls.below(spark, f"{data_dir}/{LANDING_FOLDER}")
+        table = read_table(spark, data_dir, "stage_files")
+        files = described(spread(table, data_dir, "stage_files") if to_parse else table)
+        return cls(described(table).select(LISTED), files.where)
+
+
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files ``<root>/<feed>/*.csv``, one row each. Spark passes over files of zero bytes."""
-    return _csv_files(spark.read, root)
+    """All files in the feed folders below a root."""
+    return Landing.below(spark, root).read(F.lit(True))
 
 
 def landed_files(spark: SparkSession, data_dir: str, *, to_parse: bool = True) -> DataFrame:
-    """The landed files, one row each. Unless they are only looked at, they are dealt out over the cores."""
-    if Folder(spark, data_dir).has(LANDING_FOLDER):
-        return read_landing_folder(spark, f"{data_dir}/{LANDING_FOLDER}")
-    files = read_table(spark, data_dir, "stage_files")
-    return spread(files, data_dir, "stage_files") if to_parse else files
+    """All files of a data folder."""
+    return Landing.of(spark, data_dir, to_parse=to_parse).read(F.lit(True))
 
 
 def arriving_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like ``landed_files``, but as a stream of the files as they land."""
+    """Like ``landed_files``, but as a stream and without the hashes. See also ``unstreamed_files``."""
     if Folder(spark, data_dir).has(LANDING_FOLDER):
-        return _csv_files(file_stream(spark), f"{data_dir}/{LANDING_FOLDER}")
-    return spread(read_stream(spark, data_dir, "stage_files"), data_dir, "stage_files")
+        root = f"{data_dir}/{LANDING_FOLDER}"
+        files = _with_content(_in_feeds(_scan(file_stream(spark), root), root))
+    else:
+        files = described(spread(read_stream(spark, data_dir, "stage_files"), data_dir, "stage_files"))
+    return files.drop("checksum", "digest")
+
+
+def unstreamed_files(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The real files of zero bytes, if there are any. Their arrival starts a micro-batch, but gives it no row."""
+    if not Folder(spark, data_dir).has(LANDING_FOLDER):
+        return None
+    root = f"{data_dir}/{LANDING_FOLDER}"
+    return _empty_files(_scan(spark.read, root), root)
+
+
+def described(files: DataFrame) -> DataFrame:
+    """Rows of ``stage_files`` as landed files. Rows that already are such come back as they are."""
+    if "is_last" in files.columns:
+        return files
+    return _in_one_part(files.withColumn("size_bytes", F.octet_length("content").cast("long")))
 
 
 def city_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +105,44 @@ def city_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "crawl_cities")
 
 
-def _csv_files(reader, root: str) -> DataFrame:
-    files = reader.load(f"{root}/*", "binaryFile", _BINARY_FILE_SCHEMA, pathGlobFilter="*.csv")
-    relative_path = F.substring_index("path", "/", -2)
-    return files.select(
-        relative_path.alias("path"),
-        F.substring_index(relative_path, "/", 1).alias("feed"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string"),
-    )
+def _scan(reader, root: str) -> DataFrame:
+    """Places and sizes are taken from the listing, so a filter on them skips files before they are opened."""
+    files = reader.load(root, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+    listed = {"uri": "file_path", "modified_at": "file_modification_time", "size_bytes": "file_size"}
+    return files.selectExpr(*[f"_metadata.{field} AS {name}" for name, field in listed.items()], "string(content)")
+
+
+def _with_content(files: DataFrame) -> DataFrame:
+    is_small = F.col("size_bytes") <= PART_BYTES
+    large = read_in_parts(files.where(~is_small).drop("content"), PART_BYTES)
+    large = large.withColumn("content", F.col("content").cast("string"))
+    return _in_one_part(files.where(is_small)).unionByName(large).drop("uri")
+
+
+def _empty_files(scan: DataFrame, root: str) -> DataFrame | None:
+    """Spark lists files of zero bytes, but its scan passes over them."""
+    spark, uris = scan.sparkSession, scan.inputFiles()
+    if len(uris) == scan.count():
+        return None
+    listed = spark.createDataFrame(pa.table({"uri": uris}))
+    missed = _in_feeds(listed, root).join(_in_feeds(scan, root), "path", "anti").toArrow()
+    millis = [Folder(spark, unquote(uri)).modified_millis() for uri in missed["uri"].to_pylist()]
+    files = spark.createDataFrame(missed.append_column("millis", pa.array(millis, pa.int64())))
+    columns = ["path", "feed", "timestamp_millis(millis) AS modified_at", "0L AS size_bytes", "'' AS content"]
+    return _in_one_part(files.selectExpr(*columns))
+
+
+def _in_one_part(files: DataFrame) -> DataFrame:
+    return files.selectExpr("*", "true AS is_last", "md5(content) AS checksum", "sha2(content, 256) AS digest")
+
+
+def _in_feeds(files: DataFrame, root: str) -> DataFrame:
+    """Add the unescaped ``path`` below the root and the ``feed``. A file directly in the root is in no feed."""
+    path = F.substring(_plain("uri"), len(Folder(files.sparkSession, root).path) + 2, 2**30)
+    placed = files.select(path.alias("path"), F.substring_index(path, "/", 1).alias("feed"), "*")
+    return placed.where("path != feed")
+
+
+def _plain(uri: str) -> Column:
+    """The path of an escaped URI, without scheme and host."""
+    return F.url_decode(F.replace(F.regexp_replace(uri, "^[^/]*(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))

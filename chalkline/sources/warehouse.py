@@ -5,6 +5,7 @@ creates one marker file, and only then adds the folders to the catalog with ``AL
 
     <root>/<layer>/<table>/load=<stamp>/      rows appended to a table, one partition per load
     <root>/<layer>/<table>/version=<stamp>/   the whole of a replaced table
+    <root>/_retired/<stamp>.<stamp>.<table>   the first load takes the second one's rows out of the table
     <root>/_loads/<stamp>.<load id>           marks the load as finished
 
 A job that stops halfway therefore changes no table, and nothing is ever overwritten or deleted.
@@ -23,7 +24,6 @@ from pyspark.sql.types import StructType
 
 from chalkline.operators.concurrency import run_together
 from chalkline.schemas import SchemaMismatch
-from chalkline.session import scratch_folder
 from chalkline.sources.catalog import Catalog
 from chalkline.sources.folders import Folder
 
@@ -56,8 +56,8 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the session's shared folder, for a job that is run on its own."""
-        return cls(spark, scratch_folder(spark, "warehouse"), prefix=f"scratch_{uuid4().hex[:12]}_")
+        """A new, empty warehouse in the session's shared folder, which lasts until the application ends."""
+        return cls(spark, Folder.temporary(spark, "warehouse").uri, prefix=f"scratch_{uuid4().hex[:12]}_")
 
     def has(self, table: str) -> bool:
         """Whether any load has written to the table."""
@@ -97,8 +97,12 @@ class Warehouse:
         *,
         append: Mapping[str, DataFrame] | None = None,
         replace: Mapping[str, DataFrame] | None = None,
+        retire: Mapping[str, Iterable[str]] | None = None,
     ) -> str:
-        """Append to and replace tables, all or nothing, and return the load's id. An id is only ever loaded once."""
+        """Append to and replace tables, all or nothing, and return the load's id. An id is only ever loaded once.
+
+        ``retire`` names, for a table that is appended to, the stamps of earlier loads whose rows leave it.
+        """
         load_id = load_id or uuid4().hex
         if not re.fullmatch(r"[\w.-]+", load_id):
             raise ValueError(f"A load id holds only letters, digits, '_', '.' and '-', not {load_id!r}.")
@@ -115,11 +119,16 @@ class Warehouse:
         writes = [partial(rows.write.parquet, self._location(table, f"{kind}={stamp}")) for table, kind, rows in parts]
         run_together(self.spark, writes)
 
+        retired = [(table, old) for table, stamps in (retire or {}).items() for old in stamps]
+        for table, old in retired:
+            self._folder.write_bytes(f"_retired/{stamp}.{old}.{table}", b"")
         with self._lock:
             self._folder.touch(f"_loads/{stamp}.{load_id}")
             self._finished[load_id] = stamp
             for table, kind, rows in parts:
                 self._publish(table, kind, rows.schema, [stamp])
+            for table, old in retired:
+                self._retire(table, old)
         _log.info("Load %s published %s", load_id, ", ".join(table for table, _, _ in parts))
         return load_id
 
@@ -134,7 +143,7 @@ class Warehouse:
         return f"{self.root}/{area}/{_stamp_after(taken)}"
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced versions and of stopped loads, which may be removed while no job is running."""
+        """The folders of replaced versions and of retired or stopped loads; they may go while no job is running."""
         return [
             self._location(table, f"{kind}={stamp}")
             for (table, kind), stamps in self._written_folders().items()
@@ -153,6 +162,10 @@ class Warehouse:
             self.catalog.point_at(table, schema, self._location(table, f"{kind}={stamps[-1]}"))
             self._versions[table] = stamps[-1]
 
+    def _retire(self, table: str, stamp: str) -> None:
+        self.catalog.drop_partition(table, LOAD_COLUMN, stamp)
+        self._appends[table] = [other for other in self._appends[table] if other != stamp]
+
     def _written_folders(self) -> dict[tuple[str, str], list[str]]:
         stamps: dict[tuple[str, str], list[str]] = {}
         for path in self._folder.glob("*/*/*=*"):
@@ -165,6 +178,10 @@ class Warehouse:
             if stamps := sorted(set(written) & set(self._finished.values())):
                 schema = self.spark.read.parquet(self._location(table, f"{kind}={stamps[-1]}")).schema
                 self._publish(table, kind, schema, stamps)
+        for path in self._folder.glob("_retired/*"):
+            stamp, old, table = path.removeprefix("_retired/").split(".", 2)
+            if stamp in self._finished.values():
+                self._retire(table, old)
 
 
 def _stamp_after(stamps: Iterable[str]) -> str:

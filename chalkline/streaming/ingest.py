@@ -5,14 +5,19 @@ from pyspark.sql import functions as F
 
 from chalkline.plans.feeds.loading import load_feed, load_history
 from chalkline.plans.feeds.records import FEEDS, REVIEW_FEED, SCHOOL_FEED, Feed
-from chalkline.sources.landing import arriving_files
+from chalkline.sources.landing import arriving_files, unstreamed_files
 from chalkline.sources.warehouse import Warehouse
 from chalkline.streaming.runner import Stream, run_streams
 
 
-def feed_stream(warehouse: Warehouse, feed: Feed, files: DataFrame) -> Stream:
+def feed_stream(warehouse: Warehouse, feed: Feed, data_dir: str) -> Stream:
     """The stream that loads one feed. Its load history keeps a file from loading twice, however it arrives again."""
-    return Stream(warehouse, f"{feed.name}_feed", feed.files_in(files), lambda new, _: load_feed(warehouse, feed, new))
+
+    def store(files: DataFrame, _load_id: str) -> None:
+        empty = unstreamed_files(files.sparkSession, data_dir)
+        load_feed(warehouse, feed, files if empty is None else files.unionByName(empty.select(files.columns)))
+
+    return Stream(warehouse, f"{feed.name}_feed", feed.files_in(arriving_files(warehouse.spark, data_dir)), store)
 
 
 def daily_intake(warehouse: Warehouse) -> DataFrame:
@@ -41,11 +46,10 @@ def feeds_ingest_stream(
 ) -> DataFrame:
     """Load both feeds as independent streams, each from where it last stopped, and account for all files by day."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    files = arriving_files(spark, data_dir)
-    run_streams(*[feed_stream(warehouse, feed, files) for feed in FEEDS], every=every)
+    run_streams(*[feed_stream(warehouse, feed, data_dir) for feed in FEEDS], every=every)
     return daily_intake(warehouse)
 
 
 def _ingest(warehouse: Warehouse, feed: Feed, data_dir: str, every: str | None) -> DataFrame:
-    run_streams(feed_stream(warehouse, feed, arriving_files(warehouse.spark, data_dir)), every=every)
+    run_streams(feed_stream(warehouse, feed, data_dir), every=every)
     return warehouse.read(feed.table)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.keys import SCHOOL, fingerprint, school_id
 from chalkline.functions.sentiments import NEGATIVE, sentiment_counts
 from chalkline.operators.lineage import materialize
+from chalkline.operators.ranking import top_per_group
 from chalkline.plans.feeds.records import REVIEW_FEED, accepted, parse_records
 from chalkline.plans.sentiment.scoring import with_scores
 from chalkline.sources.keyed import KeyedTable
@@ -18,24 +19,25 @@ SCORED_REVIEWS = "staging.scored_reviews"
 SCHOOL_SUMMARY = "analytics.school_review_summary"
 CITY_SENTIMENT = "analytics.city_sentiment"
 
-# The copies of one review are first thinned out by this many tasks.
-COPY_SALTS = 256
-
 
 def scoring_stream(warehouse: Warehouse, raw_reviews: DataFrame, lexicon: DataFrame) -> Stream:
-    """The stream that scores each school's text the first time it is seen. Its state holds fingerprints, not texts."""
-    first_seen = (
-        raw_reviews.selectExpr(*SCHOOL, "review_text AS review")
-        .withColumns({"key": fingerprint(*SCHOOL, "review"), "salt": F.spark_partition_id() % COPY_SALTS})
-        .dropDuplicates(["key", "salt"])
-        .dropDuplicates(["key"])
-        .drop("key", "salt")
-    )
+    """The stream that scores each school's text the first time it is seen.
+
+    It has no state of its own: the ``review_key`` of the scored rows says which reviews are known.
+    """
 
     def store(reviews: DataFrame, load_id: str) -> None:
-        warehouse.load(load_id, append={SCORED_REVIEWS: with_scores(reviews, lexicon)})
+        first_seen = top_per_group(reviews, ["review_key"], ["review_key"])
+        if warehouse.has(SCORED_REVIEWS):
+            # While a micro-batch is small, its keys are broadcast and the stored ones are only scanned.
+            arrived = materialize(reviews.select("review_key").distinct())
+            known = warehouse.read(SCORED_REVIEWS).join(arrived, "review_key", "semi")
+            first_seen = first_seen.join(materialize(known.select("review_key")), "review_key", "anti")
+        warehouse.load(load_id, append={SCORED_REVIEWS: with_scores(first_seen, lexicon)})
 
-    return Stream(warehouse, "review_scoring", first_seen, store)
+    reviews = raw_reviews.selectExpr(*SCHOOL, "review_text AS review")
+    keyed = reviews.select(fingerprint(*SCHOOL, "review").alias("review_key"), "*")
+    return Stream(warehouse, "review_scoring", keyed, store)
 
 
 def summary_stream(warehouse: Warehouse, reviews: DataFrame) -> Stream:
@@ -86,7 +88,7 @@ def review_scoring_stream(
     warehouse = warehouse or Warehouse.scratch(spark)
     lexicon = read_table(spark, data_dir, "sentiment_lexicon")
     run_streams(scoring_stream(warehouse, read_stream(spark, data_dir, "raw_school_review"), lexicon), every=every)
-    return warehouse.read(SCORED_REVIEWS)
+    return warehouse.read(SCORED_REVIEWS).drop("review_key")
 
 
 def review_summary_stream(

@@ -16,7 +16,8 @@ class Stream:
     """A streaming DataFrame and the function that stores each of its micro-batches.
 
     ``store`` receives the rows and a load id that is the same whenever Spark replays the micro-batch,
-    so passing it to ``Warehouse.load`` stores the rows exactly once.
+    so passing it to ``Warehouse.load`` stores the rows exactly once. The intermediate results that it
+    writes to the shared folder are removed after each micro-batch.
     """
 
     warehouse: Warehouse
@@ -47,7 +48,8 @@ class Stream:
             # Spark only saves the state of a replayed micro-batch if its rows are read.
             rows.write.format("noop").mode("append").save()
         else:
-            self.store(rows, load_id)
+            with Folder.scope():
+                self.store(rows, load_id)
 
 
 def run_streams(*streams: Stream, every: str | None = None) -> None:

@@ -1,11 +1,17 @@
 """The interactive dashboard, and corners of the saved settings that the sample data does not reach."""
 
-from chalkline.plans.dashboard import selection
+from dataclasses import asdict
+
+import pytest
+
+from chalkline.definitions import sql_definition
+from chalkline.plans.dashboard import serving
 from chalkline.plans.dashboard.interactive import Dashboard
 from chalkline.plans.dashboard.panels import dashboard_filtered_schools
 from chalkline.plans.dashboard.selection import Selection
 from chalkline.sources.tables import read_table
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
+from tests.support.plans import physical_plan
 from tests.support.tables import defined_rows, frame, stored_rows
 
 
@@ -37,7 +43,62 @@ def test_tiles_take_halves_to_the_even_digit(spark):
     assert tiles.orderBy("tile_no").select("figure", "share").collect() == expected
 
 
-def test_many_settings_take_several_scans(spark, data_dirs, monkeypatch):
-    monkeypatch.setattr(selection, "SETTINGS_PER_SCAN", 7)
-    expected = defined_rows(data_dirs["odd"], "dashboard_filtered_schools")
-    assert_same_rows(dashboard_filtered_schools(spark, data_dirs["odd"]), expected)
+def test_hundreds_of_settings_take_one_scan(spark, data_dirs, data):
+    saved = stored_rows(data_dirs["odd"], "dashboard_filters")
+    data.land(
+        dashboard_filters=[saved[number % len(saved)] | {"filter_id": number} for number in range(400)],
+        dashboard_schools=stored_rows(data_dirs["odd"], "dashboard_schools"),
+    )
+    selected = dashboard_filtered_schools(spark, data.path)
+    assert physical_plan(selected).count("ReadSchema") == 1
+    assert_same_rows(selected, defined_rows(data.path, "dashboard_filtered_schools"))
+
+
+@pytest.mark.parametrize(
+    ("query", "found"),
+    [
+        ("[[:digit:]]", [1]),
+        ("^[[:alpha:][:space:]]+$", [0, 3]),
+        ("^[^[:^alpha:]]+$", [3]),
+        ("(?P<first_word>ACADEMY)", [0]),
+        ("academy(?#a comment [)", [0]),
+        ("(?P<x>l)(?P=x)", [3]),
+        (r"(?'x'l)\k{x}|(\d)\g2", [1, 3]),
+        ("[[]", [2]),
+        ("[q&&z]", [2]),
+        ("{a}", [2]),
+        (r"^\p{L}{,2}le$", [3]),
+        (r"\Q[b]\E", [2]),
+        ("[[:unknown:]]", []),
+        ("[a", []),
+    ],
+)
+def test_name_patterns_are_read_as_perl_reads_them(spark, query, found):
+    names = ["Oak Academy", "PS 11", "{A} & [B]", "Élle"]
+    schools = frame(spark, "dashboard_schools", [{"school_name": name, "lat": 0.0, "lon": 0.0} for name in names])
+    assert sorted(names.index(row.school_name) for row in Selection(query).apply(schools).collect()) == found
+
+
+def test_the_dashboard_is_served_from_its_newest_export(spark, data_dirs, warehouse):
+    written = sql_definition("dashboard_export")
+    read_back = f"SELECT * REPLACE (nullif(school_types, '') AS school_types) FROM ({written})"
+    odd, exported = data_dirs["odd"], {"dashboard_schools": read_back}
+    first = rows_of(serving.raw_to_dashboard_run(spark, odd, warehouse))
+    old_folder = warehouse.read(serving.CURRENT_EXPORT).first().folder
+    assert_same_rows(serving.raw_to_dashboard_run(spark, odd, warehouse), first)
+    assert [row.folder > old_folder for row in warehouse.read(serving.CURRENT_EXPORT).collect()] == [True]
+
+    details = defined_rows(odd, "dashboard_filtered_schools", **exported)
+    assert_same_rows(warehouse.read(serving.DETAIL_TABLE), details)
+    assert_same_rows(warehouse.read(serving.MAP_LAYER), defined_rows(odd, "dashboard_map_layer", **exported))
+    assert sum(row["school_rows"] for row in first) == len(details)
+
+
+def test_scores_that_differ_by_rounding_are_tied(spark, tmp_path, warehouse):
+    (tmp_path / "export" / "dashboard").mkdir(parents=True)
+    (tmp_path / "export" / "dashboard" / "schools.csv").write_text(
+        "Composite Score,lon,lat\n0.7,1,1\n0.7000000000001,1,1\n0.1000000000001,1,1\n"
+    )
+    everything = frame(spark, "dashboard_filters", [{"filter_id": 1} | asdict(Selection())])
+    figures = serving.serve_from_files(warehouse, str(tmp_path / "export"), everything).first()
+    assert (figures.top_performing, figures.average_composite_score) == (2, 0.0)

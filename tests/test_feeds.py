@@ -8,7 +8,7 @@ import pytest
 from chalkline.plans.feeds.inspection import stage_file_listing
 from chalkline.plans.feeds.loading import staging_bulk_load
 from chalkline.plans.feeds.records import FEEDS, REVIEW_FEED, SCHOOL_FEED, accepted, parse_records, rejected
-from chalkline.plans.feeds.recovery import recover_files, recovered_table
+from chalkline.plans.feeds.recovery import UNRECOVERED_RECORDS, recover_files, recovered_table
 from chalkline.schemas import BOOLEAN, DOUBLE, LABELS, STRING
 from chalkline.sources.csv_files import export_csv
 from chalkline.sources.landing import read_landing_folder
@@ -66,6 +66,13 @@ def test_a_file_with_moved_columns_is_recovered_by_its_header(spark, warehouse):
     assert recovered.select("school_name", "address", "polarity").collect() == [("Oak", None, 0.5)]
 
 
+def test_a_file_that_names_no_school_column_is_not_recovered(spark, warehouse):
+    files = frame(spark, "stage_files", [landed("reviews", "junk", "foo,bar\n1,2\n3,4\n")])
+    assert recover_files(warehouse, files).collect() == [("reviews/junk.csv", "reviews", 2, 0, 2)]
+    assert warehouse.read(recovered_table(REVIEW_FEED)).isEmpty()
+    assert [row.reason for row in warehouse.read(UNRECOVERED_RECORDS).collect()] == ["no_key_column"] * 2
+
+
 @pytest.mark.parametrize("marked", [False, True])
 def test_bulk_loads_take_each_file_once_across_a_stop(spark, data_dirs, data, open_warehouse, marked):
     files = stored_rows(data_dirs["odd"], "stage_files")

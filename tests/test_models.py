@@ -15,7 +15,7 @@ from tests.support.compare import assert_same_mart, assert_same_rows, rows_of
 from tests.support.faults import stopped_at_load
 from tests.support.feeds import feed_file
 from tests.support.odd_rows import OAK
-from tests.support.plans import MANY_TASKS, NO_BROADCAST, settings
+from tests.support.plans import MANY_TASKS, NO_BROADCAST, physical_plan, settings
 from tests.support.tables import defined_rows, frame, stored_rows
 
 
@@ -73,7 +73,7 @@ def test_the_column_profile_counts_the_nulls_of_both_sources(spark, data_dirs):
 
 @pytest.mark.parametrize("job", [build.school_performance_reviews_mart, review_lists.school_review_rollup])
 def test_lists_keep_their_order_across_many_chunks_and_tasks(spark, data_dirs, monkeypatch, job):
-    monkeypatch.setattr(review_lists, "IDS_PER_CHUNK", 3)
+    monkeypatch.setattr(review_lists, "REVIEWS_PER_CHUNK", 3)
     with settings(spark, MANY_TASKS):
         assert_same_rows(job(spark, data_dirs["odd"]), defined_rows(data_dirs["odd"], job.__name__))
 
@@ -112,10 +112,14 @@ def test_the_incremental_fact_keeps_its_ids_and_appends_nothing_twice(spark, dat
     assert all(by_id[row["review_id"]] == row for row in before)
 
 
-def test_a_refresh_rewrites_only_touched_schools_and_equals_a_rebuild(spark, data_dirs, data, open_warehouse):
+@pytest.mark.parametrize(("stop_at", "named"), [(3, 500), (5, 500), (7, 0)])
+def test_a_refresh_rewrites_only_touched_schools_and_equals_a_rebuild(
+    spark, data_dirs, data, open_warehouse, monkeypatch, stop_at, named
+):
+    monkeypatch.setattr(refresh, "MAX_NAMED_SCHOOLS", named)
     tables = ("geoencoded_schools", "reviews_sentiment", "stage_files")
     data.land(**{table: stored_rows(data_dirs["odd"], table) for table in tables})
-    with stopped_at_load(5, marked=False):
+    with stopped_at_load(stop_at, marked=False):
         refresh.mart_incremental_refresh(spark, data.path, open_warehouse())
     warehouse = open_warehouse()
     report = refresh.mart_incremental_refresh(spark, data.path, warehouse)
@@ -129,3 +133,32 @@ def test_a_refresh_rewrites_only_touched_schools_and_equals_a_rebuild(spark, dat
 
     assert refresh.mart_incremental_refresh(spark, data.path, warehouse).isEmpty()
     assert_same_mart(warehouse.read(refresh.STORED_MART).drop("school_id"), files_to_mart_run(spark, data.path))
+
+
+def test_a_refresh_reads_none_of_the_earlier_staging_rows(spark, data, warehouse, tmp_path):
+    data.land(geoencoded_schools=[OAK], reviews_sentiment=[OAK | {"polarity": 1.0, "sentiment": "positive"}])
+    refresh.mart_incremental_refresh(spark, data.path, warehouse)
+    # The damage is made up for the test: any scan of the earlier loads would fail.
+    earlier = [*tmp_path.glob("warehouse/staging/reviews_sentiment/*/*.parquet")]
+    earlier += tmp_path.glob("warehouse/staging/geoencoded_schools/*/*.parquet")
+    assert earlier
+    for file in earlier:
+        file.write_bytes(b"not Parquet")
+
+    data.land(stage_files=[feed_file(REVIEW_FEED, "new", [OAK | {"polarity": 0.0, "sentiment": "neutral"}])])
+    report = refresh.mart_incremental_refresh(spark, data.path, warehouse)
+    assert re.search(r"PushedFilters: .*EqualTo\(school_id,", physical_plan(report))
+    assert report.drop("school_id").collect() == [(1, 1, 1, 1.0, 0.5)]
+    assert warehouse.read(refresh.STORED_MART).first().sentiments == "positive, neutral"
+
+
+def test_an_ordinary_school_has_one_chunk_and_a_large_one_bounded_chunks(spark, data, monkeypatch):
+    monkeypatch.setattr(review_lists, "REVIEWS_PER_CHUNK", 10)
+    names = ["Large" if number % 3 == 0 or 100 < number < 150 else f"No. {number % 40}" for number in range(300)]
+    data.land(reviews_sentiment=[OAK | {"school_name": name, "sentiment": str(at)} for at, name in enumerate(names)])
+    by_school = review_lists.school_review_chunks(spark, data.path).groupBy("school_id")
+    lists = by_school.agg(F.expr("sort_array(collect_list(struct(chunk_no, sentiments))).sentiments")).collect()
+    *ordinary, large = sorted(([chunk.split(", ") for chunk in chunks] for _, chunks in lists), key=len)
+    assert {len(chunks) for chunks in ordinary} == {1}
+    assert max(map(len, large)) < 20
+    assert sum(large, []) == [str(at) for at, name in enumerate(names) if name == "Large"]

@@ -11,7 +11,7 @@ from chalkline.plans.feeds.records import SCHOOL_FEED, accepted, parse_records
 from chalkline.plans.models.facts import deduplicated_facts, review_facts
 from chalkline.plans.sentiment.scoring import review_source
 from chalkline.sources.tables import read_spread, read_table
-from tests.support.plans import physical_plan
+from tests.support.plans import NO_BROADCAST, physical_plan, settings
 from tests.support.tables import stored_rows
 
 
@@ -68,3 +68,11 @@ def test_the_mart_reads_no_review_text_and_passes_a_filter_to_the_source(spark,
     plan = physical_plan(JOBS["school_performance_reviews_mart"](spark, data_dirs["sample"]).where("city = 'Lyme'"))
     assert "EqualTo(city,Lyme)" in plan
     assert not re.search("ReadSchema: .*review:string", plan)
+
+
+@pytest.mark.parametrize(("job", "shuffles"), [("school_performance_reviews_mart", 6), ("school_review_rollup", 1)])
+def test_the_review_lists_of_ordinary_schools_are_shuffled_once(spark, data_dirs, job, shuffles):
+    with settings(spark, NO_BROADCAST):
+        inputs = re.findall(r"\) Exchange\n(Input.*)", physical_plan(JOBS[job](spark, data_dirs["sample"])))
+    assert len(inputs) == shuffles
+    assert sum(bool(re.search("highlights|buf#", columns)) for columns in inputs) == 1

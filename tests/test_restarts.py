@@ -6,6 +6,8 @@ import pytest
 
 from chalkline.jobs import JOBS
 from chalkline.plans.feeds.records import REVIEW_FEED, SCHOOL_FEED
+from chalkline.session import shared_folder
+from chalkline.sources.folders import Folder
 from chalkline.sources.landing import arriving_files
 from chalkline.streaming.ingest import feed_stream
 from chalkline.streaming.runner import Stream, run_streams
@@ -57,16 +59,27 @@ def test_a_failing_feed_does_not_hold_up_the_other(spark, data, warehouse):
     files = arriving_files(spark, data.land(stage_files=[feed_file(SCHOOL_FEED, "one", [{"school_name": "Oak"}])]))
     broken = Stream(warehouse, "broken", files, lambda rows, load_id: 1 / 0)
     with pytest.raises(Exception, match="division by zero"):
-        run_streams(broken, feed_stream(warehouse, SCHOOL_FEED, files))
+        run_streams(broken, feed_stream(warehouse, SCHOOL_FEED, data.path))
     assert warehouse.read(SCHOOL_FEED.table).count() == 1
 
 
-def test_a_running_stream_picks_up_files_as_they_land(spark, data, warehouse):
-    query = feed_stream(warehouse, REVIEW_FEED, arriving_files(spark, data.path)).start(every="100 milliseconds")
+def test_a_running_stream_picks_up_files_as_they_land_and_leaves_no_folders(spark, data, warehouse):
+    shared = Folder(spark, shared_folder(spark))
+    before = shared.glob("*")
+    query = feed_stream(warehouse, REVIEW_FEED, data.path).start(every="100 milliseconds")
     try:
-        for files in (1, 2):
+        for files in (1, 2, 3):
             data.land(stage_files=[feed_file(REVIEW_FEED, f"number-{files}", [{"review": "Fine."}])])
             query.processAllAvailable()
             assert warehouse.read(REVIEW_FEED.table).count() == files
+            assert shared.glob("*") == before
     finally:
         query.stop()
+
+
+def test_the_scoring_stream_knows_a_review_by_its_stored_row_alone(spark, data, warehouse):
+    for text in ("Fine.", "Good.", "Fine."):
+        data.land(raw_school_review=[{"school_name": "Oak", "review_text": text}] * 3)
+        scored = JOBS["review_scoring_stream"](spark, data.path, warehouse)
+    assert sorted(row.review for row in scored.collect()) == ["Fine.", "Good."]
+    assert not Folder(spark, warehouse.root).glob("_checkpoints/*/state")

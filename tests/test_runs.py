@@ -5,11 +5,15 @@ import pytest
 from chalkline.definitions import sql_definition
 from chalkline.plans.crawl.listings import RAW_SCHOOLS, school_cards
 from chalkline.plans.crawl.reviews import RAW_REVIEWS, school_reviews
+from chalkline.plans.feeds.records import REVIEW_FEED
+from chalkline.plans.models import refresh, review_lists
 from chalkline.plans.runs import crawl_to_mart_run, files_to_mart_run, raw_to_mart_run
 from chalkline.sources.tables import read_table
 from tests.support.compare import assert_same_mart, rows_of
 from tests.support.faults import stopped_at_load
-from tests.support.tables import defined_rows
+from tests.support.feeds import feed_file
+from tests.support.plans import MANY_TASKS, NO_BROADCAST, settings
+from tests.support.tables import defined_rows, stored_rows
 
 MART = "school_performance_reviews_mart"
 SOURCES_FROM_RAW = {
@@ -27,18 +31,19 @@ def test_crawl_to_mart(spark, data_dirs, data, open_warehouse):
 
     for marked in (False, True):
         with stopped_at_load(2, marked):
-            crawl_to_mart_run(spark, sample, open_warehouse())
+            crawl_to_mart_run(spark, sample, open_warehouse(), "july")
     warehouse = open_warehouse()
 
-    assert_same_mart(crawl_to_mart_run(spark, sample, warehouse), defined_rows(data.path, MART, **SOURCES_FROM_RAW))
+    mart = crawl_to_mart_run(spark, sample, warehouse, "july")
+    assert_same_mart(mart, defined_rows(data.path, MART, **SOURCES_FROM_RAW))
     assert len(warehouse.stamps(RAW_SCHOOLS)) == len(warehouse.stamps(RAW_REVIEWS)) == 1
 
 
 @pytest.mark.parametrize("stop_at", [1, 3])
 def test_raw_to_mart(spark, data_dirs, open_warehouse, stop_at):
     with stopped_at_load(stop_at, marked=False):
-        raw_to_mart_run(spark, data_dirs["odd"], open_warehouse())
-    mart = raw_to_mart_run(spark, data_dirs["odd"], open_warehouse())
+        raw_to_mart_run(spark, data_dirs["odd"], open_warehouse(), "july")
+    mart = raw_to_mart_run(spark, data_dirs["odd"], open_warehouse(), "july")
     assert_same_mart(mart, defined_rows(data_dirs["odd"], MART, **SOURCES_FROM_RAW))
 
 
@@ -53,3 +58,38 @@ def test_files_to_mart(spark, data_dirs, open_warehouse, tables, stop_at):
         files_to_mart_run(spark, data_dirs[tables], open_warehouse())
     mart = files_to_mart_run(spark, data_dirs[tables], open_warehouse())
     assert_same_mart(mart, defined_rows(data_dirs[tables], MART, **sources))
+
+
+def test_a_new_run_replaces_the_rows_of_the_run_before(spark, data_dirs, data, warehouse):
+    raw = {table: stored_rows(data_dirs["odd"], table) for table in ("raw_school_info", "raw_school_review")}
+    data.land(**{table: rows[::2] for table, rows in raw.items()})
+    first = rows_of(raw_to_mart_run(spark, data.path, warehouse, "june"))
+    assert_same_mart(raw_to_mart_run(spark, data.path, warehouse, "july"), first)
+
+    data.land(**{table: rows[1::2] for table, rows in raw.items()})
+    grown = raw_to_mart_run(spark, data.path, warehouse, "august")
+    assert_same_mart(grown, defined_rows(data.path, MART, **SOURCES_FROM_RAW))
+
+
+@pytest.mark.parametrize("run", [crawl_to_mart_run, raw_to_mart_run])
+def test_a_lasting_warehouse_needs_a_run_id(spark, data, warehouse, run):
+    with pytest.raises(ValueError, match="run_id"):
+        run(spark, data.path, warehouse)
+
+
+def test_the_three_lists_follow_one_order(spark, data, warehouse, monkeypatch):
+    monkeypatch.setattr(review_lists, "REVIEWS_PER_CHUNK", 25)
+    schools = [{"school_name": name, "address": "1"} for name in ("Small", "Large")]
+    listed = ("sentiment", "positive_highlights", "negative_highlights")
+    reviews = [schools[number % 5 > 0] | dict.fromkeys(listed, str(number)) for number in range(100)]
+    data.land(geoencoded_schools=schools, reviews_sentiment=reviews[:40])
+    data.land(stage_files=[feed_file(REVIEW_FEED, str(start), reviews[start::3]) for start in (40, 41, 42)])
+
+    with settings(spark, NO_BROADCAST | MANY_TASKS):
+        refresh.mart_incremental_refresh(spark, data.path, warehouse)
+        rows = rows_of(files_to_mart_run(spark, data.path, warehouse)) + rows_of(warehouse.read(refresh.STORED_MART))
+    assert len(rows) == 4
+    for row in rows:
+        order = row["sentiments"].split(", ")
+        assert order == row["positive_highlights"].split() == row["negative_highlights"].split()
+        assert sorted(order) == sorted(own["sentiment"] for own in reviews if own["school_name"] == row["school_name"])
