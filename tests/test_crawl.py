@@ -11,6 +11,10 @@ from tests.support.dom import Element, parse_page
 from tests.support.faults import stopped_at_load
 from tests.support.tables import DataFolder, day, stored_rows
 
+# How the pages caption their subratings, and where they put a review's text.
+CAPTIONS = {"academic_progress": "Academic Progress", "test_scores": "Test Scores", "equity_scores": "Equity"}
+REVIEW_SELECTOR = "div.review-list-column div.five-star-review div.comment > span"
+
 FORWARD = '<a class="anchor-button"><i class="icon-chevron-right"></i></a>'
 BACK = '<a class="anchor-button"><i class="icon-chevron-left"></i></a>'
 
@@ -74,7 +78,7 @@ def test_cards_become_one_stamped_batch_and_nameless_ones_are_set_aside(spark, c
                 "school_name": card.text_of("a.name"),
                 "address": address and address.partition("•")[0].strip(" "),
                 "gs_rating": rating and rating.partition("/")[0],
-                **{column: subratings_of(card).get(name) for column, name in listings.SUBRATING_CAPTIONS.items()},
+                **{column: subratings_of(card).get(name) for column, name in CAPTIONS.items()},
                 "school_types": [chip.text for chip in card.select(".filter-chips .filter-chip")],
                 "star_rating": card.text_of(".user-rating .five-stars .rating-value"),
                 "review_link": next((link for link in links if "/reviews/" in link), None),
@@ -118,7 +122,7 @@ def test_every_school_row_gets_the_reviews_behind_its_link(spark, crawl, warehou
         {"school_name": school["school_name"], "address": school["address"], "review_text": review.text}
         for school in linked_schools(crawl)
         for page in landed[school["review_link"]].values()
-        for review in page.select(reviews.REVIEW_TEXTS.css)
+        for review in page.select(REVIEW_SELECTOR)
         if review.text
     ]
     assert_same_rows(reviews.school_review_extract(spark, crawl, warehouse), expected)
