@@ -106,7 +106,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     model has learned no language. Of languages with equal scores, the first by name is taken.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_values(docs.select("doc_id", text_bytes()), "text", lambda texts: shared.value.predict(texts), _PREDICTION)
+    rows = docs.select("doc_id", text_bytes())
+    return map_values(rows, "text", lambda texts: shared.value.predict(texts), _PREDICTION)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, languages: list[str] | None = None) -> DataFrame:
@@ -118,7 +119,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, languages: list[str]
         return docs.where(F.col("text").rlike(_LETTER.pattern))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(other_columns(docs), text_bytes())
-    judged = map_values(rows, "text", lambda texts: [texts, *shared.value.predict(texts)], f"text binary, {_PREDICTION}")
+    schema = f"text binary, {_PREDICTION}"
+    judged = map_values(rows, "text", lambda texts: [texts, *shared.value.predict(texts)], schema)
     wanted = F.lit(True) if languages is None else F.col("lang_pred").isin(languages)
     return restore(judged.where(wanted & ~F.col("ambiguous")), docs, F.col("text").cast("string"))
 

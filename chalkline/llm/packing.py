@@ -53,7 +53,9 @@ def pack(pieces: DataFrame, capacity: int, search_steps: int = SEARCH_STEPS) ->
 
     slots = spark.createDataFrame(runs).withColumnRenamed("length", "slot_length")
     holds = F.expr("length = slot_length AND number >= first_number AND number < end_number")
-    placed = _number_by_length(rows).join(F.broadcast(slots) if len(runs) <= MAX_BROADCAST_SLOTS else slots, holds, "left")
+    if len(runs) <= MAX_BROADCAST_SLOTS:
+        slots = F.broadcast(slots)
+    placed = _number_by_length(rows).join(slots, holds, "left")
     return placed.selectExpr(
         "row.*",
         "first_sequence + (number - first_number) DIV each AS sequence_id",

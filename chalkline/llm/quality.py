@@ -103,7 +103,9 @@ def grade_documents(
     return graded.withColumn("keep", F.coalesce(F.col("tail_probability") >= min_probability, F.lit(True)))
 
 
-def keep_good(docs: DataFrame, model: QualityModel, min_grade: int, min_probability: float = MIN_PROBABILITY) -> DataFrame:
+def keep_good(
+    docs: DataFrame, model: QualityModel, min_grade: int, min_probability: float = MIN_PROBABILITY
+) -> DataFrame:
     """The unchanged rows that ``grade_documents`` marks ``keep``."""
     grade = partial(_grade, model=docs.sparkSession.sparkContext.broadcast(model), min_grade=min_grade)
     rows = docs.select(other_columns(docs), F.isnull("text").alias("missing"), text_bytes())

@@ -64,7 +64,8 @@ def close_pairs(
     points = stored(fingerprints.select("fingerprint").dropna().distinct())
     total = points.count()
     if shard_points is None:
-        shard_points = min(max(total // (4 * spark.sparkContext.defaultParallelism), MIN_SHARD_POINTS), MAX_SHARD_POINTS)
+        to_fill_cores = total // (4 * spark.sparkContext.defaultParallelism)
+        shard_points = min(max(to_fill_cores, MIN_SHARD_POINTS), MAX_SHARD_POINTS)
     one_in = max(shard_points // SAMPLES_PER_SHARD, total // MAX_SAMPLES + 1)
     sample = points.where(F.pmod(F.xxhash64("fingerprint"), F.lit(one_in)) == 0).limit(MAX_SAMPLES).toArrow()
     top = VantageTree(sample["fingerprint"].to_numpy().view(np.uint64), max(shard_points // one_in, 1))

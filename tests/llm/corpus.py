@@ -50,7 +50,7 @@ def reworded(text: str, seed: int, changes: int) -> str:
 def odd_documents(first_id: int = 1000) -> list[Document]:
     """Odd texts, then null ids, a repeated row, an id with two texts and a negative id."""
     shared, other = prose(-1, 60), prose(-2, 60)
-    strange_ids = [(None, shared), (None, other), (None, None), (5000, shared), (5000, shared), (5000, other + " " + shared)]
+    strange_ids = [(None, shared), (None, other), (None, None), *[(5000, shared)] * 2, (5000, f"{other} {shared}")]
     return [*enumerate(ODD_TEXTS, first_id), *strange_ids, (-7, prose(-3, 30)), (5001, prose(-3, 30))]
 
 

@@ -25,7 +25,8 @@ def brute_force(documents):
     for text, members in groups.items():
         owner = min(members, key=lambda member: (-len(member[1] or ""), position(member)))
         for member in members:
-            yield member[0], owner[0], len(members), position(member) == position(owner), sha256(text.encode()).hexdigest()
+            is_owner = position(member) == position(owner)
+            yield member[0], owner[0], len(members), is_owner, sha256(text.encode()).hexdigest()
 
 
 @settings(deadline=None, database=None)

@@ -17,7 +17,8 @@ def signed(value):
 
 
 def signature(terms):
-    chained = reduce(lambda seed, term: xxh64_intdigest(term.to_bytes(8, "little", signed=True), seed), sorted(terms), 42)
+    parts = [term.to_bytes(8, "little", signed=True) for term in sorted(terms)]
+    chained = reduce(lambda seed, part: xxh64_intdigest(part, seed), parts, 42)
     return signed(chained) if terms else None
 
 

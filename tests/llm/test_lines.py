@@ -48,7 +48,7 @@ def test_lines_of_all_sizes_near_the_threshold(spark, similarity):
     sizes = [1, 2, 4, 5, 9, 10, 30, 64, 70, 80, 140, 170, 330, 700, 3500]
     bases = [prose(size, size) for size in sizes]
     lines = [
-        reworded(base, rng.getrandbits(32), rng.randint(0, size // 4 + 1)) + " " + prose(copy, rng.randint(0, size // 8))
+        f"{reworded(base, rng.getrandbits(32), rng.randint(0, size // 4 + 1))} {prose(copy, rng.randint(0, size // 8))}"
         for base, size in zip(bases, sizes)
         for copy in range(14)
     ]

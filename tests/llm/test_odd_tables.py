@@ -63,7 +63,8 @@ def test_other_columns_and_empty_tables(spark, name):
         return result.dtypes, bag(result)
 
     plain = as_table(spark, odd_documents())
-    wide = plain.select("*", *(F.lit(column).alias(column) for column in CLASHING), F.lit(None).cast("int").alias("void"))
+    extra = [F.lit(column).alias(column) for column in CLASHING]
+    wide = plain.select("*", *extra, F.lit(None).cast("int").alias("unset"))
     with ThreadPoolExecutor() as pool:
         (_, expected), (types, rows), empty = pool.map(outcome, [plain, wide, wide.where("doc_id = -1")])
     assert empty == (types, [])

@@ -68,9 +68,10 @@ def test_the_search_beats_best_fit_at_any_size(copies):
 def test_sequences_hold_every_id_of_every_document(spark, encoder, library_ids):
     documents = [*odd_documents(), (1, prose(1, 8000)), *((number, prose(number, number)) for number in range(2, 60))]
     packed = pack(cut_documents(as_table(spark, documents), encoder, 64, end_id=2), 64)
-    rows, joined = packed.collect(), {row.sequence_id: np.frombuffer(row.ids, ID) for row in sequences(packed).collect()}
+    rows = packed.collect()
+    joined = {row.sequence_id: np.frombuffer(row.ids, ID).tolist() for row in sequences(packed).collect()}
     assert_gapless(rows, 64)
-    found = [(row.doc_id, row.piece, row.start, joined[row.sequence_id][row.offset :][: row.length].tolist()) for row in rows]
+    found = [(row.doc_id, row.piece, row.start, joined[row.sequence_id][row.offset :][: row.length]) for row in rows]
     expected = [(doc_id, *piece) for doc_id, text in documents for piece in pieces_of([*library_ids(text), 2], 64)]
     assert bag(found) == bag(expected)
 

@@ -66,7 +66,8 @@ def test_odd_long_and_nearly_equal_texts(spark):
     base = prose(1, 700)
     documents = [(number, reworded(base, number, number % 5)) for number in range(120)]
     documents += [*odd_documents(), (200, prose(2, 170_000))]
-    found = [(doc_id, value % 2**64, first) for doc_id, value, first in near_duplicates(as_table(spark, documents)).collect()]
+    rows = near_duplicates(as_table(spark, documents)).collect()
+    found = [(doc_id, value % 2**64, first) for doc_id, value, first in rows]
     assert bag(found) == bag(brute_force(documents))
 
 

@@ -13,7 +13,8 @@ from chalkline.llm.run_index import RunLengthIndex
 from chalkline.llm.substrings import remove_repeats, repeat_report
 from tests.llm.corpus import as_table, bag, in_order, odd_documents, position, prose
 
-STRINGS = st.lists(st.lists(st.sampled_from([b"a", b"b", b"abab", b"\0", b"\xff", b"a" * 9]), max_size=14).map(b"".join), max_size=6)
+PIECES = st.sampled_from([b"a", b"b", b"abab", b"\0", b"\xff", b"a" * 9])
+STRINGS = st.lists(st.lists(PIECES, max_size=14).map(b"".join), max_size=6)
 
 
 def brute_force(documents, min_bytes):
@@ -88,7 +89,8 @@ def test_removal_leaves_whole_characters_and_drops_emptied_documents(spark):
         [(1, f"é{shared}é", 26), (2, f"<ĩ{shared}è>", 28), (3, shared, 24), (4, None, None), (5, "", 0)],
         "doc_id long, text string, n_chars long",
     )
-    assert bag(remove_repeats(docs, min_bytes=20)) == [(1, f"é{shared}é", 26), (2, "<>", 2), (4, None, None), (5, "", 0)]
+    remaining = remove_repeats(docs, min_bytes=20)
+    assert bag(remaining) == [(1, f"é{shared}é", 26), (2, "<>", 2), (4, None, None), (5, "", 0)]
 
 
 def test_sample_corpus(spark, sample_dir, sample):
