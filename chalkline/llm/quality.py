@@ -2,7 +2,8 @@
 
 One set of weights gives a text its score, and ordered thresholds turn that into the probability of
 reaching each grade: ``P(grade >= k) = sigmoid(score - threshold[k])``. The features are hashed. They
-say which words and word stems occur, and how often each run of letter cases, digits and signs does.
+say which words and word stems occur, how much of the text is words that recur about 2, 4, 8... times,
+and how often each shape occurs: a short run of letter cases, digits and signs.
 """
 
 from dataclasses import dataclass
@@ -36,9 +37,11 @@ MAX_TRAINING_ROWS = 9000
 MIN_PROBABILITY = 0.5
 STEM_BYTES = (4, 6, 8)
 
-# Shapes take the first buckets and words the rest. All shapes of a text weigh as much as so many words.
+# The first buckets describe a text's form, that is its repetition and its shapes; a word that occurs has the value 1.
+_REPEAT_BUCKETS = 32
 _SHAPE_BITS = 14
-_SHAPE_WEIGHT = 8.0
+_FORM_BUCKETS = _REPEAT_BUCKETS + 2**_SHAPE_BITS
+_FORM_WEIGHT = 30.0
 
 # A word counts as seen so often on both sides of every threshold before any text is read.
 _PRIOR_COUNT = 4
@@ -120,17 +123,23 @@ def _grade(texts: pa.Array, model: Broadcast, min_grade: int) -> Columns:
 
 def _features(text: bytes) -> SparseVector:
     text = text.strip()
-    shapes, counts = count_buckets(text, lambda part: ngram_buckets(part.translate(_SHAPES), (4,), _SHAPE_BITS))
-    words, _ = count_buckets(text, _word_buckets)
-    values = [_SHAPE_WEIGHT * unit_frequencies(counts), np.ones(len(words), np.float32)]
-    return np.concatenate([shapes, words]), np.concatenate(values)
+    shapes, shape_counts = count_buckets(text, _shape_buckets)
+    words, word_counts = count_buckets(text, _word_buckets)
+    by_repeats = np.bincount(np.log2(word_counts).astype(np.int64), word_counts)
+    repeats = np.flatnonzero(by_repeats)
+    form = [_FORM_WEIGHT * unit_frequencies(counts) for counts in (by_repeats[repeats], shape_counts)]
+    return np.concatenate([repeats, shapes, words]), np.concatenate([*form, np.ones(len(words), np.float32)])
+
+
+def _shape_buckets(text: bytes) -> np.ndarray:
+    return ngram_buckets(text.translate(_SHAPES), (2, 4), _SHAPE_BITS) + _REPEAT_BUCKETS
 
 
 def _word_buckets(text: bytes) -> np.ndarray:
     starts, ends = true_runs(np.frombuffer(text.translate(_IN_WORD), bool), np.zeros(1, np.int64))
     stems = [starts[ends - starts > size] + np.array([[0], [size]]) for size in STEM_BYTES]
     hashes = hash_words(np.frombuffer(text.lower(), np.uint8), *np.hstack([[starts, ends], *stems]))
-    return (hashes % (FEATURES - 2**_SHAPE_BITS)).astype(np.uint32) + 2**_SHAPE_BITS
+    return (hashes % (FEATURES - _FORM_BUCKETS)).astype(np.uint32) + _FORM_BUCKETS
 
 
 def _scales(examples: list[Example], grades: list[int]) -> np.ndarray:
@@ -144,7 +153,7 @@ def _scales(examples: list[Example], grades: list[int]) -> np.ndarray:
         share = np.mean(labels <= grade)
         ratios = (below / share + _PRIOR_COUNT) / ((everywhere - below) / (1 - share) + _PRIOR_COUNT)
         np.maximum(scales, np.abs(np.log(ratios)), out=scales)
-    scales[: 2**_SHAPE_BITS] = 1
+    scales[:_FORM_BUCKETS] = 1
     return scales
 
 
