@@ -42,8 +42,10 @@ def test_short_documents_are_read_alone_and_gain_from_the_dictionary(spark, enco
     dictionary, shard = (tmp_path / "dictionary.zstd").read_bytes(), (tmp_path / "shards" / index[9].shard).read_bytes()
     assert shard[8:40] == sha256(dictionary).digest()
     reader = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
-    assert reader.decompress(shard[index[9].offset :][: index[9].size]) == stream[9][2]
-    assert sum(row.size for row in index) < 0.9 * sum(len(zstandard.compress(ids)) for _, _, ids in stream)
+    frame = reader.decompress(shard[index[9].offset :][: index[9].size])
+    assert np.frombuffer(frame, "<u2").tolist() == [*library_ids(documents[9][1]), 0]
+    serialized = [np.frombuffer(ids, ID).astype("<u2").tobytes() for _, _, ids in stream]
+    assert sum(row.size for row in index) < 0.9 * sum(len(zstandard.compress(ids)) for ids in serialized)
 
 
 def test_stray_files_are_ignored_and_damaged_ones_noticed(spark, encoder, tmp_path):
