@@ -138,9 +138,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFr
     """The later lines of those pairs that are in fact similar."""
     ends = pairs.select(_LINE).union(pairs.select(_EARLIER))
     wanted = texts.join(ends.groupBy(KEY).agg(F.collect_set("line").alias("wanted")), KEY)
-    lines = wanted.select(*KEY, "wanted", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line", "text"))
-    lines = stored(lines.where("array_contains(wanted, line)").drop("wanted").distinct())
-    words = lines.select(*_LINE, _word_set(F.col("text")).alias("words"))
+    lines = stored(map_partitions(wanted, _pick_lines, "place long, variant long, line int, text binary").distinct())
+    words = lines.select(*_LINE, _word_set(F.col("text").cast("string")).alias("words"))
 
     joined = skew_safe_join(skew_safe_join(pairs, words, _LINE), words.toDF(*_EARLIER, "earlier_words"), _EARLIER)
     shared = F.size(F.array_intersect("words", "earlier_words")).cast("long")
@@ -150,7 +149,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFr
 
 
 def _word_set(line: Column) -> Column:
-    words = F.split(F.translate(line, ascii_uppercase + "\t\v\f\r", ascii_lowercase + "    "), " ")
+    words = F.split(F.translate(line, ascii_uppercase + "\t\n\v\f\r", ascii_lowercase + " " * 5), " ")
     return F.array_distinct(F.array_remove(words, ""))
 
 
@@ -248,6 +247,14 @@ def _probe(batches: Batches, threshold: Fraction, quota: int) -> Iterator[Column
         yield [column[unfinished] for column in key] + [pa.nulls(len(unfinished))] * len(key)
 
 
+def _pick_lines(batches: Batches) -> Iterator[Columns]:
+    for batch in sliced(batches, "text"):
+        data, bounds, first_lines = _split_lines(batch["text"])
+        document, lines = batch["wanted"].value_parent_indices().to_numpy(), batch["wanted"].flatten().to_numpy()
+        texts = to_binary(data, bounds).take(first_lines[document] + lines)
+        yield *(batch[name].take(document) for name in KEY), lines, texts
+
+
 def _keep_lines(texts: pa.Array, kept: pa.Array) -> Columns:
     data, bounds, first_lines = _split_lines(texts)
     has_words = np.logical_or.reduceat(_in_words(data), bounds[:-1])
