@@ -55,9 +55,10 @@ class RunLengthIndex:
     def matching_statistics(self, patterns: pa.Array) -> np.ndarray:
         """For every byte of every pattern, the length of the longest indexed substring that starts with it.
 
-        All patterns are streamed together, from their ends, one byte in each step.
+        All distinct patterns are streamed together, from their ends, one byte in each step.
         """
-        data, offsets = flatten(patterns)
+        distinct = patterns.dictionary_encode()
+        data, offsets = flatten(distinct.dictionary)
         sizes = np.diff(offsets)
         ends = offsets[1:][np.argsort(-sizes)]
         statistics = np.empty(len(data), np.int32)
@@ -76,7 +77,8 @@ class RunLengthIndex:
             unknown = astray[lengths[astray] == 0]
             rows[unknown], pointers[unknown] = 0, self._first_samples[0]
             statistics[at] = lengths
-        return statistics
+        numbers = distinct.indices.to_numpy()
+        return statistics[ranges(offsets[numbers], sizes[numbers])]
 
     def earlier_repeats(self, length: int) -> np.ndarray:
         """For every indexed byte, whether the substring of this length that starts with it also starts earlier."""

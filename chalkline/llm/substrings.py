@@ -37,8 +37,8 @@ from chalkline.operators.lineage import union_all
 
 MIN_BYTES = 100
 ANCHOR_BYTES = 28
-SEGMENT_WINDOWS = 156
-BLOCK_SEGMENTS = 8192
+SEGMENT_WINDOWS = 74
+BLOCK_SEGMENTS = 12_000
 
 # So much text is hashed at a time, which keeps the arrays in the processor's cache.
 _HASHED_AT_ONCE = 2**16
@@ -53,13 +53,13 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, block_segments:
     A string of ``min_bytes`` is a repeat if it also starts in an earlier document or earlier in its own.
     """
     block_segments = min(block_segments, MAX_SYMBOLS // (min_bytes + SEGMENT_WINDOWS))
-    if min_bytes < 1 or block_segments < 4:
-        raise ValueError("A repeat needs at least one byte, and an index room for at least four segments.")
+    if min_bytes < 1 or block_segments < 8:
+        raise ValueError("A repeat needs at least one byte, and an index room for at least eight segments.")
     match = partial(_match_blocks, window=min_bytes, block_segments=block_segments)
     passages = docs.select(*key_columns(), F.lit(0).alias("origin"), text_bytes())
     anchor_bytes, found = min(ANCHOR_BYTES, (min_bytes + 1) // 2), []
     while True:
-        segments = _shared_segments(passages, min_bytes, anchor_bytes, block_segments * 3 // 4)
+        segments = _shared_segments(passages, min_bytes, anchor_bytes, block_segments // 4)
         blocks = segments.repartition("shard").sortWithinPartitions("shard")
         marks = stored(map_partitions(blocks, match, "place long, variant long, start int, end int, text binary"))
         found.append(marks.where("text IS NULL").drop("text"))
@@ -105,7 +105,7 @@ def _shared_segments(passages: DataFrame, window: int, anchor_bytes: int, slice_
     shared = stored(counted.where("peers > 1 OR slice > 0").drop("peers"))
 
     wanted = F.collect_set(F.struct("shard", "slice", "start", "size")).alias("wanted")
-    joined = passages.join(shared.repartition(*_PASSAGE).groupBy(_PASSAGE).agg(wanted), _PASSAGE)
+    joined = passages.join(shared.repartition(*KEY).groupBy(_PASSAGE).agg(wanted), _PASSAGE)
     once = joined.withColumn("copy", F.row_number().over(Window.partitionBy(_PASSAGE).orderBy("origin")))
     schema = "place long, variant long, shard long, slice int, start int, text binary"
     return map_partitions(once.where("copy = 1"), _cut_segments, schema)
