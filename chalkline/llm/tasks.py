@@ -85,12 +85,13 @@ def stored(rows: DataFrame) -> DataFrame:
     the disk space of all of them together.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
+    if settings.get(_FREE_SHUFFLE_FILES) == "true":
+        return materialize(rows)
     settings.set(_FREE_SHUFFLE_FILES, "true")
     try:
         return materialize(rows)
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        settings.set(_FREE_SHUFFLE_FILES, "false")
 
 
 def _typed(columns: Columns, fields: pa.Schema) -> list[pa.Array]:
@@ -110,7 +111,7 @@ def _send_package(spark: SparkSession) -> None:
             zipped.writestr(path, source)
     folder, name = Folder.temporary(spark, "code"), f"{package}-{uuid4().hex}.zip"
     folder.write_bytes(name, archive.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.uri}/{name}")
+    spark.sparkContext.addPyFile(f"{folder.escaped_uri}/{name}")
 
 
 def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
