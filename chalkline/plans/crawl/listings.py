@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.markup import Find, find_all
-from chalkline.operators.lineage import cached
+from chalkline.operators.lineage import materialize
 from chalkline.plans.crawl.batches import Batch
+from chalkline.sources.folders import Folder
 from chalkline.sources.tables import read_spread
 from chalkline.sources.warehouse import Warehouse
 
@@ -62,7 +63,8 @@ def subratings(pages: DataFrame) -> DataFrame:
 def load_school_cards(warehouse: Warehouse, pages: DataFrame, load_id: str | None = None) -> DataFrame:
     """Append the cards to the raw school table as one batch and return its rows; nameless cards go to quarantine."""
     if not warehouse.finished(load_id):
-        with cached(Batch().stamp(school_cards(pages))) as cards:
+        with Folder.scope():
+            cards = materialize(Batch().stamp(school_cards(pages)))
             named, nameless = cards.where("school_name IS NOT NULL"), cards.where("school_name IS NULL")
             load_id = warehouse.load(load_id, append={RAW_SCHOOLS: named, NAMELESS_CARDS: nameless})
     return warehouse.read_load(RAW_SCHOOLS, load_id)
