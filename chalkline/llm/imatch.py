@@ -21,6 +21,7 @@ MIN_IDF = math.log(10)
 MAX_IDF = math.log(5000)
 
 # Each chain halves the lexicon so many times, each time by another of the 64 bits of a term's hash.
+# The halves that it splits off are the subsets, so a changed term spoils only one signature of a chain.
 CHAINS = 8
 HALVINGS = 8
 
@@ -69,13 +70,14 @@ def _terms() -> Column:
 
 
 def _signatures(terms: Column) -> Column:
-    def halve(subsets: Column, bit: Column) -> Column:
-        half = F.filter(F.element_at(subsets, -1), lambda term: F.bit_get(term, bit) == 1)
-        return F.concat(subsets, F.array(half))
+    def halve(rests: Column, bit: Column) -> Column:
+        half = F.filter(F.element_at(rests, -1), lambda term: F.bit_get(term, bit) == 1)
+        return F.concat(rests, F.array(half))
 
     def sign_chain(chain: Column) -> Column:
-        subsets = F.aggregate(F.sequence(chain * HALVINGS, (chain + 1) * HALVINGS - 1), F.array(terms), halve)
-        return F.transform(F.slice(subsets, 2, HALVINGS), lambda subset: F.when(F.size(subset) > 0, F.xxhash64(subset)))
+        rests = F.aggregate(F.sequence(chain * HALVINGS, (chain + 1) * HALVINGS - 1), F.array(terms), halve)
+        subsets = F.zip_with(F.slice(rests, 1, HALVINGS), F.slice(rests, 2, HALVINGS), F.array_except)
+        return F.transform(subsets, lambda subset: F.when(F.size(subset) > 0, F.xxhash64(subset)))
 
     chains = F.transform(F.sequence(F.lit(0), F.lit(CHAINS - 1)), sign_chain)
     return F.concat(F.array(F.xxhash64(terms)), F.flatten(chains))

@@ -30,7 +30,8 @@ def brute_force(documents, min_idf, max_idf):
     for (doc_id, text), terms in zip(documents, sets):
         kept = [term for term in terms if min_idf <= math.log(len(documents) / counts[term]) <= max_idf]
         first = signature(kept) if kept else signed(xxh64_intdigest(text or "", 42))
-        yield doc_id, [first, *(signature([term for term in kept if term & mask == mask]) for mask in masks)]
+        subsets = ([term for term in kept if term & mask == mask & mask >> 1] for mask in masks)
+        yield doc_id, [first, *map(signature, subsets)]
 
 
 def test_odd_and_very_long_documents(spark):
