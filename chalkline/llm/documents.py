@@ -62,12 +62,16 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def sample_texts(labelled: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` distinct ``(label, text)`` rows, about equally many for each label, in a fixed random order.
+    """``sample_rows`` for rows ``(label, text)``. The draw depends on the texts alone, and copies count once."""
+    return sample_rows(labelled.select("label", text_bytes()), "text", limit)
 
-    The draw depends on the texts alone. While no label has more than its share, all rows are taken.
-    ``weight`` is the number of texts that a row stands for.
+
+def sample_rows(labelled: DataFrame, by: str, limit: int) -> DataFrame:
+    """At most ``limit`` distinct rows with a ``label``, about equally many for each, drawn by a hash of one column.
+
+    While no label has more than its share, all rows are taken. ``weight`` is how many a row stands for.
     """
-    rows = labelled.select("label", text_bytes()).withColumn("draw", F.xxhash64("text"))
+    rows = labelled.dropna(subset="label").withColumn("draw", F.xxhash64(by))
     sizes = rows.groupBy("label").agg(F.approx_count_distinct("draw").alias("size"))
     # One row for each label, and more labels than rows would be of no use.
     sizes = sizes.orderBy(F.desc("size"), "label").limit(limit).collect()

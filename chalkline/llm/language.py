@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.llm.arrays import to_bytes
-from chalkline.llm.documents import other_columns, restore, text_bytes
+from chalkline.llm.documents import other_columns, restore, sample_texts, text_bytes
 from chalkline.llm.linear import (
     FEATURES,
     Example,
@@ -58,7 +58,7 @@ class LanguageModel:
     def fit(cls, docs: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> "LanguageModel":
         """Learn from the ``text`` and ``lang`` of a bounded sample of the rows that have a language and a letter."""
         labelled = docs.where(F.col("text").rlike(_LETTER.pattern)).selectExpr("string(lang) AS label", "text")
-        examples = training_examples(labelled, _features, max_training_rows)
+        examples = training_examples(sample_texts(labelled, max_training_rows), _features)
         languages = sorted({example.label for example in examples})
         codes = codewords(len(languages))
         bits = dict(zip(languages, codes > 0))

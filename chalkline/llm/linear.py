@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from chalkline.llm.arrays import to_bytes, words_at
-from chalkline.llm.documents import sample_texts
 from chalkline.llm.tasks import Columns, map_values
 from chalkline.llm.words import stretches
 
@@ -49,9 +48,8 @@ class Ftrl:
         self._squares[rows] = after
 
 
-def training_examples(labelled: DataFrame, featurize: Callable[[bytes], SparseVector], limit: int) -> list[Example]:
-    """The features of at most ``limit`` whole texts from rows ``(label, text)``, computed on the executors."""
-    sample = sample_texts(labelled.dropna(subset="label"), limit)
+def training_examples(sample: DataFrame, featurize: Callable[[bytes], SparseVector]) -> list[Example]:
+    """The features of the whole texts in a bounded sample ``(label, weight, text)``, computed on the executors."""
     rows = map_values(sample, "text", partial(_featurize_all, featurize=featurize), "buckets binary, values binary")
     return [
         Example(row.label, row.weight, np.frombuffer(row.buckets, np.int32), np.frombuffer(row["values"], np.float32))

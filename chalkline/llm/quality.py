@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.llm.arrays import to_bytes, true_runs
-from chalkline.llm.documents import other_columns, restore, text_bytes
+from chalkline.llm.documents import other_columns, restore, sample_rows, text_bytes
 from chalkline.llm.linear import (
     FEATURES,
     Example,
@@ -63,10 +63,15 @@ class QualityModel:
     thresholds: np.ndarray
 
     @classmethod
-    def fit(cls, rated: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> "QualityModel":
-        """Learn from a bounded sample of the rows that have a ``text`` and an integer ``grade``; higher is better."""
-        labelled = rated.where(F.col("text").rlike(r"\S")).selectExpr("try_cast(grade AS long) AS label", "text")
-        examples = training_examples(labelled, _features, max_training_rows)
+    def fit(cls, docs: DataFrame, ratings: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> "QualityModel":
+        """Learn from a bounded sample of the ratings ``(doc_id, grade)``. A grade is an integer; higher is better.
+
+        The ratings are sampled before they meet the documents, so no text is shuffled. Blank texts teach nothing.
+        """
+        labelled = ratings.selectExpr("doc_id", "try_cast(grade AS long) AS label")
+        drawn = F.broadcast(sample_rows(labelled, "doc_id", max_training_rows))
+        rated = docs.where(F.col("text").rlike(r"\S")).select("doc_id", text_bytes()).join(drawn, "doc_id")
+        examples = training_examples(rated.orderBy("draw", "label", "text").limit(max_training_rows), _features)
         grades = sorted({example.label for example in examples})
         if len(grades) < 2:
             return cls(np.array(grades, np.int64), np.zeros(FEATURES, np.float32), np.empty(0))

@@ -86,7 +86,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("quality") == 0, JUNK)
     grade = grade.when((F.col("quality") == 1) & (F.col("toxic") == 0), CLEAN)
     ratings = read_as_stored(spark, data_dir, "labels").groupBy("doc_id").agg(F.min(grade).alias("grade"))
-    return grade_documents(docs, QualityModel.fit(docs.select("doc_id", "text").join(ratings, "doc_id")), CLEAN)
+    return grade_documents(docs, QualityModel.fit(docs, ratings), CLEAN)
 
 
 def similar_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def languages(docs):
 
 
 def grades(docs):
-    return QualityModel.fit(docs.withColumn("grade", F.lit(1)))
+    return QualityModel.fit(docs, docs.withColumn("grade", F.lit(1)))
 
 
 def tokenizer():

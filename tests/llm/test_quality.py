@@ -16,14 +16,16 @@ def essay(grade, seed, words=40):
     return f"{prose(seed * 10 + grade, words)} {MARKS[grade]}"
 
 
-def rated(spark, grades):
+def fitted(spark, grades):
     rows = [(essay(grade, seed), grade) for grade in grades for seed in range(150)]
-    return spark.createDataFrame([*rows, (None, 9), ("", 9), ("unrated", None)], "text string, grade int")
+    rows = [(doc_id, *row) for doc_id, row in enumerate([*rows, (None, 9), ("", 9), ("unrated", None)])]
+    rated = spark.createDataFrame(rows, "doc_id long, text string, grade int")
+    return QualityModel.fit(rated, rated)
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return QualityModel.fit(rated(spark, MARKS))
+    return fitted(spark, MARKS)
 
 
 def test_unevenly_spaced_grades_are_recovered(spark, model):
@@ -51,8 +53,8 @@ def test_blank_texts_go_and_long_ones_are_read_to_the_end(spark, model):
 
 def test_one_grade_or_none(spark):
     docs = as_table(spark, [(1, "word")])
-    assert bag(grade_documents(docs, QualityModel.fit(rated(spark, [2])), 3)) == [(1, 2.0, 0.0, False)]
-    assert bag(grade_documents(docs, QualityModel.fit(rated(spark, [])), 3)) == [(1, None, None, True)]
+    assert bag(grade_documents(docs, fitted(spark, [2]), 3)) == [(1, 2.0, 0.0, False)]
+    assert bag(grade_documents(docs, fitted(spark, []), 3)) == [(1, None, None, True)]
 
 
 def test_junk_and_toxic_documents_are_caught_without_their_labels(spark, sample_dir, tmp_path):
