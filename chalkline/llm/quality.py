@@ -2,8 +2,8 @@
 
 One set of weights gives a text its score, and ordered thresholds turn that into the probability of
 reaching each grade: ``P(grade >= k) = sigmoid(score - threshold[k])``. The features are hashed. They
-say which words and word stems occur, how much of the text is words that recur about 2, 4, 8... times,
-and how often each shape occurs: a short run of letter cases, digits and signs.
+say which words and word stems occur, how soon words come again, and how often each shape occurs:
+a short run of letter cases, digits and signs.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.llm.arrays import to_bytes, true_runs
+from chalkline.llm.arrays import run_heads, to_bytes, true_runs
 from chalkline.llm.documents import other_columns, restore, sample_rows, text_bytes
 from chalkline.llm.linear import (
     FEATURES,
@@ -38,9 +38,9 @@ MIN_PROBABILITY = 0.5
 STEM_BYTES = (4, 6, 8)
 
 # The first buckets describe a text's form, that is its repetition and its shapes; a word that occurs has the value 1.
-_REPEAT_BUCKETS = 32
+_GAP_BUCKETS = 32
 _SHAPE_BITS = 14
-_FORM_BUCKETS = _REPEAT_BUCKETS + 2**_SHAPE_BITS
+_FORM_BUCKETS = _GAP_BUCKETS + 2**_SHAPE_BITS
 _FORM_WEIGHT = 30.0
 
 # A word counts as seen so often on both sides of every threshold before any text is read.
@@ -129,22 +129,25 @@ def _grade(texts: pa.Array, model: Broadcast, min_grade: int) -> Columns:
 def _features(text: bytes) -> SparseVector:
     text = text.strip()
     shapes, shape_counts = count_buckets(text, _shape_buckets)
-    words, word_counts = count_buckets(text, _word_buckets)
-    by_repeats = np.bincount(np.log2(word_counts).astype(np.int64), word_counts)
-    repeats = np.flatnonzero(by_repeats)
-    form = [_FORM_WEIGHT * unit_frequencies(counts) for counts in (by_repeats[repeats], shape_counts)]
-    return np.concatenate([repeats, shapes, words]), np.concatenate([*form, np.ones(len(words), np.float32)])
+    buckets, counts = count_buckets(text, _word_buckets)
+    is_gap = buckets < _GAP_BUCKETS
+    form = [_FORM_WEIGHT * unit_frequencies(part) for part in (shape_counts, counts[is_gap])]
+    return np.concatenate([shapes, buckets]), np.concatenate([*form, np.ones(np.sum(~is_gap), np.float32)])
 
 
 def _shape_buckets(text: bytes) -> np.ndarray:
-    return ngram_buckets(text.translate(_SHAPES), (2, 4), _SHAPE_BITS) + _REPEAT_BUCKETS
+    return ngram_buckets(text.translate(_SHAPES), (2, 4), _SHAPE_BITS) + _GAP_BUCKETS
 
 
 def _word_buckets(text: bytes) -> np.ndarray:
+    """The buckets of all words and stems, and for each word how far back it last stood, or 0 if not nearby."""
     starts, ends = true_runs(np.frombuffer(text.translate(_IN_WORD), bool), np.zeros(1, np.int64))
     stems = [starts[ends - starts > size] + np.array([[0], [size]]) for size in STEM_BYTES]
     hashes = hash_words(np.frombuffer(text.lower(), np.uint8), *np.hstack([[starts, ends], *stems]))
-    return (hashes % (FEATURES - _FORM_BUCKETS)).astype(np.uint32) + _FORM_BUCKETS
+    by_word = np.argsort(hashes[: len(starts)], kind="stable")
+    gaps = np.diff(by_word, prepend=0)
+    gaps[run_heads(hashes[by_word]) | (gaps >= _GAP_BUCKETS)] = 0
+    return np.concatenate([gaps, hashes.view(np.int64) % (FEATURES - _FORM_BUCKETS) + _FORM_BUCKETS])
 
 
 def _scales(examples: list[Example], grades: list[int]) -> np.ndarray:
