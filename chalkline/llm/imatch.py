@@ -25,6 +25,12 @@ MAX_IDF = math.log(5000)
 CHAINS = 8
 HALVINGS = 8
 
+# Letters, marks and digits. Naming a-z first spares most characters the slower test of their category.
+_TERM = r"[a-z\p{L}\p{M}\p{N}]+"
+
+# The hash of an empty array is the seed.
+_NO_TERMS = 42
+
 
 def build_lexicon(docs: DataFrame, min_idf: float = MIN_IDF, max_idf: float = MAX_IDF) -> DataFrame:
     """The stored hashes ``term`` of all terms whose ``idf`` over all rows lies in the band.
@@ -32,7 +38,8 @@ def build_lexicon(docs: DataFrame, min_idf: float = MIN_IDF, max_idf: float = MA
     A term is a run of letters, marks and digits in lower case. However large the corpus, there are
     at most ``exp(max_idf)`` times as many as an average document has distinct terms.
     """
-    counts = docs.select(F.explode(_terms()).alias("term")).groupBy(F.xxhash64("term").alias("term")).count()
+    terms = docs.select(F.explode(F.array_distinct(_terms())).alias("term"))
+    counts = terms.groupBy(F.xxhash64("term").alias("term")).count()
     weighted = counts.select("term", F.ln(docs.count() / F.col("count")).alias("idf"))
     return stored(weighted.where(F.col("idf").between(min_idf, max_idf)))
 
@@ -44,11 +51,11 @@ def fingerprints(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     text without any term of the lexicon, such as a null or empty one, has only a first signature,
     which hashes the text itself. Equal texts get equal fingerprints, whatever their ids.
     """
-    texts = docs.select(*key_columns(), _terms().alias("terms"))
-    terms = texts.select(*KEY, F.explode("terms").alias("term")).withColumn("term", F.xxhash64("term"))
+    # Exploding a named column would have Spark infer a filter on it, and split each text once more for that.
+    texts = docs.select(*key_columns(), "text")
+    terms = texts.select(*KEY, F.explode(_terms()).alias("term")).withColumn("term", F.xxhash64("term"))
     known = join_lookup(terms, lexicon.select("term"), ["term"], "semi")
-    signed = known.groupBy(KEY).agg(F.sort_array(F.collect_set("term")).alias("terms"))
-    signed = signed.select(*KEY, _signatures(F.col("terms")).alias("signatures"))
+    signed = _signatures(known.groupBy(KEY).agg(F.sort_array(F.collect_set("term")).alias("terms")))
     rows = docs.select(*key_columns(), other_columns(docs.drop("fingerprint")))
     bare = F.array_insert(F.array_repeat(F.lit(None).cast("long"), CHAINS * HALVINGS), 1, F.col("variant"))
     return rows.join(signed, KEY, "left").select("row.*", F.coalesce("signatures", bare).alias("fingerprint"))
@@ -66,18 +73,23 @@ def as_text(fingerprint: Column) -> Column:
 
 
 def _terms() -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(_TERM), 0)
 
 
-def _signatures(terms: Column) -> Column:
-    def halve(rests: Column, bit: Column) -> Column:
-        half = F.filter(F.element_at(rests, -1), lambda term: F.bit_get(term, bit) == 1)
-        return F.concat(rests, F.array(half))
+def _signatures(sets: DataFrame) -> DataFrame:
+    """The document key and the ``signatures`` of its sorted ``terms``.
 
-    def sign_chain(chain: Column) -> Column:
-        rests = F.aggregate(F.sequence(chain * HALVINGS, (chain + 1) * HALVINGS - 1), F.array(terms), halve)
-        subsets = F.zip_with(F.slice(rests, 1, HALVINGS), F.slice(rests, 2, HALVINGS), F.array_except)
-        return F.transform(subsets, lambda subset: F.when(F.size(subset) > 0, F.xxhash64(subset)))
-
-    chains = F.transform(F.sequence(F.lit(0), F.lit(CHAINS - 1)), sign_chain)
-    return F.concat(F.array(F.xxhash64(terms)), F.flatten(chains))
+    Spark interprets the functions given to ``filter``, so each is kept to the test of one constant bit.
+    """
+    rests = [f"rest_{chain}" for chain in range(CHAINS)]
+    sets = sets.withColumns(dict.fromkeys(rests, F.col("terms")))
+    for halving in range(HALVINGS):
+        halves = {}
+        for chain, rest in enumerate(rests):
+            bit = chain * HALVINGS + halving
+            mask = f"shiftleft(1L, {bit})"
+            halves[f"subset_{bit}"] = F.expr(f"xxhash64(filter({rest}, term -> (term & {mask}) = 0L))")
+            halves[rest] = F.expr(f"filter({rest}, term -> (term & {mask}) = {mask})")
+        sets = sets.withColumns(halves)
+    subsets = ", ".join(f"if(subset_{bit} = {_NO_TERMS}, NULL, subset_{bit})" for bit in range(CHAINS * HALVINGS))
+    return sets.selectExpr(*KEY, f"array(xxhash64(terms), {subsets}) AS signatures")
