@@ -1,19 +1,21 @@
 """Working off the raw batches that a table has not taken in yet."""
 
 from collections.abc import Iterator
-from itertools import batched
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.sources.warehouse import Warehouse
 
-# A long backlog is stored in several loads, so that a stop loses little work.
-BATCHES_PER_LOAD = 4
+# Every load scans the raw table, so each takes twice the batches of the one before, up to a bound. A long
+# backlog then needs few scans, and a stop loses about as many batches as the run has already stored, at most.
+FIRST_LOAD_BATCHES = 4
+MAX_LOAD_BATCHES = 1024
 
 
 def pending_batches(warehouse: Warehouse, ledger: str, raw: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Yield ``(raw rows, ledger entries)`` for a few batches at a time, until the ledger lists every batch.
+    """Yield ``(raw rows, ledger entries)`` for some batches at a time, until the ledger lists every batch.
 
     The caller appends the entries to the ledger in the same load as the rows' outcome. Batches are
     picked by id and not by time, so one that lands late is still taken. If there has never been a
@@ -23,8 +25,10 @@ def pending_batches(warehouse: Warehouse, ledger: str, raw: DataFrame) -> Iterat
     if warehouse.has(ledger):
         pending = pending.join(warehouse.read(ledger), "batch_id", "anti")
     oldest_first = (batch.batch_id for batch in pending.orderBy("started_at", "batch_id").toLocalIterator())
-    for batch_ids in batched(oldest_first, BATCHES_PER_LOAD):
-        yield _load_of(raw, list(batch_ids))
+    size = FIRST_LOAD_BATCHES
+    while batch_ids := list(islice(oldest_first, size)):
+        yield _load_of(raw, batch_ids)
+        size = min(2 * size, MAX_LOAD_BATCHES)
     if not warehouse.has(ledger):
         yield _load_of(raw, [])
 

@@ -31,9 +31,18 @@ def best_places(gazetteer: DataFrame) -> DataFrame:
 
 def geocode(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Add the position of the best place for each row's ``address``, null where there is none. No row is lost."""
-    places = best_places(gazetteer).select("normalized_address", "latitude", "longitude")
+    return with_positions(rows, address_positions(gazetteer))
+
+
+def address_positions(gazetteer: DataFrame) -> DataFrame:
+    """The position of each normalized address; worth storing when several sets of rows are to be geocoded."""
+    return best_places(gazetteer).select("normalized_address", "latitude", "longitude")
+
+
+def with_positions(rows: DataFrame, positions: DataFrame) -> DataFrame:
+    """``geocode`` with the ``address_positions`` at hand."""
     keyed = rows.withColumn("normalized_address", canonical("address"))
-    return salted_join(keyed, places, ["normalized_address"], "left").drop("normalized_address")
+    return salted_join(keyed, positions, ["normalized_address"], "left").drop("normalized_address")
 
 
 def address_lookup(schools: DataFrame, gazetteer: DataFrame) -> DataFrame:

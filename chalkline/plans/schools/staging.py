@@ -1,11 +1,14 @@
 """The step from the raw layer to staging: grade flags, score category and position."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.ratings import GRADE_LABELS, rating_number, score_category
+from chalkline.operators.lineage import materialize
 from chalkline.plans.schools.backlog import pending_batches
-from chalkline.plans.schools.geocoding import geocode
+from chalkline.plans.schools.geocoding import address_positions, geocode, with_positions
 from chalkline.sources.tables import read_table
 from chalkline.sources.warehouse import Warehouse
 
@@ -16,8 +19,7 @@ STAGED_BATCHES = "staging.staged_batches"
 
 def staged_schools(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Every raw row with its grade flags, score category, latitude and longitude added."""
-    flags = {flag: F.array_contains("school_types", label).eqNullSafe(True) for flag, label in GRADE_LABELS.items()}
-    return geocode(raw.withColumns({**flags, "score_category": score_category(rating_number("gs_rating"))}), gazetteer)
+    return geocode(_classified(raw), gazetteer)
 
 
 def stage_all(warehouse: Warehouse, raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -28,8 +30,10 @@ def stage_all(warehouse: Warehouse, raw: DataFrame, gazetteer: DataFrame) -> Dat
 
 def stage_new_batches(warehouse: Warehouse, raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Append the raw batches that are not staged yet, and return the whole staging table."""
+    # The gazetteer is grouped once for all loads, and not at all if no batch is new.
+    positions = cache(lambda: materialize(address_positions(gazetteer)))
     for rows, entries in pending_batches(warehouse, STAGED_BATCHES, raw):
-        staged = _stamped(staged_schools(rows, gazetteer))
+        staged = _stamped(with_positions(_classified(rows), positions()))
         warehouse.load(append={STAGED_SCHOOLS_BY_BATCH: staged, STAGED_BATCHES: entries})
     return warehouse.read(STAGED_SCHOOLS_BY_BATCH)
 
@@ -51,5 +55,10 @@ def staging_incremental_load(spark: SparkSession, data_dir: str, warehouse: Ware
     )
 
 
+def _classified(raw: DataFrame) -> DataFrame:
+    flags = {flag: F.array_contains("school_types", label).eqNullSafe(True) for flag, label in GRADE_LABELS.items()}
+    return raw.withColumns({**flags, "score_category": score_category(rating_number("gs_rating"))})
+
+
 def _stamped(staged: DataFrame) -> DataFrame:
     return staged.drop("extracted_at").withColumn("transformed_at", F.current_timestamp())

@@ -6,6 +6,7 @@ import pytest
 
 from chalkline.jobs import JOBS
 from chalkline.plans.feeds.records import REVIEW_FEED, SCHOOL_FEED
+from chalkline.plans.schools import backlog
 from chalkline.session import shared_folder
 from chalkline.sources.folders import Folder
 from chalkline.sources.landing import arriving_files
@@ -55,6 +56,18 @@ def test_stops_and_late_arrivals_do_not_change_the_result(spark, data_dirs, data
     assert_same_rows(JOBS[job](spark, data.path, warehouse), defined_rows(data_dirs["odd"], job))
 
 
+def test_a_long_backlog_is_taken_oldest_first_in_loads_that_grow_to_a_bound(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(backlog, "MAX_LOAD_BATCHES", 16)
+    raw = spark.range(50).selectExpr("string(id) AS batch_id", "timestamp_seconds(id) AS extracted_at")
+    warehouse.load(append={"staging.ledger": raw.where("batch_id = '7'").select("batch_id")})
+    loads = [
+        sorted(int(row.batch_id) for row in rows.collect())
+        for rows, _ in backlog.pending_batches(warehouse, "staging.ledger", raw)
+    ]
+    assert [len(load) for load in loads] == [4, 8, 16, 16, 5]
+    assert [batch for load in loads for batch in load] == [batch for batch in range(50) if batch != 7]
+
+
 def test_a_failing_feed_does_not_hold_up_the_other(spark, data, warehouse):
     files = arriving_files(spark, data.land(stage_files=[feed_file(SCHOOL_FEED, "one", [{"school_name": "Oak"}])]))
     broken = Stream(warehouse, "broken", files, lambda rows, load_id: 1 / 0)
