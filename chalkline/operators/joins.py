@@ -3,6 +3,7 @@
 Neither asks for a broadcast: Spark broadcasts a lookup by itself if it is below the session's size limit.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.01
 SALTS = 256
 
+_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+
 
 def skew_safe_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, nulls_match: bool = False
@@ -55,7 +58,15 @@ def salted_join(
 
 
 def _is_broadcast_size(rows: DataFrame) -> bool:
-    """The planner's own test, which has no Python API."""
-    execution = rows._jdf.queryExecution()
-    limit = execution.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(execution.optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether Spark's estimate of the rows' size is within the session's limit. No estimate counts as too large."""
+    spark = rows.sparkSession
+    # Spark makes a view of the rows and then drops it. Without the filter, that would also drop them from the cache.
+    (plan,) = spark.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows.where("true")).first()
+    estimate = re.search(r"Statistics\(sizeInBytes=([^,)]+)", plan)
+    return bool(estimate) and _in_bytes(estimate[1]) <= _in_bytes(spark.conf.get(_BROADCAST_LIMIT))
+
+
+def _in_bytes(size: str) -> float:
+    """A size as plans and settings spell it, such as ``1.5 KiB``, ``8.00E+21 B``, ``10m`` or ``-1``."""
+    number, unit = re.fullmatch(r"(.*\d) ?([kmgtpe]?)i?b?", size.strip().lower()).groups()
+    return float(number) * 1024 ** " kmgtpe".index(unit)

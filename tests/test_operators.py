@@ -13,7 +13,7 @@ from chalkline.operators.chains import follow_chains
 from chalkline.operators.components import connected_components
 from chalkline.operators.concurrency import run_together
 from chalkline.operators.joins import salted_join, skew_safe_join
-from chalkline.operators.lineage import materialize
+from chalkline.operators.lineage import cached, materialize
 from chalkline.operators.numbering import number_in_order, number_stored_rows
 from tests.support.compare import assert_same_rows
 from tests.support.plans import MANY_TASKS, NO_BROADCAST, physical_plan, settings
@@ -178,6 +178,21 @@ def test_a_small_lookup_is_broadcast_without_salt(spark):
     assert "_salt" not in plan
 
 
+@pytest.mark.parametrize(
+    ("limit", "size", "salted"),
+    [("1m", 10**5, False), ("1MB", 10**6, True), ("900", 100, False), ("-1", 1, True), ("2g", 10**18, True)],
+)
+def test_a_lookup_is_salted_beyond_the_sessions_broadcast_limit(spark, limit, size, salted):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert ("_salt" in physical_plan(salted_join(spark.range(10), spark.range(size), ["id"]))) == salted
+
+
+def test_measuring_a_lookup_leaves_it_cached(spark):
+    with cached(spark.range(17)) as lookup:
+        salted_join(spark.range(10), lookup, ["id"])
+        assert lookup.storageLevel.useMemory
+
+
 @pytest.mark.parametrize(("limit", "broadcast"), [(10_000, True), (100, False)])
 def test_only_few_file_offsets_are_broadcast(spark, monkeypatch, limit, broadcast):
     monkeypatch.setattr(numbering, "MAX_BROADCAST_BYTES", limit)
