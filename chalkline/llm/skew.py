@@ -13,6 +13,10 @@ MAX_BROADCAST_ROWS = 500_000
 
 SAMPLES_PER_SLICE = 32
 
+# Slices shrink until an average task gets this many, but not below a size that is worth its overhead.
+SLICES_PER_TASK = 2
+MIN_SLICE_ROWS = 256
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join with a stored lookup of narrow rows: by broadcast if its count allows, else by a shuffle that can split."""
@@ -22,14 +26,28 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def with_slices(
-    sources: DataFrame, identity: Sequence[str], expand: Callable[[DataFrame], DataFrame], key: str, slice_rows: int
+    sources: DataFrame, identity: Sequence[str], expand: Callable[[DataFrame], DataFrame], key: str, max_rows: int
 ) -> DataFrame:
     """``expand(sources)`` with the number of ``slices`` that each row's key needs to have about ``slice_rows`` in each.
 
-    The frequent keys are found by expanding a sample of the sources. That decides how the work is
-    spread and must never decide the result.
+    ``slice_rows`` is ``max_rows``, which bounds a task's memory, or less where the session has so many
+    tasks that one such slice would keep the others waiting. The frequent keys are found by expanding
+    a sample of the sources. That decides how the work is spread and must never decide the result.
     """
-    one_in = max(slice_rows // SAMPLES_PER_SLICE, 1)
-    sample = expand(sources.where(F.pmod(F.xxhash64(*identity), F.lit(one_in)) == 0))
-    needs = sample.groupBy(key).agg(F.ceil(F.count("*") * one_in / slice_rows).cast("int").alias("slices"))
-    return join_lookup(expand(sources), stored(needs.where("slices > 1")), [key], "left").fillna({"slices": 1})
+
+    def estimates(least: int) -> DataFrame:
+        """The keys with more than so many ``rows``. The null key stands for all keys together."""
+        one_in = max(least // SAMPLES_PER_SLICE, 1)
+        sample = expand(sources.where(F.pmod(F.xxhash64(*identity), F.lit(one_in)) == 0))
+        return stored(sample.rollup(key).agg((F.count("*") * one_in).alias("rows")).where(F.col("rows") > least))
+
+    frequent = estimates(max_rows)
+    total = frequent.agg(F.max("rows")).first()[0] or max_rows
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_rows = min(max(total // (SLICES_PER_TASK * tasks), MIN_SLICE_ROWS), max_rows)
+    if slice_rows < max_rows:
+        frequent = estimates(slice_rows)
+    needs = frequent.dropna().select(key, F.ceil(F.col("rows") / slice_rows).cast("int").alias("slices"))
+    return join_lookup(expand(sources), needs, [key], "left").withColumns(
+        {"slices": F.coalesce("slices", F.lit(1)), "slice_rows": F.lit(slice_rows)}
+    )
