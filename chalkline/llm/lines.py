@@ -119,11 +119,22 @@ def _postings(sets: DataFrame) -> DataFrame:
 
 
 def _probe_all_slices(postings: DataFrame, lines: DataFrame) -> DataFrame:
-    """The postings of these lines as probes of every slice, together with the lists that they probe."""
+    """The postings of these lines as probes of every slice, together with the lists that they probe.
+
+    The probes of a list are cut into bands as long as its slices. Each band meets its own copy of
+    each slice, so a task holds about two slices however many lines are still open.
+    """
     probes = stored(join_lookup(postings, lines, _LINE, "semi"))
-    posted = join_lookup(postings, probes.select("token"), ["token"], "semi").withColumn("role", F.lit(_POSTED))
-    probes = probes.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    return posted.unionByName(probes.withColumn("role", F.lit(_PROBING)))
+    bands = stored(probes.groupBy("token").agg(F.ceil(F.count("*") / F.max("slice_rows")).alias("bands")))
+    posted = join_lookup(postings, bands, ["token"], "inner").withColumn("role", F.lit(_POSTED))
+    posted = posted.withColumn("band", _each_below("bands"))
+    probes = join_lookup(probes, bands, ["token"], "inner").withColumn("role", F.lit(_PROBING))
+    probes = probes.withColumn("band", F.pmod(F.hash(*_LINE), "bands")).withColumn("slice", _each_below("slices"))
+    return posted.unionByName(probes).withColumn("slice", F.expr("slice * bands + band"))
+
+
+def _each_below(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
 def _candidates(entries: DataFrame, threshold: Fraction, quota: int) -> DataFrame:
