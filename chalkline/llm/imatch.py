@@ -5,6 +5,9 @@ hashes its sorted distinct terms from the lexicon, and so ignores order, repetit
 typos. The other signatures do the same for random subsets of the lexicon. These keep from a half
 down to one term in 256, so that a document of any length has some that survive a small edit and
 some that survive a large one.
+
+The lexicon leaves some texts few terms or none. A text with very many copies is one, as it makes its
+own terms common. Such a text falls back on a secondary lexicon, which holds all its distinct terms.
 """
 
 import math
@@ -20,6 +23,9 @@ from chalkline.llm.tasks import stored
 MIN_IDF = math.log(10)
 MAX_IDF = math.log(5000)
 
+# A text is thin, and needs the secondary lexicon, if the lexicon holds less than this share of its distinct terms.
+MIN_SHARE = 1 / 3
+
 # Each chain halves the lexicon so many times, each time by another of the 64 bits of a term's hash.
 # The halves that it splits off are the subsets, so a changed term spoils only one signature of a chain.
 CHAINS = 8
@@ -47,15 +53,19 @@ def build_lexicon(docs: DataFrame, min_idf: float = MIN_IDF, max_idf: float = MA
 def fingerprints(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Every row with a ``fingerprint`` in place of its text and of any column of that name.
 
-    The fingerprint is an array of signatures, null for a subset of which the text has no term. A
-    text without any term of the lexicon, such as a null or empty one, has only a first signature,
-    which hashes the text itself. Equal texts get equal fingerprints, whatever their ids.
+    The fingerprint is an array of signatures, null for a subset of which the text has no term. A thin
+    text signs all its terms in the first signature, and in each subset that the lexicon leaves empty.
+    Its other signatures stay as they are, so it still matches a near copy that is not thin. A text
+    without any term, such as a null or empty one, has only a first signature, which hashes the text
+    itself. Equal texts get equal fingerprints, whatever their ids.
     """
-    # Exploding a named column would have Spark infer a filter on it, and split each text once more for that.
     texts = docs.select(*key_columns(), "text")
-    terms = texts.select(*KEY, F.explode(_terms()).alias("term")).withColumn("term", F.xxhash64("term"))
-    known = join_lookup(terms, lexicon.select("term"), ["term"], "semi")
-    signed = _signatures(known.groupBy(KEY).agg(F.sort_array(F.collect_set("term")).alias("terms")))
+    # Finding the thin texts first spares all others the shuffle of their terms outside the lexicon.
+    shares = _looked_up(texts, lexicon).groupBy(KEY).agg((F.count("known") / F.count("*")).alias("share"))
+    thin = stored(shares.where(F.col("share") < MIN_SHARE).select(*KEY, F.lit(True).alias("thin")))
+    terms = _looked_up(join_lookup(texts, thin, KEY, "left"), lexicon).where("known OR thin")
+    primary, secondary = (F.sort_array(F.collect_set(F.when(F.col(flag), F.col("term")))) for flag in ("known", "thin"))
+    signed = _signatures(terms.groupBy(KEY).agg(primary.alias("terms"), secondary.alias("secondary")))
     rows = docs.select(*key_columns(), other_columns(docs.drop("fingerprint")))
     bare = F.array_insert(F.array_repeat(F.lit(None).cast("long"), CHAINS * HALVINGS), 1, F.col("variant"))
     return rows.join(signed, KEY, "left").select("row.*", F.coalesce("signatures", bare).alias("fingerprint"))
@@ -76,20 +86,31 @@ def _terms() -> Column:
     return F.regexp_extract_all(F.lower(whole_text()), F.lit(_TERM), 0)
 
 
+def _looked_up(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """In place of each text, a row for the hash of each distinct ``term``. ``known`` is null outside the lexicon."""
+    # Exploding a named column would have Spark infer a filter on it, and split each text once more for that.
+    terms = texts.withColumn("term", F.explode(F.array_distinct(_terms()))).drop("text")
+    known = lexicon.select("term", F.lit(True).alias("known"))
+    return join_lookup(terms.withColumn("term", F.xxhash64("term")), known, ["term"], "left")
+
+
 def _signatures(sets: DataFrame) -> DataFrame:
-    """The document key and the ``signatures`` of its sorted ``terms``.
+    """The document key and the ``signatures`` of its sorted ``terms`` and, if it is thin, ``secondary`` terms.
 
     Spark interprets the functions given to ``filter``, so each is kept to the test of one constant bit.
     """
-    rests = [f"rest_{chain}" for chain in range(CHAINS)]
-    sets = sets.withColumns(dict.fromkeys(rests, F.col("terms")))
+    rests = {f"rest_{source}_{chain}": (source, chain) for source in ("terms", "secondary") for chain in range(CHAINS)}
+    sets = sets.withColumns({rest: F.col(source) for rest, (source, _) in rests.items()})
     for halving in range(HALVINGS):
         halves = {}
-        for chain, rest in enumerate(rests):
+        for rest, (source, chain) in rests.items():
             bit = chain * HALVINGS + halving
             mask = f"shiftleft(1L, {bit})"
-            halves[f"subset_{bit}"] = F.expr(f"xxhash64(filter({rest}, term -> (term & {mask}) = 0L))")
+            halves[f"{source}_{bit}"] = F.expr(f"xxhash64(filter({rest}, term -> (term & {mask}) = 0L))")
             halves[rest] = F.expr(f"filter({rest}, term -> (term & {mask}) = {mask})")
         sets = sets.withColumns(halves)
-    subsets = ", ".join(f"if(subset_{bit} = {_NO_TERMS}, NULL, subset_{bit})" for bit in range(CHAINS * HALVINGS))
-    return sets.selectExpr(*KEY, f"array(xxhash64(terms), {subsets}) AS signatures")
+    subsets = ", ".join(
+        f"if(terms_{bit} != {_NO_TERMS}, terms_{bit}, if(secondary_{bit} != {_NO_TERMS}, secondary_{bit}, NULL))"
+        for bit in range(CHAINS * HALVINGS)
+    )
+    return sets.selectExpr(*KEY, f"array(xxhash64(if(size(secondary) > 0, secondary, terms)), {subsets}) AS signatures")

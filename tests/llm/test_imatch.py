@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from functools import reduce
+from statistics import fmean
 
 import regex
 from pyspark.sql import functions as F
@@ -22,6 +23,16 @@ def signature(terms):
     return signed(chained) if terms else None
 
 
+def subset(terms, mask):
+    return [term for term in terms if term & mask == mask & mask >> 1]
+
+
+def likeness_to_first(spark, texts, lexicon):
+    prints = fingerprints(as_table(spark, list(enumerate(texts))), lexicon)
+    first = F.lit(prints.where("doc_id = 0").first().fingerprint)
+    return [row[0] for row in prints.orderBy("doc_id").select(likeness(F.col("fingerprint"), first)).collect()]
+
+
 def brute_force(documents, min_idf, max_idf):
     words = [regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()) for _, text in documents]
     sets = [{signed(xxh64_intdigest(word, 42)) for word in found} for found in words]
@@ -29,8 +40,9 @@ def brute_force(documents, min_idf, max_idf):
     masks = [(2**depth - 1) << 8 * chain for chain in range(8) for depth in range(1, 9)]
     for (doc_id, text), terms in zip(documents, sets):
         kept = [term for term in terms if min_idf <= math.log(len(documents) / counts[term]) <= max_idf]
-        first = signature(kept) if kept else signed(xxh64_intdigest(text or "", 42))
-        subsets = ([term for term in kept if term & mask == mask & mask >> 1] for mask in masks)
+        secondary = terms if 3 * len(kept) < len(terms) else []
+        first = signature(secondary or kept) if terms else signed(xxh64_intdigest(text or "", 42))
+        subsets = (subset(kept, mask) or subset(secondary, mask) for mask in masks)
         yield doc_id, [first, *map(signature, subsets)]
 
 
@@ -56,6 +68,25 @@ def test_likeness_falls_with_the_size_of_the_edit(spark):
     assert other < 0.05
 
 
+def test_near_copies_in_a_third_of_the_rows_stay_alike(spark):
+    text = prose(0, 300)
+    group = [text] * 50 + [reworded(text, number, 2) for number in range(50)]
+    others = [prose(number, 300) for number in range(1, 201)]
+    lexicon = build_lexicon(as_table(spark, list(enumerate(group + others))))
+    new_endings = [" ".join(text.split()[:200] + other.split()[:100]) for other in others]
+    found = likeness_to_first(spark, [text, f"{text} ", *group[50:], *new_endings, *others], lexicon)
+    (same, spaced), near, edited, unrelated = found[:2], found[2:52], found[52:252], found[252:]
+    assert 1 == same == spaced
+    assert min(near) > 0.5 > fmean(edited) > 0.05 > max(unrelated)
+    assert min(edited) > 0
+
+
+def test_texts_on_either_side_of_the_least_share_stay_alike(spark):
+    known, unknown = (" ".join(f"{stem}{number}" for number in range(size)) for stem, size in [("a", 100), ("b", 200)])
+    lexicon = build_lexicon(as_table(spark, [(0, known)]), 0.0)
+    assert likeness_to_first(spark, [f"{known} {unknown}", f"{known} {unknown} more"], lexicon)[1] > 0.7
+
+
 def test_missing_signatures_count_only_against_present_ones(spark):
     pair = spark.createDataFrame([([255, 2, None, None], [255, 3, 4, None])], "a array<long>, b array<long>")
     assert tuple(pair.select(likeness(F.col("a"), F.col("b")), as_text(F.col("a"))).first()) == (1 / 3, "FF.2..")
