@@ -4,7 +4,7 @@ No list of subjects or stop words is needed, and every word of every review take
 
 1. A review that names a subject tends to come back to it, so the candidates are the words that recur
    within a review far more often than by chance (Church and Gale, "Poisson mixtures", 1995).
-2. Candidates that keep turning up in neighbouring sentences are linked, and label propagation groups them.
+2. Candidates that keep turning up in different sentences of a review are linked, and label propagation groups them.
 3. Words of praise or blame form groups too, but those share their sentences with many other groups,
    since they are said about all subjects. They are left out.
 """
@@ -31,8 +31,7 @@ LABEL_TERMS = 8
 MIN_RECURRENCES = 3
 MIN_LIFT = 2.0
 
-# Each mention is paired with so many that follow it. A link needs so many standard deviations more pairs than chance.
-NEIGHBOURS = 8
+# A link needs so many standard deviations more pairs than chance.
 MIN_LINK_DEVIATIONS = 3.0
 MIN_LINK_LIFT = 1.5
 
@@ -122,17 +121,27 @@ def _recurrent_mentions(reviews: DataFrame) -> DataFrame:
     return skew_safe_join(mentions, materialize(candidates.select("word")), ["word"], "semi").distinct()
 
 
-def _links(mentions: DataFrame) -> DataFrame:
-    """``(a, b, weight)`` in both directions, for the words that follow one another in different sentences."""
-    ahead = Window.partitionBy("text_id").orderBy("sentence_no", F.hash("text_id", "word")).rowsBetween(1, NEIGHBOURS)
-    pairs = materialize(
-        mentions.withColumn("ahead", F.collect_list(F.struct("sentence_no", "word")).over(ahead))
-        .select("sentence_no", "word", F.explode("ahead").alias("other"))
-        .where("other.sentence_no != sentence_no AND other.word != word")
-        .selectExpr("stack(2, word, other.word, other.word, word) AS (a, b)")
-        .groupBy("a", "b")
-        .count()
+def _pairs_within(mentions: DataFrame, *place: str) -> DataFrame:
+    """``(a, b, count)`` in both directions for each place: how many pairs the mentions of two words form there."""
+    counted = mentions.groupBy(*place, "word").count()
+    return (
+        counted.groupBy(*place)
+        .agg(F.collect_list(F.struct("word", "count")).alias("words"))
+        .selectExpr("inline(words) AS (a, of_a)", "words")
+        .selectExpr("a", "of_a", "inline(words) AS (b, of_b)")
+        .where("a != b")
+        .selectExpr("a", "b", "of_a * of_b AS count")
     )
+
+
+def _links(mentions: DataFrame) -> DataFrame:
+    """``(a, b, weight)`` in both directions, for the words that follow one another in different sentences.
+
+    Those are all pairs of a text less the pairs of its sentences, which spares listing each pair of mentions.
+    """
+    in_sentences = _pairs_within(mentions, "text_id", "sentence_no").withColumn("count", -F.col("count"))
+    counts = _pairs_within(mentions, "text_id").unionByName(in_sentences)
+    pairs = materialize(counts.groupBy("a", "b").agg(F.sum("count").alias("count")).where("count > 0"))
     margins, total = pairs.groupBy("a").agg(F.sum("count")), pairs.select(F.sum("count")).scalar()
     for end in ("a", "b"):
         pairs = skew_safe_join(pairs, margins.toDF(end, f"pairs_of_{end}"), [end])
@@ -146,7 +155,7 @@ def _links(mentions: DataFrame) -> DataFrame:
 
 def _opinion_groups(mentions: DataFrame) -> DataFrame:
     """The groups whose words are mostly said beside those of many other groups."""
-    in_sentence = Window.partitionBy("text_id", "sentence_no").orderBy("community").rowsBetween(-NEIGHBOURS, NEIGHBOURS)
+    in_sentence = Window.partitionBy("text_id", "sentence_no")
     shared = (
         mentions.select("text_id", "sentence_no", "community")
         .distinct()

@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from hashlib import md5
-from itertools import product
+from itertools import combinations, product
 from statistics import fmean
 
 import numpy as np
@@ -218,6 +218,19 @@ def test_a_rare_and_a_disliked_subject_are_found_among_thousands_of_words(spark,
     assert food.mean_polarity == pytest.approx(-0.9)
 
 
+def test_every_word_of_a_long_sentence_is_linked_with_the_sentences_after_it(spark):
+    sizes = [12, 3, 10, 2]
+    mentions, expected = [], []
+    for subject in range(10):
+        said = [[f"{subject}-{number}-{place}" for place in range(size)] for number, size in enumerate(sizes)]
+        for text_id, (number, words) in product(range(4 * subject, 4 * subject + 4), enumerate(said)):
+            mentions += [(text_id, number, word) for word in words]
+        for earlier, later in combinations(said, 2):
+            expected += [(*ends, 4) for a, b in product(earlier, later) for ends in [(a, b), (b, a)]]
+    links = topics._links(spark.createDataFrame(mentions, "text_id long, sentence_no int, word string"))
+    assert sorted(map(tuple, links.collect())) == sorted(expected)
+
+
 def mean_or_none(values: list[float]) -> float | None:
     return fmean(values) if values else None
 
