@@ -113,8 +113,12 @@ def _scan(reader, root: str) -> DataFrame:
 
 
 def _with_content(files: DataFrame) -> DataFrame:
+    """One task cuts a large file into parts, which are then dealt out so that many parse and write them."""
     is_small = F.col("size_bytes") <= PART_BYTES
     large = read_in_parts(files.where(~is_small).drop("content"), PART_BYTES)
+    # Without a number of tasks, adaptive execution would put parts that compress well together again.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = large.repartition(tasks, "path", "part_no").drop("part_no")
     large = large.withColumn("content", F.col("content").cast("string"))
     return _in_one_part(files.where(is_small)).unionByName(large).drop("uri")
 

@@ -19,15 +19,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ONE_RECORD = re.compile(WHOLE_RECORD.encode())
 _RECORDS = re.compile(f"(?:{WHOLE_RECORD})*+".encode())
-_PART = pa.schema({"content": pa.binary(), "is_last": pa.bool_(), "checksum": pa.string(), "digest": pa.string()})
+_PART = pa.schema(
+    {"part_no": pa.int64(), "content": pa.binary(), "is_last": pa.bool_()}
+    | {"checksum": pa.string(), "digest": pa.string()}
+)
 
 
 def read_in_parts(files: DataFrame, part_bytes: int) -> DataFrame:
     """Repeat each row for every part of the file at its ``uri``: the header and about ``part_bytes`` of whole records.
 
-    The part that ``is_last`` carries the MD5 ``checksum`` and the SHA-256 ``digest`` of the whole file.
+    ``part_no`` counts a file's parts from 0. The one that ``is_last`` carries the MD5 ``checksum`` and
+    the SHA-256 ``digest`` of the whole file.
     """
-    schema = f"{files.schema.toDDL()}, content binary, is_last boolean, checksum string, digest string"
+    schema = f"{files.schema.toDDL()}, part_no long, content binary, is_last boolean, checksum string, digest string"
     return files.mapInArrow(partial(_read_files, part_bytes=part_bytes), schema)
 
 
@@ -36,8 +40,8 @@ def _read_files(batches: Iterator[pa.RecordBatch], part_bytes: int) -> Iterator[
         for row, uri in enumerate(batch["uri"].to_pylist()):
             system, path = FileSystem.from_uri(uri)
             with system.open_input_stream(path, compression=None) as stream:
-                for part in _parts(stream, part_bytes):
-                    added = [pa.array([value], kind) for value, kind in zip(part, _PART.types)]
+                for number, part in enumerate(_parts(stream, part_bytes)):
+                    added = [pa.array([value], kind) for value, kind in zip((number, *part), _PART.types)]
                     yield pa.record_batch(batch[row : row + 1].columns + added, batch.schema.names + _PART.names)
 
 

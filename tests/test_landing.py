@@ -84,6 +84,15 @@ def test_a_large_file_is_read_in_parts_and_counted_once(spark, land, warehouse,
     assert [row.status for row in feed_header_check(spark, data_dir).collect()] == ["ok", "ok"]
 
 
+@pytest.mark.parametrize("job", [loading.staging_bulk_load, loading.landing_tree_load, feeds_ingest_stream])
+def test_the_parts_of_one_file_are_parsed_and_written_by_many_tasks(spark, land, warehouse, monkeypatch, job):
+    monkeypatch.setattr(landing, "PART_BYTES", 500)
+    job(spark, land({"reviews/large.csv": reviews(*map(str, range(1000)))}), warehouse)
+    written = [rows for _, rows in warehouse.read(REVIEW_FEED.table).groupBy(F.input_file_name()).count().collect()]
+    assert sum(written) == 1000
+    assert max(written) < 1000 / 3
+
+
 def test_a_backlog_is_published_in_bounded_steps(spark, land, open_warehouse, monkeypatch):
     monkeypatch.setattr(loading, "STEP_BYTES", 2 * len(reviews("0")))
     data_dir = land({f"reviews/{number}.csv": reviews(str(number)) for number in range(6)})
